@@ -1,0 +1,28 @@
+"""Size checks that choose between plans. They use the planner's statistics and the session's limits, and run no job."""
+
+from pyspark.sql import DataFrame
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast them."""
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that the rows are read from is within ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+
+    No key can be too hot then.
+    """
+    spark = rows.sparkSession
+    limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(_size(inputs.apply(position)) for position in range(inputs.size()))
+    return total <= getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(limit)
+
+
+def _settings(rows: DataFrame):
+    return rows._jdf.sparkSession().sessionState().conf()
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
