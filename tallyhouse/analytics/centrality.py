@@ -5,12 +5,16 @@ over its baskets, of what everyone in the basket sends, less its own part. An it
 however large a basket is.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import basket_members, count_neighbours
-from tallyhouse.operators.joins import repeated_lookup
-from tallyhouse.sources.scratch import materialize, materialize_counted
+from tallyhouse.operators.joins import Salt
+from tallyhouse.sizing import fits_broadcast
+from tallyhouse.sources.scratch import cached, materialize, materialize_counted
 
 
 def copurchase_rank(details: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -24,12 +28,27 @@ def copurchase_rank(details: DataFrame, iterations: int = 20, damping: float = 0
     scores = products.withColumn("score", F.lit(even_share))
     sent = F.col("score") / F.col("weight")
 
-    links = members.select("order_id", "product_id")
-    with repeated_lookup(links, "product_id") as by_product, repeated_lookup(links, "order_id") as by_basket:
+    with _basket_sums(members.select("order_id", "product_id")) as sum_over_baskets:
         for _ in range(iterations):
-            offers = by_product(scores.select("product_id", sent.alias("sent")))
-            pools = offers.groupBy("order_id").agg(F.sum("sent").alias("pool"))
-            received = by_basket(pools).groupBy("product_id").agg(F.sum("pool").alias("received"))
+            received = sum_over_baskets(scores.select("product_id", sent.alias("sent")))
             score = (1 - damping) * even_share + damping * (F.col("received") - F.col("baskets") * sent)
             scores = materialize(scores.join(received, "product_id").select(*products.columns, score.alias("score")))
     return count_neighbours(members).join(scores.select("product_id", "score"), "product_id")
+
+
+@contextmanager
+def _basket_sums(members: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from what each product has ``sent`` to what it has ``received`` from all in its baskets.
+
+    The members are arranged for their joins once, however often the function is called.
+    """
+    product_salt, basket_salt = (Salt.for_rows(members, key) for key in ("product_id", "order_id"))
+    with cached(product_salt.arrange(members)) as by_product, cached(basket_salt.arrange(members)) as by_basket:
+
+        def sum_over_baskets(sent: DataFrame) -> DataFrame:
+            # A broadcast leaves every basket where it is, so its sum needs no shuffle.
+            offers = by_basket.join(sent, "product_id") if fits_broadcast(sent) else product_salt.join(by_product, sent)
+            pools = offers.groupBy("order_id").agg(F.sum("sent").alias("pool")).hint("merge")
+            return basket_salt.join(by_basket, pools).groupBy("product_id").agg(F.sum("pool").alias("received"))
+
+        yield sum_over_baskets

@@ -8,44 +8,54 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import POSITION, Slices, top_rows_per_group
 from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.sales import (
+    disputed_order,
     order_groups,
     order_month,
     order_sales,
     per_header,
-    total_orders,
+    roll_up,
     total_quantity,
     total_revenue,
 )
 from tallyhouse.sources.scratch import materialize
 
-CUBE_AXES = {"by_month": "year_month", "by_country": "customer_country", "by_category": "category_name"}
-
 
 def sales_cube(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue, distinct orders and items for every mix of month, customer country and category.
 
-    ``cube`` would shuffle eight copies of every order to count the distinct ones. Copies made with ``inline`` stay
-    where their order is, so each task drops its repeats and only the cells are shuffled.
+    A plain ``cube`` would shuffle eight copies of every order to count the distinct ones. But order counts do add up
+    over months and countries, except for orders whose headers disagree. So the orders are first summed into cells,
+    with and without their category, and only the cells and those few orders go through the cube.
     """
-    subsets = [
-        F.struct(*[F.lit(bool(subset >> axis & 1)).alias(flag) for axis, flag in enumerate(CUBE_AXES)])
-        for subset in range(2 ** len(CUBE_AXES))
-    ]
-    return (
-        order_sales(items, orders, [order_month(), "customer_country"], ["category_name"])
-        .select("*", F.inline(F.array(*subsets)))
-        .groupBy(*CUBE_AXES, *[F.when(F.col(flag), F.col(axis)).alias(axis) for flag, axis in CUBE_AXES.items()])
-        .agg(total_revenue(), total_orders(), total_quantity("total_items_sold"))
+    with_and_without = items.withColumn("by_category", F.explode(F.lit([True, False]))).withColumn(
+        "category_name", F.when(F.col("by_category"), F.col("category_name"))
+    )
+    category = ["by_category", "category_name"]
+    cells = (
+        order_sales(with_and_without, orders, [order_month(), "customer_country"], category)
+        .groupBy("year_month", "customer_country", *category, disputed_order().alias("disputed"))
+        .agg(
+            F.sum("line_revenue").alias("line_revenue"),
+            total_quantity("quantity"),
+            F.count_if("headers_agree").alias("agreed"),
+        )
     )
+    subsets = ([], ["year_month"], ["customer_country"], ["year_month", "customer_country"])
+    cube = cells.groupingSets([axes + category for axes in subsets], "year_month", "customer_country", *category).agg(
+        (F.grouping("year_month") == 0).alias("by_month"),
+        (F.grouping("customer_country") == 0).alias("by_country"),
+        total_revenue(),
+        (F.sum("agreed") + F.count_distinct("disputed")).alias("total_orders"),
+        total_quantity("total_items_sold"),
+    )
+    axes = ("by_month", "by_country", "by_category", "year_month", "customer_country", "category_name")
+    return cube.select(*axes, "total_revenue", "total_orders", "total_items_sold")
 
 
 def trade_flows(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue, orders and items from each supplier country to each customer country."""
-    return (
-        order_sales(items, orders, ["customer_country"], ["supplier_country"])
-        .groupBy("supplier_country", "customer_country")
-        .agg(total_revenue(), total_orders(), total_quantity("total_items"))
-    )
+    sales = order_sales(items, orders, ["customer_country"], ["supplier_country"])
+    return roll_up(sales, ["supplier_country", "customer_country"])
 
 
 def top_products_per_country(details: DataFrame, orders: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.sales import order_sales, total_orders, total_quantity, total_revenue
+from tallyhouse.plans.sales import order_sales, roll_up
 from tallyhouse.sources.scratch import materialize_counted
 
 _MEASURES = ("total_orders", "total_items", "total_revenue")
@@ -19,9 +19,7 @@ def customer_segments(items: DataFrame, orders: DataFrame, segments: int = 5, se
     """
     sales = order_sales(items.where("price > 0 AND quantity > 0"), orders, ["customer_id"])
     customers, customer_count = materialize_counted(
-        sales.where(F.isnotnull("customer_id"))
-        .groupBy("customer_id")
-        .agg(total_orders(), total_quantity("total_items"), total_revenue())
+        roll_up(sales.where(F.isnotnull("customer_id")), ["customer_id"]).select("customer_id", *_MEASURES)
     )
     if not customer_count:
         return customers.withColumn("segment", F.lit(0))

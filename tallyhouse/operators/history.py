@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import names_where
-from tallyhouse.operators.changes import (
-    INSERTED,
-    UNCHANGED,
-    UPDATED,
-    change_kind,
-    classify_changes,
-    latest_per_group,
-)
+from tallyhouse.operators.changes import INSERTED, UNCHANGED, UPDATED, change_kind, classify_changes, latest_per_group
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.ordering import Slices
 from tallyhouse.sources.scratch import materialize

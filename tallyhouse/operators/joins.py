@@ -1,17 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tallyhouse.operators.sizing import fits_broadcast, fits_one_task
 from tallyhouse.operators.sketches import heavy_hitters
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sizing import fits_broadcast, fits_one_task
 
 _LANE = "_lane"
 _SMALLEST_HOT_SHARE = 0.0002
@@ -31,30 +30,34 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return salt.join(salt.spread(rows), table, how)
 
 
-@contextmanager
-def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An inner ``lookup`` of the same rows in one table after another, which salts, shuffles and sorts them once."""
-    salt = Salt(key) if fits_one_task(rows) else Salt.for_rows(rows, key)
-    with cached(salt.spread(rows).repartition(*salt.join_keys).sortWithinPartitions(*salt.join_keys)) as prepared:
-        yield lambda table: salt.join(prepared, table, "inner")
-
-
 @dataclass(frozen=True)
 class Salt:
-    """Spreads the rows of each hot key over ``lanes`` tasks, and copies their partners to all of those."""
+    """Spreads the rows of each hot key over ``lanes`` tasks, and copies their partners to all of those.
+
+    Without hot keys it leaves a join as it is.
+    """
 
     key: str
+    key_type: DataType
     hot_hashes: tuple[int, ...] = ()
     lanes: int = 1
 
     @classmethod
     def for_rows(cls, rows: DataFrame, key: str) -> "Salt":
-        """A key is hot if it holds more rows than a shuffle partition should."""
+        """Find the keys that hold more rows than a shuffle partition should. Their number is bounded by that share."""
+        key_type = rows.schema[key].dataType
+        if fits_one_task(rows):
+            return cls(key, key_type)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = min(max(1 / partitions, _SMALLEST_HOT_SHARE), _LARGEST_COLD_SHARE)
         hot = heavy_hitters(rows, F.xxhash64(key), share, error=share / 2).collect()
         lanes = max((math.ceil(found.estimate / found.total / share) for found in hot), default=1)
-        return cls(key, tuple(found.item for found in hot), lanes)
+        return cls(key, key_type, tuple(found.item for found in hot), lanes)
+
+    @property
+    def is_hot(self) -> Column:
+        # Equal values of different types have different hashes.
+        return F.xxhash64(F.col(self.key).try_cast(self.key_type)).isin(*self.hot_hashes)
 
     @property
     def join_keys(self) -> list[str]:
@@ -64,20 +67,29 @@ class Salt:
         """Give each row its lane. That follows the input partition, so exact copies part ways and retries agree."""
         if not self.hot_hashes:
             return rows
-        lane = F.when(self._is_hot(F.col(self.key)), F.spark_partition_id() % self.lanes).otherwise(0)
-        return rows.withColumn(_LANE, lane)
+        return rows.withColumn(_LANE, F.when(self.is_hot, F.spark_partition_id() % self.lanes).otherwise(0))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``spread``, shuffled and sorted as ``join`` needs it. Cached, it serves many joins without moving again."""
+        return self.spread(rows).repartition(*self.join_keys).sortWithinPartitions(*self.join_keys)
 
-    def join(self, spread_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    def join(self, spread_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of ``spread`` to a table."""
         if self.hot_hashes:
-            # Equal values of different types have different hashes.
-            key = F.col(self.key).try_cast(spread_rows.schema[self.key].dataType)
-            last_lane = F.when(self._is_hot(key), self.lanes - 1).otherwise(0)
+            last_lane = F.when(self.is_hot, self.lanes - 1).otherwise(0)
             table = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
         return spread_rows.join(table, self.join_keys, how).drop(_LANE)
 
-    def _is_hot(self, key: Column) -> Column:
-        return F.xxhash64(key).isin(*self.hot_hashes)
+    def left_join_to(self, left: DataFrame, rows: DataFrame, *for_cold_keys: Column) -> DataFrame:
+        """A left join with the salted ``rows`` on the right, where adaptive execution cannot split them.
+
+        A hot key is sure to have a match, so its part of the join can be an inner one. ``for_cold_keys`` are windows
+        over the key, to be added to ``rows``; they are null for hot keys, whose rows no task could hold.
+        """
+        if not self.hot_hashes:
+            return left.join(rows.select("*", *for_cold_keys), self.key, "left")
+        cold = left.where(~self.is_hot).join(rows.where(~self.is_hot).select("*", *for_cold_keys), self.key, "left")
+        return stack([cold, self.join(self.spread(rows.where(self.is_hot)), left.where(self.is_hot))])
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

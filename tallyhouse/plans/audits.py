@@ -25,7 +25,10 @@ def orders_without_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
 def customer_namesakes(customers: DataFrame, orders: DataFrame, details: DataFrame) -> DataFrame:
     """The rows of the customer mart that stand for several customers with the same name and place."""
     group = ("customer_name", "city", "country")
-    named = lookup(orders.select("order_id", "customer_id"), customers, "customer_id", "inner")
+    accounts = customers.withColumn("identity", F.struct(*group))
+    shared = accounts.groupBy("identity").count().where("count > 1")
+    namesakes = materialize(lookup(accounts, shared, "identity", "left_semi").select("customer_id", *group))
+    named = lookup(orders.select("order_id", "customer_id"), namesakes, "customer_id", "inner")
     per_order = named.groupBy("order_id", "customer_id", *group).count()
     counted = per_order.join(details.select("order_id").distinct(), "order_id")
     groups = counted.groupBy(*group).agg(

@@ -1,11 +1,13 @@
 """The dashboard's visuals. Each reads one mart and nothing else."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import average_in_cents
 from tallyhouse.operators.ordering import POSITION, top_rows
-from tallyhouse.plans.marts import CUSTOMER_KEYS
+from tallyhouse.plans.marts import CUSTOMER_KEYS, in_serving_order
 
 
 def sales_kpis(sales_overview: DataFrame) -> DataFrame:
@@ -57,6 +59,22 @@ def employee_summary(employee_performance: DataFrame) -> DataFrame:
     return employee_performance.select("employee_name", "total_revenue", "total_orders", _revenue_per_order())
 
 
+def all_visuals(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every visual by its title, given the five marts by name."""
+    months, products, customers = marts["sales_overview"], marts["product_performance"], marts["customer_geography"]
+    return {
+        "Sales at a glance": sales_kpis(months),
+        "Revenue and orders by month": monthly_trend(months),
+        "Revenue by shipper": revenue_by_shipper(marts["shipper_performance"]),
+        "Revenue by category": in_serving_order(revenue_by_category(products)),
+        "Top products by revenue": top_products(products, "total_revenue"),
+        "Top products by quantity": top_products(products, "total_quantity_sold"),
+        "Revenue and orders by country": in_serving_order(by_country(customers)),
+        "Top customers": top_customers(customers),
+        "Revenue and orders by employee": in_serving_order(employee_summary(marts["employee_performance"])),
+    }
+
+
 def _summed(measure: str) -> Column:
     return F.sum(measure).alias(measure)
 

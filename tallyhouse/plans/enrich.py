@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_revenue
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.plans.cleaning import clean
+from tallyhouse.sizing import fits_broadcast
 
 # Raw tables by name, such as an archive or the raw layer of a warehouse.
 RawTables = Mapping[str, DataFrame]

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import average_in_cents
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.profiling import stack_named
 from tallyhouse.plans.enrich import with_product
-from tallyhouse.plans.sales import product_totals, total_orders, total_quantity, total_revenue
+from tallyhouse.plans.sales import product_totals, roll_up, total_orders, total_quantity, total_revenue
 
 CUSTOMER_KEYS = ("customer_name", "customer_city", "customer_country")
 PRODUCT_KEYS = ("product_id", "product_name", "category_name", "unit", "price")
@@ -36,9 +36,7 @@ LAYOUTS = {
 
 def sales_overview(sales: DataFrame) -> DataFrame:
     """Order sales by month. Despite its name, ``avg_order_value`` is the mean revenue of a line."""
-    months = sales.groupBy("year_month").agg(
-        total_revenue(), total_orders(), total_quantity("total_items_sold"), _mean_line_revenue("avg_order_value")
-    )
+    months = roll_up(sales, ["year_month"], "total_items_sold", _mean_line_revenue("avg_order_value"))
     return months.select(
         F.substring("year_month", 1, 4).cast("int").alias("year"),
         F.substring("year_month", 6, 2).cast("int").alias("month"),
@@ -48,19 +46,17 @@ def sales_overview(sales: DataFrame) -> DataFrame:
 
 def customer_geography(sales: DataFrame) -> DataFrame:
     """Order sales by customer name, city and country."""
-    return sales.groupBy(*CUSTOMER_KEYS).agg(total_revenue(), total_orders(), total_quantity("total_items_bought"))
+    return roll_up(sales, CUSTOMER_KEYS, "total_items_bought")
 
 
 def employee_performance(sales: DataFrame) -> DataFrame:
     """Order sales by employee name. Despite its name, ``avg_revenue_per_order`` is the mean revenue of a line."""
-    return sales.groupBy("employee_name").agg(
-        total_revenue(), total_orders(), total_quantity("total_items_sold"), _mean_line_revenue("avg_revenue_per_order")
-    )
+    return roll_up(sales, ["employee_name"], "total_items_sold", _mean_line_revenue("avg_revenue_per_order"))
 
 
 def shipper_performance(sales: DataFrame) -> DataFrame:
     """Order sales by shipper name."""
-    return sales.groupBy("shipper_name").agg(total_revenue(), total_orders(), total_quantity("total_items_shipped"))
+    return roll_up(sales, ["shipper_name"], "total_items_shipped")
 
 
 def product_performance(items: DataFrame) -> DataFrame:

@@ -6,23 +6,24 @@ count.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_month
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salt, lookup
 from tallyhouse.sources.scratch import materialize
 
 AMOUNTS = ("line_revenue", "quantity", "line_count", "valued_lines")
+_BOOKKEEPING = ("order_id", "header_rows", "headers_agree")
 
 
 def sales_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The wide table: one row per line and matching order.
 
-    Both sides reach the join straight from a shuffle, the shape in which adaptive execution splits a hot order.
+    The items reach the join straight from a shuffle, the shape in which adaptive execution splits a large order.
     """
     order_columns = [name for name in orders.columns if name != "order_id"]
-    return items.join(orders, "order_id", "left").select(*items.columns, *order_columns)
+    return _header_salt(orders).left_join_to(items, orders).select(*items.columns, *order_columns)
 
 
 def order_month() -> Column:
@@ -41,12 +42,12 @@ def order_totals(items: DataFrame, by_item: Sequence[str] = ()) -> DataFrame:
 
 def order_groups(orders: DataFrame, by_order: Sequence[str | Column]) -> DataFrame:
     """The distinct ``by_order`` values of each order, with the ``header_rows`` that have them."""
-    return orders.where(F.isnotnull("order_id")).groupBy("order_id", *by_order).agg(F.count("*").alias("header_rows"))
+    return orders.where("order_id IS NOT NULL").groupBy("order_id", *by_order).agg(F.count("*").alias("header_rows"))
 
 
 def per_header(amount: str) -> Column:
     """An amount counted once for each of the ``header_rows``, and once if there are none."""
-    return F.col(amount) * F.coalesce("header_rows", F.lit(1))
+    return F.expr(f"CASE WHEN header_rows > 1 THEN {amount} * header_rows ELSE {amount} END")
 
 
 def order_sales(
@@ -55,18 +56,40 @@ def order_sales(
     """``sales_lines`` summed per order, ``by_order`` and ``by_item``, without ever building it.
 
     Both sides are aggregated before they meet. So the join moves orders rather than lines, and an id that is hot on
-    either side, null above all, arrives as a single row per group.
+    either side, null above all, arrives as a single row per group. ``headers_agree`` is true where an order is known
+    to have just one value of ``by_order``.
     """
-    joined = order_totals(items, by_item).join(order_groups(orders, by_order), "order_id", "left")
+    headers_agree = (F.count("*").over(Window.partitionBy("order_id")) == 1).alias("headers_agree")
+    totals, groups = order_totals(items, by_item), order_groups(orders, by_order)
+    joined = _header_salt(orders).left_join_to(totals, groups, headers_agree)
     return joined.withColumns({amount: per_header(amount) for amount in AMOUNTS})
 
 
+def roll_up(sales: DataFrame, keys: Sequence[str], quantity_as: str = "total_items", *also: Column) -> DataFrame:
+    """Revenue, distinct orders and quantity of ``order_sales`` by ``keys``, which include its ``by_item``.
+
+    An order can come twice in a group only if its headers disagree in a column that isn't a key. Just those few
+    orders need a distinct count; all others are simply counted.
+    """
+    if set(sales.columns) <= {*keys, *AMOUNTS, *_BOOKKEEPING}:
+        orders = F.count("order_id")
+    else:
+        orders = F.count_if("headers_agree") + F.count_distinct(disputed_order())
+    return sales.groupBy(*keys).agg(total_revenue(), orders.alias("total_orders"), total_quantity(quantity_as), *also)
+
+
+def disputed_order() -> Column:
+    """The id of an order whose headers may disagree; null for all others."""
+    return F.expr("CASE WHEN headers_agree THEN NULL ELSE order_id END")
+
+
 def weigh_by_headers(items: DataFrame, sales: DataFrame) -> DataFrame:
     """The items with the quantity and revenue that they have in ``sales_lines``, given their ``order_sales``.
 
     Only the few orders with several headers make a difference, so only those are looked up.
     """
-    headers = sales.groupBy("order_id").agg(F.sum("header_rows").alias("header_rows"))
+    suspects = sales.where((F.col("header_rows") > 1) | disputed_order().isNotNull())
+    headers = suspects.groupBy("order_id").agg(F.sum("header_rows").alias("header_rows"))
     weighed = lookup(items, materialize(headers.where("header_rows > 1")), "order_id")
     return weighed.withColumns({amount: per_header(amount) for amount in ("line_revenue", "quantity")})
 
@@ -77,7 +100,7 @@ def product_totals(details: DataFrame) -> DataFrame:
     A product has one price, so looking it up after this step gives the same revenue as pricing every line.
     """
     return details.groupBy("product_id").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"), total_orders()
+        F.count("*").alias("line_count"), total_quantity("quantity"), total_orders()
     )
 
 
@@ -86,9 +109,13 @@ def total_revenue() -> Column:
 
 
 def total_orders() -> Column:
-    """The exact count of distinct orders. On ``order_sales`` it needs no shuffle of its own."""
     return F.count_distinct("order_id").alias("total_orders")
 
 
 def total_quantity(name: str) -> Column:
     return F.sum("quantity").alias(name)
+
+
+def _header_salt(orders: DataFrame) -> Salt:
+    """Guards against a placeholder id on a large share of the headers."""
+    return Salt.for_rows(orders.where("order_id IS NOT NULL"), "order_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.quality import FAILED_RULES, Rule, flag_failures, keep_valid, rule_tally, split_flagged
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.partitioning import by_write
-from tallyhouse.sources.scratch import cached, literal_rows, materialize
+from tallyhouse.sources.scratch import literal_rows, materialize
 from tallyhouse.sources.warehouse import ENRICHED, OPERATIONS, Table, Warehouse
 
 
@@ -49,10 +49,10 @@ class Quarantine:
         return self._passed_table("admitted")
 
     def store(self, rows: DataFrame) -> None:
-        """Replace both tables, judging the rows once."""
-        with cached(flag_failures(rows, self.rules)) as flagged:
-            writes = zip((self.passed, self.held), split_flagged(flagged))
-            map_concurrently(self.warehouse.spark, lambda write: write[0].replace(write[1]), writes)
+        """Replace both tables. Each write evaluates the rows, which costs less than caching them at full width."""
+        _, failing = split_flagged(flag_failures(rows, self.rules))
+        writes = {self.passed: keep_valid(rows, self.rules), self.held: failing}
+        map_concurrently(self.warehouse.spark, lambda table: table.replace(writes[table]), writes)
 
     def replay(self, refresh: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Judge the held rows again after ``refresh`` has updated their lookups, and release those that now pass.

@@ -13,7 +13,7 @@ from tallyhouse.sources.warehouse import EVERY_FILE
 
 LAST_DELIVERY_OF_FIRST_WAVE = 3
 
-_SCHEMAS = {source.name: source.schema for source in SOURCES} | {
+SCHEMAS = {source.name: source.schema for source in SOURCES} | {
     source.feed: source.feed_schema for source in SOURCES if source.feed
 }
 
@@ -29,13 +29,13 @@ class Archive(Mapping[str, DataFrame]):
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(_SCHEMAS)
+        return iter(SCHEMAS)
 
     def __len__(self) -> int:
-        return len(_SCHEMAS)
+        return len(SCHEMAS)
 
     def exports(self, sources: Iterable[Source] = SOURCES) -> dict[str, DataFrame]:
         return {source.name: self[source.name] for source in sources}
@@ -52,7 +52,7 @@ class Archive(Mapping[str, DataFrame]):
             map_concurrently(self.spark, lambda item: item[0].write.parquet(item[1], "append", "delivery"), landing)
             reader_options = EVERY_FILE | {"recursiveFileLookup": "true"}
             yield [
-                self.spark.readStream.schema(_SCHEMAS[feed]).options(**reader_options).parquet(f"{root}/{feed}")
+                self.spark.readStream.schema(SCHEMAS[feed]).options(**reader_options).parquet(f"{root}/{feed}")
                 for feed in feeds
             ]
 

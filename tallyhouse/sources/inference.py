@@ -29,9 +29,10 @@ _KINDS = {
     "temporal": _DATE | _LOCAL_TIME | _ZONED_TIME,
 }
 
-_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)"
-_DAY = r"^\d{4}-\d\d-\d\d"
-_TIME = _DAY + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_WHOLE_NUMBER = r"^[+-]?\d+\z"
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+_ISO_MOMENT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+_TIME_ZONE = r"^.{16}[:.\d]*[Z+-]"
 _LONG_DIGITS = 18
 _DECIMAL_DIGITS = 38
 
@@ -87,15 +88,17 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _shape(value: Column) -> Column:
+    moment = (
+        F.when(value.try_cast("timestamp_ntz").isNull(), _OTHER)
+        .when(F.length(value) == len("yyyy-MM-dd"), _DATE)
+        .when(value.rlike(_TIME_ZONE), _ZONED_TIME)
+        .otherwise(_LOCAL_TIME)
+    )
     return (
         F.when(value.isNull() | (value == ""), None)
-        .when(value.rlike(r"^[+-]?\d+\z"), _WHOLE)
-        .when(value.rlike(_NUMBER + r"\z"), _DECIMAL)
-        .when(value.rlike(_NUMBER + r"[eE][+-]?\d+\z"), _SCIENTIFIC)
-        .when(~value.rlike(_DAY) | value.try_cast("timestamp_ntz").isNull(), _OTHER)
-        .when(value.rlike(_DAY + r"\z"), _DATE)
-        .when(value.rlike(_TIME + r"\z"), _LOCAL_TIME)
-        .when(value.rlike(_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\z"), _ZONED_TIME)
+        .when(value.rlike(_WHOLE_NUMBER), _WHOLE)
+        .when(value.rlike(_ISO_MOMENT), moment)
+        .when(value.rlike(_NUMBER), F.when(value.rlike("[eE]"), _SCIENTIFIC).otherwise(_DECIMAL))
         .otherwise(_OTHER)
     )
 

@@ -2,13 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sizing import fits_one_task
+
 NO_VALUE = "none"
 KEY_RANGE_BITS = 26
 MAX_KEY_RANGES = 4096
 _WRITERS_PER_KEY_RANGE = 32
+_STRIPE_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -17,16 +20,25 @@ class Partitioning:
 
     Rows are shuffled by ``gather_by`` before they are written, which keeps files few and large. ``key`` names the
     column that alone decides the partition, if one does: a row can then be found without reading the others.
+    ``scheme`` is stored with the table, so that no later write looks for rows in the wrong place.
     """
 
     value: Column
     gather_by: Column | None = None
     key: str | None = None
+    scheme: str = "by value"
 
     @property
     def label(self) -> Column:
         return F.coalesce(self.value.cast("string"), F.lit(NO_VALUE))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring a partition's rows together. A small keyed write has few tasks and few ranges, and is left as it is."""
+        if self.gather_by is None or (self.key and fits_one_task(rows)):
+            return rows
+        # Unlike repartition, rebalance splits a partition that holds too many rows for one task.
+        return rows.withColumn("_gather", self.gather_by).hint("rebalance", "_gather").drop("_gather")
+
 
 def by_value(value: Column) -> Partitioning:
     """One partition per value of a calendar expression, such as the month."""
@@ -39,8 +51,9 @@ def by_key_range(key: str, bits: int = KEY_RANGE_BITS) -> Partitioning:
     The ranges wrap around, which bounds the number of partitions however scattered the ids are.
     """
     key_range = F.pmod(F.shiftright(F.col(key).cast("long"), bits), MAX_KEY_RANGES)
-    writer = F.pmod(F.xxhash64(key), _WRITERS_PER_KEY_RANGE)
-    return Partitioning(key_range, gather_by=key_range * _WRITERS_PER_KEY_RANGE + writer, key=key)
+    # Writers take whole stripes of ids, which keeps an order's lines together for compression and partial sums.
+    writer = F.pmod(F.shiftright(key, _STRIPE_BITS), _WRITERS_PER_KEY_RANGE)
+    return Partitioning(key_range, key_range * _WRITERS_PER_KEY_RANGE + writer, key, f"by {bits}-bit ranges of {key}")
 
 
 def by_write(label: int | str) -> Partitioning:

@@ -8,7 +8,7 @@ assumed. No file is ever deleted here; ``Table.unused_folders`` lists what may g
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,7 +26,7 @@ RAW, ENRICHED, MARTS, OPERATIONS = "bronze", "silver", "gold", "ops"
 # A file stream skips files that are much older than the newest one it has seen, unless it is told otherwise.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
-_WHOLE = "all"
+_WHOLE = "whole"
 _LABEL = "partition_label"
 
 
@@ -40,10 +40,11 @@ class Snapshot:
 
     version: int
     schema: StructType
+    scheme: str
     folders: dict[str, str]
     written_rows: int
     stamp: str | None
-    notes: dict
+    notes: Mapping
 
 
 class _Named:
@@ -63,6 +64,7 @@ class Table(_Named):
     def __init__(self, warehouse: "Warehouse", layer: str, name: str, partitioning: Partitioning | None = None):
         super().__init__(warehouse, layer, name)
         self.partitioning = partitioning
+        self._scheme = partitioning.scheme if partitioning else _WHOLE
         self._pointers = Folder(self.spark, f"{self.path}/versions")
 
     def snapshot(self) -> Snapshot | None:
@@ -115,6 +117,8 @@ class Table(_Named):
         current = self.snapshot()
         folders = current.folders if current else {}
         kept = {folder: label for folder, label in folders.items() if label not in partitions}
+        if current and current.scheme != self._scheme:
+            raise ValueError(f"{self.qualified_name} is stored {current.scheme}, not {self._scheme}")
         if kept and self.partitioning is None:
             raise ValueError(f"{self.qualified_name} is not partitioned, so it can only be replaced whole")
         if kept and rows.schema.simpleString() != current.schema.simpleString():
@@ -128,7 +132,7 @@ class Table(_Named):
     def confirm(self, stamp: str | None, notes: Mapping) -> Snapshot:
         """Record that an input was applied without changing a row."""
         current = self.snapshot()
-        return self._commit(Snapshot(current.version + 1, current.schema, current.folders, 0, stamp, dict(notes)))
+        return self._commit(replace(current, version=current.version + 1, written_rows=0, stamp=stamp, notes=notes))
 
     def register(self) -> None:
         """Enter the current version in the session's catalog. Every write does this by itself."""
@@ -152,18 +156,14 @@ class Table(_Named):
         write = f"{version:010d}-{uuid.uuid4().hex[:12]}"
         written_rows = self._write_files(rows, self._data_path(write))
         added = self._partition_folders(write) if self.partitioning else {write: _WHOLE}
-        return self._commit(Snapshot(version, rows.schema, kept | added, written_rows, stamp, dict(notes)))
+        return self._commit(Snapshot(version, rows.schema, self._scheme, kept | added, written_rows, stamp, notes))
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
-        if self.partitioning and self.partitioning.gather_by is not None:
-            # Unlike repartition, rebalance splits a partition that holds too many rows for one task.
-            rows = rows.withColumn("_gather", self.partitioning.gather_by).hint("rebalance", "_gather").drop("_gather")
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
         if self.partitioning:
-            rows.withColumn(_LABEL, self.partition_label).write.partitionBy(_LABEL).parquet(path)
-        else:
-            rows.write.parquet(path)
+            rows = self.partitioning.gather(rows).withColumn(_LABEL, self.partition_label)
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.parquet(path, partitionBy=_LABEL if self.partitioning else None)
         return written.get["rows"]
 
     def _commit(self, snapshot: Snapshot) -> Snapshot:
@@ -175,7 +175,7 @@ class Table(_Named):
     def _register(self, snapshot: Snapshot) -> None:
         folders = [self._data_path(folder) for folder in snapshot.folders]
         catalog.create_namespace(self.spark, self.namespace, self._layer_path)
-        if list(snapshot.folders.values()) == [_WHOLE]:
+        if snapshot.scheme == _WHOLE:
             catalog.point_to_folder(self.spark, self.namespace, self.name, snapshot.schema, folders[0])
         else:
             catalog.point_to_folders(
@@ -246,3 +246,18 @@ class Warehouse:
 
     def append_only(self, layer: str, name: str) -> AppendOnlyTable:
         return AppendOnlyTable(self, layer, name)
+
+    def tables(self) -> list[Table | AppendOnlyTable]:
+        """Every table that has been written, opened for reading."""
+        return [
+            table
+            for layer in (RAW, ENRICHED, MARTS, OPERATIONS)
+            for name in Folder(self.spark, f"{self.root}/{layer}").names()
+            for table in (self.table(layer, name), self.append_only(layer, name))
+            if table.exists()
+        ]
+
+    def register(self) -> None:
+        """Enter every table in the catalog, for a session that has no lasting metastore."""
+        for table in self.tables():
+            table.register()

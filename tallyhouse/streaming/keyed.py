@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA
-from tallyhouse.operators.changes import latest_per_group
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans.enrich import with_product
 from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.scratch import materialize
@@ -84,17 +84,23 @@ class _Revision:
     def __init__(self, table: Table, batch: DataFrame, key: str):
         identity = F.struct(F.col(key), F.when(F.isnull(key), F.col("row_seq")).alias("row_seq"))
         self._table = table
-        self._columns = batch.columns
-        arriving = materialize(latest_per_group(batch.withColumn(_IDENTITY, identity), [_IDENTITY], ARRIVAL_ORDER))
-        self._partitions = table.partitions_of(arriving)
+        self._partitions = table.partitions_of(batch)
+        arriving = batch.withColumn(_IDENTITY, identity)
         stored = table.read_or_empty(batch, self._partitions).withColumn(_IDENTITY, identity)
-        self._untouched = stored.join(arriving, _IDENTITY, "left_anti")
-        self.withdrawn = stored.join(arriving, _IDENTITY, "left_semi")
-        self.live = latest_per_group(self.withdrawn.unionByName(arriving), [_IDENTITY], ARRIVAL_ORDER)
+        contested = stored.join(arriving.select(_IDENTITY).distinct(), _IDENTITY, "left_semi")
+
+        row = F.struct(*batch.columns)
+        revised = materialize(
+            stack([arriving, contested.withColumn("stored_row", row)])
+            .groupBy(_IDENTITY)
+            .agg(F.max_by(row, F.struct(*ARRIVAL_ORDER)).alias("live"), F.max("stored_row").alias("withdrawn"))
+        )
+        self.live = revised.select("live.*")
+        self.withdrawn = revised.where(F.isnotnull("withdrawn")).select("withdrawn.*")
+        self._untouched = stored.join(revised, _IDENTITY, "left_anti").drop(_IDENTITY)
 
     def store(self, stamp: str) -> None:
-        rows = self._untouched.unionByName(self.live).select(*self._columns)
-        self._table.replace_partitions(rows, self._partitions, stamp)
+        self._table.replace_partitions(self._untouched.unionByName(self.live), self._partitions, stamp)
 
 
 def _amounts(lines: DataFrame, sign: int) -> DataFrame:
