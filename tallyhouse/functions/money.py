@@ -1,7 +1,5 @@
 """Money stays decimal from the raw tables to the marts, so that sums don't depend on the order of rows."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -18,8 +16,9 @@ def average_in_cents(total: Column, count: Column) -> Column:
     Decimal division has already been rounded at its sixth digit, which can lift 0.0049999 to 0.005 and so to a whole
     cent. Cutting off after the third digit keeps every value on its own side of the half.
     """
-    thousandths = F.call_function("div", total * 1000, F.nullif(count, F.lit(0)))
-    return F.round(thousandths * F.lit(Decimal("0.001")), 2)
+    count = F.nullif(count, F.lit(0))
+    thousandths = (total * 1000 - total * 1000 % count) / count
+    return F.round(thousandths / 1000, 2)
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:

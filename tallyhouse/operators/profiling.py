@@ -19,11 +19,6 @@ class Link(NamedTuple):
     target_key: str
 
 
-def stack_named(reports: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """One report out of several, each row led by the name of the report it came from."""
-    return stack([report.select(F.lit(name).alias(label), "*") for name, report in reports.items()])
-
-
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's place, type, rows and nulls, in one pass without a shuffle of rows."""
     columns = [

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import average_in_cents
-from tallyhouse.operators.joins import stack
-from tallyhouse.operators.profiling import stack_named
+from tallyhouse.operators.joins import stack, stack_named
 from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.sales import product_totals, roll_up, total_orders, total_quantity, total_revenue
 

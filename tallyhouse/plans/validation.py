@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import stack_named
 from tallyhouse.operators.quality import FAILED_RULES, Rule, flag_failures, keep_valid, rule_tally, split_flagged
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.partitioning import by_write
@@ -27,7 +28,7 @@ def store_valid(warehouse: Warehouse, name: str, rows: DataFrame, rules: Sequenc
     counts = literal_rows(
         warehouse.spark, json.loads(outcomes.get["tally"]), "rule_name string, passed_rows bigint, failed_rows bigint"
     )
-    rule_counts_table(warehouse, name).replace(counts)
+    rule_counts_table(warehouse, name).replace(stack_named({name: counts}))
     return table.read()
 
 
@@ -67,7 +68,7 @@ class Quarantine:
         partition = f"released_{self.held.snapshot().version}"
         if partition in self.passed.snapshot().folders.values() or not released.isEmpty():
             self._passed_table(partition).replace_partitions(released, [partition])
-            self.held.replace(still_held)
+        self.held.replace(still_held)
         return judged.withColumn("released", F.isnull(FAILED_RULES))
 
     def _passed_table(self, partition: str) -> Table:

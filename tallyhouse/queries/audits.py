@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import FOREIGN_KEYS, SOURCES
-from tallyhouse.operators.profiling import Link, audit_links, audit_primary_key, describe_columns, stack_named
+from tallyhouse.operators.joins import stack_named
+from tallyhouse.operators.profiling import Link, audit_links, audit_primary_key, describe_columns
 from tallyhouse.plans import audits
 from tallyhouse.plans.enrich import dated_orders, priced_lines
 from tallyhouse.queries.base import query

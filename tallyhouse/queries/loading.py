@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import CUSTOMERS, ENRICHED_ITEMS, ENRICHED_ORDERS, PRODUCTS, SOURCES
-from tallyhouse.operators.profiling import count_values, stack_named
+from tallyhouse.operators.joins import stack_named
+from tallyhouse.operators.profiling import count_values
 from tallyhouse.plans import layers, marts
 from tallyhouse.plans.batch import run_batch, run_reports
 from tallyhouse.queries.base import delivered_rows, last_versions, query

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import iso_date, year_month
 from tallyhouse.model import ARRIVAL_ORDER, CUSTOMERS, DETAILS, ORDERS, PRODUCTS, SOURCES
 from tallyhouse.operators.history import classify_feed, delivery_metrics, versions
+from tallyhouse.operators.joins import stack_named
 from tallyhouse.operators.merge import RepeatedKeys, merge_into, merge_recomputed
-from tallyhouse.operators.profiling import stack_named
 from tallyhouse.plans import marts
 from tallyhouse.plans.enrich import priced_lines, with_customer
 from tallyhouse.plans.incremental import EnrichedOrders, MonthlySales

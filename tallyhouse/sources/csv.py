@@ -54,18 +54,18 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**read_options()).csv(path, recursiveFileLookup=True)
 
 
-def read_csv_leniently(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Read every line, whatever it holds.
+def read_csv_leniently(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read every line but the headers, whatever it holds.
 
     A value that doesn't fit its type becomes null while the line's other fields are kept. Such a line has
-    ``malformed`` set, and its text in ``raw_line``.
+    ``malformed`` set, and its text in ``raw_line``. Each line is parsed whole and by itself: a stray quote can't
+    swallow its successors, and the flag doesn't depend on which columns a query goes on to use.
     """
-    options = read_options(may_hold_line_breaks(schema), check_header=False) | {
-        "header": str(header),
-        "columnNameOfCorruptRecord": "raw_line",
-    }
-    rows = spark.read.options(**options).csv(path, schema=StructType([*schema, StructField("raw_line", StringType())]))
-    return rows.select(*schema.names, F.col("raw_line").isNotNull().alias("malformed"), "raw_line")
+    lines = spark.read.text(path).where(~F.col("value").isin("", ",".join(schema.names)))
+    options = _DIALECT | {"nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": "raw_line"}
+    record = F.from_csv("value", f"{schema.toDDL()}, raw_line string", options)
+    rows = lines.select(record.alias("record")).select("record.*")
+    return rows.select(*schema.names, F.isnotnull("raw_line").alias("malformed"), "raw_line")
 
 
 def text_schema(schema: StructType) -> StructType:

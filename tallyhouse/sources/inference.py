@@ -73,13 +73,11 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def parse_text_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give an all-text table its inferred types. Empty text is null in a typed column."""
+    """Give an all-text table its inferred types, failing on any value that its type would change.
 
-    def parsed(field: StructField) -> Column:
-        text = header_column(field.name)
-        return text if field.dataType == StringType() else F.nullif(text, F.lit("")).cast(field.dataType)
-
-    return rows.select(*[parsed(field).alias(field.name) for field in schema])
+    Empty text is null in a typed column.
+    """
+    return rows.select(*[_parsed(header_column(field.name), field.dataType).alias(field.name) for field in schema])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -87,12 +85,27 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return parse_text_columns(read_csv_as_text(spark, path), infer_schema(spark, path))
 
 
+def _parsed(text: Column, data_type: DataType) -> Column:
+    if data_type == StringType():
+        return text
+    value = (_with_seconds(text) if data_type == TimestampType() else text).try_cast(data_type)
+    misfit = value.isNull()
+    if isinstance(data_type, DecimalType):
+        misfit |= text.rlike(rf"\.\d{{{data_type.scale}}}0*[1-9]")
+    elif data_type == DateType():
+        misfit |= value.cast("string") != text
+    failure = F.raise_error(F.concat(text, F.lit(f" doesn't fit the type {data_type.simpleString()}")))
+    return F.when(text != "", F.when(misfit, failure).otherwise(value))
+
+
 def _shape(value: Column) -> Column:
+    def if_valid(text: Column, shape: int) -> Column:
+        return F.when(text.try_cast("timestamp_ntz").isNull(), _OTHER).otherwise(shape)
+
     moment = (
-        F.when(value.try_cast("timestamp_ntz").isNull(), _OTHER)
-        .when(F.length(value) == len("yyyy-MM-dd"), _DATE)
-        .when(value.rlike(_TIME_ZONE), _ZONED_TIME)
-        .otherwise(_LOCAL_TIME)
+        F.when(F.length(value) == len("yyyy-MM-dd"), if_valid(value, _DATE))
+        .when(value.rlike(_TIME_ZONE), if_valid(_with_seconds(value), _ZONED_TIME))
+        .otherwise(if_valid(value, _LOCAL_TIME))
     )
     return (
         F.when(value.isNull() | (value == ""), None)
@@ -103,6 +116,11 @@ def _shape(value: Column) -> Column:
     )
 
 
+def _with_seconds(moment: Column) -> Column:
+    """Spark reads a time zone only after seconds, which ISO 8601 lets a writer leave out."""
+    return F.regexp_replace(moment, r"^(.{16})([Z+-])", "$1:00$2")
+
+
 def _storage_type(profile: Row) -> DataType:
     if profile.inferred_kind == "text":
         return StringType()

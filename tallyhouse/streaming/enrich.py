@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import line_revenue
 from tallyhouse.model import ARRIVAL_ORDER, RULES
 from tallyhouse.operators.changes import latest_per_group
-from tallyhouse.operators.joins import stack
-from tallyhouse.operators.profiling import stack_named
+from tallyhouse.operators.joins import stack, stack_named
 from tallyhouse.operators.quality import Rule, flag_failures
 from tallyhouse.plans.validation import rule_counts_table
 from tallyhouse.sources.scratch import materialize

@@ -20,7 +20,7 @@ TEST_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    folders = {"spark.checkpoint.dir": str(scratch / "checkpoints"), "spark.sql.warehouse.dir": str(scratch / "catalog")}
+    folders = {"spark.checkpoint.dir": f"{scratch}/checkpoints", "spark.sql.warehouse.dir": f"{scratch}/catalog"}
     session = build_session(TEST_SETTINGS | folders)
     session.sparkContext.setLogLevel("OFF")
     return session

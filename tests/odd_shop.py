@@ -16,13 +16,13 @@ NAMES = [
     " ",
     "NULL",
     "Åsa",
-    "Åsa",
+    "A\u030asa",
     " åSA ",
     'Quote "Q", Ltd\\',
     "Two\nlines",
     "Carriage\r\nreturn\r",
     "#hash\ttab",
-    "～ wave",
+    "\uff5e wave",
     "📦 parcel",
     "007",
 ]
