@@ -1,11 +1,13 @@
 """The command line: run a job, look at the dashboard's figures, or run a ready-made query."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from tallyhouse.plans.batch import run_batch
 from tallyhouse.plans.dashboard import all_visuals
-from tallyhouse.plans.layers import read_marts
+from tallyhouse.plans.layers import build_enriched_layer, build_mart_layer, read_marts
+from tallyhouse.plans.validation import OnFailure
 from tallyhouse.queries.index import available_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -22,12 +24,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _batch(arguments: argparse.Namespace) -> None:
     """Upsert the landed files into the raw tables, and rebuild the enriched tables and marts."""
-    run_batch(arguments.landing, _warehouse(arguments)).show(_SHOWN_ROWS, _SHOWN_WIDTH)
+    layers = [partial(build_enriched_layer, on_failure=OnFailure(arguments.on_failure)), build_mart_layer]
+    run_batch(arguments.landing, _warehouse(arguments), downstream=layers).show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Append newly landed files to the raw and enriched tables, and rebuild the marts."""
-    for table in run_streaming(arguments.landing, _warehouse(arguments)):
+    warehouse = _warehouse(arguments)
+    for table in run_streaming(arguments.landing, warehouse, arguments.latest_master_data, arguments.valid_only):
         print(f"{table.table_name}: {table.new_rows} new rows, {table.total_rows} in all")
 
 
@@ -71,20 +75,29 @@ def _parser() -> argparse.ArgumentParser:
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--root", required=True, help="folder under which the tables are stored")
     storage.add_argument("--prefix", default="", help="text to put before the names of the catalog namespaces")
-    query = argparse.ArgumentParser(add_help=False)
+
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    batch = command("batch", _batch, landing, storage)
+    modes = [mode.value for mode in OnFailure]
+    batch.add_argument("--on-failure", choices=modes, default="keep", help=OnFailure.__doc__)
+
+    stream = command("stream", _stream, landing, storage)
+    stream.add_argument("--latest-master-data", action="store_true", help="match only the last row of each id")
+    stream.add_argument("--valid-only", action="store_true", help="keep rows that break a rule out of the marts")
+
+    query = command("query", _query)
     query.add_argument("name", choices=available_queries(), metavar="name", help="a name from the list command")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per export and feed")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are printed")
 
-    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    for name, run, options in (
-        ("batch", _batch, [landing, storage]),
-        ("stream", _stream, [landing, storage]),
-        ("dashboard", _dashboard, [storage]),
-        ("unused", _unused, [storage]),
-        ("query", _query, [query]),
-        ("list", _list, []),
-    ):
-        commands.add_parser(name, help=run.__doc__, parents=options).set_defaults(run=run)
+    command("list", _list)
+    command("dashboard", _dashboard, storage)
+    command("unused", _unused, storage)
     return parser

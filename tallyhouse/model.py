@@ -34,13 +34,14 @@ class Source:
     """One table of the shop under its raw column names, misspellings included.
 
     ``feed`` names the rows that land after the first full export. A fact table gains ever higher ids and is mostly
-    corrected near its end.
+    corrected near its end. ``aliases`` are other names under which its files may land.
     """
 
     name: str
     schema: StructType
     feed: str | None = None
     is_fact: bool = False
+    aliases: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -69,12 +70,14 @@ ORDERS = Source(
     _schema(order_id=ID, customer_id=ID, employee_id=ID, order_date=TEXT, shipper_id=ID),
     feed="order_feed",
     is_fact=True,
+    aliases=("orders",),
 )
 DETAILS = Source(
     "order_details",
     _schema(order_detail_id=ID, order_id=ID, product_id=ID, quantity=IntegerType()),
     feed="detail_feed",
     is_fact=True,
+    aliases=("ordersdetails",),
 )
 PRODUCTS = Source(
     "products",

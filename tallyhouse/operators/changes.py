@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import join_groups, lookup
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
 
-def latest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
+def latest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], *also: Column) -> DataFrame:
     """The last row of each group by ``order``, with the aggregates ``also``.
 
     Unlike a window, this reduces a hot key to one row per task before the shuffle.
@@ -24,7 +24,7 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return rows.groupBy(*keys).agg(latest, *also).select("*", "_latest.*").drop("_latest")
 
 
-def latest_per_key(feed: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(feed: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
     """The last row of each non-null key."""
     return latest_per_group(feed.where(F.col(key).isNotNull()), [key], order).select(*feed.columns)
 

@@ -15,6 +15,8 @@ from tallyhouse.sizing import fits_broadcast, fits_one_task
 _LANE = "_lane"
 _SMALLEST_HOT_SHARE = 0.0002
 _LARGEST_COLD_SHARE = 0.05
+# Lanes are hashed to tasks, so some share one. Many small lanes even that out.
+_LANES_PER_LOAD = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -51,8 +53,8 @@ class Salt:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = min(max(1 / partitions, _SMALLEST_HOT_SHARE), _LARGEST_COLD_SHARE)
         hot = heavy_hitters(rows, F.xxhash64(key), share, error=share / 2).collect()
-        lanes = max((math.ceil(found.estimate / found.total / share) for found in hot), default=1)
-        return cls(key, key_type, tuple(found.item for found in hot), lanes)
+        loads = max((found.estimate / found.total / share for found in hot), default=0)
+        return cls(key, key_type, tuple(found.item for found in hot), math.ceil(loads * _LANES_PER_LOAD))
 
     @property
     def is_hot(self) -> Column:

@@ -45,8 +45,8 @@ def clean(table: str, rows: DataFrame) -> DataFrame:
 
 
 def cast_to_declared(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns in their declared types. A value that doesn't fit becomes null for the rules to catch."""
-    return rows.select(*[F.col(column.name).try_cast(column.dataType).alias(column.name) for column in schema])
+    """Give the declared columns their types. A value that doesn't fit becomes null, for the rules to catch."""
+    return rows.withColumns({column.name: F.col(column.name).try_cast(column.dataType) for column in schema})
 
 
 def parse_order_dates(orders: DataFrame) -> DataFrame:

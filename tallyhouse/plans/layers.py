@@ -1,23 +1,22 @@
 """The three layers, one function each. The tables of a layer are written side by side."""
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, ENRICHED_ITEMS, ENRICHED_ORDERS, SOURCES, Source
-from tallyhouse.operators.merge import MergeResult, SchemaMismatch, merge_into
+from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, ENRICHED_ITEMS, ENRICHED_ORDERS, RULES, SOURCES, Source
+from tallyhouse.operators.merge import MergeResult, merge_into
 from tallyhouse.plans import marts
 from tallyhouse.plans.enrich import RawTables, enrich_items, enrich_orders
 from tallyhouse.plans.sales import order_month, order_sales, weigh_by_headers
+from tallyhouse.plans.validation import OnFailure, Quarantine, store_valid
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.csv import read_csv, read_csv_as_text
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.landing import landed_files, read_landed
 from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Table, Warehouse
+from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Snapshot, Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -35,29 +34,19 @@ def raw_table(warehouse: Warehouse, source: Source) -> Table:
     return warehouse.table(RAW, source.name, by_key_range(source.key) if source.is_fact else None)
 
 
-def read_delivery(spark: SparkSession, path: str, source: Source) -> tuple[DataFrame, Sequence[str]]:
-    """Landed CSV in the source's declared types, and the arrival columns that order it, if it has them."""
-    header = read_csv_as_text(spark, path).columns
-    if sorted(name for name in header if name not in ARRIVAL_SCHEMA.names) != sorted(source.columns):
-        raise SchemaMismatch(f"{path} has the columns {header}, but {source.name} has {source.columns}")
-    order = ARRIVAL_ORDER if set(ARRIVAL_ORDER) <= set(header) else ()
-    rows = read_csv(spark, path, StructType([source.feed_schema[name] for name in header]))
-    return rows.select(*source.columns, *order), order
-
-
 def load_raw_layer(
     landing: str, warehouse: Warehouse, run_no: int, sources: Sequence[Source] = SOURCES
 ) -> list[TableRun]:
-    """Create or upsert each raw table from the file ``<landing>/<table>.csv`` or the folder ``<landing>/<table>``.
+    """Create or upsert each raw table from its landed files. Arrival columns, if present, say which row is the last.
 
     A table that has already taken the same files in the same run is skipped, so a failed run can be repeated.
     """
 
     def load(source: Source) -> MergeResult:
-        files = Folder(warehouse.spark, f"{landing}/{source.name}.csv")
-        if not files.exists():
-            files = Folder(warehouse.spark, f"{landing}/{source.name}")
-        delivery, order = read_delivery(warehouse.spark, files.path, source)
+        files = landed_files(warehouse.spark, landing, source)
+        rows = read_landed(warehouse.spark, files.path, source)
+        order = ARRIVAL_ORDER if set(ARRIVAL_ORDER) <= set(rows.columns) else ()
+        delivery = rows.drop(*[name for name in ARRIVAL_SCHEMA.names if name not in order])
         stamp = f"run {run_no} of {files.fingerprint()}"
         return merge_into(raw_table(warehouse, source), delivery, source.key, order, stamp)
 
@@ -69,23 +58,25 @@ def read_layer(warehouse: Warehouse, layer: str, names: Sequence[str]) -> dict[s
 
 
 def replace_tables(warehouse: Warehouse, layer: str, tables: Mapping[str, DataFrame]) -> list[TableRun]:
-    """Create or replace each named table of a layer. The row counts come from the writes themselves."""
+    """Create or replace each named table of a layer."""
+    return _replace_each(warehouse, layer, tables, lambda name: warehouse.table(layer, name).replace(tables[name]))
 
-    def replace(name: str) -> MergeResult:
-        snapshot = warehouse.table(layer, name).replace(tables[name])
-        status = "created" if snapshot.version == 1 else "replaced"
-        return MergeResult(status, total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
 
-    return map_concurrently(warehouse.spark, lambda name: _timed(layer, name, lambda: replace(name)), tables)
-
-
-def store_enriched(warehouse: Warehouse, raw: RawTables) -> list[TableRun]:
+def store_enriched(warehouse: Warehouse, raw: RawTables, on_failure: OnFailure = OnFailure.KEEP) -> list[TableRun]:
     """Replace the two enriched tables with those of the given raw tables."""
     enriched = {
         ENRICHED_ORDERS: enrich_orders(raw["order_headers"], raw),
         ENRICHED_ITEMS: enrich_items(raw["order_details"], raw),
     }
-    return replace_tables(warehouse, ENRICHED, enriched)
+
+    def store(name: str) -> Snapshot:
+        if on_failure is OnFailure.DROP:
+            return store_valid(warehouse, name, enriched[name], RULES[name])
+        if on_failure is OnFailure.QUARANTINE:
+            return Quarantine(warehouse, name, RULES[name]).store(enriched[name])
+        return warehouse.table(ENRICHED, name).replace(enriched[name])
+
+    return _replace_each(warehouse, ENRICHED, enriched, store)
 
 
 def store_marts(
@@ -109,9 +100,9 @@ def store_marts(
         return replace_tables(warehouse, MARTS, tables)
 
 
-def build_enriched_layer(warehouse: Warehouse) -> list[TableRun]:
+def build_enriched_layer(warehouse: Warehouse, on_failure: OnFailure = OnFailure.KEEP) -> list[TableRun]:
     """Rebuild the enriched tables from the stored raw tables."""
-    return store_enriched(warehouse, read_layer(warehouse, RAW, [source.name for source in SOURCES]))
+    return store_enriched(warehouse, read_layer(warehouse, RAW, [source.name for source in SOURCES]), on_failure)
 
 
 def build_mart_layer(warehouse: Warehouse) -> list[TableRun]:
@@ -133,6 +124,19 @@ def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return read_layer(warehouse, MARTS, list(marts.LAYOUTS))
 
 
+def _replace_each(
+    warehouse: Warehouse, layer: str, names: Iterable[str], store: Callable[[str], Snapshot]
+) -> list[TableRun]:
+    """The row counts come from the writes themselves."""
+
+    def replace(name: str) -> MergeResult:
+        snapshot = store(name)
+        status = "created" if snapshot.version == 1 else "replaced"
+        return MergeResult(status, total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
+
+    return map_concurrently(warehouse.spark, lambda name: _timed(layer, name, lambda: replace(name)), names)
+
+
 def _timed(layer: str, name: str, write: Callable[[], MergeResult]) -> TableRun:
     started = time.monotonic()
     result = write()

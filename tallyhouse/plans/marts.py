@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import average_in_cents
-from tallyhouse.operators.joins import stack, stack_named
+from tallyhouse.operators.joins import join_groups, stack, stack_named
 from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.sales import product_totals, roll_up, total_orders, total_quantity, total_revenue
 
@@ -59,8 +59,16 @@ def shipper_performance(sales: DataFrame) -> DataFrame:
 
 
 def product_performance(items: DataFrame) -> DataFrame:
-    """Enriched items by product. A product that was sold under several names or prices has a row for each."""
-    return items.groupBy(*PRODUCT_KEYS).agg(total_quantity("total_quantity_sold"), total_revenue(), total_orders())
+    """Enriched items by product. A product that was sold under several names or prices has a row for each.
+
+    Counting distinct orders shuffles nearly every line. The long descriptions stay out of that shuffle: beside the
+    id, a 64-bit digest is enough to tell one product's few versions apart.
+    """
+    # The digest skips nulls, so it is told which values are null.
+    version = F.xxhash64(*PRODUCT_KEYS, *map(F.isnull, PRODUCT_KEYS)).alias("version")
+    sums = items.groupBy(*PRODUCT_KEYS).agg(total_quantity("total_quantity_sold"), total_revenue())
+    orders = items.groupBy("product_id", version).agg(total_orders())
+    return join_groups(sums.select("*", version), orders, ["product_id", "version"], "inner").drop("version")
 
 
 def product_revenue(details: DataFrame, products: DataFrame, categories: DataFrame | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from tallyhouse.operators.quality import FAILED_RULES, Rule, flag_failures, keep
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.partitioning import by_write
 from tallyhouse.sources.scratch import literal_rows, materialize
-from tallyhouse.sources.warehouse import ENRICHED, OPERATIONS, Table, Warehouse
+from tallyhouse.sources.warehouse import ENRICHED, OPERATIONS, Snapshot, Table, Warehouse
+
+
+class OnFailure(Enum):
+    """What becomes of a row that breaks a rule."""
+
+    KEEP = "keep"
+    DROP = "drop"
+    QUARANTINE = "quarantine"
 
 
 def rule_counts_table(warehouse: Warehouse, name: str) -> Table:
@@ -20,16 +29,16 @@ def rule_counts_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(OPERATIONS, f"{name}_rule_counts")
 
 
-def store_valid(warehouse: Warehouse, name: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Store and return the rows that pass all rules. Each rule's counts are taken during that write and recorded."""
+def store_valid(warehouse: Warehouse, name: str, rows: DataFrame, rules: Sequence[Rule]) -> Snapshot:
+    """Store the rows that pass all rules. Each rule's counts are taken during that write and recorded."""
     outcomes = Observation()
-    table = warehouse.table(ENRICHED, name)
-    table.replace(keep_valid(rows.observe(outcomes, F.to_json(rule_tally(rules)).alias("tally")), rules))
+    observed = rows.observe(outcomes, F.to_json(rule_tally(rules)).alias("tally"))
+    snapshot = warehouse.table(ENRICHED, name).replace(keep_valid(observed, rules))
     counts = literal_rows(
         warehouse.spark, json.loads(outcomes.get["tally"]), "rule_name string, passed_rows bigint, failed_rows bigint"
     )
     rule_counts_table(warehouse, name).replace(stack_named({name: counts}))
-    return table.read()
+    return snapshot
 
 
 @dataclass(frozen=True)
@@ -49,11 +58,15 @@ class Quarantine:
     def passed(self) -> Table:
         return self._passed_table("admitted")
 
-    def store(self, rows: DataFrame) -> None:
-        """Replace both tables. Each write evaluates the rows, which costs less than caching them at full width."""
+    def store(self, rows: DataFrame) -> Snapshot:
+        """Replace both tables, and return the new version of the passing one.
+
+        Each write evaluates the rows, which costs less than caching them at full width.
+        """
         _, failing = split_flagged(flag_failures(rows, self.rules))
         writes = {self.passed: keep_valid(rows, self.rules), self.held: failing}
-        map_concurrently(self.warehouse.spark, lambda table: table.replace(writes[table]), writes)
+        passed, _ = map_concurrently(self.warehouse.spark, lambda table: table.replace(writes[table]), writes)
+        return passed
 
     def replay(self, refresh: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Judge the held rows again after ``refresh`` has updated their lookups, and release those that now pass.

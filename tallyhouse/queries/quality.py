@@ -13,7 +13,7 @@ from tallyhouse.plans.validation import Quarantine, store_valid
 from tallyhouse.queries.base import current_master_data, query
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.archive import Archive
-from tallyhouse.sources.warehouse import MARTS, Warehouse
+from tallyhouse.sources.warehouse import ENRICHED, MARTS, Warehouse
 
 
 @query
@@ -66,9 +66,8 @@ def validated_sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart of only those orders and line items that pass all seven rules."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
     enriched = {ENRICHED_ITEMS: priced_lines(archive), ENRICHED_ORDERS: customer_orders(archive)}
-    items, orders = map_concurrently(
-        spark, lambda name: store_valid(warehouse, name, enriched[name], RULES[name]), enriched
-    )
+    map_concurrently(spark, lambda name: store_valid(warehouse, name, enriched[name], RULES[name]), enriched)
+    items, orders = (warehouse.table(ENRICHED, name).read() for name in enriched)
     mart = warehouse.table(MARTS, "sales_overview")
     mart.replace(marts.sales_overview(order_sales(items, orders, [order_month()])))
     return mart.read().drop("year", "month")

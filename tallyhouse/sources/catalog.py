@@ -1,6 +1,6 @@
 """Catalog entries through which SQL users and dashboards find stored tables by name.
 
-All entries are external, so changing or dropping one never touches a file.
+All entries are views or external tables, so changing or dropping one never touches a file.
 """
 
 from collections.abc import Sequence
@@ -16,11 +16,13 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
 def point_to_folder(spark: SparkSession, namespace: str, table: str, schema: StructType, folder: str) -> None:
     """Make a name stand for the Parquet files in one folder."""
     name = _name(namespace, table)
-    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == schema.simpleString():
+    kind = _kind_of(spark, name)
+    if kind == "TABLE" and spark.table(name).schema.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(folder)}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet LOCATION {_text(folder)}")
+        return
+    if kind:
+        spark.sql(f"DROP {kind} {name}")
+    spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet LOCATION {_text(folder)}")
 
 
 def point_to_folders(
@@ -31,8 +33,9 @@ def point_to_folders(
     A catalog moves partitions one by one, which would show readers a mix of versions. So the name is a view, and it
     switches between two tables after the idle one has been filled.
     """
-    backing = _name(namespace, f"{table}__{version % 2}")
-    spark.sql(f"DROP TABLE IF EXISTS {backing}")
+    name, backing = _name(namespace, table), _name(namespace, f"{table}__{version % 2}")
+    if kind := _kind_of(spark, backing):
+        spark.sql(f"DROP {kind} {backing}")
     spark.sql(
         f"CREATE TABLE {backing} ({_columns(schema)}, folder_no int) USING parquet "
         f"PARTITIONED BY (folder_no) LOCATION {_text(root)}"
@@ -40,8 +43,19 @@ def point_to_folders(
     if folders:
         partitions = (f"PARTITION (folder_no = {no}) LOCATION {_text(folder)}" for no, folder in enumerate(folders))
         spark.sql(f"ALTER TABLE {backing} ADD {' '.join(partitions)}")
-    columns = ", ".join(map(_name, schema.names))
-    spark.sql(f"CREATE OR REPLACE VIEW {_name(namespace, table)} AS SELECT {columns} FROM {backing}")
+    if _kind_of(spark, name) == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(map(_name, schema.names))} FROM {backing}")
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    """TABLE, VIEW or None. A managed table is refused, since dropping it would delete someone else's files."""
+    if not spark.catalog.tableExists(name):
+        return None
+    table_type = spark.catalog.getTable(name).tableType
+    if table_type == "MANAGED":
+        raise ValueError(f"{name} is a managed table of the catalog; give the warehouse a prefix of its own")
+    return "VIEW" if table_type == "VIEW" else "TABLE"
 
 
 def _columns(schema: StructType) -> str:

@@ -22,14 +22,14 @@ from pyspark.sql.types import (
 from tallyhouse.sources.csv import header_column, read_csv_as_text
 
 # The shapes a value can have, as bits, so that a column's shapes are the OR of its values' shapes.
-_WHOLE, _DECIMAL, _SCIENTIFIC, _DATE, _LOCAL_TIME, _ZONED_TIME, _OTHER = (1 << bit for bit in range(7))
+_WHOLE, _PADDED, _DECIMAL, _SCIENTIFIC, _DATE, _LOCAL_TIME, _ZONED_TIME, _OTHER = (1 << bit for bit in range(8))
 _KINDS = {
-    "integer": _WHOLE,
-    "fraction": _WHOLE | _DECIMAL | _SCIENTIFIC,
+    "integer": _WHOLE | _PADDED,
+    "fraction": _WHOLE | _PADDED | _DECIMAL | _SCIENTIFIC,
     "temporal": _DATE | _LOCAL_TIME | _ZONED_TIME,
 }
 
-_WHOLE_NUMBER = r"^[+-]?\d+\z"
+_WHOLE_NUMBER = r"^[+-]?(0|[1-9]\d*)\z"
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _ISO_MOMENT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 _TIME_ZONE = r"^.{16}[:.\d]*[Z+-]"
@@ -107,11 +107,12 @@ def _shape(value: Column) -> Column:
         .when(value.rlike(_TIME_ZONE), if_valid(_with_seconds(value), _ZONED_TIME))
         .otherwise(if_valid(value, _LOCAL_TIME))
     )
+    number = F.when(value.rlike("[eE]"), _SCIENTIFIC).when(value.contains("."), _DECIMAL).otherwise(_PADDED)
     return (
         F.when(value.isNull() | (value == ""), None)
         .when(value.rlike(_WHOLE_NUMBER), _WHOLE)
         .when(value.rlike(_ISO_MOMENT), moment)
-        .when(value.rlike(_NUMBER), F.when(value.rlike("[eE]"), _SCIENTIFIC).otherwise(_DECIMAL))
+        .when(value.rlike(_NUMBER), number)
         .otherwise(_OTHER)
     )
 
@@ -122,7 +123,8 @@ def _with_seconds(moment: Column) -> Column:
 
 
 def _storage_type(profile: Row) -> DataType:
-    if profile.inferred_kind == "text":
+    # Leading zeros mark a code, such as a postal code, which a number would spoil.
+    if profile.inferred_kind == "text" or profile.shapes & _PADDED:
         return StringType()
     if profile.inferred_kind == "temporal":
         if profile.shapes & _ZONED_TIME:

@@ -28,6 +28,8 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 
 _WHOLE = "whole"
 _LABEL = "partition_label"
+_VERSIONS = "versions"
+_SCHEMA = "schema.json"
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,11 @@ class _Named:
         self._layer_path = f"{warehouse.root}/{layer}"
         self.path = f"{self._layer_path}/{name}"
         self.checkpoint = f"{self.path}/checkpoint"
+        self._folder = Folder(self.spark, self.path)
+
+    def _refuse_if_present(self, entry: str) -> None:
+        if entry in self._folder.names():
+            raise ValueError(f"{self.path} holds another kind of table; the two jobs need separate storage roots")
 
 
 class Table(_Named):
@@ -65,7 +72,7 @@ class Table(_Named):
         super().__init__(warehouse, layer, name)
         self.partitioning = partitioning
         self._scheme = partitioning.scheme if partitioning else _WHOLE
-        self._pointers = Folder(self.spark, f"{self.path}/versions")
+        self._pointers = Folder(self.spark, f"{self.path}/{_VERSIONS}")
 
     def snapshot(self) -> Snapshot | None:
         """The current version, or None if the table has never been written."""
@@ -152,6 +159,8 @@ class Table(_Named):
 
     def _store(self, rows: DataFrame, kept: dict[str, str], stamp: str | None, notes: Mapping) -> Snapshot:
         current = self.snapshot()
+        if current is None:
+            self._refuse_if_present(_SCHEMA)
         version = current.version + 1 if current else 1
         write = f"{version:010d}-{uuid.uuid4().hex[:12]}"
         written_rows = self._write_files(rows, self._data_path(write))
@@ -193,23 +202,21 @@ class Table(_Named):
 class AppendOnlyTable(_Named):
     """A table that one stream appends to. Spark's file sink stores each batch once and hides unfinished ones."""
 
-    _SCHEMA = "schema.json"
-
     def __init__(self, warehouse: "Warehouse", layer: str, name: str):
         super().__init__(warehouse, layer, name)
-        self._folder = Folder(self.spark, self.path)
         self._data = f"{self.path}/data"
 
     def exists(self) -> bool:
-        return self._SCHEMA in self._folder.names()
+        return _SCHEMA in self._folder.names()
 
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.read_text(self._SCHEMA)))
+        return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA)))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends the stream here, with its progress saved beside the data."""
         if not self.exists():
-            self._folder.add_text(self._SCHEMA, stream.schema.json())
+            self._refuse_if_present(_VERSIONS)
+            self._folder.add_text(_SCHEMA, stream.schema.json())
         return stream.writeStream.format("parquet").options(path=self._data, checkpointLocation=self.checkpoint)
 
     def read(self) -> DataFrame:

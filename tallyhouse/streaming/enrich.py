@@ -13,7 +13,7 @@ from tallyhouse.operators.quality import Rule, flag_failures
 from tallyhouse.plans.validation import rule_counts_table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, AppendOnlyTable, Table, Warehouse
-from tallyhouse.streaming.runner import append_stream, for_each_batch
+from tallyhouse.streaming.runner import accumulate, append_stream, for_each_batch
 
 
 def append_checked(warehouse: Warehouse, name: str, enriched: DataFrame) -> AppendOnlyTable:
@@ -28,18 +28,19 @@ def append_checked(warehouse: Warehouse, name: str, enriched: DataFrame) -> Appe
 
 
 def track_rule_counts(streams: Mapping[str, DataFrame], counts: Table, by: Sequence[str] = ()) -> None:
-    """Keep pass and fail counts per enriched table, rule and value of ``by``. The state is as small as the result."""
+    """Keep pass and fail counts per enriched table, rule and value of ``by``."""
 
     def outcomes(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         verdicts = [F.struct(F.lit(rule.name).alias("rule_name"), rule.fails.alias("fails")) for rule in rules]
         return rows.select(F.inline(F.array(*verdicts)), *by)
 
-    totals = (
-        stack_named({name: outcomes(rows, RULES[name]) for name, rows in streams.items()})
-        .groupBy("table_name", "rule_name", *by)
-        .agg(F.count_if(~F.col("fails")).alias("passed_rows"), F.count_if("fails").alias("failed_rows"))
-    )
-    for_each_batch(totals, counts, counts.replace, output_mode="complete")
+    keys = ["table_name", "rule_name", *by]
+    tallies = {"passed_rows": F.count_if(~F.col("fails")), "failed_rows": F.count_if("fails")}
+
+    def add(batch: DataFrame, stamp: str) -> None:
+        accumulate(counts, batch.groupBy(*keys).agg(*[tallies[name].alias(name) for name in tallies]), keys, stamp)
+
+    for_each_batch(stack_named({name: outcomes(rows, RULES[name]) for name, rows in streams.items()}), counts, add)
 
 
 def price_on_arrival(lines: DataFrame, products: DataFrame, product_feed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.model import SOURCES, Source
@@ -12,9 +13,11 @@ from tallyhouse.session import map_concurrently
 from tallyhouse.sources.csv import may_hold_line_breaks, read_csv_as_text, read_options, text_schema
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inference import infer_schema, parse_text_columns
+from tallyhouse.sources.landing import landed_files, landed_schema
 from tallyhouse.sources.warehouse import EVERY_FILE, RAW, AppendOnlyTable, Warehouse
 from tallyhouse.streaming.runner import append_stream, state_on_disk
 
+ORIGIN = "landed_in"
 _SCHEMA_FILE = "schema.json"
 
 
@@ -64,14 +67,16 @@ def ingest_with_inferred_types(folder: str, table: AppendOnlyTable) -> None:
 
 
 def ingest_raw_layer(landing: str, warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> list[Ingested]:
-    """Append the new files of each ``<landing>/<table>`` folder to its raw table, as text and exactly as received."""
+    """Append the new files of each ``<landing>/<table>`` folder to its raw table, as text and exactly as received.
+
+    Master data also records where each row came from, by which its versions can be put in order.
+    """
     spark = warehouse.spark
 
     def ingest(source: Source) -> Ingested:
-        folder, table = f"{landing}/{source.name}", warehouse.append_only(RAW, source.name)
+        table = warehouse.append_only(RAW, source.name)
         rows_before = table.read().count() if table.exists() else 0
-        stream = stream_csv(spark, folder, pinned_schema(spark, folder), may_hold_line_breaks(source.schema))
-        append_stream(stream, table)
+        append_stream(_stream_source(spark, landed_files(spark, landing, source).path, source), table)
         total_rows = table.read().count()
         return Ingested(source.name, total_rows - rows_before, total_rows)
 
@@ -85,3 +90,13 @@ def append_unseen_rows(stream: DataFrame, table: AppendOnlyTable) -> None:
     """
     with state_on_disk(table.spark):
         append_stream(stream.dropDuplicates(), table)
+
+
+def _stream_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    as_headed = pinned_schema(spark, folder)
+    declared = landed_schema(as_headed.names, source)
+    rows = stream_csv(spark, folder, as_headed, may_hold_line_breaks(declared))
+    if source.is_fact:
+        return rows.toDF(*declared.names)
+    origin = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return rows.select("*", origin).toDF(*declared.names, ORIGIN)

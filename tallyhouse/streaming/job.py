@@ -1,37 +1,62 @@
 """The streaming job: new CSV files to append-only raw tables, checked enriched tables and recomputed marts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.model import DETAILS, ENRICHED_ITEMS, ENRICHED_ORDERS, ORDERS, SOURCES, Source
+from tallyhouse.model import (
+    ARRIVAL_ORDER,
+    ARRIVAL_SCHEMA,
+    DETAILS,
+    ENRICHED_ITEMS,
+    ENRICHED_ORDERS,
+    ORDERS,
+    SOURCES,
+    Source,
+)
+from tallyhouse.operators.changes import latest_per_key
+from tallyhouse.operators.quality import FAILED_RULES
 from tallyhouse.plans.cleaning import cast_to_declared
 from tallyhouse.plans.enrich import enrich_items, enrich_orders
 from tallyhouse.plans.layers import store_marts
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.warehouse import RAW, Warehouse
 from tallyhouse.streaming.enrich import append_checked
-from tallyhouse.streaming.ingest import Ingested, ingest_raw_layer
+from tallyhouse.streaming.ingest import ORIGIN, Ingested, ingest_raw_layer
 
 
-def run_streaming(landing: str, warehouse: Warehouse) -> list[Ingested]:
+def run_streaming(
+    landing: str, warehouse: Warehouse, latest_master_data: bool = False, valid_only: bool = False
+) -> list[Ingested]:
     """Bring all fifteen tables up to date with the files under ``landing``, and return what each raw table gained.
 
-    All raw tables catch up first, so new facts meet the master data that landed with them. Raw tables have no key:
-    a customer or product that was sent twice matches twice. Every stream saves its own progress, and the job can be
-    stopped anywhere and started again.
+    All raw tables catch up first, so new facts meet the master data that landed with them. Every stream saves its own
+    progress, and the job can be stopped anywhere and started again.
+
+    Raw tables have no key, so a customer or product that was sent twice matches twice. With ``latest_master_data``
+    only its last row does. The enriched tables keep every row; with ``valid_only`` the marts skip the failing ones.
     """
     ingested = ingest_raw_layer(landing, warehouse)
-
-    def typed(source: Source) -> DataFrame:
-        table = warehouse.append_only(RAW, source.name)
-        return cast_to_declared(table.read_stream() if source.is_fact else table.read(), source.schema)
-
-    raw = {source.name: typed(source) for source in SOURCES}
+    raw = {source.name: _read_raw(warehouse, source, latest_master_data) for source in SOURCES}
     streams = {
         ENRICHED_ITEMS: enrich_items(raw[DETAILS.name], raw),
         ENRICHED_ORDERS: enrich_orders(raw[ORDERS.name], raw),
     }
-    items, orders = map_concurrently(
-        warehouse.spark, lambda name: append_checked(warehouse, name, streams[name]), streams
-    )
-    store_marts(warehouse, items.read(), orders.read(), products_per_header=False)
+
+    def catch_up(name: str) -> DataFrame:
+        rows = append_checked(warehouse, name, streams[name]).read()
+        return rows.where(F.isnull(FAILED_RULES)) if valid_only else rows
+
+    items, orders = map_concurrently(warehouse.spark, catch_up, streams)
+    store_marts(warehouse, items, orders, products_per_header=False)
     return ingested
+
+
+def _read_raw(warehouse: Warehouse, source: Source, latest_only: bool) -> DataFrame:
+    """New facts as a stream, or all master data so far, in the declared types."""
+    table = warehouse.append_only(RAW, source.name)
+    rows = cast_to_declared(table.read_stream() if source.is_fact else table.read(), source.schema)
+    if source.is_fact or not latest_only:
+        return rows.drop(*ARRIVAL_SCHEMA.names)
+    # Arrival columns decide where the files have them, and otherwise the later file. Values settle a tie for good.
+    arrival = [F.col(name).try_cast("long") for name in ARRIVAL_ORDER if name in rows.columns]
+    return latest_per_key(rows, source.key, [*arrival, ORIGIN, *source.columns])

@@ -61,7 +61,7 @@ class OrderTotals:
         revision = _Revision(self.lines, priced, "order_detail_id")
         if not self.sums.has_applied(stamp):
             change = _amounts(revision.live, 1).unionByName(_amounts(revision.withdrawn, -1))
-            accumulate(self.sums, change, ["order_id"], [F.sum(name).alias(name) for name in change.columns[1:]], stamp)
+            accumulate(self.sums, change, ["order_id"], stamp)
         revision.store(stamp)
 
     def read(self) -> DataFrame:

@@ -28,7 +28,7 @@ def track_hourly_intake(
     def add(batch: DataFrame, stamp: str) -> None:
         lines = with_product(batch, products, categories).withColumns(clock)
         hours = lines.groupBy(*keys).agg(*[measure.alias(name) for name, measure in measures.items()])
-        accumulate(table, materialize(hours), keys, [F.sum(name).alias(name) for name in measures], stamp)
+        accumulate(table, materialize(hours), keys, stamp)
 
     for_each_batch(detail_feed, table, add)
     return table.read()
@@ -43,8 +43,7 @@ def track_orders_by_country(warehouse: Warehouse, order_feed: DataFrame, custome
         sketches = [distinct_sketch(column).alias(name) for name, column in sketched.items()]
         countries = with_customer(batch, customers).groupBy("customer_country")
         partial = countries.agg(F.count("*").alias("row_count"), *sketches)
-        combine = [F.sum("row_count").alias("row_count"), *[F.hll_union_agg(name).alias(name) for name in sketched]]
-        accumulate(table, partial, ["customer_country"], combine, stamp)
+        accumulate(table, partial, ["customer_country"], stamp)
 
     for_each_batch(order_feed.select("order_id", "customer_id"), table, add)
     estimates = [F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in sketched]

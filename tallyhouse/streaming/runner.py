@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.warehouse import AppendOnlyTable, Table
 
@@ -34,9 +35,7 @@ def append_stream(stream: DataFrame, table: AppendOnlyTable, stop_after_batches:
     table.register()
 
 
-def for_each_batch(
-    stream: DataFrame, table: Table, apply: Callable[[DataFrame, str], object], output_mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, table: Table, apply: Callable[[DataFrame, str], object]) -> None:
     """Call ``apply(batch, stamp)`` for every new batch, saving the progress beside ``table``.
 
     ``apply`` ends by writing ``table`` with the stamp. Spark repeats the last batch if it stopped before noting its
@@ -49,15 +48,24 @@ def for_each_batch(
             apply(batch, stamp)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", table.checkpoint)
-    writer.outputMode(output_mode).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
     if not table.exists():
+        # Nothing has landed yet. An empty batch creates the table, so that its readers need no special case.
         apply(table.spark.createDataFrame([], stream.schema), "no batch yet")
 
 
-def accumulate(table: Table, partial: DataFrame, keys: Sequence[str], combine: Sequence[Column], stamp: str) -> None:
-    """Fold a batch's partial aggregates into the stored ones. Only the partitions of its groups are read."""
+def accumulate(table: Table, partial: DataFrame, keys: Sequence[str], stamp: str) -> None:
+    """Fold a batch's partial aggregates into the stored ones: numbers add up, and distinct-count sketches unite.
+
+    Only the partitions of the batch's groups are read and written.
+    """
+    measures = [
+        (F.hll_union_agg if data_type == "binary" else F.sum)(name).alias(name)
+        for name, data_type in partial.dtypes
+        if name not in keys
+    ]
     partitions = table.partitions_of(partial)
-    combined = table.read_or_empty(partial, partitions).unionByName(partial).groupBy(*keys).agg(*combine)
+    combined = table.read_or_empty(partial, partitions).unionByName(partial).groupBy(*keys).agg(*measures)
     table.replace_partitions(combined, partitions, stamp)
 
 

@@ -61,6 +61,7 @@ def test_inference_looks_at_every_value(spark, tmp_path):
     columns = {
         "whole": (["-1", "", "+7"], "integer", "bigint"),
         "long.id": (["1", "2", "9" * 25], "integer", "decimal(38,0)"),
+        "postal": (["01234", "0", "99999"], "integer", "string"),
         "price": (["1", "2.50", ".125"], "fraction", "decimal(38,3)"),
         "measure": (["1", "2.5", "1e9"], "fraction", "double"),
         "day": (["2023-04-09", '""', "2024-02-29"], "temporal", "date"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import Rule, count_outcomes, flag_failures, keep_valid
 from tallyhouse.plans.validation import Quarantine, rule_counts_table, store_valid
+from tallyhouse.sources.warehouse import ENRICHED
 from tests.support import Crash, bag, crashing_before_commit, frame
 
 RULES = (Rule("positive", "amount > 0"), Rule("named", "name IS NOT NULL"))
@@ -33,7 +34,8 @@ def test_null_fails_a_rule_in_every_mode(rows):
 
 
 def test_storing_valid_rows_records_the_counts_of_all_rows(warehouse, rows):
-    assert bag(store_valid(warehouse, "checked", rows, RULES)) == bag([(1, "", 5)])
+    store_valid(warehouse, "checked", rows, RULES)
+    assert bag(warehouse.table(ENRICHED, "checked").read()) == bag([(1, "", 5)])
     assert bag(rule_counts_table(warehouse, "checked").read()) == bag(("checked", *counts) for counts in COUNTS)
 
 

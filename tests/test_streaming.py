@@ -77,6 +77,15 @@ def test_the_job_enriches_each_row_once_with_what_was_known(spark, warehouse, tm
     assert bag(rule_counts_table(warehouse, ENRICHED_ITEMS).read()) == counts
 
 
+def test_the_job_can_use_only_the_latest_master_data_and_only_valid_rows(warehouse, tmp_path):
+    landing = land_files(tmp_path, "{table}/first.csv")
+    land_more(landing, "products", "1,Sencha,1,1,tin,2.00\n")
+    land_more(landing, "order_details", "5,1,1,-100\n")
+    run_streaming(landing, warehouse, latest_master_data=True, valid_only=True)
+    assert bag(read_marts(warehouse)["product_performance"].select("price", "total_revenue")) == bag([(2, 14)])
+    assert warehouse.append_only(ENRICHED, ENRICHED_ITEMS).read().count() == 5
+
+
 def test_a_pinned_schema_outlives_files_with_wider_ids_and_more_columns(spark, warehouse, tmp_path):
     table = warehouse.append_only(RAW, "pinned")
     write_file(tmp_path / "first.csv", "id,name\n1,a\n")

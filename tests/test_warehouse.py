@@ -97,3 +97,18 @@ def test_a_control_file_is_never_overwritten(spark, tmp_path):
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, tmp_path):
+    table = warehouse.table(MARTS, "taken")
+    spark.sql(f"CREATE DATABASE {table.namespace} LOCATION '{tmp_path}'")
+    spark.range(2).write.saveAsTable(table.qualified_name)
+    with pytest.raises(ValueError, match="managed table"):
+        table.replace(spark.range(5).toDF("other"))
+    assert ids(spark.table(table.qualified_name)) == [0, 1]
+
+
+def test_a_stream_cannot_append_to_a_replaced_table(spark, warehouse):
+    warehouse.table(RAW, "numbers").replace(spark.range(2))
+    with pytest.raises(ValueError, match="separate storage roots"):
+        warehouse.append_only(RAW, "numbers").writer(spark.readStream.format("rate").load())
