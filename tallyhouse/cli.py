@@ -30,9 +30,8 @@ def _batch(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Append newly landed files to the raw and enriched tables, and rebuild the marts."""
-    warehouse = _warehouse(arguments)
-    for table in run_streaming(arguments.landing, warehouse, arguments.latest_master_data, arguments.valid_only):
-        print(f"{table.table_name}: {table.new_rows} new rows, {table.total_rows} in all")
+    report = run_streaming(arguments.landing, _warehouse(arguments), arguments.latest_master_data, arguments.valid_only)
+    report.show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
 def _dashboard(arguments: argparse.Namespace) -> None:

@@ -88,6 +88,7 @@ SHIPPERS = Source("shippers", _schema(shipper_id=ID, shipper_name=TEXT))
 SUPPLIERS = Source("suppliers", _schema(supplier_id=ID, suppliers_name=TEXT, city=TEXT, country=TEXT))
 
 SOURCES = (CATEGORIES, CUSTOMERS, EMPLOYEES, ORDERS, DETAILS, PRODUCTS, SHIPPERS, SUPPLIERS)
+FED_SOURCES = tuple(source for source in SOURCES if source.feed)
 
 # Table, column, and the table whose primary key the column points to.
 FOREIGN_KEYS = (

@@ -39,7 +39,9 @@ class RepeatedKeys(MergeRefused):
 
 
 @dataclass(frozen=True)
-class MergeResult:
+class WriteResult:
+    """What a write did to a table. The status is created, merged, replaced or appended."""
+
     status: str
     total_rows: int
     new_rows: int
@@ -49,7 +51,7 @@ class MergeResult:
 
 def merge_into(
     table: Table, delivery: DataFrame, key: str, order: Sequence[str] = (), stamp: str | None = None
-) -> MergeResult:
+) -> WriteResult:
     """Create the table from the delivery, or upsert the delivery into it by primary key.
 
     ``order`` names extra columns of the delivery that say which of a key's rows is the last; they are not stored.
@@ -67,8 +69,8 @@ def merge_into(
         table.replace(surviving_rows(delivery, key, order).drop(*order) if order else delivery, stamp)
     snapshot = table.snapshot()
     if not snapshot.notes:
-        return MergeResult("created", total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
-    return MergeResult("merged", total_rows=table.read().count(), **snapshot.notes)
+        return WriteResult("created", total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
+    return WriteResult("merged", total_rows=table.read().count(), **snapshot.notes)
 
 
 def merge_recomputed(table: Table, recomputed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -51,14 +51,17 @@ def count_values(rows: DataFrame) -> DataFrame:
     return counts.select(F.get(F.lit(rows.columns), "pos").alias("column_name"), *counts.columns[1:])
 
 
+def disagrees(column: str) -> Column:
+    """An aggregate that is true if a group has two different values in the column, null being one.
+
+    Extremes and counts can be aggregated before the shuffle, which a count of distinct values cannot.
+    """
+    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+
+
 def audit_primary_key(rows: DataFrame, key: str) -> DataFrame:
     """Count null keys, distinct keys, repeated keys, and repeated keys whose rows disagree."""
-    # Extremes and counts can be aggregated before the shuffle, which a count of distinct rows cannot.
-    disagreements = [
-        (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-        for name in rows.columns
-        if name != key
-    ]
+    disagreements = [disagrees(name) for name in rows.columns if name != key]
     keys = rows.groupBy(key).agg(
         F.count("*").alias("copies"), F.array_contains(F.array(F.lit(False), *disagreements), True).alias("conflict")
     )

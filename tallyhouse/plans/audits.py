@@ -1,13 +1,16 @@
 """Audits that explain where the marts' figures come from, and what they leave out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.money import line_revenue
+from tallyhouse.functions.text import names_where
 from tallyhouse.model import ARRIVAL_ORDER
 from tallyhouse.operators.changes import latest_per_key, surviving_rows, upsert, upsert_unique
 from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.profiling import disagrees
+from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.sales import order_totals, per_header
 from tallyhouse.sources.scratch import materialize
 
@@ -63,6 +66,26 @@ def revenue_reconciliation(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_headers(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders whose header rows disagree, with the columns at fault and the revenue that the marts count too often.
+
+    Nothing in an export tells which version is right, so this is the list to take back to the source.
+    """
+    disputed = names_where({name: disagrees(name) for name in orders.columns if name != "order_id"})
+    conflicts = materialize(
+        orders.where(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("header_rows"), disputed.alias("conflicting_columns"))
+        .where(F.isnotnull("conflicting_columns"))
+    )
+    totals = order_totals(with_product(materialize(lookup(details, conflicts, "order_id", "left_semi")), products))
+    return conflicts.join(totals, "order_id", "left").select(
+        *conflicts.columns,
+        F.zeroifnull("line_count").alias("line_count"),
+        (per_header("line_revenue") - F.col("line_revenue")).alias("surplus_revenue"),
+    )
+
+
 def price_restatement(details: DataFrame, products: DataFrame, product_feed: DataFrame) -> DataFrame:
     """How far each delivered price change restates past revenue, as the batch job values lines at today's price."""
     delivered = latest_per_key(product_feed.select("product_id", "price", *ARRIVAL_ORDER), "product_id", ARRIVAL_ORDER)
@@ -135,3 +158,17 @@ def order_arrival_lag(orders: DataFrame, order_feed: DataFrame) -> DataFrame:
     )
     new_orders = first_landings.join(orders.select("order_id").distinct(), "order_id", "left_anti")
     return new_orders.groupBy("first.delivery_no", "first.lag_days").agg(F.count("*").alias("new_orders"))
+
+
+def landing_gaps(feed: DataFrame) -> DataFrame:
+    """The stretches of clock hours in which a feed landed nothing, which may mean that files were lost."""
+    landed_at = F.col("landed_at")
+    hours = feed.select((F.unix_date(landed_at.cast("date")) * 24 + F.hour(landed_at)).alias("hour")).distinct()
+    # The window holds one row per hour.
+    silent = F.lead("hour").over(Window.orderBy("hour")) - F.col("hour") - 1
+    gaps = hours.select((F.col("hour") + 1).alias("start"), silent.alias("silent_hours")).where("silent_hours > 0")
+    return gaps.select(
+        F.date_from_unix_date(F.floor(F.col("start") / 24).cast("int")).alias("start_date"),
+        F.pmod("start", 24).alias("start_hour"),
+        "silent_hours",
+    )

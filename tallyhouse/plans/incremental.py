@@ -33,11 +33,16 @@ class EnrichedOrders:
     def rebuild(self, raw: RawTables) -> None:
         self.table.replace(describe_orders(dated_orders(raw), raw))
 
-    def update(self, delivered_orders: DataFrame, delivered_customers: DataFrame, raw: RawTables) -> None:
+    def update(
+        self, delivered_orders: DataFrame, delivered_customers: DataFrame, raw: RawTables, stamp: str | None = None
+    ) -> None:
         """Enrich again the orders whose own row or customer was delivered, and rewrite the key ranges they are in.
 
         ``delivered_orders`` has one row per id at most. ``raw`` holds the customers as they are after the delivery.
+        A call with the ``stamp`` of the last one changes nothing, so orders without an id aren't added twice.
         """
+        if self.table.has_applied(stamp):
+            return
 
         def marked(stored: DataFrame) -> DataFrame:
             for delivered, key in ((delivered_orders, "order_id"), (delivered_customers, "customer_id")):
@@ -50,7 +55,7 @@ class EnrichedOrders:
         partitions = self.table.partitions_of(current)
         stored = self.table.read(partitions)
         rows = stack([marked(stored).where("NOT stale"), describe_orders(current, raw)])
-        self.table.replace_partitions(rows.select(*stored.columns), partitions)
+        self.table.replace_partitions(rows.select(*stored.columns), partitions, stamp)
 
 
 @dataclass(frozen=True)

@@ -1,34 +1,22 @@
 """The three layers, one function each. The tables of a layer are written side by side."""
 
-import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, ENRICHED_ITEMS, ENRICHED_ORDERS, RULES, SOURCES, Source
-from tallyhouse.operators.merge import MergeResult, merge_into
+from tallyhouse.operators.merge import WriteResult, merge_into
 from tallyhouse.plans import marts
 from tallyhouse.plans.enrich import RawTables, enrich_items, enrich_orders
+from tallyhouse.plans.runs import TableRun, write_layer
 from tallyhouse.plans.sales import order_month, order_sales, weigh_by_headers
 from tallyhouse.plans.validation import OnFailure, Quarantine, store_valid
-from tallyhouse.session import map_concurrently
 from tallyhouse.sources.landing import landed_files, read_landed
 from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Snapshot, Table, Warehouse
 
 
-@dataclass(frozen=True)
-class TableRun:
-    """What a run did to one table, and how many seconds that took."""
-
-    layer: str
-    table_name: str
-    result: MergeResult
-    duration_s: float
-
-
 def raw_table(warehouse: Warehouse, source: Source) -> Table:
     """A source's keyed raw table. Facts are stored by key range, so that an upsert leaves old ranges alone."""
     return warehouse.table(RAW, source.name, by_key_range(source.key) if source.is_fact else None)
@@ -41,8 +29,10 @@ def load_raw_layer(
 
     A table that has already taken the same files in the same run is skipped, so a failed run can be repeated.
     """
+    by_name = {source.name: source for source in sources}
 
-    def load(source: Source) -> MergeResult:
+    def load(name: str) -> WriteResult:
+        source = by_name[name]
         files = landed_files(warehouse.spark, landing, source)
         rows = read_landed(warehouse.spark, files.path, source)
         order = ARRIVAL_ORDER if set(ARRIVAL_ORDER) <= set(rows.columns) else ()
@@ -50,7 +40,7 @@ def load_raw_layer(
         stamp = f"run {run_no} of {files.fingerprint()}"
         return merge_into(raw_table(warehouse, source), delivery, source.key, order, stamp)
 
-    return map_concurrently(warehouse.spark, lambda source: _timed(RAW, source.name, lambda: load(source)), sources)
+    return write_layer(warehouse, RAW, by_name, load)
 
 
 def read_layer(warehouse: Warehouse, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -129,15 +119,9 @@ def _replace_each(
 ) -> list[TableRun]:
     """The row counts come from the writes themselves."""
 
-    def replace(name: str) -> MergeResult:
+    def replace(name: str) -> WriteResult:
         snapshot = store(name)
         status = "created" if snapshot.version == 1 else "replaced"
-        return MergeResult(status, total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
-
-    return map_concurrently(warehouse.spark, lambda name: _timed(layer, name, lambda: replace(name)), names)
-
+        return WriteResult(status, total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
 
-def _timed(layer: str, name: str, write: Callable[[], MergeResult]) -> TableRun:
-    started = time.monotonic()
-    result = write()
-    return TableRun(layer, name, result, time.monotonic() - started)
+    return write_layer(warehouse, layer, names, replace)

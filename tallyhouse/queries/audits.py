@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import FOREIGN_KEYS, SOURCES
+from tallyhouse.model import FED_SOURCES, FOREIGN_KEYS, SOURCES
 from tallyhouse.operators.joins import stack_named
 from tallyhouse.operators.profiling import Link, audit_links, audit_primary_key, describe_columns
 from tallyhouse.plans import audits
@@ -56,6 +56,13 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.revenue_reconciliation(priced_lines(archive), dated_orders(archive))
 
 
+@query
+def conflicting_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose repeated headers disagree, and the revenue that the marts count too often for each."""
+    archive = Archive(spark, data_dir)
+    return audits.conflicting_headers(archive["order_headers"], archive["order_details"], archive["products"])
+
+
 @query
 def price_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far delivered price changes restate each product's past revenue."""
@@ -77,3 +84,10 @@ def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their order date new orders land, by delivery."""
     archive = Archive(spark, data_dir)
     return audits.order_arrival_lag(archive["order_headers"], archive["order_feed"])
+
+
+@query
+def feed_landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which a feed landed no file."""
+    archive = Archive(spark, data_dir)
+    return stack_named({source.feed: audits.landing_gaps(archive[source.feed]) for source in FED_SOURCES}, "feed")

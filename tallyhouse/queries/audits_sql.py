@@ -1,6 +1,6 @@
 """The results of ``audits`` in DuckDB SQL."""
 
-from tallyhouse.model import FOREIGN_KEYS, SOURCES
+from tallyhouse.model import FED_SOURCES, FOREIGN_KEYS, SOURCES
 from tallyhouse.queries import base_sql as base
 from tallyhouse.queries.base_sql import ITEMS, ORDERS, enriched_items, union_all
 
@@ -51,6 +51,17 @@ SELECT CASE WHEN order_id IS NULL THEN 'no_order_id' WHEN copies IS NULL THEN 'u
     sum(i.line_revenue)::DOUBLE AS line_revenue, sum(i.line_revenue * coalesce(copies, 1))::DOUBLE AS mart_revenue
 FROM {ITEMS} i LEFT JOIN headers USING (order_id) GROUP BY bucket"""
 
+CONFLICTING_ORDER_HEADERS = f"""
+WITH headers AS (
+    SELECT order_id, count(*) AS header_rows, concat_ws(',',
+        CASE WHEN count(DISTINCT [customer_id]) > 1 THEN 'customer_id' END,
+        CASE WHEN count(DISTINCT [employee_id]) > 1 THEN 'employee_id' END,
+        CASE WHEN count(DISTINCT [order_date]) > 1 THEN 'order_date' END,
+        CASE WHEN count(DISTINCT [shipper_id]) > 1 THEN 'shipper_id' END) AS conflicting_columns
+    FROM order_headers WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT h.*, count(i.order_id) AS line_count, sum(line_revenue * (header_rows - 1))::DOUBLE AS surplus_revenue
+FROM headers h LEFT JOIN {ITEMS} i ON h.order_id = i.order_id WHERE conflicting_columns <> '' GROUP BY ALL"""
+
 PRICE_RESTATEMENT = f"""
 WITH prices AS (
     SELECT product_id, o.price AS old, n.price AS new
@@ -78,3 +89,11 @@ WITH first_rows AS (
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_no, row_seq) = 1)
 SELECT delivery_no, (landed_at::DATE - {base.iso_date("order_date")})::INT AS lag_days, count(*) AS new_orders
 FROM first_rows GROUP BY ALL"""
+
+FEED_LANDING_GAPS = union_all(
+    f"""SELECT '{source.feed}' AS feed, next_hour::DATE AS start_date, hour(next_hour)::INT AS start_hour,
+        date_diff('hour', next_hour, lead(next_hour) OVER (ORDER BY next_hour))::INT - 1 AS silent_hours
+    FROM (SELECT DISTINCT date_trunc('hour', landed_at) + INTERVAL 1 HOUR AS next_hour FROM {source.feed})
+    QUALIFY silent_hours > 0"""
+    for source in FED_SOURCES
+)

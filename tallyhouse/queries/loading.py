@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import CUSTOMERS, ENRICHED_ITEMS, ENRICHED_ORDERS, PRODUCTS, SOURCES
+from tallyhouse.model import CUSTOMERS, ENRICHED_ITEMS, ENRICHED_ORDERS, FED_SOURCES, PRODUCTS
 from tallyhouse.operators.joins import stack_named
 from tallyhouse.operators.profiling import count_values
 from tallyhouse.plans import layers, marts
-from tallyhouse.plans.batch import run_batch, run_reports
+from tallyhouse.plans.batch import run_batch
+from tallyhouse.plans.runs import run_reports, with_layer_totals
 from tallyhouse.queries.base import delivered_rows, last_versions, query
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.archive import Archive, LandingArea
@@ -52,11 +53,12 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports, then the feeds, then the same feeds again, and report on each of the three runs."""
     archive, landing, warehouse = Archive(spark, data_dir), LandingArea(spark), Warehouse.temporary(spark)
-    deliveries = {source.name: delivered_rows(archive, source) for source in SOURCES if source.feed}
+    deliveries = {source.name: delivered_rows(archive, source) for source in FED_SOURCES}
     for files in (archive.exports(), deliveries, {}):
         landing.land(files)
         run_batch(landing.root, warehouse, downstream=())
-    return run_reports(warehouse).select("run_no", "table_name", "status", "new_rows", "total_rows")
+    reports = with_layer_totals(run_reports(warehouse))
+    return reports.select("run_no", "table_name", "status", "new_rows", "total_rows")
 
 
 @query
@@ -88,7 +90,7 @@ def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of those two runs did to each of the fifteen tables, with a total per layer."""
     reports = run_reports(_refreshed_warehouse(Archive(spark, data_dir)))
-    return reports.drop("duration_s", "run_duration_s", "completed_at")
+    return with_layer_totals(reports).drop("duration_s", "run_duration_s", "completed_at")
 
 
 def _refreshed_warehouse(archive: Archive) -> Warehouse:

@@ -1,12 +1,14 @@
 """Deliveries merged into raw tables, enriched tables and marts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_date, year_month
-from tallyhouse.model import ARRIVAL_ORDER, CUSTOMERS, DETAILS, ORDERS, PRODUCTS, SOURCES
+from tallyhouse.model import ARRIVAL_ORDER, CUSTOMERS, DETAILS, FED_SOURCES, ORDERS, PRODUCTS, Source
 from tallyhouse.operators.history import classify_feed, delivery_metrics, versions
-from tallyhouse.operators.joins import stack_named
+from tallyhouse.operators.joins import stack, stack_named
 from tallyhouse.operators.merge import RepeatedKeys, merge_into, merge_recomputed
 from tallyhouse.plans import marts
 from tallyhouse.plans.enrich import priced_lines, with_customer
@@ -17,9 +19,11 @@ from tallyhouse.queries.base import current_master_data, delivered_rows, ordered
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.partitioning import by_value
-from tallyhouse.sources.scratch import literal_rows, materialize
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @query
 def upsert_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +66,11 @@ def classify_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_metrics_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table and delivery, the rows that were superseded, new, updated and unchanged."""
     archive = Archive(spark, data_dir)
-    fed = [source for source in SOURCES if source.feed]
-    metrics = map_concurrently(
-        spark,
-        lambda source: delivery_metrics(archive[source.name], archive[source.feed], source.key, ARRIVAL_ORDER),
-        fed,
-    )
-    return stack_named({source.name: report for source, report in zip(fed, metrics)})
+
+    def metrics(source: Source) -> tuple[str, DataFrame]:
+        return source.name, delivery_metrics(archive[source.name], archive[source.feed], source.key, ARRIVAL_ORDER)
+
+    return stack_named(dict(map_concurrently(spark, metrics, FED_SOURCES)))
 
 
 @query
@@ -79,17 +81,25 @@ def merge_duplicate_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     table = raw_table(Warehouse.temporary(spark), PRODUCTS)
     table.replace(archive["products"])
 
-    outcomes = []
-    for (delivery_no,) in sorted(feed.select("delivery_no").distinct().collect()):
-        outcome = {"delivery_no": delivery_no, "status": "merged", "repeated_ids": 0}
+    def outcome(delivery_no: int, status: str, repeated_ids: int = 0) -> DataFrame:
+        return table.read().agg(
+            F.lit(delivery_no).alias("delivery_no"),
+            F.lit(status).alias("status"),
+            F.lit(repeated_ids).cast("long").alias("repeated_ids"),
+            F.count("*").alias("total_rows"),
+            F.sum("price").alias("price_sum"),
+        )
+
+    def offer(delivery_no: int) -> DataFrame:
+        delivery = feed.where(F.col("delivery_no") == delivery_no).select(*PRODUCTS.columns)
         try:
-            merge_into(table, feed.where(F.col("delivery_no") == delivery_no).select(*PRODUCTS.columns), PRODUCTS.key)
+            return outcome(delivery_no, merge_into(table, delivery, PRODUCTS.key).status)
         except RepeatedKeys as refusal:
-            outcome |= {"status": "refused", "repeated_ids": refusal.count}
-        totals = table.read().agg(F.count("*").alias("total_rows"), F.sum("price").alias("price_sum"))
-        outcomes.append(outcome | totals.first().asDict())
-    schema = "delivery_no int, status string, repeated_ids bigint, total_rows bigint, price_sum decimal(38,2)"
-    return literal_rows(spark, outcomes, schema)
+            logger.warning("Delivery %s was refused. %s", delivery_no, refusal)
+            return outcome(delivery_no, "refused", refusal.count)
+
+    outcomes = [offer(number) for (number,) in sorted(feed.select("delivery_no").distinct().collect())]
+    return stack(outcomes) if outcomes else outcome(0, "none").limit(0)
 
 
 @query

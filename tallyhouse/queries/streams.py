@@ -1,7 +1,6 @@
 """The streaming jobs, run on the archive. The feeds land in waves, and each job stops and resumes between them."""
 
 from collections.abc import Iterator
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +12,21 @@ from tallyhouse.model import (
     DETAILS,
     ENRICHED_ITEMS,
     ENRICHED_ORDERS,
+    FED_SOURCES,
     ORDERS,
     PRODUCTS,
-    SOURCES,
 )
 from tallyhouse.operators.quality import FAILED_RULES
 from tallyhouse.plans import marts
 from tallyhouse.plans.cleaning import cast_to_declared, clean
 from tallyhouse.plans.enrich import enrich_items, enrich_orders, with_customer, with_product
 from tallyhouse.plans.layers import read_marts
+from tallyhouse.plans.runs import Run, run_reports
 from tallyhouse.plans.sales import order_month, order_sales
 from tallyhouse.queries.base import query
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.archive import Archive, LandingArea
 from tallyhouse.sources.partitioning import by_key_range
-from tallyhouse.sources.scratch import literal_rows
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, OPERATIONS, RAW, AppendOnlyTable, Warehouse
 from tallyhouse.streaming.enrich import append_checked, price_on_arrival, track_rule_counts
 from tallyhouse.streaming.ingest import append_unseen_rows, ingest_raw_layer, ingest_with_inferred_types, stream_csv
@@ -51,12 +50,10 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_layer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports, then the feeds, then nothing new, and report what each run appended to each raw table."""
     warehouse = Warehouse.temporary(spark)
-    runs = []
     for landing in _land_exports_then_feeds(Archive(spark, data_dir)):
-        runs.append(ingest_raw_layer(landing, warehouse))
-    runs.append(ingest_raw_layer(landing, warehouse))
-    records = [{"run_no": run_no} | asdict(table) for run_no, run in enumerate(runs, start=1) for table in run]
-    return literal_rows(spark, records, "run_no int, table_name string, new_rows bigint, total_rows bigint")
+        Run(warehouse).record(ingest_raw_layer(landing, warehouse))
+    Run(warehouse).record(ingest_raw_layer(landing, warehouse))
+    return run_reports(warehouse).select("run_no", "table_name", "new_rows", "total_rows")
 
 
 @query
@@ -217,9 +214,11 @@ def _land_exports_then_feeds(archive: Archive) -> Iterator[str]:
     landing = LandingArea(archive.spark)
     landing.land(archive.exports())
     yield landing.root
-    for source in SOURCES:
-        if source.feed:
-            landing.land_deliveries(source.name, archive[source.feed], source.columns)
+    map_concurrently(
+        archive.spark,
+        lambda source: landing.land_deliveries(source.name, archive[source.feed], source.columns),
+        FED_SOURCES,
+    )
     yield landing.root
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import SOURCES, Source
+from tallyhouse.model import FED_SOURCES, SOURCES, Source
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.csv import csv_writer
 from tallyhouse.sources.scratch import scratch_folder
@@ -14,7 +14,7 @@ from tallyhouse.sources.warehouse import EVERY_FILE
 LAST_DELIVERY_OF_FIRST_WAVE = 3
 
 SCHEMAS = {source.name: source.schema for source in SOURCES} | {
-    source.feed: source.feed_schema for source in SOURCES if source.feed
+    source.feed: source.feed_schema for source in FED_SOURCES
 }
 
 
@@ -40,9 +40,9 @@ class Archive(Mapping[str, DataFrame]):
     def exports(self, sources: Iterable[Source] = SOURCES) -> dict[str, DataFrame]:
         return {source.name: self[source.name] for source in sources}
 
-    def feeds(self, sources: Iterable[Source] = SOURCES) -> dict[str, DataFrame]:
+    def feeds(self, sources: Iterable[Source] = FED_SOURCES) -> dict[str, DataFrame]:
         """The feeds, each under the name of its export."""
-        return {source.name: self[source.feed] for source in sources if source.feed}
+        return {source.name: self[source.feed] for source in sources}
 
     def replay(self, *feeds: str) -> Iterator[list[DataFrame]]:
         """Land the feeds in two waves, in new files per delivery, and yield them as streams after each wave."""

@@ -9,22 +9,23 @@ from tallyhouse.functions.money import line_revenue
 from tallyhouse.model import ARRIVAL_ORDER, RULES
 from tallyhouse.operators.changes import latest_per_group
 from tallyhouse.operators.joins import stack, stack_named
+from tallyhouse.operators.merge import WriteResult
 from tallyhouse.operators.quality import Rule, flag_failures
 from tallyhouse.plans.validation import rule_counts_table
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import ENRICHED, AppendOnlyTable, Table, Warehouse
-from tallyhouse.streaming.runner import accumulate, append_stream, for_each_batch
+from tallyhouse.sources.warehouse import ENRICHED, Table, Warehouse
+from tallyhouse.streaming.runner import accumulate, append_and_count, for_each_batch
 
 
-def append_checked(warehouse: Warehouse, name: str, enriched: DataFrame) -> AppendOnlyTable:
+def append_checked(warehouse: Warehouse, name: str, enriched: DataFrame) -> WriteResult:
     """Append an enriched stream to its table, every row with the rules it breaks, and update the table's rule counts.
 
     The counts follow the stored table rather than the input, so they agree with it after any restart.
     """
     table = warehouse.append_only(ENRICHED, name)
-    append_stream(flag_failures(enriched, RULES[name]), table)
+    result = append_and_count(flag_failures(enriched, RULES[name]), table)
     track_rule_counts({name: table.read_stream()}, rule_counts_table(warehouse, name))
-    return table
+    return result
 
 
 def track_rule_counts(streams: Mapping[str, DataFrame], counts: Table, by: Sequence[str] = ()) -> None:

@@ -2,32 +2,25 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.model import SOURCES, Source
-from tallyhouse.session import map_concurrently
+from tallyhouse.operators.merge import WriteResult
+from tallyhouse.plans.runs import TableRun, write_layer
 from tallyhouse.sources.csv import may_hold_line_breaks, read_csv_as_text, read_options, text_schema
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inference import infer_schema, parse_text_columns
 from tallyhouse.sources.landing import landed_files, landed_schema
 from tallyhouse.sources.warehouse import EVERY_FILE, RAW, AppendOnlyTable, Warehouse
-from tallyhouse.streaming.runner import append_stream, state_on_disk
+from tallyhouse.streaming.runner import append_and_count, append_stream, state_on_disk
 
 ORIGIN = "landed_in"
 _SCHEMA_FILE = "schema.json"
 
 
-@dataclass(frozen=True)
-class Ingested:
-    table_name: str
-    new_rows: int
-    total_rows: int
-
-
 def pinned_schema(spark: SparkSession, folder: str, infer_types: bool = False) -> StructType:
     """The folder's schema as it was first found: the header's names, with inferred types or all as text.
 
@@ -66,21 +59,18 @@ def ingest_with_inferred_types(folder: str, table: AppendOnlyTable) -> None:
     append_stream(parse_text_columns(text, schema), table)
 
 
-def ingest_raw_layer(landing: str, warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> list[Ingested]:
+def ingest_raw_layer(landing: str, warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> list[TableRun]:
     """Append the new files of each ``<landing>/<table>`` folder to its raw table, as text and exactly as received.
 
     Master data also records where each row came from, by which its versions can be put in order.
     """
-    spark = warehouse.spark
+    by_name = {source.name: source for source in sources}
 
-    def ingest(source: Source) -> Ingested:
-        table = warehouse.append_only(RAW, source.name)
-        rows_before = table.read().count() if table.exists() else 0
-        append_stream(_stream_source(spark, landed_files(spark, landing, source).path, source), table)
-        total_rows = table.read().count()
-        return Ingested(source.name, total_rows - rows_before, total_rows)
+    def ingest(name: str) -> WriteResult:
+        stream = _stream_source(warehouse.spark, landing, by_name[name])
+        return append_and_count(stream, warehouse.append_only(RAW, name))
 
-    return map_concurrently(spark, ingest, sources)
+    return write_layer(warehouse, RAW, by_name, ingest)
 
 
 def append_unseen_rows(stream: DataFrame, table: AppendOnlyTable) -> None:
@@ -92,7 +82,8 @@ def append_unseen_rows(stream: DataFrame, table: AppendOnlyTable) -> None:
         append_stream(stream.dropDuplicates(), table)
 
 
-def _stream_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+def _stream_source(spark: SparkSession, landing: str, source: Source) -> DataFrame:
+    folder = landed_files(spark, landing, source).path
     as_headed = pinned_schema(spark, folder)
     declared = landed_schema(as_headed.names, source)
     rows = stream_csv(spark, folder, as_headed, may_hold_line_breaks(declared))

@@ -18,16 +18,16 @@ from tallyhouse.operators.quality import FAILED_RULES
 from tallyhouse.plans.cleaning import cast_to_declared
 from tallyhouse.plans.enrich import enrich_items, enrich_orders
 from tallyhouse.plans.layers import store_marts
-from tallyhouse.session import map_concurrently
-from tallyhouse.sources.warehouse import RAW, Warehouse
+from tallyhouse.plans.runs import Run, write_layer
+from tallyhouse.sources.warehouse import ENRICHED, RAW, Warehouse
 from tallyhouse.streaming.enrich import append_checked
-from tallyhouse.streaming.ingest import ORIGIN, Ingested, ingest_raw_layer
+from tallyhouse.streaming.ingest import ORIGIN, ingest_raw_layer
 
 
 def run_streaming(
     landing: str, warehouse: Warehouse, latest_master_data: bool = False, valid_only: bool = False
-) -> list[Ingested]:
-    """Bring all fifteen tables up to date with the files under ``landing``, and return what each raw table gained.
+) -> DataFrame:
+    """Bring all fifteen tables up to date with the files under ``landing``, and return the run's report.
 
     All raw tables catch up first, so new facts meet the master data that landed with them. Every stream saves its own
     progress, and the job can be stopped anywhere and started again.
@@ -35,20 +35,19 @@ def run_streaming(
     Raw tables have no key, so a customer or product that was sent twice matches twice. With ``latest_master_data``
     only its last row does. The enriched tables keep every row; with ``valid_only`` the marts skip the failing ones.
     """
-    ingested = ingest_raw_layer(landing, warehouse)
+    run = Run(warehouse)
+    table_runs = ingest_raw_layer(landing, warehouse)
+
     raw = {source.name: _read_raw(warehouse, source, latest_master_data) for source in SOURCES}
     streams = {
         ENRICHED_ITEMS: enrich_items(raw[DETAILS.name], raw),
         ENRICHED_ORDERS: enrich_orders(raw[ORDERS.name], raw),
     }
+    table_runs += write_layer(warehouse, ENRICHED, streams, lambda name: append_checked(warehouse, name, streams[name]))
 
-    def catch_up(name: str) -> DataFrame:
-        rows = append_checked(warehouse, name, streams[name]).read()
-        return rows.where(F.isnull(FAILED_RULES)) if valid_only else rows
-
-    items, orders = map_concurrently(warehouse.spark, catch_up, streams)
-    store_marts(warehouse, items, orders, products_per_header=False)
-    return ingested
+    counted = F.isnull(FAILED_RULES) if valid_only else F.lit(True)
+    items, orders = (warehouse.append_only(ENRICHED, name).read().where(counted) for name in streams)
+    return run.record(table_runs + store_marts(warehouse, items, orders, products_per_header=False))
 
 
 def _read_raw(warehouse: Warehouse, source: Source, latest_only: bool) -> DataFrame:

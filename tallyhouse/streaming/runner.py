@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.merge import WriteResult
 from tallyhouse.sources.warehouse import AppendOnlyTable, Table
 
 _STATE_ON_DISK = {
@@ -35,6 +36,14 @@ def append_stream(stream: DataFrame, table: AppendOnlyTable, stop_after_batches:
     table.register()
 
 
+def append_and_count(stream: DataFrame, table: AppendOnlyTable) -> WriteResult:
+    """``append_stream``, with the table's growth. The counts read only the files' footers."""
+    rows_before = table.read().count() if table.exists() else 0
+    append_stream(stream, table)
+    total_rows = table.read().count()
+    return WriteResult("appended", total_rows, new_rows=total_rows - rows_before)
+
+
 def for_each_batch(stream: DataFrame, table: Table, apply: Callable[[DataFrame, str], object]) -> None:
     """Call ``apply(batch, stamp)`` for every new batch, saving the progress beside ``table``.
 

@@ -4,8 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.model import DETAILS, ORDERS
-from tallyhouse.plans.incremental import MonthlySales
+from tallyhouse.model import CUSTOMERS, DETAILS, ORDERS
+from tallyhouse.plans.incremental import EnrichedOrders, MonthlySales
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.partitioning import NO_VALUE
 from tests.support import Crash, crashing_before_commit, frame, write_archive
@@ -59,3 +59,13 @@ def test_an_update_that_died_before_the_mart_can_be_repeated(monthly, raw, monke
     assert revenue(monthly) == BEFORE
     deliver(monthly, raw, orders=redated)
     assert revenue(monthly) == {"2023-02": 3, "2023-03": 4, None: 24}
+
+
+def test_a_late_customer_reaches_old_orders_and_a_repeated_update_adds_nothing(spark, warehouse, raw):
+    enriched = EnrichedOrders(warehouse)
+    enriched.rebuild(raw)
+    customers = frame(spark, [(1, "Latecomer", None, None, None)], CUSTOMERS.schema)
+    keyless_order = frame(spark, [(None, 1, 1, "2023-04-01", 1)], ORDERS.schema)
+    for _ in range(2):
+        enriched.update(keyless_order, customers, raw.exports() | {"customers": customers}, stamp="monday")
+    assert [row.customer_name for row in enriched.read().collect()] == ["Latecomer"] * 4

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tallyhouse import Warehouse
 from tallyhouse.operators.changes import surviving_rows, upsert
 from tallyhouse.operators.history import delivery_metrics, versions
-from tallyhouse.operators.merge import MergeResult, RepeatedKeys, SchemaMismatch, merge_into, merge_recomputed
+from tallyhouse.operators.merge import RepeatedKeys, SchemaMismatch, WriteResult, merge_into, merge_recomputed
 from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.warehouse import MARTS, RAW
 from tests.support import bag, frame
@@ -60,20 +60,20 @@ def test_a_stored_upsert_equals_one_by_hand(spark, stored, delivery, partitioned
     result = merge_into(table, as_feed(spark, [delivery]), "id", ORDER)
     expected, outcomes = upsert_by_hand(stored, delivery)
     assert bag(table.read()) == bag(expected)
-    assert result == MergeResult("merged", len(expected), *outcomes)
+    assert result == WriteResult("merged", len(expected), *outcomes)
 
 
 @pytest.fixture
 def table(spark, warehouse):
     stored = warehouse.table(RAW, "rows", by_key_range("id", bits=6))
     result = merge_into(stored, spark.range(150).selectExpr("id", "'old' AS text"), "id")
-    assert result == MergeResult("created", 150, 150)
+    assert result == WriteResult("created", 150, 150)
     return stored
 
 
 def test_a_full_export_with_a_few_new_rows_writes_only_those(spark, table):
     result = merge_into(table, spark.range(158).selectExpr("id", "'old' AS text"), "id")
-    assert result == MergeResult("merged", total_rows=158, new_rows=8, unchanged_rows=150)
+    assert result == WriteResult("merged", total_rows=158, new_rows=8, unchanged_rows=150)
     assert table.snapshot().written_rows == 8
 
 

@@ -49,6 +49,10 @@ def assert_rows(rows, sql, archive):
     assert bag(money_as_double(rows)) == bag(run_sql(sql, archive.folder)[1])
 
 
+def gains(report):
+    return dict(report.where("status = 'appended' AND new_rows > 0").select("table_name", "new_rows").collect())
+
+
 def land_more(landing, table, lines):
     write_file(f"{landing}/{table}/later.csv", FILES[table].splitlines(keepends=True)[0] + lines)
 
@@ -59,8 +63,9 @@ def test_the_job_enriches_each_row_once_with_what_was_known(spark, warehouse, tm
     land_more(landing, "customers", "2,Latecomer,,,\n")
     land_more(landing, "products", "1,Sencha,1,1,tin,12.00\n")
     land_more(landing, "order_details", "5,3,1,1\n6,3,1,many\n")
-    gains = {table.table_name: table.new_rows for table in run_streaming(landing, warehouse) if table.new_rows}
-    assert gains == {"customers": 1, "products": 1, "order_details": 2}
+    report = run_streaming(landing, warehouse)
+    assert report.count() == 15
+    assert gains(report) == {"customers": 1, "products": 1, "order_details": 2, ENRICHED_ITEMS: 4}
 
     # The late customer doesn't reach its old order. Old lines keep their price, and new ones meet both product rows.
     orders = spark.table(f"{warehouse.prefix}silver.{ENRICHED_ORDERS}")
@@ -72,7 +77,7 @@ def test_the_job_enriches_each_row_once_with_what_was_known(spark, warehouse, tm
     counts = bag(rule_counts_table(warehouse, ENRICHED_ITEMS).read())
     assert (ENRICHED_ITEMS, "positive_quantity", 6, 2) in counts
 
-    assert not any(table.new_rows for table in run_streaming(landing, warehouse))
+    assert gains(run_streaming(landing, warehouse)) == {}
     assert bag(read_marts(warehouse)["product_performance"]) == bag(products)
     assert bag(rule_counts_table(warehouse, ENRICHED_ITEMS).read()) == counts
 
