@@ -25,6 +25,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     Nothing is broadcast by force: Spark does so where the table is within its size limit. Beyond that limit, one
     pass over the key column finds the hot keys, null included, and the join spreads them over many tasks. That pass
     evaluates ``rows``, so they should be a stored table or close to one.
+
+    A stream can't be looked at beforehand. As long as it keeps no state, adaptive execution splits its hot keys in
+    each batch.
     """
     if rows.isStreaming or fits_one_task(rows) or fits_broadcast(table):
         return rows.join(table, key, how)

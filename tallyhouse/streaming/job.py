@@ -19,6 +19,7 @@ from tallyhouse.plans.cleaning import cast_to_declared
 from tallyhouse.plans.enrich import enrich_items, enrich_orders
 from tallyhouse.plans.layers import store_marts
 from tallyhouse.plans.runs import Run, write_layer
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, RAW, Warehouse
 from tallyhouse.streaming.enrich import append_checked
 from tallyhouse.streaming.ingest import ORIGIN, ingest_raw_layer
@@ -58,4 +59,4 @@ def _read_raw(warehouse: Warehouse, source: Source, latest_only: bool) -> DataFr
         return rows.drop(*ARRIVAL_SCHEMA.names)
     # Arrival columns decide where the files have them, and otherwise the later file. Values settle a tie for good.
     arrival = [F.col(name).try_cast("long") for name in ARRIVAL_ORDER if name in rows.columns]
-    return latest_per_key(rows, source.key, [*arrival, ORIGIN, *source.columns])
+    return materialize(latest_per_key(rows, source.key, [*arrival, ORIGIN, *source.columns]))

@@ -1,5 +1,8 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from tallyhouse.queries.index import available_queries
@@ -33,14 +36,25 @@ REPORTS_ON_EMPTY_TABLES = [
 ]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_result_on_the_shop(spark, small_shop, name):
-    assert_matches_sql(spark, QUERIES[name], small_shop)
+class TestEveryQuery:
+    """On so few rows a query mostly waits for its own planning, so several run at once and each test awaits its own."""
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, small_shop, odd_shop):
+        folders = {"small_shop": small_shop, "odd_shop": odd_shop}
+        cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {
+            (name, shop): pool.submit(assert_matches_sql, spark, QUERIES[name], folders[shop])
+            for name, shop in map(itemgetter("name", "shop"), cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_result_on_odd_rows(spark, odd_shop, name):
-    assert_matches_sql(spark, QUERIES[name], odd_shop)
+    @pytest.mark.parametrize("shop", ["small_shop", "odd_shop"])
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_result(self, comparisons, name, shop):
+        comparisons[name, shop].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

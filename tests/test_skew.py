@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import Slices
 from tallyhouse.plans.sales import order_sales, roll_up, sales_lines, total_orders, total_quantity, total_revenue
+from tallyhouse.sources.warehouse import ENRICHED
+from tallyhouse.streaming.runner import append_stream
 from tests.support import bag, plan_of, settings
 
 ROWS = 6000
@@ -61,6 +63,16 @@ def test_adaptive_execution_splits_an_order_with_a_third_of_the_lines(spark):
         assert "skew=true" in plan_of(lines)
 
 
+def test_a_lookup_on_a_stream_spreads_a_hot_key(spark, warehouse, tmp_path):
+    skewed(spark).withColumn("filler", F.sha2(F.col("id").cast("string"), 256)).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id long, key long, filler string").parquet(f"{tmp_path}/in")
+    table = warehouse.append_only(ENRICHED, "looked_up")
+    with settings(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512"}):
+        append_stream(lookup(stream, spark.range(500).toDF("key"), "key"), table)
+    rows_per_task = [row["count"] for row in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows_per_task) == ROWS and max(rows_per_task) < ROWS / 4
+
+
 @pytest.mark.parametrize("key", ["key", None])
 def test_slices_equal_a_window_while_cutting_through_the_hot_key(spark, key):
     rows = skewed(spark).selectExpr("id", "nullif(key, 5) AS key", "nullif(id % 7, 0) AS amount")
