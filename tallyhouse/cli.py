@@ -6,10 +6,11 @@ from functools import partial
 
 from tallyhouse.plans.batch import run_batch
 from tallyhouse.plans.dashboard import all_visuals
-from tallyhouse.plans.layers import build_enriched_layer, build_mart_layer, read_marts
+from tallyhouse.plans.layers import build_enriched_layer, build_mart_layer, merge_mart_layer, read_marts
 from tallyhouse.plans.validation import OnFailure
 from tallyhouse.queries.index import available_queries
 from tallyhouse.session import build_session
+from tallyhouse.sources.partitioning import KEY_RANGE_BITS
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.job import run_streaming
 
@@ -24,7 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _batch(arguments: argparse.Namespace) -> None:
     """Upsert the landed files into the raw tables, and rebuild the enriched tables and marts."""
-    layers = [partial(build_enriched_layer, on_failure=OnFailure(arguments.on_failure)), build_mart_layer]
+    layers = [
+        partial(build_enriched_layer, on_failure=OnFailure(arguments.on_failure)),
+        merge_mart_layer if arguments.merge_marts else build_mart_layer,
+    ]
     run_batch(arguments.landing, _warehouse(arguments), downstream=layers).show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
@@ -65,7 +69,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), arguments.root, arguments.prefix)
+    return Warehouse(build_session(), arguments.root, arguments.prefix, arguments.key_range_bits)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--root", required=True, help="folder under which the tables are stored")
     storage.add_argument("--prefix", default="", help="text to put before the names of the catalog namespaces")
+    storage.add_argument(
+        "--key-range-bits", type=int, default=KEY_RANGE_BITS, help="a partition of facts holds 2 to this power of ids"
+    )
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -86,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     batch = command("batch", _batch, landing, storage)
     modes = [mode.value for mode in OnFailure]
     batch.add_argument("--on-failure", choices=modes, default="keep", help=OnFailure.__doc__)
+    batch.add_argument("--merge-marts", action="store_true", help="count changed groups and skip unchanged marts")
 
     stream = command("stream", _stream, landing, storage)
     stream.add_argument("--latest-master-data", action="store_true", help="match only the last row of each id")

@@ -76,7 +76,9 @@ class Salt:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``spread``, shuffled and sorted as ``join`` needs it. Cached, it serves many joins without moving again."""
-        return self.spread(rows).repartition(*self.join_keys).sortWithinPartitions(*self.join_keys)
+        # Adaptive execution doesn't merge the partitions of a cached plan, so few rows are given few from the start.
+        tasks = [rows.sparkSession.sparkContext.defaultParallelism] if fits_one_task(rows) else []
+        return self.spread(rows).repartition(*tasks, *self.join_keys).sortWithinPartitions(*self.join_keys)
 
     def join(self, spread_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of ``spread`` to a table."""

@@ -78,11 +78,13 @@ def merge_recomputed(table: Table, recomputed: DataFrame, keys: Sequence[str]) -
 
     Partitions without an inserted, updated or deleted group are left alone.
     """
-    diff = materialize(diff_groups(table.read(), recomputed, keys))
+    diff = materialize(diff_groups(table.read_or_empty(recomputed), recomputed, keys))
     changes = diff.where(F.col("change_kind") != UNCHANGED)
-    if not changes.isEmpty():
+    if table.exists() and changes.isEmpty():
+        table.register()
+    else:
         partitions = table.partitions_of(changes)
-        table.replace_partitions(apply_diff(table.read(partitions), changes, keys), partitions)
+        table.replace_partitions(apply_diff(table.read_or_empty(recomputed, partitions), changes, keys), partitions)
     return diff
 
 

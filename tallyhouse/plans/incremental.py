@@ -12,7 +12,7 @@ from tallyhouse.plans import marts
 from tallyhouse.plans.cleaning import clean
 from tallyhouse.plans.enrich import ORDER_FOREIGN_KEYS, RawTables, dated_orders, describe_orders, priced_lines
 from tallyhouse.plans.sales import order_month, order_sales
-from tallyhouse.sources.partitioning import by_key_range, by_value
+from tallyhouse.sources.partitioning import by_value
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, Table, Warehouse
 
@@ -25,7 +25,7 @@ class EnrichedOrders:
 
     @property
     def table(self) -> Table:
-        return self.warehouse.table(ENRICHED, "orders_enriched_keyed", by_key_range(ORDERS.key))
+        return self.warehouse.keyed_table(ENRICHED, "orders_enriched_keyed", ORDERS.key)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*ORDER_FOREIGN_KEYS)

@@ -1,25 +1,23 @@
-"""The three layers, one function each. The tables of a layer are written side by side."""
+"""The steps that fill the three layers. The tables of a layer are written side by side."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, ENRICHED_ITEMS, ENRICHED_ORDERS, RULES, SOURCES, Source
-from tallyhouse.operators.merge import WriteResult, merge_into
+from tallyhouse.operators.changes import INSERTED, UNCHANGED, UPDATED
+from tallyhouse.operators.merge import WriteResult, merge_into, merge_recomputed
 from tallyhouse.plans import marts
 from tallyhouse.plans.enrich import RawTables, enrich_items, enrich_orders
 from tallyhouse.plans.runs import TableRun, write_layer
-from tallyhouse.plans.sales import order_month, order_sales, weigh_by_headers
 from tallyhouse.plans.validation import OnFailure, Quarantine, store_valid
 from tallyhouse.sources.landing import landed_files, read_landed
-from tallyhouse.sources.partitioning import by_key_range
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Snapshot, Table, Warehouse
 
 
 def raw_table(warehouse: Warehouse, source: Source) -> Table:
     """A source's keyed raw table. Facts are stored by key range, so that an upsert leaves old ranges alone."""
-    return warehouse.table(RAW, source.name, by_key_range(source.key) if source.is_fact else None)
+    return warehouse.keyed_table(RAW, source.name, source.key) if source.is_fact else warehouse.table(RAW, source.name)
 
 
 def load_raw_layer(
@@ -69,36 +67,28 @@ def store_enriched(warehouse: Warehouse, raw: RawTables, on_failure: OnFailure =
     return _replace_each(warehouse, ENRICHED, enriched, store)
 
 
-def store_marts(
-    warehouse: Warehouse, items: DataFrame, orders: DataFrame, products_per_header: bool = True
-) -> list[TableRun]:
-    """Replace the five marts. Items meet orders once, and the marts share the result.
-
-    With ``products_per_header`` the product mart counts a line once per header of its order, as the other marts do,
-    so that all five have the same totals. Without it, the product mart counts each line once.
-    """
-    by_order = [order_month(), *marts.CUSTOMER_KEYS, "employee_name", "shipper_name"]
-    with cached(order_sales(items, orders, by_order)) as sales:
-        sold = weigh_by_headers(items, sales) if products_per_header else items
-        tables = {
-            "sales_overview": marts.sales_overview(sales),
-            "product_performance": marts.product_performance(sold),
-            "customer_geography": marts.customer_geography(sales),
-            "employee_performance": marts.employee_performance(sales),
-            "shipper_performance": marts.shipper_performance(sales),
-        }
-        return replace_tables(warehouse, MARTS, tables)
-
-
 def build_enriched_layer(warehouse: Warehouse, on_failure: OnFailure = OnFailure.KEEP) -> list[TableRun]:
     """Rebuild the enriched tables from the stored raw tables."""
     return store_enriched(warehouse, read_layer(warehouse, RAW, [source.name for source in SOURCES]), on_failure)
 
 
 def build_mart_layer(warehouse: Warehouse) -> list[TableRun]:
-    """Rebuild the marts from the stored enriched tables."""
-    enriched = read_layer(warehouse, ENRICHED, [ENRICHED_ITEMS, ENRICHED_ORDERS])
-    return store_marts(warehouse, enriched[ENRICHED_ITEMS], enriched[ENRICHED_ORDERS])
+    """Recompute the marts from the stored enriched tables, and replace the stored ones."""
+    with marts.all_marts(*_stored_items_and_orders(warehouse)) as recomputed:
+        return replace_tables(warehouse, MARTS, recomputed)
+
+
+def merge_mart_layer(warehouse: Warehouse) -> list[TableRun]:
+    """Like ``build_mart_layer``, but report how many groups changed, and don't write a mart in which none did."""
+    with marts.all_marts(*_stored_items_and_orders(warehouse)) as recomputed:
+
+        def merge(name: str) -> WriteResult:
+            diff = merge_recomputed(warehouse.table(MARTS, name), recomputed[name], marts.LAYOUTS[name].keys)
+            groups = dict(diff.groupBy("change_kind").count().collect())
+            counts = [groups.get(kind, 0) for kind in (INSERTED, UPDATED, UNCHANGED)]
+            return WriteResult("merged", sum(counts), *counts)
+
+        return write_layer(warehouse, MARTS, recomputed, merge)
 
 
 def build_product_revenue(warehouse: Warehouse) -> list[TableRun]:
@@ -114,6 +104,10 @@ def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return read_layer(warehouse, MARTS, list(marts.LAYOUTS))
 
 
+def _stored_items_and_orders(warehouse: Warehouse) -> Iterable[DataFrame]:
+    return read_layer(warehouse, ENRICHED, [ENRICHED_ITEMS, ENRICHED_ORDERS]).values()
+
+
 def _replace_each(
     warehouse: Warehouse, layer: str, names: Iterable[str], store: Callable[[str], Snapshot]
 ) -> list[TableRun]:

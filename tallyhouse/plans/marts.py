@@ -1,6 +1,7 @@
 """The marts. Customers, employees and shippers are grouped by name, so namesakes share a row."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import average_in_cents
 from tallyhouse.operators.joins import join_groups, stack, stack_named
 from tallyhouse.plans.enrich import with_product
-from tallyhouse.plans.sales import product_totals, roll_up, total_orders, total_quantity, total_revenue
+from tallyhouse.plans.sales import (
+    order_month,
+    order_sales,
+    product_totals,
+    roll_up,
+    total_orders,
+    total_quantity,
+    total_revenue,
+    weigh_by_headers,
+)
+from tallyhouse.sources.scratch import cached
 
 CUSTOMER_KEYS = ("customer_name", "customer_city", "customer_country")
 PRODUCT_KEYS = ("product_id", "product_name", "category_name", "unit", "price")
@@ -99,6 +110,25 @@ def supplier_performance(items: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def all_marts(items: DataFrame, orders: DataFrame, products_per_header: bool = True) -> Iterator[dict[str, DataFrame]]:
+    """The five marts by name. Inside the block, enriched items meet enriched orders once and the marts share that.
+
+    With ``products_per_header`` the product mart counts a line once per header of its order, as the other marts do,
+    so that all five have the same totals. Without it, the product mart counts each line once.
+    """
+    by_order = [order_month(), *CUSTOMER_KEYS, "employee_name", "shipper_name"]
+    with cached(order_sales(items, orders, by_order)) as sales:
+        sold = weigh_by_headers(items, sales) if products_per_header else items
+        yield {
+            "sales_overview": sales_overview(sales),
+            "product_performance": product_performance(sold),
+            "customer_geography": customer_geography(sales),
+            "employee_performance": employee_performance(sales),
+            "shipper_performance": shipper_performance(sales),
+        }
+
+
 def in_serving_order(mart: DataFrame) -> DataFrame:
     """Months in calendar order, anything else by falling revenue. Stored files keep no order, so readers sort."""
     return mart.orderBy(F.asc_nulls_first("year_month") if "year_month" in mart.columns else F.desc("total_revenue"))

@@ -26,7 +26,6 @@ from tallyhouse.plans.sales import order_month, order_sales
 from tallyhouse.queries.base import query
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.archive import Archive, LandingArea
-from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, OPERATIONS, RAW, AppendOnlyTable, Warehouse
 from tallyhouse.streaming.enrich import append_checked, price_on_arrival, track_rule_counts
 from tallyhouse.streaming.ingest import append_unseen_rows, ingest_raw_layer, ingest_with_inferred_types, stream_csv
@@ -158,7 +157,7 @@ def stream_price_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a keyed customer table current from the stream of delivered rows."""
     archive = Archive(spark, data_dir)
-    table = Warehouse.temporary(spark).table(RAW, CUSTOMERS.name, by_key_range(CUSTOMERS.key))
+    table = Warehouse.temporary(spark).keyed_table(RAW, CUSTOMERS.name, CUSTOMERS.key)
     seed(table, archive["customers"])
     for (customers,) in archive.replay("customer_feed"):
         upsert_stream(customers, table, CUSTOMERS.key)

@@ -1,8 +1,9 @@
 """The Parquet archive of everything the shop has sent, and ways to land it again for a backfill or a rehearsal."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import FED_SOURCES, SOURCES, Source
@@ -47,20 +48,16 @@ class Archive(Mapping[str, DataFrame]):
     def replay(self, *feeds: str) -> Iterator[list[DataFrame]]:
         """Land the feeds in two waves, in new files per delivery, and yield them as streams after each wave."""
         root = scratch_folder(self.spark, "replay")
-        for wave in zip(*(waves(self[feed]) for feed in feeds)):
-            landing = [(_by_delivery(rows), f"{root}/{feed}") for feed, rows in zip(feeds, wave)]
-            map_concurrently(self.spark, lambda item: item[0].write.parquet(item[1], "append", "delivery"), landing)
-            reader_options = EVERY_FILE | {"recursiveFileLookup": "true"}
-            yield [
-                self.spark.readStream.schema(SCHEMAS[feed]).options(**reader_options).parquet(f"{root}/{feed}")
-                for feed in feeds
-            ]
-
-
-def waves(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A feed's early deliveries, and all the others."""
-    early = F.col("delivery_no") <= LAST_DELIVERY_OF_FIRST_WAVE
-    return feed.where(early), feed.where(~early)
+        early = F.col("delivery_no") <= LAST_DELIVERY_OF_FIRST_WAVE
+
+        def land(wave: Column, feed: str) -> DataFrame:
+            folder = f"{root}/{feed}"
+            _by_delivery(self[feed].where(wave)).write.parquet(folder, mode="append", partitionBy="delivery")
+            reader = self.spark.readStream.schema(SCHEMAS[feed]).options(**EVERY_FILE)
+            return reader.parquet(folder, recursiveFileLookup=True)
+
+        for wave in (early, ~early):
+            yield map_concurrently(self.spark, partial(land, wave), feeds)
 
 
 class LandingArea:

@@ -52,12 +52,13 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def fingerprint(self) -> str:
-        """A digest of the entries' names, sizes and modification times. It works for a single file too."""
+        """A digest that changes when files in or below the folder do. It works for a single file too."""
         entries = sorted(
             (status.getPath().getName(), status.getLen(), status.getModificationTime())
             for status in self._file_system.listStatus(self._location)
         )
-        return hashlib.sha256(repr(entries).encode()).hexdigest()
+        below = self._file_system.getContentSummary(self._location)
+        return hashlib.sha256(repr((entries, below.getFileCount(), below.getLength())).encode()).hexdigest()
 
     def _child(self, name: str):
         return self._path_class(self._location, name)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.sizing import fits_one_task
 
 NO_VALUE = "none"
-KEY_RANGE_BITS = 26
+
+# Together these hold nine trillion consecutive ids before two ranges share a partition.
+KEY_RANGE_BITS = 31
 MAX_KEY_RANGES = 4096
+
 _WRITERS_PER_KEY_RANGE = 32
 _STRIPE_BITS = 14
 

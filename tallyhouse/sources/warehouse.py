@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.partitioning import Partitioning
+from tallyhouse.sources.partitioning import KEY_RANGE_BITS, Partitioning, by_key_range
 from tallyhouse.sources.scratch import scratch_folder
 
 RAW, ENRICHED, MARTS, OPERATIONS = "bronze", "silver", "gold", "ops"
@@ -236,12 +236,14 @@ class Warehouse:
     """The tables under ``root``, in one catalog namespace per layer.
 
     ``prefix`` goes in front of the namespaces' names, so that several warehouses can share a catalog.
+    ``key_range_bits`` sets the size of keyed tables' partitions, and must stay the same once they are written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", key_range_bits: int = KEY_RANGE_BITS):
         self.spark = spark
         self.root = Folder(spark, root).absolute_path()
         self.prefix = prefix
+        self.key_range_bits = key_range_bits
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -251,6 +253,10 @@ class Warehouse:
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
         return Table(self, layer, name, partitioning)
 
+    def keyed_table(self, layer: str, name: str, key: str) -> Table:
+        """A table stored by ranges of an integer key."""
+        return self.table(layer, name, by_key_range(key, self.key_range_bits))
+
     def append_only(self, layer: str, name: str) -> AppendOnlyTable:
         return AppendOnlyTable(self, layer, name)
 

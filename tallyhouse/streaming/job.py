@@ -17,10 +17,11 @@ from tallyhouse.operators.changes import latest_per_key
 from tallyhouse.operators.quality import FAILED_RULES
 from tallyhouse.plans.cleaning import cast_to_declared
 from tallyhouse.plans.enrich import enrich_items, enrich_orders
-from tallyhouse.plans.layers import store_marts
+from tallyhouse.plans.layers import replace_tables
+from tallyhouse.plans.marts import all_marts
 from tallyhouse.plans.runs import Run, write_layer
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import ENRICHED, RAW, Warehouse
+from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Warehouse
 from tallyhouse.streaming.enrich import append_checked
 from tallyhouse.streaming.ingest import ORIGIN, ingest_raw_layer
 
@@ -48,7 +49,9 @@ def run_streaming(
 
     counted = F.isnull(FAILED_RULES) if valid_only else F.lit(True)
     items, orders = (warehouse.append_only(ENRICHED, name).read().where(counted) for name in streams)
-    return run.record(table_runs + store_marts(warehouse, items, orders, products_per_header=False))
+    with all_marts(items, orders, products_per_header=False) as marts:
+        table_runs += replace_tables(warehouse, MARTS, marts)
+    return run.record(table_runs)
 
 
 def _read_raw(warehouse: Warehouse, source: Source, latest_only: bool) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.enrich import with_product
-from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, Table, Warehouse
 from tallyhouse.streaming.runner import accumulate, for_each_batch
@@ -44,11 +43,11 @@ class OrderTotals:
 
     @property
     def lines(self) -> Table:
-        return self.warehouse.table(ENRICHED, "live_lines", by_key_range("order_detail_id"))
+        return self.warehouse.keyed_table(ENRICHED, "live_lines", "order_detail_id")
 
     @property
     def sums(self) -> Table:
-        return self.warehouse.table(MARTS, "order_totals", by_key_range("order_id"))
+        return self.warehouse.keyed_table(MARTS, "order_totals", "order_id")
 
     def follow(self, detail_feed: DataFrame, products: DataFrame) -> None:
         for_each_batch(detail_feed, self.lines, lambda batch, stamp: self.apply(batch, products, stamp))
@@ -82,6 +81,7 @@ class _Revision:
     """What a batch does to a keyed table: the stored rows of its keys are ``withdrawn`` and give way to ``live``."""
 
     def __init__(self, table: Table, batch: DataFrame, key: str):
+        # A row without a key is a key of its own, so such rows neither merge nor crowd into one task.
         identity = F.struct(F.col(key), F.when(F.isnull(key), F.col("row_seq")).alias("row_seq"))
         self._table = table
         self._partitions = table.partitions_of(batch)

@@ -74,7 +74,8 @@ def write_odd_shop(folder, seed=11):
         return order_id, some_id(60), some_id(12), pick(DATES), some_id(5)
 
     def line(line_id):
-        return line_id and line_id * 3_000_000, some_id(90), some_id(30), pick(QUANTITIES)
+        """The ids are far enough apart to fall into several key ranges."""
+        return line_id and line_id * 100_000_000, some_id(90), some_id(30), pick(QUANTITIES)
 
     def with_copies(rows):
         return rows + chance.choices(rows, k=len(rows) // 6)

@@ -1,6 +1,7 @@
 """Stored tables, their catalog names, and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import Warehouse
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.partitioning import MAX_KEY_RANGES, by_key_range, by_value
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.warehouse import MARTS, RAW
 from tests.support import bag, frame
 
@@ -99,6 +100,14 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        session.sparkContext.master = master
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(session, "stage")
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, tmp_path):
     table = warehouse.table(MARTS, "taken")
     spark.sql(f"CREATE DATABASE {table.namespace} LOCATION '{tmp_path}'")
