@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse.operators.sketches import heavy_hitters
-from tallyhouse.sizing import fits_broadcast, fits_one_task
+from tallyhouse.sizing import fits_broadcast, is_small
 
 _LANE = "_lane"
 _SMALLEST_HOT_SHARE = 0.0002
@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     A stream can't be looked at beforehand. As long as it keeps no state, adaptive execution splits its hot keys in
     each batch.
     """
-    if rows.isStreaming or fits_one_task(rows) or fits_broadcast(table):
+    if rows.isStreaming or is_small(rows) or fits_broadcast(table):
         return rows.join(table, key, how)
     salt = Salt.for_rows(rows, key)
     return salt.join(salt.spread(rows), table, how)
@@ -51,7 +51,7 @@ class Salt:
     def for_rows(cls, rows: DataFrame, key: str) -> "Salt":
         """Find the keys that hold more rows than a shuffle partition should. Their number is bounded by that share."""
         key_type = rows.schema[key].dataType
-        if fits_one_task(rows):
+        if is_small(rows):
             return cls(key, key_type)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = min(max(1 / partitions, _SMALLEST_HOT_SHARE), _LARGEST_COLD_SHARE)
@@ -77,7 +77,7 @@ class Salt:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``spread``, shuffled and sorted as ``join`` needs it. Cached, it serves many joins without moving again."""
         # Adaptive execution doesn't merge the partitions of a cached plan, so few rows are given few from the start.
-        tasks = [rows.sparkSession.sparkContext.defaultParallelism] if fits_one_task(rows) else []
+        tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
         return self.spread(rows).repartition(*tasks, *self.join_keys).sortWithinPartitions(*self.join_keys)
 
     def join(self, spread_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:

@@ -23,8 +23,7 @@ class Cleaning:
     def apply(self, rows: DataFrame) -> DataFrame:
         derived = {name: iso_date(F.col(name)) for name in self.dates}
         derived |= {name: full_name(*parts) for name, parts in self.full_names.items()}
-        kept = {self.rename.get(name, name): F.col(name) for name in rows.columns if name not in self.drop}
-        return rows.select(*[column.alias(name) for name, column in (kept | derived).items()])
+        return rows.drop(*self.drop).withColumnsRenamed(dict(self.rename)).withColumns(derived)
 
 
 CLEANING = {

@@ -7,7 +7,6 @@ whose columns go unused, which is why each lookup can also be called alone.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_revenue
 from tallyhouse.operators.joins import lookup
@@ -21,18 +20,14 @@ ORDER_FOREIGN_KEYS = ("customer_id", "employee_id", "shipper_id")
 
 
 def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    described = clean("customers", customers).select(
-        "customer_id",
-        "customer_name",
-        "contact_name",
-        F.col("city").alias("customer_city"),
-        F.col("country").alias("customer_country"),
+    described = clean("customers", customers).selectExpr(
+        "customer_id", "customer_name", "contact_name", "city AS customer_city", "country AS customer_country"
     )
     return lookup(rows, described, "customer_id")
 
 
 def with_employee(rows: DataFrame, employees: DataFrame) -> DataFrame:
-    described = clean("employees", employees).select("employee_id", F.col("full_name").alias("employee_name"))
+    described = clean("employees", employees).selectExpr("employee_id", "full_name AS employee_name")
     return lookup(rows, described, "employee_id")
 
 
@@ -46,11 +41,8 @@ def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def with_supplier(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
-    described = clean("suppliers", suppliers).select(
-        "supplier_id",
-        "supplier_name",
-        F.col("city").alias("supplier_city"),
-        F.col("country").alias("supplier_country"),
+    described = clean("suppliers", suppliers).selectExpr(
+        "supplier_id", "supplier_name", "city AS supplier_city", "country AS supplier_country"
     )
     return lookup(rows, described, "supplier_id")
 

@@ -69,17 +69,23 @@ def shipper_performance(sales: DataFrame) -> DataFrame:
     return roll_up(sales, ["shipper_name"], "total_items_shipped")
 
 
-def product_performance(items: DataFrame) -> DataFrame:
+def product_performance(items: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """Enriched items by product. A product that was sold under several names or prices has a row for each.
 
+    Each line counts once or, given the items' order ``sales``, once per header of its order.
+
     Counting distinct orders shuffles nearly every line. The long descriptions stay out of that shuffle: beside the
     id, a 64-bit digest is enough to tell one product's few versions apart.
     """
     # The digest skips nulls, so it is told which values are null.
     version = F.xxhash64(*PRODUCT_KEYS, *map(F.isnull, PRODUCT_KEYS)).alias("version")
-    sums = items.groupBy(*PRODUCT_KEYS).agg(total_quantity("total_quantity_sold"), total_revenue())
-    orders = items.groupBy("product_id", version).agg(total_orders())
-    return join_groups(sums.select("*", version), orders, ["product_id", "version"], "inner").drop("version")
+    lines = items.select("product_id", version, "order_id", "quantity", "line_revenue")
+    if sales is not None:
+        lines = weigh_by_headers(lines, sales)
+    identity = ["product_id", "version"]
+    measures = lines.groupBy(*identity).agg(total_quantity("total_quantity_sold"), total_revenue(), total_orders())
+    descriptions = items.select(*PRODUCT_KEYS).distinct().select("*", version)
+    return join_groups(descriptions, measures, identity, "inner").drop("version")
 
 
 def product_revenue(details: DataFrame, products: DataFrame, categories: DataFrame | None = None) -> DataFrame:
@@ -119,10 +125,9 @@ def all_marts(items: DataFrame, orders: DataFrame, products_per_header: bool = T
     """
     by_order = [order_month(), *CUSTOMER_KEYS, "employee_name", "shipper_name"]
     with cached(order_sales(items, orders, by_order)) as sales:
-        sold = weigh_by_headers(items, sales) if products_per_header else items
         yield {
             "sales_overview": sales_overview(sales),
-            "product_performance": product_performance(sold),
+            "product_performance": product_performance(items, sales if products_per_header else None),
             "customer_geography": customer_geography(sales),
             "employee_performance": employee_performance(sales),
             "shipper_performance": shipper_performance(sales),

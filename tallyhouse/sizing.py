@@ -2,26 +2,27 @@
 
 from pyspark.sql import DataFrame
 
+_SMALL_LOAD = 0.25
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast them."""
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
-
+    limit = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that the rows are read from is within ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
 
-    No key can be too hot then.
-    """
+def task_loads(rows: DataFrame) -> float:
+    """The size of all that the rows are read from, in units of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``."""
     spark = rows.sparkSession
-    limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    load = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(_size(inputs.apply(position)) for position in range(inputs.size()))
-    return total <= getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(limit)
+    return sum(_size(inputs.apply(position)) for position in range(inputs.size())) / load
 
 
-def _settings(rows: DataFrame):
-    return rows._jdf.sparkSession().sessionState().conf()
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take all the rows with ease, so that no key can be too hot."""
+    return task_loads(rows) <= _SMALL_LOAD
 
 
 def _size(plan) -> int:

@@ -43,32 +43,29 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     The kind is 'integer', 'fraction' or 'temporal' if every non-empty value is one. A single stray value makes it
     'text', and so does having no values.
     """
-    profiles = []
-    for position, name in enumerate(rows.columns, start=1):
-        value = header_column(name)
-        before_point = F.length(F.substring_index(value, ".", 1))
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("column_no"),
-                F.count("*").alias("row_count"),
-                F.bit_or(_shape(value)).alias("shapes"),
-                F.max(before_point).alias("whole_digits"),
-                F.greatest(F.max(F.length(value) - before_point - 1), F.lit(0)).alias("scale"),
-            )
-        )
-    shapes = F.col("shapes")
-    kinds = [F.when(shapes.bitwiseOR(allowed) == allowed, kind) for kind, allowed in _KINDS.items()]
-    return (
-        rows.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"))
-        .withColumn("inferred_kind", F.coalesce(*kinds, F.lit("text")))
+    # A row of nulls, which isn't counted, keeps the columns of a table without rows.
+    blank = rows.sparkSession.range(0, 1, 1, 1).select(*[F.lit(None)] * len(rows.columns))
+    cells = rows.union(blank).select(F.posexplode(F.array(*map(header_column, rows.columns))).alias("pos", "value"))
+    before_point = F.length(F.substring_index("value", ".", 1))
+    profiles = cells.groupBy("pos").agg(
+        (F.count("*") - 1).alias("row_count"),
+        F.bit_or(_shape(F.col("value"))).alias("shapes"),
+        F.max(before_point).alias("whole_digits"),
+        F.greatest(F.max(F.length("value") - before_point - 1), F.lit(0)).alias("scale"),
+    )
+    kinds = [F.when(F.col("shapes").bitwiseOR(allowed) == allowed, kind) for kind, allowed in _KINDS.items()]
+    return profiles.select(
+        F.get(F.lit(rows.columns), "pos").alias("column_name"),
+        (F.col("pos") + 1).alias("column_no"),
+        F.coalesce(*kinds, F.lit("text")).alias("inferred_kind"),
+        *profiles.columns[1:],
     )
 
 
 def infer_schema(spark: SparkSession, path: str) -> StructType:
     """The schema of a CSV file or folder, with types wide enough to hold its values exactly."""
     profiles = profile_text_columns(read_csv_as_text(spark, path)).collect()
+    profiles.sort(key=lambda profile: profile.column_no)
     return StructType([StructField(profile.column_name, _storage_type(profile)) for profile in profiles])
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sizing import fits_one_task
+from tallyhouse.sizing import task_loads
 
 NO_VALUE = "none"
 
@@ -15,6 +15,7 @@ MAX_KEY_RANGES = 4096
 
 _WRITERS_PER_KEY_RANGE = 32
 _STRIPE_BITS = 14
+_FEW_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Partitioning:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together. A small keyed write has few tasks and few ranges, and is left as it is."""
-        if self.gather_by is None or (self.key and fits_one_task(rows)):
+        if self.gather_by is None or (self.key and task_loads(rows) <= _FEW_TASKS):
             return rows
         # Unlike repartition, rebalance splits a partition that holds too many rows for one task.
         return rows.withColumn("_gather", self.gather_by).hint("rebalance", "_gather").drop("_gather")

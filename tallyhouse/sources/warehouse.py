@@ -7,6 +7,7 @@ assumed. No file is ever deleted here; ``Table.unused_folders`` lists what may g
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
@@ -26,6 +27,8 @@ RAW, ENRICHED, MARTS, OPERATIONS = "bronze", "silver", "gold", "ops"
 # A file stream skips files that are much older than the newest one it has seen, unless it is told otherwise.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
+MAX_FOLDERS_PER_PARTITION = 32
+
 _WHOLE = "whole"
 _LABEL = "partition_label"
 _VERSIONS = "versions"
@@ -120,20 +123,30 @@ class Table(_Named):
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], stamp: str | None = None, notes: Mapping | None = None
     ) -> Snapshot:
-        """Empty the given partitions and add ``rows``, in one step. The files of other partitions stay as they are."""
+        """Empty the given partitions and add ``rows``, in one step. The files of other partitions stay as they are.
+
+        A partition that gains rows and already consists of many folders is rewritten as one.
+        """
         current = self.snapshot()
-        folders = current.folders if current else {}
-        kept = {folder: label for folder, label in folders.items() if label not in partitions}
-        if current and current.scheme != self._scheme:
+        if current is None:
+            return self._store(rows, {}, stamp, notes or {})
+        if current.scheme != self._scheme:
             raise ValueError(f"{self.qualified_name} is stored {current.scheme}, not {self._scheme}")
-        if kept and self.partitioning is None:
-            raise ValueError(f"{self.qualified_name} is not partitioned, so it can only be replaced whole")
-        if kept and rows.schema.simpleString() != current.schema.simpleString():
+        if rows.schema.simpleString() != current.schema.simpleString():
             raise ValueError(f"{self.qualified_name} holds {current.schema.simpleString()}, unlike the new rows")
+
+        most_folders = MAX_FOLDERS_PER_PARTITION if self.partitioning else 1
+        folder_counts = Counter(label for label in current.folders.values() if label not in partitions)
+        crowded = {label for label, count in folder_counts.items() if count >= most_folders}
+        if crowded:
+            crowded &= self.partitions_of(rows)
+            rows = rows.union(self.read(crowded))
+        rewritten = {*partitions, *crowded}
+        kept = {folder: label for folder, label in current.folders.items() if label not in rewritten}
         return self._store(rows, kept, stamp, notes or {})
 
     def append(self, rows: DataFrame, stamp: str | None = None) -> Snapshot:
-        """Add rows to a partitioned table."""
+        """Add rows. Only a partitioned table can do so without being rewritten."""
         return self.replace_partitions(rows, (), stamp)
 
     def confirm(self, stamp: str | None, notes: Mapping) -> Snapshot:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
-from tallyhouse.sources.partitioning import by_value, by_write
+from tallyhouse.sources.partitioning import by_value
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, Table, Warehouse
 from tallyhouse.streaming.runner import for_each_batch
@@ -29,7 +29,7 @@ class OrderLineMatches:
 
     @property
     def pairs(self) -> Table:
-        return self.warehouse.table(ENRICHED, "order_line_pairs", by_write("pairs"))
+        return self.warehouse.keyed_table(ENRICHED, "order_line_pairs", "order_id")
 
     def follow(self, detail_feed: DataFrame, order_feed: DataFrame) -> None:
         shared = ("row_seq", "landed_at", "order_id")

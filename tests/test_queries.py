@@ -65,3 +65,16 @@ def test_result_with_the_plans_for_huge_tables(spark, odd_shop, as_if_huge, name
 @pytest.mark.parametrize("name", REPORTS_ON_EMPTY_TABLES)
 def test_result_on_empty_tables(spark, tmp_path, name):
     assert_matches_sql(spark, QUERIES[name], write_archive(tmp_path))
+
+
+def test_months_are_served_in_calendar_order_with_the_null_month_first(spark, odd_shop):
+    months = [row.year_month for row in QUERIES["sales_overview"](spark, odd_shop).collect()]
+    assert months == [None, *sorted(months[1:])]
+
+
+@pytest.mark.parametrize(
+    "name", ["product_performance", "customer_geography", "employee_performance", "shipper_performance"]
+)
+def test_other_marts_are_served_by_falling_revenue_with_nulls_last(spark, odd_shop, name):
+    revenues = [row.total_revenue for row in QUERIES[name](spark, odd_shop).collect()]
+    assert revenues == sorted(revenues, key=lambda revenue: (revenue is None, -(revenue or 0)))

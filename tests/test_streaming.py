@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import run_streaming
+from tallyhouse import Warehouse, run_batch, run_streaming
 from tallyhouse.functions.money import money_as_double
 from tallyhouse.model import ARRIVAL_ORDER, DETAILS, ENRICHED_ITEMS, ENRICHED_ORDERS
 from tallyhouse.plans.layers import read_marts
@@ -82,6 +82,13 @@ def test_the_job_enriches_each_row_once_with_what_was_known(spark, warehouse, tm
     assert bag(rule_counts_table(warehouse, ENRICHED_ITEMS).read()) == counts
 
 
+def test_both_jobs_give_the_same_marts_while_nothing_is_sent_twice(spark, warehouse, tmp_path):
+    landing, upserted = land_files(tmp_path, "{table}/first.csv"), Warehouse.temporary(spark)
+    run_streaming(landing, warehouse)
+    run_batch(landing, upserted)
+    assert list(map(bag, read_marts(warehouse).values())) == list(map(bag, read_marts(upserted).values()))
+
+
 def test_the_job_can_use_only_the_latest_master_data_and_only_valid_rows(warehouse, tmp_path):
     landing = land_files(tmp_path, "{table}/first.csv")
     land_more(landing, "products", "1,Sencha,1,1,tin,2.00\n")

@@ -63,6 +63,14 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     assert len(unused) == 3 and Path(replaced_files[0]).parts[-3:-1] in unused
 
 
+def test_appends_do_not_pile_up_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 2)
+    for number in (0, 8, 9, 1, 2):
+        table.append(spark.range(number, number + 1))
+    assert ids(table.read()) == ids(spark.table(table.qualified_name)) == [0, 1, 2, 8, 9]
+    assert sorted(table.snapshot().folders.values()) == (["0", "2", "2"] if table.partitioning else ["whole"])
+
+
 def test_a_partial_write_must_agree_with_the_stored_layout(spark, warehouse):
     warehouse.table(RAW, "numbers", by_key_range("id", bits=2)).replace(spark.range(9))
     with pytest.raises(ValueError, match="2-bit"):
