@@ -5,13 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model import ORDERS
+from tallyhouse.model import DETAILS, ORDERS, Source
 from tallyhouse.operators.changes import upsert
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.plans import marts
 from tallyhouse.plans.cleaning import clean
-from tallyhouse.plans.enrich import ORDER_FOREIGN_KEYS, RawTables, dated_orders, describe_orders, priced_lines
+from tallyhouse.plans.enrich import (
+    ORDER_FOREIGN_KEYS,
+    RawTables,
+    dated_orders,
+    describe_orders,
+    priced_lines,
+    with_product,
+)
 from tallyhouse.plans.sales import order_month, order_sales
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources.partitioning import by_value
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, Table, Warehouse
@@ -63,7 +71,8 @@ class MonthlySales:
     """The monthly mart on top of a table of sales per order, which is stored by month.
 
     A delivery changes the rows of a few orders in that table. Their old rows tell which months they leave and their
-    new rows which they enter, and only those months are read and summed again.
+    new rows which they enter, and only those months are read and summed again. Prices are taken as fixed, so a change
+    to the products calls for ``rebuild``; so does a delivery that touches a large share of all orders.
     """
 
     warehouse: Warehouse
@@ -87,10 +96,15 @@ class MonthlySales:
         """
         mart_is_current = self.mart.has_applied(self._stamp())
         touched = _TouchedOrders(raw["order_details"], delivered_orders, delivered_lines)
-        lines = upsert(materialize(touched.rows_in(raw["order_details"])), delivered_lines, "order_detail_id")
-        orders = upsert(materialize(touched.rows_in(raw["order_headers"])), delivered_orders, "order_id")
-        current = {"order_details": lines, "order_headers": orders, "products": raw["products"]}
-        entering = materialize(_sales_by_month(current))
+        delivered = {DETAILS.name: delivered_lines, ORDERS.name: delivered_orders}
+
+        def current_rows(source: Source) -> DataFrame:
+            stored = materialize(touched.rows_in(raw[source.name]))
+            return materialize(upsert(stored, delivered[source.name], source.key))
+
+        lines, orders = map_concurrently(self.warehouse.spark, current_rows, (DETAILS, ORDERS))
+        items = with_product(lines, raw["products"])
+        entering = materialize(order_sales(items, clean(ORDERS.name, orders), [order_month()]))
 
         leaving = touched.rows_in(self.per_order.read())
         months = self.per_order.partitions_of(leaving.unionByName(entering))
@@ -110,10 +124,6 @@ class MonthlySales:
         return f"order sales version {self.per_order.snapshot().version}"
 
 
-def _sales_by_month(raw: RawTables) -> DataFrame:
-    return order_sales(priced_lines(raw), dated_orders(raw), [order_month()])
-
-
 class _TouchedOrders:
     """The orders that a delivery gives or takes a line or a header. Lines without an order count as one order."""
 

@@ -51,8 +51,11 @@ def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched line items joined to enriched orders: the wide table that the marts sum up."""
     archive = Archive(spark, data_dir)
-    items = enrich_items(archive["order_details"], archive)
-    return sales.sales_lines(items, enrich_orders(archive["order_headers"], archive))
+    orders = enrich_orders(archive["order_headers"], archive)
+    # The lines meet their orders while they are still four numbers wide.
+    lines = enrich_items(sales.sales_lines(archive["order_details"], orders), archive)
+    order_columns = orders.drop("order_id").columns
+    return lines.select(*lines.drop(*order_columns).columns, *order_columns)
 
 
 @query

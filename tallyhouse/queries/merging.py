@@ -130,7 +130,7 @@ def incremental_sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     monthly = MonthlySales(Warehouse.temporary(spark))
     monthly.rebuild(archive)
-    orders, lines = (materialize(delivered_rows(archive, source)) for source in (ORDERS, DETAILS))
+    orders, lines = map_concurrently(spark, materialize, [delivered_rows(archive, fed) for fed in (ORDERS, DETAILS)])
     monthly.update(archive, orders, lines)
     return monthly.mart.read().drop("year", "month")
 
