@@ -43,10 +43,9 @@ def value_scores(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each month's first-time customers, how many of them order in each later month."""
-    active = (
-        orders.select("customer_id", F.trunc("order_date", "month").alias("month")).dropna().distinct()
-    )
-    # By now a customer has one row per calendar month, which bounds both windows.
+    active = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).dropna().distinct()
+    # By now a customer has one row per calendar month, which bounds both windows. The whole cohort is active in its
+    # first month, so the busiest month gives its size.
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     counts = (
         active.withColumn("first_month", first_month)

@@ -95,17 +95,15 @@ def product_revenue(details: DataFrame, products: DataFrame, categories: DataFra
     )
 
 
-def supplier_performance(items: DataFrame) -> DataFrame:
-    """Enriched items by supplier name and place.
+def supplier_performance(details: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Sales by supplier name and place, straight from the raw tables.
 
-    Two distinct counts in one aggregation would triple the rows, so the sums ride along with the count of products.
+    Only the count of orders needs the lines themselves. Everything else follows from one row per product.
     """
-    products = items.groupBy(*SUPPLIER_KEYS, "product_id").agg(
-        F.sum("line_revenue").alias("line_revenue"), F.sum("quantity").alias("quantity")
-    )
-    orders = items.select(*SUPPLIER_KEYS, "order_id").distinct()
+    units = details.groupBy("product_id").agg(total_quantity("quantity"))
+    orders = with_product(details, products, suppliers=suppliers).select(*SUPPLIER_KEYS, "order_id").distinct()
     return (
-        stack([products, orders])
+        stack([with_product(units, products, suppliers=suppliers), orders])
         .groupBy(*SUPPLIER_KEYS)
         .agg(
             total_revenue(),

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import dashboard, marts
-from tallyhouse.plans.enrich import (
-    customer_orders,
-    dated_orders,
-    priced_lines,
-    with_employee,
-    with_product,
-    with_shipper,
-)
+from tallyhouse.plans.enrich import customer_orders, dated_orders, priced_lines, with_employee, with_shipper
 from tallyhouse.plans.sales import order_month, order_sales
 from tallyhouse.queries.base import query
 from tallyhouse.sources.archive import Archive
@@ -50,8 +43,7 @@ def shipper_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, units and products sold by supplier name and place."""
     archive = Archive(spark, data_dir)
-    items = with_product(archive["order_details"], archive["products"], suppliers=archive["suppliers"])
-    return marts.supplier_performance(items)
+    return marts.supplier_performance(archive["order_details"], archive["products"], archive["suppliers"])
 
 
 @query
