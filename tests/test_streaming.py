@@ -1,5 +1,6 @@
 """Streams under restarts, crashes, and files that come one by one and out of order."""
 
+import os
 import random
 from pathlib import Path
 
@@ -10,13 +11,21 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import Warehouse, run_batch, run_streaming
 from tallyhouse.functions.money import money_as_double
 from tallyhouse.model import ARRIVAL_ORDER, DETAILS, ENRICHED_ITEMS, ENRICHED_ORDERS
+from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.layers import read_marts
 from tallyhouse.plans.validation import rule_counts_table
 from tallyhouse.queries import streams_sql
 from tallyhouse.sources.archive import SCHEMAS, Archive
 from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.warehouse import ENRICHED, RAW
-from tallyhouse.streaming.ingest import append_unseen_rows, ingest_with_inferred_types, pinned_schema, stream_csv
+from tallyhouse.streaming.enrich import price_on_arrival, track_rule_counts
+from tallyhouse.streaming.ingest import (
+    append_unseen_rows,
+    ingest_raw_layer,
+    ingest_with_inferred_types,
+    pinned_schema,
+    stream_csv,
+)
 from tallyhouse.streaming.keyed import OrderTotals, seed, upsert_stream
 from tallyhouse.streaming.matching import OrderLineMatches
 from tallyhouse.streaming.monitors import track_hourly_intake
@@ -184,3 +193,30 @@ def test_copies_are_recognised_across_batches(spark, warehouse, shuffled, archiv
     append_unseen_rows(shuffled("detail_feed").select(*DETAILS.columns), table)
     assert_rows(table.read(), streams_sql.STREAM_DROP_RESENT_ROWS, archive)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_rule_counts_survive_a_crash_and_do_not_depend_on_the_batches(warehouse, shuffled, archive, monkeypatch):
+    counts = rule_counts_table(warehouse, ENRICHED_ITEMS)
+    streams = {ENRICHED_ITEMS: with_product(shuffled("detail_feed"), archive["products"])}
+    with crashing_before_commit(monkeypatch, counts.name), pytest.raises(StreamingQueryException):
+        track_rule_counts(streams, counts, by=["delivery_no"])
+    track_rule_counts(streams, counts, by=["delivery_no"])
+    expected = f"FROM ({streams_sql.STREAM_RULE_METRICS}) WHERE table_name = '{ENRICHED_ITEMS}'"
+    assert_rows(counts.read(), expected, archive)
+
+
+def test_a_line_read_after_later_price_changes_still_gets_the_price_of_its_delivery(warehouse, shuffled, archive):
+    table = warehouse.append_only(ENRICHED, ENRICHED_ITEMS)
+    append_stream(price_on_arrival(shuffled("detail_feed"), archive["products"], archive["product_feed"]), table)
+    priced = table.read().drop("landed_at", "order_detail_id", "order_id")
+    assert_rows(priced, streams_sql.STREAM_PRICE_ON_ARRIVAL, archive)
+
+
+def test_a_watched_folder_may_have_another_name_other_headings_and_an_old_file(warehouse, tmp_path):
+    header = "Quantity,OrderDetailID,OrderID,ProductID,Gift Note\n"
+    write_file(tmp_path / "ordersdetails" / "first.csv", header + '2,1,5,9,"a\nb"\n')
+    ingest_raw_layer(str(tmp_path), warehouse, [DETAILS])
+    os.utime(write_file(tmp_path / "ordersdetails" / "restored.csv", header + "3,2,5,9,\n"), (10**9, 10**9))
+    ingest_raw_layer(str(tmp_path), warehouse, [DETAILS])
+    rows = warehouse.append_only(RAW, DETAILS.name).read().select("order_detail_id", "quantity", "gift_note")
+    assert bag(rows) == bag([("1", "2", "a\nb"), ("2", "3", None)])
