@@ -13,7 +13,6 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC and with daylight saving, so that any shift of a date or an hour shows.
     "spark.sql.session.timeZone": "America/Los_Angeles",
