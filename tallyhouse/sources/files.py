@@ -41,11 +41,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

@@ -5,10 +5,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_current_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,11 +31,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
-    This cuts the lineage as a checkpoint does, and also tells the planner their true size.
+    This cuts the lineage as a checkpoint does, and also tells the planner their true size. The files last until the
+    enclosing ``ScratchScope`` ends, or for good if there is none.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stage(rows, _current_scope.get())
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -42,6 +44,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+class ScratchScope:
+    """A block that removes what ``materialize`` wrote inside it, when it ends or fails. Blocks may be nested."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.folders: list[str] = []
+
+    def __enter__(self) -> "ScratchScope":
+        self._outer = _current_scope.get()
+        _current_scope.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _current_scope.set(self._outer)
+        for folder in map(getattr(self._spark._jvm, "org.apache.hadoop.fs.Path"), self.folders):
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` rows that are needed after the block."""
+        return _stage(rows, self._outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors inside the block. A lost block is computed again from its lineage."""
@@ -56,3 +80,11 @@ def literal_rows(spark: SparkSession, records: Sequence[Mapping], schema: str) -
     """A few control records as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
     document = F.lit(json.dumps(list(records), default=str))
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(document, f"array<struct<{schema}>>")))
+
+
+def _stage(rows: DataFrame, scope: ScratchScope | None) -> DataFrame:
+    path = scratch_folder(rows.sparkSession, "stage")
+    if scope:
+        scope.folders.append(path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
