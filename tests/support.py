@@ -52,8 +52,8 @@ def bag(rows):
 def run_sql(sql, folder):
     """The column names and rows that DuckDB gives over an archive."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     result = connection.sql(sql)
     return result.columns, result.fetchall()
 
