@@ -38,6 +38,8 @@ STOP_WORDS = tuple(
     """.split()
 )
 
+_LONGEST_BARE_STRETCH = 48
+_STAND_IN_SPACING = 8
 _SIGNATURES_PER_HOME = 100_000
 
 
@@ -45,8 +47,9 @@ _SIGNATURES_PER_HOME = 100_000
 class SpotSigs:
     """Chains of ``chain_length`` content words, each the ``distance``-th after the one before, following an anchor.
 
-    Words are runs of letters and digits, in lower case. In a text without anchors every word starts a chain, and a
-    text without words is one signature as it stands, so no set is empty. A null text is empty.
+    Words are runs of letters and digits, in lower case. In a long stretch without anchors, such as a table or another
+    language, words chosen by hash stand in for them. In a short text without anchors every word does, and a text
+    without words is one signature as it stands, so no set is empty. A null text is empty.
     """
 
     chain_length: int = 2
@@ -79,17 +82,37 @@ class SpotSigs:
     def _chains(self, words: Column) -> Column:
         common = sorted({*self.anchors, *self.stop_words})
         links = [link * self.distance for link in range(1, self.chain_length + 1)]
-        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(common), place)))
 
-        def anchored(content: Column) -> Column:
+        def is_anchor(place: Column) -> Column:
+            return words[place].isin(*self.anchors)
+
+        def anchored(places: Column, content: Column) -> Column:
             def chain(place: Column, common_before: Column) -> Column:
                 following = [F.get(content, place - common_before + link - 1) for link in links]
-                return F.when(words[place].isin(*self.anchors), F.xxhash64(words[place], *following))
+                return F.when(is_anchor(place), F.xxhash64(words[place], *following))
 
             return F.array_compact(F.transform(places, chain))
 
-        plain = F.transform(words, lambda word, place: F.xxhash64(word, *[F.get(words, place + link) for link in links]))
-        return _or_else(let(F.filter(words, lambda word: ~word.isin(common)), anchored), plain)
+        def plain_chain(place: Column) -> Column:
+            return F.xxhash64(words[place], *[F.get(words, place + link) for link in links])
+
+        def stand_ins(before: Column, behind: Column) -> Column:
+            def stands_in(place: Column) -> Column:
+                return (place == before + 1) | (F.crc32(words[place]) % _STAND_IN_SPACING == 0)
+
+            chains = F.transform(F.filter(F.sequence(before + 1, behind - 1), stands_in), plain_chain)
+            return F.when(behind - before - 1 > _LONGEST_BARE_STRETCH, chains)
+
+        def between(anchors: Column) -> Column:
+            stretches = F.zip_with(F.array_prepend(anchors, -1), F.array_append(anchors, F.size(words)), stand_ins)
+            return F.flatten(F.array_compact(stretches))
+
+        def all_chains(places: Column) -> Column:
+            content = F.filter(words, lambda word: ~word.isin(common))
+            return F.concat(let(content, lambda kept: anchored(places, kept)), let(F.filter(places, is_anchor), between))
+
+        common_places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(common), place)))
+        return _or_else(let(common_places, all_chains), F.transform(words, lambda _, place: plain_chain(place)))
 
 
 def fingerprint(signatures: Column | str) -> Column:

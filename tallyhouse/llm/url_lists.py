@@ -59,14 +59,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period: timedelta =
     """
     intervals = materialize(validity_intervals(entries))
     depth = F.size(F.split("pattern", "/")) - 1
-    deepest = intervals.agg(F.max(depth)).first()[0] or 0
+    labels = F.size(F.split(F.substring_index("pattern", "/", 1), r"\."))
+    most_labels, deepest = intervals.agg(F.max(labels), F.max(depth)).first()
 
     def period_of(moment: Column | str) -> Column:
         return F.floor(F.unix_seconds(moment) / period.total_seconds())
 
     capture = ["page_id", "url", "fetched_at"]
     fetched = F.col("fetched_at").try_cast("timestamp")
-    patterns = F.when(fetched.isNotNull(), _covering_patterns("url", deepest))
+    patterns = F.when(fetched.isNotNull(), _covering_patterns("url", most_labels or 1, deepest or 0))
     probes = materialize(captures.select(*capture).groupBy(*capture).count()).select(
         "*", fetched.alias("moment"), F.explode_outer(patterns).alias("probe")
     )
@@ -75,7 +76,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period: timedelta =
     spans = probes.groupBy(F.col("probe").alias("pattern")).agg(F.min("moment"), F.max("moment"))
     clipped = lookup(intervals, spans.toDF("pattern", "earliest", "latest"), "pattern", "inner")
     first, last = period_of(F.greatest("valid_from", "earliest")), period_of(F.least("valid_to", "latest"))
-    precedence = [-F.length(F.substring_index("pattern", "/", 1)), -depth, F.col("action") != BLOCK]
+    precedence = [-labels, -depth, F.col("action") != BLOCK]
     rule = F.struct(*precedence, "list_name", "pattern", "action", "valid_from", "valid_to")
     slices = clipped.where(first <= last).withColumn("period", F.explode(F.sequence(first, last)))
     slices = materialize(slices.select(F.concat_ws(" ", "period", "pattern").alias("slot"), rule.alias("rule")))
@@ -108,17 +109,17 @@ def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _covering_patterns(url: str, deepest: int) -> Column:
-    """Each domain that the URL's host lies in, with each beginning of its path that is no deeper than some entry."""
+def _covering_patterns(url: str, most_labels: int, deepest: int) -> Column:
+    """Each domain that the URL's host lies in, with each beginning of its path, as far as any entry is that long."""
 
     def of_host(labels: Column) -> Column:
         def with_paths(segments: Column) -> Column:
-            def of_domain(_: Column, skipped: Column) -> Column:
-                domain = F.slice(labels, skipped + 1, F.size(labels))
+            def of_domain(_: Column, extra: Column) -> Column:
+                domain = F.slice(labels, -extra - 1, extra + 1)
                 depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(deepest)))
                 return F.transform(depths, lambda depth: _pattern(domain, F.slice(segments, 1, depth)))
 
-            return F.flatten(F.transform(labels, of_domain))
+            return F.flatten(F.transform(F.slice(labels, 1, most_labels), of_domain))
 
         return let(_segments(url), with_paths)
 
