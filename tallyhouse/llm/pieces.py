@@ -12,7 +12,7 @@ out differently. Either way the ids are those that the model was trained with.
 import math
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +21,16 @@ from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.columns import or_empty
+from tallyhouse.llm.memo import Memo
 from tallyhouse.llm.runtime import map_values
 
 SPACE = "▁"
 
 _UNKNOWN_PENALTY = 10
-_CACHED_RUNS = 1 << 18
-_CACHED_PAIRS = 1 << 19
+_CACHED_RUNS = 400_000
+_CACHED_STEPS = 1_000_000
 _ID_TYPE = np.dtype("<i4")
 
-# A path is a list of its end, its score, its last piece, and the path before that piece.
-_END, _SCORE, _PIECE, _BEFORE = range(4)
-
 
 def encode(text: Column | str, model_path: str) -> Column:
     """The ids of a text by a unigram or BPE model, which the executors must be able to read. Null and empty give none."""
@@ -70,14 +68,14 @@ class PieceModel:
         self._ids = {model.id_to_piece(i): i for i in range(len(model)) if not any(test(i) for test in special)}
         self._scores = {piece: model.get_score(i) for piece, i in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._prefixes = {piece[:length] for piece in self._ids for length in range(1, len(piece))}
+        self._prefixes = {piece[:length] for piece in self._ids for length in range(1, len(piece) + 1)}
         self._byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(len(model)) if model.is_byte(i)}
         self.longest = max(map(len, self._ids))
 
         self._by_merges = not _is_unigram(model)
-        self._pair_verdicts: dict[str, bool] = {}
         self._runs = _run_pattern(self._ids)
-        self._run_ids = lru_cache(_CACHED_RUNS)(self._encode_run)
+        self._run_ids = Memo(lambda run: b"".join(map(self._piece_ids.__getitem__, self.segment(run))))
+        self._forget_steps()
 
         surfaces = {i: piece.replace(SPACE, " ").encode() for piece, i in self._ids.items()}
         surfaces |= {i: bytes([byte]) for byte, i in self._byte_ids.items()} | {model.unk_id(): " ⁇ ".encode()}
@@ -85,8 +83,11 @@ class PieceModel:
         self._added_prefix = b" " if model.normalize("a").startswith(SPACE) else b""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        self._run_ids.trim(_CACHED_RUNS)
+        if self._remembered_steps > _CACHED_STEPS:
+            self._forget_steps()
         runs = (self._runs.findall(self._model.normalize(text)) for text in texts.to_pylist())
-        lists = [np.frombuffer(b"".join(map(self._run_ids, text)), _ID_TYPE) for text in runs]
+        lists = [np.frombuffer(b"".join(map(self._run_ids.__getitem__, text)), _ID_TYPE) for text in runs]
         if not self._byte_ids:
             lists = [ids[(ids != self._model.unk_id()) | (np.diff(ids, prepend=-1) != 0)] for ids in lists]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)]), np.concatenate(lists))
@@ -100,44 +101,56 @@ class PieceModel:
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of normalised text, each soon after it is certain. An unknown character is a piece of its own."""
-        scores, prefixes = self._scores, self._prefixes
-        choose = self._merged_path if self._by_merges else self._likeliest_path
-        committed = best = [0, 0.0, "", None]
-        window = []
+        # For each boundary since the last commit, the last piece of the best path to it and that path's score.
+        last_pieces, totals = [""], [0.0]
+        onward, by_merges, due = self._states[""][0], self._by_merges, self.longest
         for character in characters:
-            window.append((best, ""))
-            endings, surviving = [], []
-            for path, begun in window:
-                step = path, begun + character
-                if step[1] in scores or not begun:
-                    endings.append(step)
-                if step[1] in prefixes:
-                    surviving.append(step)
-            best, window = choose(endings), surviving
-            if best[_END] - committed[_END] > self.longest:
-                committed = _meeting_point([best, *(path for path, _ in window)])
-                yield from _detach(committed)
-        yield from _detach(best)
-
-    def _likeliest_path(self, endings: list[tuple[list, str]]) -> list:
-        totals = [path[_SCORE] + self._scores.get(piece, self._unknown_score) for path, piece in endings]
-        path, piece = endings[totals.index(max(totals))]
-        return [path[_END] + len(piece), max(totals), piece, path]
-
-    def _merged_path(self, endings: list[tuple[list, str]]) -> list:
-        verdicts = self._pair_verdicts
-        for path, piece in endings:
-            # Exactly one ending fits, so the last needs no test.
-            if len(piece) == 1:
-                break
-            pair = f"{path[_PIECE]} {piece}"
-            if (fits := verdicts.get(pair)) is None:
-                if len(verdicts) >= _CACHED_PAIRS:
-                    verdicts.clear()
-                fits = verdicts[pair] = self._merge_by_rank(path[_PIECE] + piece)[-1] == piece
-            if fits:
-                break
-        return [path[_END] + len(piece), 0.0, piece, path]
+            onward, endings, under_way = onward[character]
+            if by_merges:
+                for piece, start, may_follow in endings:
+                    # Exactly one ending fits, so the shortest needs no test.
+                    if start == -1 or may_follow[last_pieces[start]]:
+                        break
+            else:
+                total, _, piece = max((totals[start] + score, -start, piece) for piece, start, score in endings)
+                totals.append(total)
+            last_pieces.append(piece)
+            if len(last_pieces) > due:
+                met = _meeting_point(last_pieces, under_way)
+                yield from _path_to(last_pieces, met)
+                del last_pieces[:met], totals[:met]
+                due = max(self.longest, len(last_pieces) * 5 // 4)
+        yield from _path_to(last_pieces, len(last_pieces) - 1)
+
+    def _forget_steps(self) -> None:
+        self._remembered_steps = 0
+        self._states = Memo(self._state)
+        self._piece_ids = Memo(self._ids_of_piece)
+        self._may_follow = Memo(lambda piece: Memo(partial(self._stays_apart, piece)))
+
+    def _state(self, begun: str) -> tuple[Memo, list[tuple], int]:
+        """Where the search stands when ``begun`` is the longest end of the text that begins a piece.
+
+        That is the state after each further character; the pieces that end here, longest first, each with its start
+        counted from the end and its score or the pieces it may follow; and how many characters a piece may reach back.
+        """
+        pieces = [begun[at:] for at in range(len(begun)) if begun[at:] in self._ids or at == len(begun) - 1]
+        if self._by_merges:
+            endings = [(piece, -len(piece), self._may_follow[piece]) for piece in pieces]
+        else:
+            endings = [(piece, -len(piece), self._scores.get(piece, self._unknown_score)) for piece in pieces]
+        return Memo(partial(self._advance, begun)), endings, len(begun)
+
+    def _advance(self, begun: str, character: str) -> tuple[Memo, list[tuple], int]:
+        self._remembered_steps += 1
+        begun += character
+        while len(begun) > 1 and begun not in self._prefixes:
+            begun = begun[1:]
+        return self._states[begun]
+
+    def _stays_apart(self, piece: str, before: str) -> bool:
+        self._remembered_steps += 1
+        return self._merge_by_rank(before + piece)[-1] == piece
 
     def _merge_by_rank(self, text: str) -> list[str]:
         symbols, score = list(text), self._scores.get
@@ -150,14 +163,9 @@ class PieceModel:
                 ranks[changed] = score(symbols[changed] + symbols[changed + 1], -math.inf)
         return symbols
 
-    def _encode_run(self, run: str) -> bytes:
-        ids = []
-        for piece in self.segment(run):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids += [self._byte_ids.get(byte, self._model.unk_id()) for byte in piece.encode()]
-        return np.array(ids, _ID_TYPE).tobytes()
+    def _ids_of_piece(self, piece: str) -> bytes:
+        spelt = (self._byte_ids.get(byte, self._model.unk_id()) for byte in piece.encode())
+        return np.fromiter([self._ids[piece]] if piece in self._ids else spelt, _ID_TYPE).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -189,23 +197,21 @@ def _run_pattern(pieces: Iterable[str]) -> re.Pattern:
     return re.compile(f"{SPACE}+(?:[^{SPACE}{marks}]+|[{marks}]+)?|[^{SPACE}{marks}]+|[{marks}]+")
 
 
-def _meeting_point(paths: list[list]) -> list:
-    """The longest path that all these begin with."""
-    common = paths[0]
-    for path in paths[1:]:
-        while path is not common:
-            if path[_END] > common[_END]:
-                path = path[_BEFORE]
-            else:
-                common = common[_BEFORE]
-    return common
-
-
-def _detach(path: list) -> list[str]:
-    """The pieces of a path since the last commit. The path forgets them, and so becomes the start of all others."""
-    pieces, step = [], path
-    while step[_BEFORE]:
-        pieces.append(step[_PIECE])
-        step = step[_BEFORE]
-    path[_BEFORE] = None
-    return pieces[::-1]
+def _meeting_point(last_pieces: list[str], under_way: int) -> int:
+    """The last boundary on the best paths to all boundaries from which a piece may still go on."""
+    boundary = len(last_pieces) - 1
+    surviving = set(range(boundary - under_way, boundary + 1))
+    while len(surviving) > 1:
+        if boundary in surviving:
+            surviving.remove(boundary)
+            surviving.add(boundary - len(last_pieces[boundary]))
+        boundary -= 1
+    return surviving.pop()
+
+
+def _path_to(last_pieces: list[str], boundary: int) -> Iterator[str]:
+    pieces = []
+    while boundary:
+        pieces.append(piece := last_pieces[boundary])
+        boundary -= len(piece)
+    return reversed(pieces)

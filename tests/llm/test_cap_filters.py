@@ -4,7 +4,6 @@ import itertools
 import math
 
 import numpy as np
-import pytest
 
 from tallyhouse.llm.cap_filters import ProductCode, codes_needed, near_duplicate_vectors
 from tests.llm.support import classes_by_hand, with_clashing_columns
