@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame
 _SMALL_LOAD = 0.25
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast them."""
-    limit = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
+def fits_broadcast(rows: DataFrame, limit: int = 0) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold`` or a higher ``limit`` of bytes.
+
+    Nothing fits in a session that has turned broadcasts off.
+    """
+    threshold = rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and _size(rows._jdf.queryExecution().optimizedPlan()) <= max(threshold, limit)
 
 
 def task_loads(rows: DataFrame) -> float:
