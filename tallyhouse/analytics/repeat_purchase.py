@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
-_TRAINING_PERIODS = 2
 _RECENT_SPANS = (90, 365)
 
 
-def repeat_purchase_scores(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def repeat_purchase_scores(orders: DataFrame, cutoff: date, horizon_days: int, training_periods: int = 2) -> DataFrame:
     """For each customer with an order before ``cutoff``, the ``probability`` of one within the horizon from then.
 
-    The model sees nothing from the cutoff on. It is trained on the customers as they stood one and two horizons
-    earlier, whose outcome was known by the cutoff. ``ordered_again`` is what really happened.
+    The model sees nothing from the cutoff on. It is trained on the customers as they stood at each of
+    ``training_periods`` earlier horizons, whose outcome was known by then. ``ordered_again`` is what really happened.
     """
     horizon = timedelta(days=horizon_days)
-    cutoffs = [cutoff - horizon * periods for periods in range(_TRAINING_PERIODS + 1)]
+    cutoffs = [cutoff - horizon * periods for periods in range(training_periods + 1)]
     histories = materialize(_histories(orders, cutoffs, horizon_days))
     probability = _learn_probability(histories.where(F.col("cutoff") < cutoff))
     customers = histories.where(F.col("cutoff") == cutoff)

@@ -1,14 +1,16 @@
 """The learned models against held-out data and simple baselines."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.forecast import forecast_demand
-from tallyhouse.analytics.recommendations import recommend
+from tallyhouse.analytics.recommendations import co_purchases, recommend
 from tallyhouse.analytics.repeat_purchase import repeat_purchase_scores
 from tallyhouse.analytics.segments import customer_segments
 from tallyhouse.plans.enrich import dated_orders
@@ -90,6 +92,19 @@ def test_suggestions_are_new_complete_and_better_than_bestsellers(spark, request
     assert hits >= least_gain * bestseller_hits
 
 
+def test_co_purchases_are_counted_exactly_for_customers_with_hundreds_of_products(spark):
+    draw = random.Random(3)
+    owned = [sorted(draw.sample(range(330), size)) for size in [3, 9, 20] * 20 + [100, 150, 200, 250, 280, 300, 320]]
+    common = defaultdict(list)
+    for products in owned:
+        for pair in combinations(products, 2):
+            common[pair].append(16 / (16 + len(products)))
+    purchases = [(customer, product) for customer, products in enumerate(owned) for product in products]
+    pairs = co_purchases(frame(spark, purchases, "customer_id long, product_id long")).collect()
+    assert bag(row[:3] for row in pairs) == bag((*pair, len(own)) for pair, own in common.items() if len(own) >= 5)
+    assert all(abs(float(row.pair_weight) - sum(common[row[:2]])) < 1e-6 for row in pairs)
+
+
 def test_suggestions_follow_a_customers_taste(spark):
     tastes = [(customer, customer % 4 * 10 + step) for customer in range(200) for step in range(3)]
     purchases = frame(spark, [*tastes, (900, 30), (900, 31), (901, 11), (901, 12)], "customer_id long, product_id long")
