@@ -1,5 +1,7 @@
 """Audits that explain where the marts' figures come from, and what they leave out."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tallyhouse.functions.money import line_revenue
 from tallyhouse.functions.text import names_where
 from tallyhouse.model import ARRIVAL_ORDER
 from tallyhouse.operators.changes import latest_per_key, surviving_rows, upsert, upsert_unique
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, stack, stack_named
 from tallyhouse.operators.profiling import disagrees
 from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.sales import order_totals, per_header
@@ -160,14 +162,20 @@ def order_arrival_lag(orders: DataFrame, order_feed: DataFrame) -> DataFrame:
     return new_orders.groupBy("first.delivery_no", "first.lag_days").agg(F.count("*").alias("new_orders"))
 
 
-def landing_gaps(feed: DataFrame) -> DataFrame:
-    """The stretches of clock hours in which a feed landed nothing, which may mean that files were lost."""
-    landed_at = F.col("landed_at")
-    hours = feed.select((F.unix_date(landed_at.cast("date")) * 24 + F.hour(landed_at)).alias("hour")).distinct()
-    # The window holds one row per hour.
-    silent = F.lead("hour").over(Window.orderBy("hour")) - F.col("hour") - 1
-    gaps = hours.select((F.col("hour") + 1).alias("start"), silent.alias("silent_hours")).where("silent_hours > 0")
+def landing_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The stretches of clock hours in which a feed landed nothing, from the first landing of any feed to the last.
+
+    So a feed that began late, died or never landed shows too.
+    """
+    hour = (F.unix_date(F.col("landed_at").cast("date")) * 24 + F.hour("landed_at")).alias("hour")
+    landed = stack_named({name: feed.select(hour) for name, feed in feeds.items()}, "feed").distinct()
+    outside = landed.agg(F.explode(F.array(F.min("hour") - 1, F.max("hour") + 1)).alias("hour"))
+    hours = landed.unionByName(outside.withColumn("feed", F.explode(F.lit(list(feeds)))))
+    # A window holds one row per hour.
+    silent = (F.lead("hour").over(Window.partitionBy("feed").orderBy("hour")) - F.col("hour") - 1).alias("silent_hours")
+    gaps = hours.select("feed", (F.col("hour") + 1).alias("start"), silent).where("silent_hours > 0")
     return gaps.select(
+        "feed",
         F.date_from_unix_date(F.floor(F.col("start") / 24).cast("int")).alias("start_date"),
         F.pmod("start", 24).alias("start_hour"),
         "silent_hours",

@@ -90,4 +90,4 @@ def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a feed landed no file."""
     archive = Archive(spark, data_dir)
-    return stack_named({source.feed: audits.landing_gaps(archive[source.feed]) for source in FED_SOURCES}, "feed")
+    return audits.landing_gaps({source.feed: archive[source.feed] for source in FED_SOURCES})

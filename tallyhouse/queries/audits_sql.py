@@ -90,10 +90,14 @@ WITH first_rows AS (
 SELECT delivery_no, (landed_at::DATE - {base.iso_date("order_date")})::INT AS lag_days, count(*) AS new_orders
 FROM first_rows GROUP BY ALL"""
 
-FEED_LANDING_GAPS = union_all(
-    f"""SELECT '{source.feed}' AS feed, next_hour::DATE AS start_date, hour(next_hour)::INT AS start_hour,
-        date_diff('hour', next_hour, lead(next_hour) OVER (ORDER BY next_hour))::INT - 1 AS silent_hours
-    FROM (SELECT DISTINCT date_trunc('hour', landed_at) + INTERVAL 1 HOUR AS next_hour FROM {source.feed})
-    QUALIFY silent_hours > 0"""
-    for source in FED_SOURCES
-)
+_FEEDS = [source.feed for source in FED_SOURCES]
+_LANDINGS = union_all(f"SELECT '{feed}' AS feed, date_trunc('hour', landed_at) moment FROM {feed}" for feed in _FEEDS)
+
+FEED_LANDING_GAPS = f"""
+WITH landed AS ({_LANDINGS}),
+clock AS (SELECT unnest(generate_series(min(moment), max(moment), INTERVAL 1 HOUR)) AS moment FROM landed),
+silent AS (
+    SELECT *, moment - to_hours(row_number() OVER (PARTITION BY feed ORDER BY moment)) AS stretch
+    FROM (SELECT unnest({_FEEDS}) AS feed, moment FROM clock EXCEPT FROM landed))
+SELECT feed, min(moment)::DATE AS start_date, hour(min(moment))::INT AS start_hour, count(*)::INT AS silent_hours
+FROM silent GROUP BY feed, stretch"""
