@@ -6,11 +6,16 @@ from functools import partial
 
 from tallyhouse.plans.batch import run_batch
 from tallyhouse.plans.dashboard import all_visuals
-from tallyhouse.plans.layers import build_enriched_layer, build_mart_layer, merge_mart_layer, read_marts
+from tallyhouse.plans.layers import (
+    build_enriched_layer,
+    build_mart_layer,
+    merge_enriched_layer,
+    merge_mart_layer,
+    read_marts,
+)
 from tallyhouse.plans.validation import OnFailure
 from tallyhouse.queries.index import available_queries
 from tallyhouse.session import build_session
-from tallyhouse.sources.partitioning import KEY_RANGE_BITS
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.job import run_streaming
 
@@ -24,18 +29,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _batch(arguments: argparse.Namespace) -> None:
-    """Upsert the landed files into the raw tables, and rebuild the enriched tables and marts."""
+    """Upsert the landed files into the raw tables, and rebuild or merge the enriched tables and marts."""
+    rebuild_enriched = partial(build_enriched_layer, on_failure=OnFailure(arguments.on_failure))
     layers = [
-        partial(build_enriched_layer, on_failure=OnFailure(arguments.on_failure)),
+        merge_enriched_layer if arguments.merge_enriched else rebuild_enriched,
         merge_mart_layer if arguments.merge_marts else build_mart_layer,
     ]
-    run_batch(arguments.landing, _warehouse(arguments), downstream=layers).show(_SHOWN_ROWS, _SHOWN_WIDTH)
+    report = run_batch(
+        arguments.landing, _warehouse(arguments), downstream=layers, reject_bad_lines=arguments.reject_bad_lines
+    )
+    report.show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Append newly landed files to the raw and enriched tables, and rebuild the marts."""
-    report = run_streaming(arguments.landing, _warehouse(arguments), arguments.latest_master_data, arguments.valid_only)
-    report.show(_SHOWN_ROWS, _SHOWN_WIDTH)
+    options = {name: vars(arguments)[name] for name in ("latest_master_data", "valid_only", "quarantine", "rebuild")}
+    run_streaming(arguments.landing, _warehouse(arguments), **options).show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
 def _dashboard(arguments: argparse.Namespace) -> None:
@@ -78,9 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--root", required=True, help="folder under which the tables are stored")
     storage.add_argument("--prefix", default="", help="text to put before the names of the catalog namespaces")
-    storage.add_argument(
-        "--key-range-bits", type=int, default=KEY_RANGE_BITS, help="a partition of facts holds 2 to this power of ids"
-    )
+    storage.add_argument("--key-range-bits", type=int, help="fix a partition of facts at 2 to this power of ids")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -92,12 +99,17 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = command("batch", _batch, landing, storage)
     modes = [mode.value for mode in OnFailure]
-    batch.add_argument("--on-failure", choices=modes, default="keep", help=OnFailure.__doc__)
-    batch.add_argument("--merge-marts", action="store_true", help="count changed groups and skip unchanged marts")
+    enriching = batch.add_mutually_exclusive_group()
+    enriching.add_argument("--on-failure", choices=modes, default="keep", help=OnFailure.__doc__)
+    enriching.add_argument("--merge-enriched", action="store_true", help="enrich again only what changed")
+    batch.add_argument("--merge-marts", action="store_true", help="count changed groups and write only their buckets")
+    batch.add_argument("--reject-bad-lines", action="store_true", help="set unreadable lines aside and load the rest")
 
     stream = command("stream", _stream, landing, storage)
     stream.add_argument("--latest-master-data", action="store_true", help="match only the last row of each id")
     stream.add_argument("--valid-only", action="store_true", help="keep rows that break a rule out of the marts")
+    stream.add_argument("--quarantine", action="store_true", help="keep rows that break a rule in tables of their own")
+    stream.add_argument("--rebuild", action="store_true", help="enrich all raw facts anew with today's master data")
 
     query = command("query", _query)
     query.add_argument("name", choices=available_queries(), metavar="name", help="a name from the list command")

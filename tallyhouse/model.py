@@ -34,7 +34,8 @@ class Source:
     """One table of the shop under its raw column names, misspellings included.
 
     ``feed`` names the rows that land after the first full export. A fact table gains ever higher ids and is mostly
-    corrected near its end. ``aliases`` are other names under which its files may land.
+    corrected near its end. ``aliases`` are other names under which its files may land. The primary key is the first
+    column, unless ``key_column`` names another.
     """
 
     name: str
@@ -42,10 +43,16 @@ class Source:
     feed: str | None = None
     is_fact: bool = False
     aliases: tuple[str, ...] = ()
+    key_column: str | None = None
+
+    @classmethod
+    def undeclared(cls, name: str, key: str) -> "Source":
+        """A table of unknown size, whose columns and types are to be taken from its files."""
+        return cls(name, StructType(), is_fact=True, key_column=key)
 
     @property
     def key(self) -> str:
-        return self.schema.names[0]
+        return self.key_column or self.schema.names[0]
 
     @property
     def columns(self) -> list[str]:
@@ -103,6 +110,7 @@ FOREIGN_KEYS = (
 
 ENRICHED_ORDERS = "orders_enriched"
 ENRICHED_ITEMS = "order_items_enriched"
+STREAM_QUARANTINES = {ENRICHED_ORDERS: "orders_quarantine", ENRICHED_ITEMS: "order_items_quarantine"}
 
 # The quality rules of the two enriched tables.
 ORDER_RULES = (

@@ -1,6 +1,7 @@
 """Upserts and change detection as pure DataFrame operations.
 
 Primary keys match with ``=``, so a null key matches nothing. Values compare exactly, with null equal to null.
+``hot_keys`` are those of the stored rows, for a caller that joins them more than once.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import names_where
-from tallyhouse.operators.joins import join_groups, lookup
+from tallyhouse.operators.joins import HotKeys, join_groups, lookup
 
 INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
@@ -34,10 +35,10 @@ def surviving_rows(feed: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return latest_per_key(feed, key, order).unionByName(feed.where(F.col(key).isNull()))
 
 
-def overwrite_matches(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def overwrite_matches(stored: DataFrame, incoming: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
     """The stored rows, each with the values of the incoming row that has its key, if there is one."""
     values = [name for name in stored.columns if name != key]
-    joined = lookup(stored, incoming.select(key, F.struct(*values).alias("_incoming")), key)
+    joined = lookup(stored, incoming.select(key, F.struct(*values).alias("_incoming")), key, keys_from=hot_keys)
     return joined.select(key, F.coalesce("_incoming", F.struct(*values)).alias("_row")).select(
         *[name if name == key else f"_row.{name}" for name in stored.columns]
     )
@@ -48,9 +49,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
     ``incoming`` has one row per key at most. A key that is stored twice stays twice.
     """
-    known_keys = lookup(stored.select(key), incoming.select(key), key, "left_semi").distinct()
+    hot_keys = HotKeys(stored)
+    known_keys = lookup(stored.select(key), incoming.select(key), key, "left_semi", hot_keys).distinct()
     inserted = lookup(incoming, known_keys, key, "left_anti").select(*stored.columns)
-    return overwrite_matches(stored, incoming, key).unionByName(inserted)
+    return overwrite_matches(stored, incoming, key, hot_keys).unionByName(inserted)
 
 
 def upsert_unique(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -62,13 +64,13 @@ def change_kind(has_predecessor: Column, differs: Column) -> Column:
     return F.when(~has_predecessor, INSERTED).when(differs, UPDATED).otherwise(UNCHANGED)
 
 
-def classify_changes(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def classify_changes(stored: DataFrame, incoming: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
     """Add ``change_kind`` and ``changed_columns`` to incoming rows, of which there is one per key at most.
 
     A row is unchanged only if it equals every stored row with its key.
     """
     values = [name for name in stored.columns if name != key]
-    pairs = lookup(stored, incoming.select(key, F.struct(*values).alias("_incoming")), key, "inner")
+    pairs = lookup(stored, incoming.select(key, F.struct(*values).alias("_incoming")), key, "inner", hot_keys)
     changed = names_where({name: F.bool_or(~F.col(name).eqNullSafe(F.col("_incoming")[name])) for name in values})
     compared = pairs.groupBy(key).agg(F.lit(True).alias("_stored"), changed.alias("changed_columns"))
     kind = change_kind(F.col("_stored").isNotNull(), F.col("changed_columns").isNotNull())

@@ -4,7 +4,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -17,24 +19,48 @@ _SMALLEST_HOT_SHARE = 0.0002
 _LARGEST_COLD_SHARE = 0.05
 # Lanes are hashed to tasks, so some share one. Many small lanes even that out.
 _LANES_PER_LOAD = 8
+_STRETCHES = 32
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys_from: "DataFrame | HotKeys | None" = None
+) -> DataFrame:
     """Join many rows to a table that has few rows per key. ``how`` is left, inner, left_semi or left_anti.
 
     Nothing is broadcast by force: Spark does so where the table is within its size limit. Beyond that limit, one
     pass over the key column finds the hot keys, null included, and the join spreads them over many tasks. That pass
-    evaluates ``rows``, so they should be a stored table or close to one.
+    reads ``rows``. If they come out of a join, name the stored table that their keys stem from as ``keys_from``.
 
     A stream can't be looked at beforehand. As long as it keeps no state, adaptive execution splits its hot keys in
     each batch.
     """
     if rows.isStreaming or is_small(rows) or fits_broadcast(table):
         return rows.join(table, key, how)
-    salt = Salt.for_rows(rows, key)
+    salt = keys_from[key] if isinstance(keys_from, HotKeys) else Salt.for_rows(keys_from or rows, key)
     return salt.join(salt.spread(rows), table, how)
 
 
+def near_keys(wanted: DataFrame, key: str) -> Column:
+    """A filter that passes the ``wanted`` integer keys, null included, in a few stretches that a scan can skip to."""
+    low, high, has_null = wanted.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    nulls = F.isnull(key) & F.lit(bool(has_null))
+    if low is None:
+        return nulls
+    stretch = F.floor(F.col(key) / ((high - low) // _STRETCHES + 1))
+    ends = wanted.where(F.isnotnull(key)).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in ends), nulls)
+
+
+class HotKeys(dict):
+    """The ``Salt`` for each column of a table, found when a lookup first needs it and then shared by all others."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    def __missing__(self, key: str) -> "Salt":
+        return self.setdefault(key, Salt.for_rows(self._rows, key))
+
+
 @dataclass(frozen=True)
 class Salt:
     """Spreads the rows of each hot key over ``lanes`` tasks, and copies their partners to all of those.
@@ -68,11 +94,21 @@ class Salt:
     def join_keys(self) -> list[str]:
         return [self.key, _LANE] if self.hot_hashes else [self.key]
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row its lane. That follows the input partition, so exact copies part ways and retries agree."""
+    def spread(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Give each row its lane, ``by`` a unique column or else by where it was read. Exact copies part ways."""
         if not self.hot_hashes:
             return rows
-        return rows.withColumn(_LANE, F.when(self.is_hot, F.spark_partition_id() % self.lanes).otherwise(0))
+
+        def with_lanes(place: Column) -> DataFrame:
+            return rows.withColumn(_LANE, F.when(self.is_hot, F.pmod(place, self.lanes)).otherwise(0))
+
+        if by:
+            return with_lanes(F.hash(by))
+        try:
+            # Filters pass a row's number in its Parquet file on their way to the scan. None passes a partition id.
+            return with_lanes(F.hash(rows.metadataColumn("_metadata")["row_index"]))
+        except AnalysisException:
+            return with_lanes(F.spark_partition_id())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """``spread``, shuffled and sorted as ``join`` needs it. Cached, it serves many joins without moving again."""
@@ -80,12 +116,16 @@ class Salt:
         tasks = [rows.sparkSession.sparkContext.defaultParallelism] if is_small(rows) else []
         return self.spread(rows).repartition(*tasks, *self.join_keys).sortWithinPartitions(*self.join_keys)
 
+    def copy_to_lanes(self, table: DataFrame) -> DataFrame:
+        """The other side of a join with the result of ``spread``, on ``join_keys``."""
+        if not self.hot_hashes:
+            return table
+        last_lane = F.when(self.is_hot, self.lanes - 1).otherwise(0)
+        return table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
+
     def join(self, spread_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the result of ``spread`` to a table."""
-        if self.hot_hashes:
-            last_lane = F.when(self.is_hot, self.lanes - 1).otherwise(0)
-            table = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
-        return spread_rows.join(table, self.join_keys, how).drop(_LANE)
+        return spread_rows.join(self.copy_to_lanes(table), self.join_keys, how).drop(_LANE)
 
     def left_join_to(self, left: DataFrame, rows: DataFrame, *for_cold_keys: Column) -> DataFrame:
         """A left join with the salted ``rows`` on the right, where adaptive execution cannot split them.

@@ -1,9 +1,9 @@
 """Merges into stored tables, which write as little as the table's partitions allow."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,8 @@ from tallyhouse.operators.changes import (
     overwrite_matches,
     surviving_rows,
 )
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import HotKeys, lookup
+from tallyhouse.sources.scratch import ScratchScope, materialize, materialize_counted
 from tallyhouse.sources.warehouse import Table
 
 
@@ -40,37 +40,61 @@ class RepeatedKeys(MergeRefused):
 
 @dataclass(frozen=True)
 class WriteResult:
-    """What a write did to a table. The status is created, merged, replaced or appended."""
+    """What a write did to a table. The status is created, merged, replaced or appended.
+
+    A count is None where it wasn't measured. A table that is replaced isn't compared with what it held: its
+    ``new_rows`` are its growth, which may be negative. ``delivery`` holds further counts that describe the input.
+    """
 
     status: str
     total_rows: int
     new_rows: int
-    updated_rows: int = 0
-    unchanged_rows: int = 0
+    updated_rows: int | None = 0
+    unchanged_rows: int | None = 0
+    delivery: Mapping[str, int] = field(default_factory=dict, compare=False)
+
+    @classmethod
+    def of_replacement(cls, rows_before: int | None, rows_after: int) -> "WriteResult":
+        """The result of writing a table whole. A table that didn't exist had None rows."""
+        if rows_before is None:
+            return cls("created", rows_after, rows_after)
+        return cls("replaced", rows_after, rows_after - rows_before, updated_rows=None, unchanged_rows=None)
 
 
 def merge_into(
-    table: Table, delivery: DataFrame, key: str, order: Sequence[str] = (), stamp: str | None = None
+    table: Table,
+    delivery: DataFrame,
+    key: str,
+    order: Sequence[str] = (),
+    stamp: str | None = None,
+    cancels: Column | None = None,
 ) -> WriteResult:
     """Create the table from the delivery, or upsert the delivery into it by primary key.
 
     ``order`` names extra columns of the delivery that say which of a key's rows is the last; they are not stored.
+    Without them a key may only be repeated if its rows are exactly the stored ones, and then counts as one unchanged.
     Rows with a null key are inserted by every merge, so give a job that may be restarted a ``stamp``: a merge with
     the stamp of the table's last write changes nothing and reports what that write did.
 
+    A delivered row that meets ``cancels`` deletes all stored rows of its key. A later row brings the key back, once.
+
     Raises ``MergeRefused`` before anything is written if the delivery doesn't fit.
     """
-    if table.has_applied(stamp):
-        table.register()
-    elif table.exists():
-        _check_columns(table, delivery.drop(*order).schema)
-        _upsert(table, _one_row_per_key(table, delivery, key, order), key, stamp)
-    else:
-        table.replace(surviving_rows(delivery, key, order).drop(*order) if order else delivery, stamp)
+    if cancels is not None and not order:
+        raise ValueError("Cancellations need a row order")
+    with ScratchScope(table.spark):
+        if table.has_applied(stamp):
+            table.register()
+        elif table.exists():
+            _check_columns(table, delivery.drop(*order).schema)
+            _upsert(table, _stage(table, delivery, key, order, cancels), key, stamp)
+        else:
+            table.replace(_stage(table, delivery, key, order, cancels).rows if order else delivery, stamp)
     snapshot = table.snapshot()
-    if not snapshot.notes:
-        return WriteResult("created", total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
-    return WriteResult("merged", total_rows=table.read().count(), **snapshot.notes)
+    if snapshot.notes:
+        return WriteResult("merged", total_rows=table.read().count(), **snapshot.notes)
+    described = {"incoming_rows": snapshot.written_rows, "new_ids": table.read().agg(F.count_distinct(key)).first()[0]}
+    return WriteResult("created", snapshot.written_rows, snapshot.written_rows, delivery=described)
 
 
 def merge_recomputed(table: Table, recomputed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,8 +113,8 @@ def merge_recomputed(table: Table, recomputed: DataFrame, keys: Sequence[str]) -
 
 
 def _check_columns(table: Table, offered: StructType) -> None:
-    stored = {field.name: field.dataType.simpleString() for field in table.snapshot().schema}
-    delivered = {field.name: field.dataType.simpleString() for field in offered}
+    stored = {column.name: column.dataType.simpleString() for column in table.snapshot().schema}
+    delivered = {column.name: column.dataType.simpleString() for column in offered}
     faults = [
         f"{name} is {stored.get(name, 'absent')} in the table and {delivered.get(name, 'absent')} in the delivery"
         for name in stored | delivered
@@ -100,37 +124,86 @@ def _check_columns(table: Table, offered: StructType) -> None:
         raise SchemaMismatch(f"The delivery doesn't fit {table.qualified_name}: {'; '.join(faults)}")
 
 
-def _one_row_per_key(table: Table, delivery: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The rows to upsert, staged so that the delivery's files are parsed by one job only."""
+@dataclass(frozen=True)
+class _Staged:
+    """A delivery as ``rows`` to upsert, one per key at most, and the keys that are ``cancelled`` before that.
+
+    ``resent_keys`` were repeated just as they are stored, in ``resent_rows`` rows, and have been left out.
+    """
+
+    rows: DataFrame
+    cancelled: DataFrame | None = None
+    resent_keys: int = 0
+    resent_rows: int = 0
+
+
+def _stage(table: Table, delivery: DataFrame, key: str, order: Sequence[str], cancels: Column | None) -> _Staged:
+    """Store what is to be merged, so that the delivery's files are parsed by one job only."""
+    if cancels is not None:
+        delivery = materialize(delivery)
+        cancelled = delivery.where(cancels & F.isnotnull(key)).select(key).distinct()
+        live = surviving_rows(delivery, key, order).where(~cancels.eqNullSafe(True))
+        return _Staged(materialize(live.drop(*order)), materialize(cancelled))
     if order:
-        return materialize(surviving_rows(delivery, key, order).drop(*order))
+        return _Staged(materialize(surviving_rows(delivery, key, order).drop(*order)))
+
     incoming = materialize(delivery)
-    repeated = incoming.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").count()
-    if repeated:
-        raise RepeatedKeys(table.qualified_name, key, repeated)
-    return incoming
+    repeated, keys = materialize_counted(incoming.where(F.isnotnull(key)).groupBy(key).count().where("count > 1"))
+    if not keys:
+        return _Staged(incoming)
+    delivered, stored = (
+        lookup(rows, repeated, key, "left_semi").withColumn("_copies", F.lit(sign))
+        for rows, sign in ((incoming, 1), (_stored_near(table, repeated, key), -1))
+    )
+    balance = delivered.unionByName(stored).groupBy(*incoming.columns).agg(F.sum("_copies").alias("_copies"))
+    if differing := balance.where("_copies != 0").select(key).distinct().count():
+        raise RepeatedKeys(table.qualified_name, key, differing)
+    single = materialize(lookup(incoming, repeated, key, "left_anti"))
+    return _Staged(single, resent_keys=keys, resent_rows=repeated.agg(F.sum("count")).first()[0])
+
 
+def _key_decides_partition(table: Table, key: str) -> bool:
+    partitioning = table.partitioning
+    return partitioning is None or partitioning.key == key
 
-def _upsert(table: Table, incoming: DataFrame, key: str, stamp: str | None) -> None:
-    """Rewrite the partitions that hold an updated row. Rows inserted into other partitions are only appended."""
-    key_decides_partition = table.partitioning is None or table.partitioning.key == key
-    stored = table.read(table.partitions_of(incoming) if key_decides_partition else None)
 
+def _stored_near(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The partitions that could hold the keys of these rows."""
+    return table.read(table.partitions_of(rows) if _key_decides_partition(table, key) else None)
+
+
+def _upsert(table: Table, staged: _Staged, key: str, stamp: str | None) -> None:
+    """Rewrite the partitions that hold an updated or cancelled row. Rows inserted into others are only appended."""
+    stored = _stored_near(table, staged.rows, key)
+    hot_keys = HotKeys(stored)
+
+    def uncancelled(rows: DataFrame) -> DataFrame:
+        return lookup(rows, staged.cancelled, key, "left_anti", hot_keys).select(*rows.columns) if emptied else rows
+
+    emptied = staged.cancelled and table.partitions_of(
+        lookup(_stored_near(table, staged.cancelled, key), staged.cancelled, key, "left_semi")
+    )
     kind = F.col("change_kind")
-    counts = Observation()
-    classified = classify_changes(stored, incoming, key).observe(
-        counts,
-        F.count_if(kind == INSERTED).alias("new_rows"),
-        F.count_if(kind == UPDATED).alias("updated_rows"),
-        F.count_if(kind == UNCHANGED).alias("unchanged_rows"),
+    observed = Observation()
+    classified = classify_changes(uncancelled(stored), staged.rows, key, hot_keys).observe(
+        observed,
+        *[F.count_if(kind == counted).alias(counted) for counted in (INSERTED, UPDATED, UNCHANGED)],
+        F.count_if((kind == INSERTED) & F.isnotnull(key)).alias("new_ids"),
     )
     changes = materialize(classified.where(kind != UNCHANGED))
-    notes = counts.get
-    if not notes["new_rows"] and not notes["updated_rows"]:
+    new, updated, unchanged, new_ids = (observed.get[name] for name in (INSERTED, UPDATED, UNCHANGED, "new_ids"))
+    notes = {
+        "new_rows": new,
+        "updated_rows": updated,
+        "unchanged_rows": unchanged + staged.resent_keys,
+        "delivery": {"incoming_rows": new + updated + unchanged + staged.resent_rows, "new_ids": new_ids},
+    }
+    if not (new or updated or emptied):
         table.confirm(stamp, notes)
         return
 
-    updated, inserted = (changes.where(kind == wanted).select(*stored.columns) for wanted in (UPDATED, INSERTED))
-    stale = table.partitions_of(updated if key_decides_partition else lookup(stored, updated, key, "left_semi"))
-    rows = overwrite_matches(table.read(stale), updated, key).unionByName(inserted)
+    updates, inserts = (changes.where(kind == wanted).select(*stored.columns) for wanted in (UPDATED, INSERTED))
+    overwritten = updates if _key_decides_partition(table, key) else lookup(stored, updates, key, "left_semi", hot_keys)
+    stale = table.partitions_of(overwritten) | (emptied or set())
+    rows = overwrite_matches(uncancelled(table.read(stale)), updates, key, hot_keys).unionByName(inserts)
     table.replace_partitions(rows, stale, stamp, notes)

@@ -1,7 +1,8 @@
 """Lookups that describe orders and line items. They serve batch and streaming rows alike.
 
 Every lookup is a left join, so no fact is lost, and a null or unknown id gives nulls. Spark never removes a left join
-whose columns go unused, which is why each lookup can also be called alone.
+whose columns go unused, which is why each lookup can also be called alone. In a chain of lookups, ``keys_from`` names
+the table at its start, so that looking for hot keys repeats no join.
 """
 
 from collections.abc import Mapping
@@ -19,32 +20,32 @@ RawTables = Mapping[str, DataFrame]
 ORDER_FOREIGN_KEYS = ("customer_id", "employee_id", "shipper_id")
 
 
-def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer(rows: DataFrame, customers: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     described = clean("customers", customers).selectExpr(
         "customer_id", "customer_name", "contact_name", "city AS customer_city", "country AS customer_country"
     )
-    return lookup(rows, described, "customer_id")
+    return lookup(rows, described, "customer_id", keys_from=keys_from)
 
 
-def with_employee(rows: DataFrame, employees: DataFrame) -> DataFrame:
+def with_employee(rows: DataFrame, employees: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     described = clean("employees", employees).selectExpr("employee_id", "full_name AS employee_name")
-    return lookup(rows, described, "employee_id")
+    return lookup(rows, described, "employee_id", keys_from=keys_from)
 
 
-def with_shipper(rows: DataFrame, shippers: DataFrame) -> DataFrame:
-    return lookup(rows, shippers.select("shipper_id", "shipper_name"), "shipper_id")
+def with_shipper(rows: DataFrame, shippers: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    return lookup(rows, shippers.select("shipper_id", "shipper_name"), "shipper_id", keys_from=keys_from)
 
 
-def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
+def with_category(rows: DataFrame, categories: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     described = clean("categories", categories).select("category_id", "category_name", "description")
-    return lookup(rows, described, "category_id")
+    return lookup(rows, described, "category_id", keys_from=keys_from)
 
 
-def with_supplier(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
+def with_supplier(rows: DataFrame, suppliers: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     described = clean("suppliers", suppliers).selectExpr(
         "supplier_id", "supplier_name", "city AS supplier_city", "country AS supplier_country"
     )
-    return lookup(rows, described, "supplier_id")
+    return lookup(rows, described, "supplier_id", keys_from=keys_from)
 
 
 def with_product(
@@ -54,25 +55,27 @@ def with_product(
 
     A catalogue too large to broadcast is described first, so that the rows are shuffled once and while still narrow.
     """
+    catalogue = clean("products", products).select(
+        "product_id", "product_name", "supplier_id", "category_id", "unit", "price"
+    )
 
     def describe(holding_products: DataFrame) -> DataFrame:
         if categories is not None:
-            holding_products = with_category(holding_products, categories)
-        return holding_products if suppliers is None else with_supplier(holding_products, suppliers)
+            holding_products = with_category(holding_products, categories, catalogue)
+        return holding_products if suppliers is None else with_supplier(holding_products, suppliers, catalogue)
 
-    catalogue = clean("products", products).select(
-        "product_id", "product_name", "supplier_id", "category_id", "unit", "price"
-    )
-    if fits_broadcast(catalogue):
+    if all(fits_broadcast(table) for table in (catalogue, categories, suppliers) if table is not None):
         described = describe(lookup(rows, catalogue, "product_id"))
     else:
         described = lookup(rows, describe(catalogue), "product_id")
-    return described.withColumn("line_revenue", line_revenue())
+    columns = dict.fromkeys(["product_id", *rows.columns, *catalogue.columns, *described.columns])
+    return described.select(*columns).withColumn("line_revenue", line_revenue())
 
 
 def describe_orders(orders: DataFrame, raw: RawTables) -> DataFrame:
     """Cleaned orders with their customer, employee and shipper, and still with the ids of all three."""
-    return with_shipper(with_employee(with_customer(orders, raw["customers"]), raw["employees"]), raw["shippers"])
+    with_people = with_employee(with_customer(orders, raw["customers"]), raw["employees"], orders)
+    return with_shipper(with_people, raw["shippers"], orders)
 
 
 def enrich_orders(orders: DataFrame, raw: RawTables) -> DataFrame:

@@ -1,13 +1,29 @@
 """Downstream tables that follow deliveries without a rebuild, and end with the rows a rebuild would give."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model import DETAILS, ORDERS, Source
+from tallyhouse.model import (
+    CATEGORIES,
+    CUSTOMERS,
+    DETAILS,
+    EMPLOYEES,
+    ENRICHED_ITEMS,
+    ENRICHED_ORDERS,
+    ORDERS,
+    PRODUCTS,
+    SHIPPERS,
+    SUPPLIERS,
+    Source,
+)
 from tallyhouse.operators.changes import upsert
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import HotKeys, lookup, near_keys, stack
+from tallyhouse.operators.merge import WriteResult
 from tallyhouse.plans import marts
 from tallyhouse.plans.cleaning import clean
 from tallyhouse.plans.enrich import (
@@ -15,55 +31,171 @@ from tallyhouse.plans.enrich import (
     RawTables,
     dated_orders,
     describe_orders,
+    enrich_items,
     priced_lines,
     with_product,
 )
 from tallyhouse.plans.sales import order_month, order_sales
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.partitioning import by_value
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import ENRICHED, MARTS, Table, Warehouse
+from tallyhouse.sources.scratch import ScratchScope, materialize, materialize_counted
+from tallyhouse.sources.warehouse import ENRICHED, HIDDEN, MARTS, Table, Warehouse
+
+_RAW_VERSIONS = "raw_versions"
 
 
 @dataclass(frozen=True)
-class EnrichedOrders:
-    """Enriched orders, stored with their foreign keys so that a changed customer's orders can be found."""
+class EnrichedFacts(ABC):
+    """An enriched table that is stored by ranges of its facts' key, and knows each row's foreign keys."""
 
     warehouse: Warehouse
 
+    name: ClassVar[str]
+    facts: ClassVar[Source]
+    master_data: ClassVar[tuple[Source, ...]]
+
     @property
     def table(self) -> Table:
-        return self.warehouse.keyed_table(ENRICHED, "orders_enriched_keyed", ORDERS.key)
+        return self.warehouse.keyed_table(ENRICHED, self.name, self.facts.key)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(*ORDER_FOREIGN_KEYS)
+        return self.table.read()
+
+    def rebuild(self, raw: RawTables, notes: Mapping | None = None) -> WriteResult:
+        before = self.read().count() if self.table.exists() else None
+        facts = raw[self.facts.name]
+        written = self.table.replace(self._enrich(clean(self.facts.name, facts), raw), None, notes, facts).written_rows
+        return WriteResult.of_replacement(before, written)
+
+    def merge(
+        self, delivered: RawTables, raw: RawTables, stamp: str | None = None, notes: Mapping | None = None
+    ) -> WriteResult:
+        """Enrich again the facts whose own row or master data was delivered, and rewrite the key ranges they are in.
+
+        ``delivered`` holds cleaned rows by table, with one per fact id at most. ``raw`` holds the master data as it is
+        after the delivery. A call with the ``stamp`` of the last changes nothing, so no keyless fact is added twice.
+        """
+        updated = enriched = 0
+        if not self.table.has_applied(stamp):
+            with ScratchScope(self.warehouse.spark):
+                updated, enriched = self._merge(delivered, raw, stamp, notes or {})
+        total = self.read().count()
+        return WriteResult("merged", total, enriched - updated, updated, total - enriched)
+
+    def catch_up(self, raw_tables: Mapping[str, Table]) -> WriteResult:
+        """Merge what upserts have changed in the raw tables since this was last called, however many runs ago.
+
+        The changes are found in the folders that were rewritten. If those are gone, or rows were deleted, it rebuilds.
+        """
+        tables = {source.name: raw_tables[source.name] for source in (self.facts, *self.master_data)}
+        notes = {_RAW_VERSIONS: {name: table.snapshot().version for name, table in tables.items()}}
+        raw = {name: table.read() for name, table in tables.items()}
+        seen = self.table.snapshot().notes.get(_RAW_VERSIONS) if self.table.is_stored_as_declared() else None
+        if not seen:
+            return self.rebuild(raw, notes)
+
+        def changed_rows(source: Source) -> DataFrame | None:
+            rewritten = tables[source.name].rewritten_since(seen[source.name])
+            return rewritten and _upserted_rows(source, *rewritten)
+
+        with ScratchScope(self.warehouse.spark):
+            try:
+                changes = map_concurrently(self.warehouse.spark, changed_rows, (self.facts, *self.master_data))
+            except (FileNotFoundError, _NotAnUpsert):
+                return self.rebuild(raw, notes)
+            return self.merge({name: rows for name, rows in zip(tables, changes) if rows}, raw, notes=notes)
+
+    def _merge(self, delivered: RawTables, raw: RawTables, stamp: str | None, notes: Mapping) -> tuple[int, int]:
+        """Returns how many stored rows were stale, and how many rows took their place."""
+        table, key = self.table, self.facts.key
+        facts = delivered.get(self.facts.name) or clean(self.facts.name, raw[self.facts.name]).limit(0)
+        outdated = self._outdated_references(delivered, raw)
+        searched = None if outdated else table.partitions_of(facts)
+        outdated = {
+            column: materialize(ids.toDF(column).distinct().withColumn(f"new_{column}", F.lit(True)))
+            for column, ids in {key: facts.select(key), **outdated}.items()
+        }
+        hot_keys = HotKeys(table.read(searched, with_hidden=True))
+
+        def marked(partitions: set[str] | None) -> DataFrame:
+            rows = table.read(partitions, with_hidden=True)
+            for column, ids in outdated.items():
+                rows = lookup(rows, ids, column, keys_from=hot_keys)
+            return rows.withColumn("_stale", F.coalesce(*[f"new_{column}" for column in outdated], F.lit(False)))
+
+        stored = table.snapshot().schema.names
+        own = [F.col(name if name in stored else HIDDEN + name).alias(name) for name in facts.columns]
+        stale, stale_rows = materialize_counted(marked(searched).where("_stale").select(*own))
+        current, current_rows = materialize_counted(upsert(stale, facts, key))
+        if partitions := table.partitions_of(current):
+            rows = stack([marked(partitions).where("NOT _stale"), self._enrich(current, raw)])
+            table.replace_partitions(rows.select(*stored), partitions, stamp, notes)
+        else:
+            table.confirm(stamp, notes)
+        return stale_rows, current_rows
+
+    @abstractmethod
+    def _enrich(self, cleaned: DataFrame, raw: RawTables) -> DataFrame:
+        """The rows to store for these facts. They keep all the facts' columns, if need be hidden."""
+
+    @abstractmethod
+    def _outdated_references(self, delivered: RawTables, raw: RawTables) -> dict[str, DataFrame]:
+        """For each stored foreign key, the ids whose description the delivery may have changed."""
 
-    def rebuild(self, raw: RawTables) -> None:
-        self.table.replace(describe_orders(dated_orders(raw), raw))
+
+class EnrichedOrders(EnrichedFacts):
+    name, facts, master_data = ENRICHED_ORDERS, ORDERS, (CUSTOMERS, EMPLOYEES, SHIPPERS)
 
     def update(
         self, delivered_orders: DataFrame, delivered_customers: DataFrame, raw: RawTables, stamp: str | None = None
-    ) -> None:
-        """Enrich again the orders whose own row or customer was delivered, and rewrite the key ranges they are in.
+    ) -> WriteResult:
+        """``merge`` raw orders and customers."""
+        delivered = {ORDERS.name: clean(ORDERS.name, delivered_orders), CUSTOMERS.name: delivered_customers}
+        return self.merge(delivered, raw, stamp)
 
-        ``delivered_orders`` has one row per id at most. ``raw`` holds the customers as they are after the delivery.
-        A call with the ``stamp`` of the last one changes nothing, so orders without an id aren't added twice.
-        """
-        if self.table.has_applied(stamp):
-            return
+    def _enrich(self, cleaned: DataFrame, raw: RawTables) -> DataFrame:
+        return describe_orders(cleaned, raw).withColumnsRenamed({key: HIDDEN + key for key in ORDER_FOREIGN_KEYS})
+
+    def _outdated_references(self, delivered: RawTables, raw: RawTables) -> dict[str, DataFrame]:
+        sources = [source for source in self.master_data if source.name in delivered]
+        return {HIDDEN + source.key: delivered[source.name].select(source.key) for source in sources}
+
+
+class EnrichedItems(EnrichedFacts):
+    name, facts, master_data = ENRICHED_ITEMS, DETAILS, (PRODUCTS, CATEGORIES, SUPPLIERS)
+
+    def _enrich(self, cleaned: DataFrame, raw: RawTables) -> DataFrame:
+        return enrich_items(cleaned, raw)
+
+    def _outdated_references(self, delivered: RawTables, raw: RawTables) -> dict[str, DataFrame]:
+        catalogue = clean(PRODUCTS.name, raw[PRODUCTS.name])
+        affected = [
+            lookup(catalogue, delivered[source.name].select(source.key).distinct(), source.key, "left_semi")
+            for source in self.master_data
+            if source.name in delivered
+        ]
+        return {PRODUCTS.key: stack(affected).select(PRODUCTS.key)} if affected else {}
 
-        def marked(stored: DataFrame) -> DataFrame:
-            for delivered, key in ((delivered_orders, "order_id"), (delivered_customers, "customer_id")):
-                ids = delivered.select(key, F.lit(True).alias(f"new_{key}")).distinct()
-                stored = lookup(stored, ids, key)
-            return stored.withColumn("stale", F.coalesce("new_order_id", "new_customer_id", F.lit(False)))
 
-        stale = materialize(marked(self.table.read()).where("stale").select(*ORDERS.columns))
-        current = materialize(upsert(stale, clean(ORDERS.name, delivered_orders), ORDERS.key))
-        partitions = self.table.partitions_of(current)
-        stored = self.table.read(partitions)
-        rows = stack([marked(stored).where("NOT stale"), describe_orders(current, raw)])
-        self.table.replace_partitions(rows.select(*stored.columns), partitions, stamp)
+class _NotAnUpsert(Exception):
+    """A raw table lost rows, or gained several for one key."""
+
+
+def _upserted_rows(source: Source, before: DataFrame, after: DataFrame) -> DataFrame | None:
+    """The cleaned delivery that turns some raw rows into others, or None if they are equal as far as they are used."""
+    before, after = (clean(source.name, rows).drop("birth_date") for rows in (before, after))
+    versions = stack([before.withColumn("_old", F.lit(1)), after.withColumn("_new", F.lit(1))])
+    copies = versions.groupBy(*after.columns).agg(F.count("_old").alias("_old"), F.count("_new").alias("_new"))
+    changed, count = materialize_counted(copies.where("_old != _new").withColumn("_gain", F.expr("_new - _old")))
+    by_key = changed.groupBy(F.col(source.key).alias("id")).agg(
+        F.sum("_gain").alias("gain"), F.sum("_old").alias("old"), F.count_if(F.col("_gain") > 0).alias("arrived")
+    )
+    overwritten_or_inserted = "arrived = 1 AND (gain = 0 OR (gain = 1 AND old = 0))"
+    odd_keys = by_key.where(f"id IS NOT NULL AND NOT ({overwritten_or_inserted})").select("id")
+    if count and not odd_keys.union(changed.where(f"{source.key} IS NULL AND _gain < 0").select(source.key)).isEmpty():
+        raise _NotAnUpsert(source.name)
+    repeats = F.sequence(F.lit(1), F.when(F.isnull(source.key), F.col("_gain")).otherwise(1))
+    return changed.where("_gain > 0").withColumn("_copy", F.explode(repeats)).select(*after.columns) if count else None
 
 
 @dataclass(frozen=True)
@@ -94,6 +226,10 @@ class MonthlySales:
 
         Returns the months that were recomputed. Repeating a call that failed is safe.
         """
+        with ScratchScope(self.warehouse.spark):
+            return self._update(raw, delivered_orders, delivered_lines)
+
+    def _update(self, raw: RawTables, delivered_orders: DataFrame, delivered_lines: DataFrame) -> set[str]:
         mart_is_current = self.mart.has_applied(self._stamp())
         touched = _TouchedOrders(raw["order_details"], delivered_orders, delivered_lines)
         delivered = {DETAILS.name: delivered_lines, ORDERS.name: delivered_orders}
@@ -125,19 +261,25 @@ class MonthlySales:
 
 
 class _TouchedOrders:
-    """The orders that a delivery gives or takes a line or a header. Lines without an order count as one order."""
+    """The orders that a delivery gives or takes a line or a header. Lines without an order count as one order.
+
+    Tables are searched only near the ids in question. Ids grow with time, so the scans skip the files of old orders.
+    """
 
     def __init__(self, stored_lines: DataFrame, delivered_orders: DataFrame, delivered_lines: DataFrame):
-        replaced_lines = lookup(stored_lines, delivered_lines, "order_detail_id", "left_semi")
+        nearby_lines = stored_lines.where(near_keys(delivered_lines.dropna(subset=DETAILS.key), DETAILS.key))
+        replaced_lines = lookup(nearby_lines, delivered_lines, DETAILS.key, "left_semi")
         headers = delivered_orders.where(F.isnotnull("order_id"))
         ids = [rows.select("order_id") for rows in (headers, delivered_lines, replaced_lines)]
-        self._ids = materialize(stack(ids).distinct())
-        self._includes_null = not self._ids.where(F.isnull("order_id")).isEmpty()
+        self._ids = materialize(stack(ids).distinct().withColumn("_touched", F.lit(True)))
+        self._nearby = near_keys(self._ids, "order_id")
 
     def rows_in(self, table: DataFrame) -> DataFrame:
-        found = lookup(table, self._ids, "order_id", "left_semi")
-        return found.unionByName(table.where(F.isnull("order_id"))) if self._includes_null else found
+        return self._marked(table.where(self._nearby)).where("_touched").select(*table.columns)
 
     def other_rows_in(self, table: DataFrame) -> DataFrame:
-        candidates = table.where(F.isnotnull("order_id")) if self._includes_null else table
-        return lookup(candidates, self._ids, "order_id", "left_anti")
+        return self._marked(table).where("NOT _touched").select(*table.columns)
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        touched = F.coalesce("_touched", F.isnull("order_id") & self._nearby, F.lit(False))
+        return lookup(rows, self._ids, "order_id").withColumn("_touched", touched)

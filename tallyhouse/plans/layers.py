@@ -1,18 +1,30 @@
 """The steps that fill the three layers. The tables of a layer are written side by side."""
 
+import dataclasses
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, ENRICHED_ITEMS, ENRICHED_ORDERS, RULES, SOURCES, Source
 from tallyhouse.operators.changes import INSERTED, UNCHANGED, UPDATED
-from tallyhouse.operators.merge import WriteResult, merge_into, merge_recomputed
+from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.merge import SchemaMismatch, WriteResult, merge_into, merge_recomputed
 from tallyhouse.plans import marts
 from tallyhouse.plans.enrich import RawTables, enrich_items, enrich_orders
-from tallyhouse.plans.runs import TableRun, write_layer
+from tallyhouse.plans.incremental import EnrichedItems, EnrichedOrders
+from tallyhouse.plans.runs import Run, TableRun, write_layer
 from tallyhouse.plans.validation import OnFailure, Quarantine, store_valid
+from tallyhouse.sources.inference import infer_lasting_types, misfits, parse_text_columns
 from tallyhouse.sources.landing import landed_files, read_landed
-from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Snapshot, Table, Warehouse
+from tallyhouse.sources.partitioning import Partitioning, by_hash
+from tallyhouse.sources.warehouse import ENRICHED, HIDDEN, MARTS, RAW, Snapshot, Table, Warehouse
+
+CHANGED_IN_RUN = f"{HIDDEN}changed_in_run"
+
+# The marts that grow with the customers and the catalogue.
+_LARGE_MARTS = ("customer_geography", "product_performance")
 
 
 def raw_table(warehouse: Warehouse, source: Source) -> Table:
@@ -20,23 +32,42 @@ def raw_table(warehouse: Warehouse, source: Source) -> Table:
     return warehouse.keyed_table(RAW, source.name, source.key) if source.is_fact else warehouse.table(RAW, source.name)
 
 
+def rejected_lines_table(warehouse: Warehouse, source: Source) -> Table:
+    """The lines of a source's files that couldn't be read, each with its ``fault`` and the run that met it."""
+    return warehouse.table(RAW, f"{source.name}_rejected", Partitioning(F.col("run_no")))
+
+
+def merged_mart_table(warehouse: Warehouse, name: str) -> Table:
+    """A mart in the buckets in which it is merged."""
+    keys = marts.LAYOUTS[name].keys
+    return warehouse.table(MARTS, name, by_hash(keys) if name in _LARGE_MARTS else None)
+
+
 def load_raw_layer(
-    landing: str, warehouse: Warehouse, run_no: int, sources: Sequence[Source] = SOURCES
+    landing: str, warehouse: Warehouse, run_no: int, sources: Sequence[Source] = SOURCES, reject_bad_lines: bool = False
 ) -> list[TableRun]:
     """Create or upsert each raw table from its landed files. Arrival columns, if present, say which row is the last.
 
+    A column that isn't declared gets the type that its first values show, and later files must fit that. A line that
+    can't be read stops its table's load, or with ``reject_bad_lines`` is set aside and supersedes nothing.
+
     A table that has already taken the same files in the same run is skipped, so a failed run can be repeated.
     """
     by_name = {source.name: source for source in sources}
 
     def load(name: str) -> WriteResult:
-        source = by_name[name]
+        source, table = by_name[name], raw_table(warehouse, by_name[name])
         files = landed_files(warehouse.spark, landing, source)
-        rows = read_landed(warehouse.spark, files.path, source)
-        order = ARRIVAL_ORDER if set(ARRIVAL_ORDER) <= set(rows.columns) else ()
-        delivery = rows.drop(*[name for name in ARRIVAL_SCHEMA.names if name not in order])
+        landed = read_landed(warehouse.spark, files.path, source, reject_bad_lines)
+        order = ARRIVAL_ORDER if set(ARRIVAL_ORDER) <= set(landed.rows.columns) else ()
+        delivery = landed.rows.drop(*[name for name in ARRIVAL_SCHEMA.names if name not in order])
         stamp = f"run {run_no} of {files.fingerprint()}"
-        return merge_into(raw_table(warehouse, source), delivery, source.key, order, stamp)
+        result = merge_into(table, _with_inferred_types(delivery, source, table), source.key, order, stamp)
+        if landed.rejected is None:
+            return result
+        rejected = landed.rejected.withColumn("run_no", F.lit(run_no))
+        stored = rejected_lines_table(warehouse, source).replace_partitions(rejected, [str(run_no)])
+        return dataclasses.replace(result, delivery={**result.delivery, "rejected_lines": stored.written_rows})
 
     return write_layer(warehouse, RAW, by_name, load)
 
@@ -72,6 +103,13 @@ def build_enriched_layer(warehouse: Warehouse, on_failure: OnFailure = OnFailure
     return store_enriched(warehouse, read_layer(warehouse, RAW, [source.name for source in SOURCES]), on_failure)
 
 
+def merge_enriched_layer(warehouse: Warehouse) -> list[TableRun]:
+    """Like ``build_enriched_layer``, but enrich again only rows that changed, or whose master data did."""
+    raw = {source.name: raw_table(warehouse, source) for source in SOURCES}
+    tables = {enriched.name: enriched for enriched in (EnrichedOrders(warehouse), EnrichedItems(warehouse))}
+    return write_layer(warehouse, ENRICHED, tables, lambda name: tables[name].catch_up(raw))
+
+
 def build_mart_layer(warehouse: Warehouse) -> list[TableRun]:
     """Recompute the marts from the stored enriched tables, and replace the stored ones."""
     with marts.all_marts(*_stored_items_and_orders(warehouse)) as recomputed:
@@ -79,12 +117,25 @@ def build_mart_layer(warehouse: Warehouse) -> list[TableRun]:
 
 
 def merge_mart_layer(warehouse: Warehouse) -> list[TableRun]:
-    """Like ``build_mart_layer``, but report how many groups changed, and don't write a mart in which none did."""
+    """Like ``build_mart_layer``, but report how many groups changed, and write only the buckets in which one did.
+
+    The hidden column ``CHANGED_IN_RUN`` keeps the last run that added a group or changed its revenue, orders or items.
+    """
+    run_no = F.lit(Run(warehouse).number)
     with marts.all_marts(*_stored_items_and_orders(warehouse)) as recomputed:
 
         def merge(name: str) -> WriteResult:
-            diff = merge_recomputed(warehouse.table(MARTS, name), recomputed[name], marts.LAYOUTS[name].keys)
-            groups = dict(diff.groupBy("change_kind").count().collect())
+            table, layout = merged_mart_table(warehouse, name), marts.LAYOUTS[name]
+            if not table.exists():
+                written = table.replace(recomputed[name].withColumn(CHANGED_IN_RUN, run_no)).written_rows
+                return WriteResult("created", written, written)
+            if CHANGED_IN_RUN not in table.snapshot().schema.names:
+                table.replace(table.read().withColumn(CHANGED_IN_RUN, run_no - 1))
+            same = [*layout.keys, "total_revenue", "total_orders", layout.quantity]
+            stored = table.read(with_hidden=True).select(*same, CHANGED_IN_RUN)
+            known = join_groups(recomputed[name], stored, same, "left")
+            dated = known.withColumn(CHANGED_IN_RUN, F.coalesce(CHANGED_IN_RUN, run_no))
+            groups = dict(merge_recomputed(table, dated, layout.keys).groupBy("change_kind").count().collect())
             counts = [groups.get(kind, 0) for kind in (INSERTED, UPDATED, UNCHANGED)]
             return WriteResult("merged", sum(counts), *counts)
 
@@ -111,11 +162,25 @@ def _stored_items_and_orders(warehouse: Warehouse) -> Iterable[DataFrame]:
 def _replace_each(
     warehouse: Warehouse, layer: str, names: Iterable[str], store: Callable[[str], Snapshot]
 ) -> list[TableRun]:
-    """The row counts come from the writes themselves."""
+    """The row counts come from the old files' footers and from the writes themselves."""
 
     def replace(name: str) -> WriteResult:
-        snapshot = store(name)
-        status = "created" if snapshot.version == 1 else "replaced"
-        return WriteResult(status, total_rows=snapshot.written_rows, new_rows=snapshot.written_rows)
+        table = warehouse.table(layer, name)
+        before = table.read().count() if table.exists() else None
+        return WriteResult.of_replacement(before, store(name).written_rows)
 
     return write_layer(warehouse, layer, names, replace)
+
+
+def _with_inferred_types(delivery: DataFrame, source: Source, table: Table) -> DataFrame:
+    """Give the undeclared columns their stored types or, for a new table, the types that their values show."""
+    undeclared = [name for name in delivery.columns if name not in source.feed_schema.names]
+    if not undeclared:
+        return delivery
+    if table.exists():
+        types = {column.name: column.dataType for column in table.snapshot().schema if column.name in undeclared}
+        if unfit := misfits(delivery, types):
+            raise SchemaMismatch(f"The delivery holds values that don't fit {table.qualified_name}: {unfit}")
+    else:
+        types = infer_lasting_types(delivery.select(*undeclared))
+    return parse_text_columns(delivery, StructType([StructField(*column) for column in types.items()]))

@@ -137,7 +137,7 @@ def in_serving_order(mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.asc_nulls_first("year_month") if "year_month" in mart.columns else F.desc("total_revenue"))
 
 
-def side_by_side(marts: Mapping[str, DataFrame]) -> DataFrame:
+def side_by_side(marts: Mapping[str, DataFrame], *also: Column) -> DataFrame:
     """The rows of all marts in one shape, with their group values as text in ``group_1`` to ``group_5``."""
     width = max(len(layout.keys) for layout in LAYOUTS.values())
 
@@ -149,6 +149,7 @@ def side_by_side(marts: Mapping[str, DataFrame]) -> DataFrame:
             "total_revenue",
             "total_orders",
             F.col(layout.quantity).alias("total_items"),
+            *also,
         )
 
     return stack_named({name: reshaped(name) for name in marts}, "mart")

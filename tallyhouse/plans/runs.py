@@ -13,10 +13,11 @@ from tallyhouse.sources.partitioning import Partitioning
 from tallyhouse.sources.scratch import literal_rows
 from tallyhouse.sources.warehouse import OPERATIONS, Table, Warehouse
 
-_COUNTS = ("new_rows", "updated_rows", "unchanged_rows", "total_rows")
+_COUNTS = ("new_rows", "updated_rows", "unchanged_rows", "total_rows", "incoming_rows", "rejected_lines")
 _REPORT_SCHEMA = (
     "run_no int, layer string, table_name string, status string, new_rows bigint, updated_rows bigint, "
-    "unchanged_rows bigint, total_rows bigint, duration_s double, run_duration_s double"
+    "unchanged_rows bigint, total_rows bigint, incoming_rows bigint, new_ids bigint, rejected_lines bigint, "
+    "duration_s double, run_duration_s double"
 )
 
 
@@ -52,7 +53,7 @@ class Run:
     def record(self, table_runs: Sequence[TableRun]) -> DataFrame:
         """Store the run's report, and return it."""
         shared = {"run_no": self.number, "run_duration_s": _seconds_since(self._started)}
-        records = [shared | asdict(table_run) | asdict(table_run.result) for table_run in table_runs]
+        records = [shared | asdict(run) | asdict(run.result) | dict(run.result.delivery) for run in table_runs]
         report = literal_rows(self._reports.spark, records, _REPORT_SCHEMA)
         self._reports.append(report.withColumn("completed_at", F.current_timestamp()))
         return self._reports.read([str(self.number)])

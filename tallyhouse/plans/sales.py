@@ -1,7 +1,8 @@
 """Line items joined to their orders, line by line or summed up first.
 
 Every line counts once per header row with its ``order_id``, and once if there is none. Orders without lines don't
-count.
+count. Where the orders come out of lookups, ``headers`` names the stored rows that they describe one for one, so that
+looking for a hot order id repeats no join.
 """
 
 from collections.abc import Sequence
@@ -17,13 +18,13 @@ AMOUNTS = ("line_revenue", "quantity", "line_count", "valued_lines")
 _BOOKKEEPING = ("order_id", "header_rows", "headers_agree")
 
 
-def sales_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_lines(items: DataFrame, orders: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The wide table: one row per line and matching order.
 
     The items reach the join straight from a shuffle, the shape in which adaptive execution splits a large order.
     """
     order_columns = [name for name in orders.columns if name != "order_id"]
-    return _header_salt(orders).left_join_to(items, orders).select(*items.columns, *order_columns)
+    return _header_salt(headers or orders).left_join_to(items, orders).select(*items.columns, *order_columns)
 
 
 def order_month() -> Column:
@@ -51,7 +52,11 @@ def per_header(amount: str) -> Column:
 
 
 def order_sales(
-    items: DataFrame, orders: DataFrame, by_order: Sequence[str | Column], by_item: Sequence[str] = ()
+    items: DataFrame,
+    orders: DataFrame,
+    by_order: Sequence[str | Column],
+    by_item: Sequence[str] = (),
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """``sales_lines`` summed per order, ``by_order`` and ``by_item``, without ever building it.
 
@@ -61,7 +66,7 @@ def order_sales(
     """
     headers_agree = (F.count("*").over(Window.partitionBy("order_id")) == 1).alias("headers_agree")
     totals, groups = order_totals(items, by_item), order_groups(orders, by_order)
-    joined = _header_salt(orders).left_join_to(totals, groups, headers_agree)
+    joined = _header_salt(headers or orders).left_join_to(totals, groups, headers_agree)
     return joined.withColumns({amount: per_header(amount) for amount in AMOUNTS})
 
 

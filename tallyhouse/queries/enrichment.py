@@ -11,6 +11,12 @@ from tallyhouse.plans.enrich import enrich_items, enrich_orders, with_category,
 from tallyhouse.queries.base import query
 from tallyhouse.sources.archive import Archive
 
+_SALES_LINE_COLUMNS = """
+    product_id order_detail_id order_id quantity product_name unit price category_name description supplier_name
+    supplier_city supplier_country line_revenue order_date customer_name contact_name customer_city customer_country
+    employee_name shipper_name
+""".split()
+
 
 @query
 def employees_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +35,7 @@ def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product, sold or not, under clean column names and with its category and supplier."""
     archive = Archive(spark, data_dir)
     products = clean("products", archive["products"])
-    described = with_supplier(with_category(products, archive["categories"]), archive["suppliers"])
+    described = with_supplier(with_category(products, archive["categories"]), archive["suppliers"], products)
     return described.select(*products.columns, *[name for name in described.columns if name not in products.columns])
 
 
@@ -51,11 +57,11 @@ def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched line items joined to enriched orders: the wide table that the marts sum up."""
     archive = Archive(spark, data_dir)
-    orders = enrich_orders(archive["order_headers"], archive)
-    # The lines meet their orders while they are still four numbers wide.
-    lines = enrich_items(sales.sales_lines(archive["order_details"], orders), archive)
-    order_columns = orders.drop("order_id").columns
-    return lines.select(*lines.drop(*order_columns).columns, *order_columns)
+    headers, products = archive["order_headers"], archive["products"]
+    # The longest texts come last: the customer's travel once per order, and the category's not at all.
+    items = with_product(archive["order_details"], products, suppliers=archive["suppliers"])
+    lines = sales.sales_lines(items, enrich_orders(headers, archive), headers)
+    return with_category(lines, archive["categories"], products).select(*_SALES_LINE_COLUMNS)
 
 
 @query

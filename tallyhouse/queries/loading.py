@@ -1,19 +1,25 @@
 """Loads from landed CSV files, and the batch job's layers one by one and together."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.model import CUSTOMERS, ENRICHED_ITEMS, ENRICHED_ORDERS, FED_SOURCES, PRODUCTS
-from tallyhouse.operators.joins import stack_named
+from tallyhouse.model import CUSTOMERS, ENRICHED_ITEMS, ENRICHED_ORDERS, FED_SOURCES, PRODUCTS, SOURCES, Source
+from tallyhouse.operators.joins import lookup, stack_named
+from tallyhouse.operators.merge import MergeRefused
 from tallyhouse.operators.profiling import count_values
 from tallyhouse.plans import layers, marts
-from tallyhouse.plans.batch import run_batch
+from tallyhouse.plans.batch import MERGED_LAYERS, run_batch
 from tallyhouse.plans.runs import run_reports, with_layer_totals
 from tallyhouse.queries.base import delivered_rows, last_versions, query
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.archive import Archive, LandingArea
 from tallyhouse.sources.csv import read_csv, read_csv_as_text
-from tallyhouse.sources.inference import profile_text_columns
-from tallyhouse.sources.warehouse import ENRICHED, RAW, Warehouse
+from tallyhouse.sources.inference import profile_stored_columns, profile_text_columns
+from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 @query
@@ -88,9 +94,55 @@ def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def batch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of those two runs did to each of the fifteen tables, with a total per layer."""
-    reports = run_reports(_refreshed_warehouse(Archive(spark, data_dir)))
-    return with_layer_totals(reports).drop("duration_s", "run_duration_s", "completed_at")
+    """What each of those two runs did to each table and layer; a replaced table tells only its growth and total."""
+    reports = with_layer_totals(run_reports(_refreshed_warehouse(Archive(spark, data_dir))))
+    counts = ["new_rows", "updated_rows", "unchanged_rows", "total_rows"]
+    return reports.select("run_no", "layer", "table_name", "status", *counts)
+
+
+@query
+def batch_merge_every_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the exports and two waves of deliveries into all layers, and list each mart row with its last change."""
+    archive, landing, warehouse = Archive(spark, data_dir), LandingArea(spark), Warehouse.temporary(spark)
+    for files in (archive.exports(), *archive.waves()):
+        landing.land(files)
+        run_batch(landing.root, warehouse, downstream=MERGED_LAYERS)
+    stored = {name: warehouse.table(MARTS, name).read(with_hidden=True) for name in marts.LAYOUTS}
+    return marts.side_by_side(stored, F.col(layers.CHANGED_IN_RUN).alias("changed_in_run"))
+
+
+@query
+def reload_full_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load whole exports three times, twice the same and then brought up to date, and count what each run changed."""
+    archive, landing, warehouse = Archive(spark, data_dir), LandingArea(spark), Warehouse.temporary(spark)
+
+    def renewed(source: Source) -> DataFrame:
+        fed_ids = archive[source.feed].select(source.key).distinct()
+        return lookup(archive[source.name], fed_ids, source.key, "left_anti").union(delivered_rows(archive, source))
+
+    for files in (archive.exports(), {}, {source.name: renewed(source) for source in FED_SOURCES}):
+        landing.land(files)
+        run_batch(landing.root, warehouse, downstream=())
+    ids = ["new_ids", "updated_rows AS updated_ids", "unchanged_rows AS unchanged_ids"]
+    return run_reports(warehouse).selectExpr("run_no", "table_name", "incoming_rows", *ids, "total_rows")
+
+
+@query
+def load_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports and their feeds knowing only names and keys, and report the stored kinds and values."""
+    archive, landing, warehouse = Archive(spark, data_dir), LandingArea(spark), Warehouse.temporary(spark)
+    undeclared = [Source.undeclared(source.name, source.key) for source in SOURCES]
+    landing.land(archive.exports(), emptyValue="")
+    run_batch(landing.root, warehouse, undeclared, downstream=())
+
+    deliveries = {source.name: delivered_rows(archive, source) for source in FED_SOURCES}
+    landing.land(deliveries, emptyValue="")
+    try:
+        run_batch(landing.root, warehouse, [fed for fed in undeclared if fed.name in deliveries], downstream=())
+    except MergeRefused as refusal:
+        logger.warning("The other tables were loaded. %s", refusal)
+    stored = layers.read_layer(warehouse, RAW, [source.name for source in SOURCES])
+    return stack_named({name: profile_stored_columns(rows) for name, rows in stored.items()})
 
 
 def _refreshed_warehouse(archive: Archive) -> Warehouse:

@@ -29,18 +29,69 @@ def mart_rows(items: str, orders: str, products_from: str = "lines") -> str:
     return f"(WITH items AS {items}, lines AS {lines} {union_all(map(groups, _MART_GROUPS))})"
 
 
+_KIND_OF_CELLS = f"""
+    CASE WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'integer'
+        WHEN bool_and(regexp_full_match(cell, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'fraction'
+        WHEN bool_and({base.iso_date("cell")} IS NOT NULL AND try_cast(cell AS TIMESTAMP) IS NOT NULL)
+            FILTER (cell IS NOT NULL) THEN 'temporal'
+        ELSE 'text' END"""
+
+
+def _cells(rows: str, column: str) -> str:
+    return f"(SELECT nullif({column}::VARCHAR, '') AS cell FROM {rows})"
+
+
 def _inferred_kind(source: Source, column: str) -> str:
     return f"""
         SELECT '{source.name}' AS table_name, '{column}' AS column_name,
-            {source.columns.index(column) + 1} AS column_no,
-            CASE WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'integer'
-                WHEN bool_and(regexp_full_match(cell, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
-                    THEN 'fraction'
-                WHEN bool_and({base.iso_date("cell")} IS NOT NULL AND try_cast(cell AS TIMESTAMP) IS NOT NULL)
-                    FILTER (cell IS NOT NULL) THEN 'temporal'
-                ELSE 'text' END AS inferred_kind,
-            count(*) AS row_count
-        FROM (SELECT nullif({column}::VARCHAR, '') AS cell FROM {source.name})"""
+            {source.columns.index(column) + 1} AS column_no, {_KIND_OF_CELLS} AS inferred_kind, count(*) AS row_count
+        FROM {_cells(source.name, column)}"""
+
+
+def _typed_load(source: Source) -> str:
+    """Each column's kind in the export. The feed is taken if, with its rows, no typed column would change its kind."""
+    upserted = base.upserted(source.name, source.feed, source.key) if source.feed else f"(FROM {source.name})"
+    kinds = union_all(
+        f"""SELECT '{column}' AS column_name,
+            (SELECT {_KIND_OF_CELLS} FROM {_cells(source.name, column)}) AS stored_kind,
+            (SELECT {_KIND_OF_CELLS} FROM {_cells(f"(FROM {source.name} UNION ALL FROM upserted)", column)}) AS later"""
+        for column in source.columns
+    )
+    values = union_all(
+        f"""SELECT '{column}' AS column_name, count(*) AS row_count, count(cell) AS filled_rows,
+            fsum(try_cast(cell AS DOUBLE)) AS total FROM {_cells("stored", column)}"""
+        for column in source.columns
+    )
+    return f"""
+        WITH upserted AS {upserted}, kinds AS ({kinds}),
+        verdict AS (SELECT bool_and(stored_kind IN ('text', later)) FROM kinds),
+        stored AS (FROM upserted WHERE (FROM verdict) UNION ALL FROM {source.name} WHERE NOT (FROM verdict))
+        SELECT '{source.name}' AS table_name, column_name, stored_kind, row_count, filled_rows,
+            if(stored_kind IN ('integer', 'fraction'), total, NULL) AS value_sum
+        FROM kinds JOIN ({values}) USING (column_name)"""
+
+
+def _reloads(source: Source) -> str:
+    key, feed = source.key, source.feed or f"(FROM {source.name} LIMIT 0)"
+    return f"""
+        SELECT '{source.name}' AS table_name, *,
+            (SELECT count(*) FROM {source.name} WHERE {key} IS NULL) AS old_keyless,
+            (SELECT count(DISTINCT {key}) FROM {source.name}) AS ids,
+            (SELECT count(DISTINCT {key}) FROM {feed} ANTI JOIN {source.name} USING ({key})) AS fresh,
+            (SELECT count(*) FROM {source.name} ANTI JOIN {feed} USING ({key}))
+                + (SELECT count(DISTINCT {key}) FROM {feed}) + keyless AS renewed
+        FROM {_raw_counts(source)}"""
+
+
+def _marts_of(feed: str) -> str:
+    """The mart groups after upserting the rows that a pattern selects of each feed."""
+    raw = {
+        source.name: base.upserted(source.name, feed.format(source.feed), source.key)
+        for source in SOURCES
+        if source.feed
+    }
+    items = base.enriched_items(raw["order_details"], raw["products"])
+    return mart_rows(items, base.enriched_orders(raw["order_headers"], raw["customers"]))
 
 
 def _value_counts(table: str, rows: str) -> str:
@@ -112,7 +163,27 @@ runs(run_no, layer, table_name, status, new_rows, updated_rows, unchanged_rows,
     SELECT 1, 'bronze', table_name, 'created', exported, 0, 0, exported FROM counts
     UNION ALL SELECT 2, 'bronze', table_name, 'merged', upserted - exported, updated, known - updated, upserted
         FROM counts
-    UNION ALL SELECT run_no, layer, table_name, if(run_no = 1, 'created', 'replaced'), written, 0, 0, written
-        FROM rebuilt)
+    UNION ALL SELECT run_no, layer, table_name, if(run_no = 1, 'created', 'replaced'),
+        written - lag(written, 1, 0) OVER (PARTITION BY table_name ORDER BY run_no),
+        if(run_no = 1, 0, NULL), if(run_no = 1, 0, NULL), written FROM rebuilt)
 SELECT * FROM runs
 UNION ALL SELECT run_no, layer, 'all', NULL, sum(COLUMNS('_rows$'))::BIGINT FROM runs GROUP BY run_no, layer"""
+
+BATCH_MERGE_EVERY_LAYER = f"""
+WITH runs AS (
+    SELECT *, 1 AS run_no FROM {mart_rows(ITEMS, ORDERS)}
+    UNION ALL SELECT *, 2 FROM {_marts_of("(FROM {} WHERE delivery_no <= 3)")}
+    UNION ALL SELECT *, 3 FROM {_marts_of("{}")}),
+lasting AS (SELECT * EXCLUDE (run_no), list(run_no) AS run_nos FROM runs GROUP BY ALL)
+SELECT * EXCLUDE (run_nos) REPLACE (total_revenue::DOUBLE AS total_revenue),
+    CASE WHEN 2 NOT IN run_nos THEN 3 WHEN 1 NOT IN run_nos THEN 2 ELSE 1 END AS changed_in_run
+FROM lasting WHERE 3 IN run_nos"""
+
+RELOAD_FULL_EXPORTS = f"""
+WITH counts AS ({union_all(map(_reloads, SOURCES))})
+SELECT 1 AS run_no, table_name, exported AS incoming_rows, ids AS new_ids, 0::BIGINT AS updated_ids,
+    0::BIGINT AS unchanged_ids, exported AS total_rows FROM counts
+UNION ALL SELECT 2, table_name, exported, 0, 0, ids, exported + old_keyless FROM counts
+UNION ALL SELECT 3, table_name, renewed, fresh, updated, ids - updated, upserted + 2 * old_keyless FROM counts"""
+
+LOAD_WITH_INFERRED_TYPES = union_all(map(_typed_load, SOURCES))

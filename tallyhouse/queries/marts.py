@@ -110,14 +110,18 @@ def _product_mart(archive: Archive) -> DataFrame:
 
 
 def _customer_mart(archive: Archive) -> DataFrame:
-    return marts.customer_geography(order_sales(priced_lines(archive), customer_orders(archive), marts.CUSTOMER_KEYS))
+    return marts.customer_geography(_sales_by(archive, customer_orders(archive), *marts.CUSTOMER_KEYS))
 
 
 def _employee_mart(archive: Archive) -> DataFrame:
     orders = with_employee(archive["order_headers"], archive["employees"])
-    return marts.employee_performance(order_sales(priced_lines(archive), orders, ["employee_name"]))
+    return marts.employee_performance(_sales_by(archive, orders, "employee_name"))
 
 
 def _shipper_mart(archive: Archive) -> DataFrame:
     orders = with_shipper(archive["order_headers"], archive["shippers"])
-    return marts.shipper_performance(order_sales(priced_lines(archive), orders, ["shipper_name"]))
+    return marts.shipper_performance(_sales_by(archive, orders, "shipper_name"))
+
+
+def _sales_by(archive: Archive, described_orders: DataFrame, *columns: str) -> DataFrame:
+    return order_sales(priced_lines(archive), described_orders, columns, headers=archive["order_headers"])

@@ -12,15 +12,15 @@ from tallyhouse.operators.joins import stack, stack_named
 from tallyhouse.operators.merge import RepeatedKeys, merge_into, merge_recomputed
 from tallyhouse.plans import marts
 from tallyhouse.plans.enrich import priced_lines, with_customer
-from tallyhouse.plans.incremental import EnrichedOrders, MonthlySales
-from tallyhouse.plans.layers import raw_table
+from tallyhouse.plans.incremental import EnrichedItems, EnrichedOrders, MonthlySales
+from tallyhouse.plans.layers import merged_mart_table, raw_table
 from tallyhouse.plans.sales import order_sales
 from tallyhouse.queries.base import current_master_data, delivered_rows, ordered_feed, query
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.partitioning import by_value
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Warehouse
+from tallyhouse.sources.warehouse import ENRICHED, RAW, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +35,18 @@ def upsert_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@query
+def merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the line feed in two runs, where a quantity of 0 cancels its line, and read the table back."""
+    archive = Archive(spark, data_dir)
+    table = raw_table(Warehouse.temporary(spark), DETAILS)
+    table.replace(archive["order_details"])
+    for wave in archive.waves([DETAILS]):
+        delivery = wave[DETAILS.name].drop("landed_at")
+        merge_into(table, delivery, DETAILS.key, ARRIVAL_ORDER, cancels=F.col("quantity") == 0)
+    return table.read()
+
+
 @query
 def upsert_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order feed into a table stored by month, and show which months got new files."""
@@ -113,12 +125,24 @@ def merge_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.read()
 
 
+@query
+def merge_enriched_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched line items, and bring them up to date with the line and product feeds without a rebuild."""
+    archive = Archive(spark, data_dir)
+    enriched = EnrichedItems(Warehouse.temporary(spark))
+    enriched.rebuild(archive)
+    current = archive.exports() | {"products": materialize(current_master_data(archive, PRODUCTS))}
+    delivered = {DETAILS.name: materialize(delivered_rows(archive, DETAILS)), PRODUCTS.name: archive["product_feed"]}
+    enriched.merge(delivered, current)
+    return enriched.read()
+
+
 @query
 def merge_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer mart as it is after the customer feed into the stored one, and list each group's fate."""
     archive = Archive(spark, data_dir)
     sales = materialize(order_sales(priced_lines(archive), archive["order_headers"], ["customer_id"]))
-    table = Warehouse.temporary(spark).table(MARTS, "customer_geography")
+    table = merged_mart_table(Warehouse.temporary(spark), "customer_geography")
     table.replace(marts.customer_geography(with_customer(sales, archive["customers"])))
     recomputed = marts.customer_geography(with_customer(sales, current_master_data(archive, CUSTOMERS)))
     return merge_recomputed(table, recomputed, marts.CUSTOMER_KEYS)

@@ -51,6 +51,14 @@ def _customer_mart(customers: str) -> str:
 
 UPSERT_ORDER_DETAILS = f"SELECT * FROM {UPSERTED_DETAILS}"
 
+_UNCANCELLED = "(FROM order_details ANTI JOIN (FROM detail_feed WHERE quantity = 0) USING (order_detail_id))"
+_SENT_SINCE_CANCELLED = """(
+    FROM detail_feed f WHERE quantity IS DISTINCT FROM 0 AND NOT EXISTS (
+        FROM detail_feed c WHERE c.order_detail_id = f.order_detail_id AND c.quantity = 0
+            AND (c.delivery_no, c.row_seq) > (f.delivery_no, f.row_seq)))"""
+
+MERGE_WITH_DELETES = f"SELECT * FROM {base.upserted(_UNCANCELLED, _SENT_SINCE_CANCELLED, 'order_detail_id')}"
+
 UPSERT_ORDERS_BY_MONTH = f"""
 WITH copies AS (
     SELECT order_id, customer_id, employee_id, order_date, shipper_id,
@@ -101,6 +109,9 @@ FROM stored GROUP BY delivery_no, repeated_ids"""
 MERGE_ENRICHED_ORDERS = f"""
 SELECT order_id, {base.ORDER_COLUMNS} FROM {enriched_orders(UPSERTED_HEADERS, UPSERTED_CUSTOMERS)}"""
 
+MERGE_ENRICHED_ITEMS = f"""
+SELECT {base.ITEM_COLUMNS} FROM {base.enriched_items(UPSERTED_DETAILS, base.UPSERTED_PRODUCTS)}"""
+
 MERGE_CUSTOMER_MART = f"""
 SELECT coalesce(n.customer_name, o.customer_name) AS customer_name,
     coalesce(n.customer_city, o.customer_city) AS customer_city,

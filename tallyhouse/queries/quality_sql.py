@@ -26,7 +26,7 @@ def rule_counts(rows: str, checks: dict[str, str], by: str = "") -> str:
     )
 
 
-def _failed_rules(checks: dict[str, str]) -> str:
+def failed_rules(checks: dict[str, str]) -> str:
     names = ", ".join(f"CASE WHEN NOT ({check}) THEN '{name}' END" for name, check in checks.items())
     return f"nullif(concat_ws(',', {names}), '') AS failed_rules"
 
@@ -41,16 +41,16 @@ SELECT order_detail_id, order_id, product_id, quantity, product_name, price::DOU
 FROM {ITEMS} WHERE {ITEM_PASSES}"""
 
 QUARANTINE_ORDERS = f"""
-SELECT order_id, customer_id, customer_name, raw_date, {_failed_rules(ORDER_CHECKS)}
+SELECT order_id, customer_id, customer_name, raw_date, {failed_rules(ORDER_CHECKS)}
 FROM {ORDERS} WHERE NOT ({ORDER_PASSES})"""
 
 QUARANTINE_ITEMS = f"""
-SELECT order_detail_id, order_id, product_id, quantity, price::DOUBLE AS price, {_failed_rules(ITEM_CHECKS)}
+SELECT order_detail_id, order_id, product_id, quantity, price::DOUBLE AS price, {failed_rules(ITEM_CHECKS)}
 FROM {ITEMS} WHERE NOT ({ITEM_PASSES})"""
 
 QUARANTINE_REPLAY = f"""
 WITH held AS (SELECT order_id, customer_id, order_date FROM {ORDERS} WHERE NOT ({ORDER_PASSES}))
-SELECT order_id, customer_id, customer_name, {ORDER_PASSES} AS released, {_failed_rules(ORDER_CHECKS)}
+SELECT order_id, customer_id, customer_name, {ORDER_PASSES} AS released, {failed_rules(ORDER_CHECKS)}
 FROM held LEFT JOIN {base.UPSERTED_CUSTOMERS} USING (customer_id)"""
 
 VALIDATED_SALES_OVERVIEW = base.monthly_mart(

@@ -1,6 +1,6 @@
 """The streaming jobs, run on the archive. The feeds land in waves, and each job stops and resumes between them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ from tallyhouse.model import (
     FED_SOURCES,
     ORDERS,
     PRODUCTS,
+    STREAM_QUARANTINES,
+    Source,
 )
+from tallyhouse.operators.joins import stack_named
 from tallyhouse.operators.quality import FAILED_RULES
 from tallyhouse.plans import marts
 from tallyhouse.plans.cleaning import cast_to_declared, clean
-from tallyhouse.plans.enrich import enrich_items, enrich_orders, with_customer, with_product
+from tallyhouse.plans.enrich import ORDER_FOREIGN_KEYS, enrich_items, enrich_orders, with_customer, with_product
 from tallyhouse.plans.layers import read_marts
 from tallyhouse.plans.runs import Run, run_reports
 from tallyhouse.plans.sales import order_month, order_sales
@@ -29,7 +32,7 @@ from tallyhouse.sources.archive import Archive, LandingArea
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, OPERATIONS, RAW, AppendOnlyTable, Warehouse
 from tallyhouse.streaming.enrich import append_checked, price_on_arrival, track_rule_counts
 from tallyhouse.streaming.ingest import append_unseen_rows, ingest_raw_layer, ingest_with_inferred_types, stream_csv
-from tallyhouse.streaming.job import run_streaming
+from tallyhouse.streaming.job import read_raw, run_streaming
 from tallyhouse.streaming.keyed import OrderTotals, seed, upsert_stream
 from tallyhouse.streaming.matching import OrderLineMatches
 from tallyhouse.streaming.monitors import track_hourly_intake, track_orders_by_country
@@ -45,6 +48,51 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.side_by_side(read_marts(warehouse))
 
 
+@query
+def stream_refresh_latest_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming job on the exports and the feeds, matching only each customer's and product's last row."""
+    archive, landing, warehouse = Archive(spark, data_dir), LandingArea(spark), Warehouse.temporary(spark)
+    for files in (archive.exports(), archive.feeds()):
+        landing.land_in_order(files)
+        run_streaming(landing.root, warehouse, latest_master_data=True)
+    return marts.side_by_side(read_marts(warehouse))
+
+
+@query
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming job with a quarantine on the exports and the fact feeds, and list where each row is stored."""
+    warehouse = Warehouse.temporary(spark)
+    for landing in _land_exports_then_feeds(Archive(spark, data_dir), (ORDERS, DETAILS)):
+        run_streaming(landing, warehouse, quarantine=True)
+    names = [*STREAM_QUARANTINES, *STREAM_QUARANTINES.values()]
+    stored = stack_named({name: spark.table(f"{warehouse.prefix}{ENRICHED}.{name}") for name in names})
+    return stored.select("table_name", "order_id", "order_detail_id", "line_revenue", FAILED_RULES)
+
+
+@query
+def stream_rebuild_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream orders and customers in three runs, and rebuild the enriched orders before the last."""
+    archive, landing, warehouse = Archive(spark, data_dir), LandingArea(spark), Warehouse.temporary(spark)
+    sources = (ORDERS, CUSTOMERS)
+
+    def enrich(rebuild: bool = False) -> None:
+        orders, customers = (read_raw(warehouse, source, latest_only=True) for source in sources)
+        enriched = with_customer(clean(ORDERS.name, orders), customers).drop(*ORDER_FOREIGN_KEYS)
+        append_checked(warehouse, ENRICHED_ORDERS, enriched, rebuild=rebuild)
+
+    def run(files: dict[str, DataFrame]) -> None:
+        landing.land_in_order(files)
+        ingest_raw_layer(landing.root, warehouse, sources)
+        enrich()
+
+    early, late = archive.waves(sources)
+    run(archive.exports(sources))
+    run(early)
+    enrich(rebuild=True)
+    run(late)
+    return warehouse.append_only(ENRICHED, ENRICHED_ORDERS).read().drop(FAILED_RULES)
+
+
 @query
 def stream_raw_layer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports, then the feeds, then nothing new, and report what each run appended to each raw table."""
@@ -147,9 +195,9 @@ def stream_price_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value streamed line items with the product row known when they landed, and never restate them."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
     known, items = warehouse.append_only(RAW, "product_feed"), warehouse.append_only(ENRICHED, ENRICHED_ITEMS)
-    for products, lines in archive.replay("product_feed", "detail_feed"):
+    for products, lines in archive.replay("product_feed", "detail_feed", one_by_one=True):
         append_stream(products, known)
-        append_stream(price_on_arrival(lines, archive["products"], known.read()), items)
+        append_stream(price_on_arrival(lines, archive["products"], known.read(), archive["detail_feed"]), items)
     return items.read().drop("landed_at", "order_detail_id", "order_id")
 
 
@@ -209,14 +257,14 @@ def stream_approx_orders_by_country(spark: SparkSession, data_dir: str) -> DataF
     return estimates
 
 
-def _land_exports_then_feeds(archive: Archive) -> Iterator[str]:
+def _land_exports_then_feeds(archive: Archive, fed: Sequence[Source] = FED_SOURCES) -> Iterator[str]:
     landing = LandingArea(archive.spark)
     landing.land(archive.exports())
     yield landing.root
     map_concurrently(
         archive.spark,
         lambda source: landing.land_deliveries(source.name, archive[source.feed], source.columns),
-        FED_SOURCES,
+        fed,
     )
     yield landing.root
 

@@ -4,7 +4,14 @@ from tallyhouse.model import SOURCES
 from tallyhouse.queries import base_sql as base
 from tallyhouse.queries.base_sql import REVENUE, enriched_items, enriched_orders
 from tallyhouse.queries.loading_sql import mart_rows
-from tallyhouse.queries.quality_sql import ITEM_CHECKS, ITEM_PASSES, ORDER_CHECKS, ORDER_PASSES, rule_counts
+from tallyhouse.queries.quality_sql import (
+    ITEM_CHECKS,
+    ITEM_PASSES,
+    ORDER_CHECKS,
+    ORDER_PASSES,
+    failed_rules,
+    rule_counts,
+)
 
 _FED_ORDERS = enriched_orders("order_feed")
 _FED_ITEMS = enriched_items("detail_feed")
@@ -22,6 +29,28 @@ _LANDED_ROWS = base.union_all(
 STREAM_REFRESH = f"""
 SELECT * REPLACE (total_revenue::DOUBLE AS total_revenue) FROM {mart_rows(_ALL_ITEMS, _ALL_ORDERS, "items")}"""
 
+_LATEST_ORDERS = f"(FROM {base.ORDERS} UNION ALL BY NAME FROM {enriched_orders('order_feed', base.UPSERTED_CUSTOMERS)})"
+_LATEST_ITEMS = f"(FROM {base.ITEMS} UNION ALL BY NAME FROM {enriched_items('detail_feed', base.UPSERTED_PRODUCTS)})"
+
+STREAM_REFRESH_LATEST_MASTER_DATA = f"""
+SELECT * REPLACE (total_revenue::DOUBLE AS total_revenue) FROM {mart_rows(_LATEST_ITEMS, _LATEST_ORDERS, "items")}"""
+
+STREAM_QUARANTINE = f"""
+SELECT if({ORDER_PASSES}, 'orders_enriched', 'orders_quarantine') AS table_name, order_id,
+    NULL::BIGINT AS order_detail_id, NULL::DOUBLE AS line_revenue, {failed_rules(ORDER_CHECKS)}
+FROM (FROM {base.ORDERS} UNION ALL BY NAME FROM {_FED_ORDERS})
+UNION ALL SELECT if({ITEM_PASSES}, 'order_items_enriched', 'order_items_quarantine'), order_id, order_detail_id,
+    line_revenue::DOUBLE, {failed_rules(ITEM_CHECKS)}
+FROM (FROM {base.ITEMS} UNION ALL BY NAME FROM {_FED_ITEMS})"""
+
+_EARLY_CUSTOMERS = base.upserted("customers", "(FROM customer_feed WHERE delivery_no <= 3)", "customer_id")
+_EARLY_ORDERS = "(FROM order_headers UNION ALL BY NAME FROM order_feed WHERE delivery_no <= 3)"
+
+STREAM_REBUILD_AND_RESUME = f"""
+SELECT order_id, order_date, customer_name, contact_name, customer_city, customer_country
+FROM (FROM {enriched_orders(_EARLY_ORDERS, _EARLY_CUSTOMERS)}
+    UNION ALL BY NAME FROM {enriched_orders("(FROM order_feed WHERE delivery_no > 3)", base.UPSERTED_CUSTOMERS)})"""
+
 STREAM_RAW_LAYER_INGEST = f"""
 SELECT *, sum(new_rows) OVER (PARTITION BY table_name ORDER BY run_no)::BIGINT AS total_rows FROM ({_LANDED_ROWS})"""
 

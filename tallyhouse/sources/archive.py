@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import FED_SOURCES, SOURCES, Source
+from tallyhouse.model import ARRIVAL_ORDER, ARRIVAL_SCHEMA, FED_SOURCES, SOURCES, Source
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.csv import csv_writer
 from tallyhouse.sources.scratch import scratch_folder
@@ -45,10 +46,17 @@ class Archive(Mapping[str, DataFrame]):
         """The feeds, each under the name of its export."""
         return {source.name: self[source.feed] for source in sources}
 
-    def replay(self, *feeds: str) -> Iterator[list[DataFrame]]:
-        """Land the feeds in two waves, in new files per delivery, and yield them as streams after each wave."""
+    def waves(self, sources: Iterable[Source] = FED_SOURCES) -> list[dict[str, DataFrame]]:
+        """``feeds``, cut into the early deliveries and the rest."""
+        return [{name: feed.where(wave) for name, feed in self.feeds(sources).items()} for wave in _two_waves()]
+
+    def replay(self, *feeds: str, one_by_one: bool = False) -> Iterator[list[DataFrame]]:
+        """Land the feeds in two waves or delivery by delivery, and yield them as streams after each landing."""
         root = scratch_folder(self.spark, "replay")
-        early = F.col("delivery_no") <= LAST_DELIVERY_OF_FIRST_WAVE
+        waves = _two_waves()
+        if one_by_one:
+            numbers = stack([self[feed].select("delivery_no") for feed in feeds]).distinct().collect()
+            waves = [F.col("delivery_no") == number for (number,) in sorted(numbers)] or waves
 
         def land(wave: Column, feed: str) -> DataFrame:
             folder = f"{root}/{feed}"
@@ -56,7 +64,7 @@ class Archive(Mapping[str, DataFrame]):
             reader = self.spark.readStream.schema(SCHEMAS[feed]).options(**EVERY_FILE)
             return reader.parquet(folder, recursiveFileLookup=True)
 
-        for wave in (early, ~early):
+        for wave in waves:
             yield map_concurrently(self.spark, partial(land, wave), feeds)
 
 
@@ -70,9 +78,24 @@ class LandingArea:
     def folder(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def land(self, tables: Mapping[str, DataFrame]) -> None:
-        """Land each table in place of what this area holds for it."""
-        map_concurrently(self.spark, lambda name: csv_writer(tables[name]).csv(self.folder(name), "overwrite"), tables)
+    def land(self, tables: Mapping[str, DataFrame], **dialect: str) -> None:
+        """Land each table in place of what this area holds for it. ``dialect`` overrides options of the CSV writer."""
+
+        def land_table(name: str) -> None:
+            csv_writer(tables[name]).options(**dialect).csv(self.folder(name), "overwrite")
+
+        map_concurrently(self.spark, land_table, tables)
+
+    def land_in_order(self, tables: Mapping[str, DataFrame]) -> None:
+        """Land exports or feeds beside the earlier files, all with arrival columns. An export leaves them empty."""
+
+        def land_table(table: str) -> None:
+            rows = tables[table]
+            arrival = [name if name in rows.columns else F.lit(None).cast("long").alias(name) for name in ARRIVAL_ORDER]
+            own = rows.drop(*ARRIVAL_SCHEMA.names).columns
+            csv_writer(rows.select(*own, *arrival)).csv(self.folder(table), "append")
+
+        map_concurrently(self.spark, land_table, tables)
 
     def land_deliveries(self, table: str, feed: DataFrame, columns: list[str]) -> None:
         """Land some columns of a feed beside the table's earlier files, in new files for each delivery."""
@@ -82,3 +105,8 @@ class LandingArea:
 
 def _by_delivery(feed: DataFrame) -> DataFrame:
     return feed.withColumn("delivery", F.col("delivery_no"))
+
+
+def _two_waves() -> list[Column]:
+    early = F.col("delivery_no") <= LAST_DELIVERY_OF_FIRST_WAVE
+    return [early, ~early]

@@ -48,6 +48,14 @@ def point_to_folders(
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(map(_name, schema.names))} FROM {backing}")
 
 
+def point_to_part(spark: SparkSession, namespace: str, table: str, column: str, part: str) -> None:
+    """Make the name ``part`` stand for the rows of a table that have it in a column."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_name(namespace, part)} AS SELECT * EXCEPT ({_name(column)}) "
+        f"FROM {_name(namespace, table)} WHERE {_name(column)} = {_text(part)}"
+    )
+
+
 def _kind_of(spark: SparkSession, name: str) -> str | None:
     """TABLE, VIEW or None. A managed table is refused, since dropping it would delete someone else's files."""
     if not spark.catalog.tableExists(name):

@@ -3,10 +3,14 @@
 Null is an empty field and empty text is a quoted empty field. Quotes are doubled, so a backslash is ordinary text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.sizing import is_small
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -16,6 +20,7 @@ _DIALECT = {
 }
 # With the default marker Spark reads quoted empty text as null. With one that no file holds, only bare fields are.
 _NULL_MARKER = "\x00\uffff\x00"
+_QUOTED = r'"[^"]*"'
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -28,6 +33,8 @@ def read_options(multi_line: bool = True, check_header: bool = True) -> dict[str
     return _DIALECT | {
         "nullValue": _NULL_MARKER,
         "multiLine": str(multi_line),
+        # The parser skips unwanted columns by a shortcut that misreads doubled quotes.
+        "columnPruning": "false",
         "enforceSchema": str(not check_header),
         "mode": "FAILFAST" if check_header else "PERMISSIVE",
     }
@@ -43,15 +50,31 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_DIALECT, timestampNTZFormat=_MICROSECONDS)
 
 
+def read_headings(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of a file, or of a folder's first file."""
+    return spark.read.options(**read_options()).csv(path, recursiveFileLookup=True).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or folder strictly: a wrong header or a value that doesn't fit its type fails the job."""
-    options = read_options(may_hold_line_breaks(schema))
-    return spark.read.options(**options).csv(path, schema=schema, recursiveFileLookup=True)
+    """Read a file or folder strictly: a wrong header or a value that doesn't fit its type fails the job.
+
+    A large file is read by many tasks, unless it holds a quoted line break.
+    """
+
+    def read(multi_line: bool) -> DataFrame:
+        return spark.read.options(**read_options(multi_line)).csv(path, schema=schema, recursiveFileLookup=True)
+
+    if not may_hold_line_breaks(schema):
+        return read(multi_line=False)
+    if is_small(whole := read(multi_line=True)):
+        return whole
+    unsplittable = F.col("_metadata.file_path").isin(_files_with_line_breaks(spark, path))
+    return read(multi_line=False).where(~unsplittable).union(whole.where(unsplittable))
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder with the header's column names and every value as text."""
-    return spark.read.options(**read_options()).csv(path, recursiveFileLookup=True)
+    return read_csv(spark, path, text_schema(read_headings(spark, path)))
 
 
 def read_csv_leniently(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -61,18 +84,42 @@ def read_csv_leniently(spark: SparkSession, path: str, schema: StructType) -> Da
     ``malformed`` set, and its text in ``raw_line``. Each line is parsed whole and by itself: a stray quote can't
     swallow its successors, and the flag doesn't depend on which columns a query goes on to use.
     """
-    lines = spark.read.text(path).where(~F.col("value").isin("", ",".join(schema.names)))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    is_header = F.replace("value", F.lit('"')) == ",".join(schema.names)
     options = _DIALECT | {"nullValue": _NULL_MARKER, "columnNameOfCorruptRecord": "raw_line"}
     record = F.from_csv("value", f"{schema.toDDL()}, raw_line string", options)
-    rows = lines.select(record.alias("record")).select("record.*")
-    return rows.select(*schema.names, F.isnotnull("raw_line").alias("malformed"), "raw_line")
+    rows = lines.where(~is_header & (F.col("value") != "")).select(record.alias("record")).select("record.*")
+    return rows.select(*map(header_column, schema.names), F.isnotnull("raw_line").alias("malformed"), "raw_line")
+
 
+def read_csv_with_faults(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every record with its ``fault`` (too_few_fields, too_many_fields, bad_value or null) and, if any, ``raw_line``.
+
+    Records are lines, unless the table has text and its files hold quoted line breaks. Use all columns of the result.
+    """
+    if may_hold_line_breaks(schema) and _files_with_line_breaks(spark, path):
+        options = read_options() | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_line"}
+        rows = spark.read.options(**options).csv(path, f"{schema.toDDL()}, raw_line string", recursiveFileLookup=True)
+    else:
+        rows = read_csv_leniently(spark, path, schema)
+    fields = F.size(F.split(F.regexp_replace("raw_line", _QUOTED, ""), ","))
+    fault = F.when(fields < len(schema), "too_few_fields").when(fields > len(schema), "too_many_fields")
+    fault = F.when(F.isnotnull("raw_line"), fault.otherwise("bad_value"))
+    return rows.select(*map(header_column, schema.names), fault.alias("fault"), "raw_line")
 
-def text_schema(schema: StructType) -> StructType:
-    """The same columns, all as text."""
-    return StructType([StructField(name, StringType()) for name in schema.names])
+
+def text_schema(names: Sequence[str]) -> StructType:
+    """These columns, all as text."""
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def header_column(name: str) -> Column:
     """The column with this exact name, which in a file's header may hold dots, spaces or backticks."""
     return F.col("`{}`".format(name.replace("`", "``")))
+
+
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """Where a value goes on in the next line, a line has an odd number of quotes. Many tasks can look for that."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unfinished = spark.read.text(path, recursiveFileLookup=True).where(quotes % 2 == 1)
+    return [row[0] for row in unfinished.select("_metadata.file_path").distinct().collect()]

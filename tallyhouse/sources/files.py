@@ -5,12 +5,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_LONGEST_FIRST_LINE = 1 << 16
+
 
 class Folder:
     """A folder on a Hadoop file system. Files in it are only ever added, never changed or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._path_class(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -40,6 +43,17 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self, name: str) -> str:
+        """The first line of a text file, which may be compressed, without a byte order mark."""
+        stream = self._file_system.open(self._child(name))
+        try:
+            codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._file_system.getConf())
+            codec = codecs.getCodec(self._child(name))
+            start = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(_LONGEST_FIRST_LINE))
+        finally:
+            stream.close()
+        return b"".join(start.splitlines()[:1]).decode("utf-8-sig", errors="replace")
+
     def add_text(self, name: str, text: str) -> None:
         self.add_bytes(name, text.encode())
 

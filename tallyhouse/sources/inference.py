@@ -4,6 +4,8 @@ Every value is looked at, in one aggregation. Spark's own inference is too eager
 number and "17:05" as today's date, and gives ids 32 bits until a later file outgrows them.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -11,6 +13,8 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
+    FractionalType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -35,6 +39,7 @@ _ISO_MOMENT = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d
 _TIME_ZONE = r"^.{16}[:.\d]*[Z+-]"
 _LONG_DIGITS = 18
 _DECIMAL_DIGITS = 38
+_LASTING_SCALE = 12
 
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:
@@ -69,12 +74,53 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     return StructType([StructField(profile.column_name, _storage_type(profile)) for profile in profiles])
 
 
+def infer_lasting_types(rows: DataFrame) -> dict[str, DataType]:
+    """For each column of an all-text table, a type of its kind that leaves room for the values of later files."""
+    return {profile.column_name: _lasting_type(profile) for profile in profile_text_columns(rows).collect()}
+
+
+def kind_of(data_type: DataType) -> str:
+    """Whether a type holds values of the kind 'integer', 'fraction', 'temporal' or 'text'."""
+    if isinstance(data_type, IntegralType) or (isinstance(data_type, DecimalType) and data_type.scale == 0):
+        return "integer"
+    if isinstance(data_type, FractionalType):
+        return "fraction"
+    return "temporal" if isinstance(data_type, (DateType, TimestampType, TimestampNTZType)) else "text"
+
+
+def profile_stored_columns(rows: DataFrame) -> DataFrame:
+    """One row per column of a typed table: its ``stored_kind``, its counts, and the sum of its values if numbers."""
+
+    def profile(column: StructField) -> Column:
+        values, kind = header_column(column.name), kind_of(column.dataType)
+        exact = values.cast("decimal(28,0)") if isinstance(column.dataType, IntegralType) else values
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.lit(kind).alias("stored_kind"),
+            F.count("*").alias("row_count"),
+            F.count(values).alias("filled_rows"),
+            (F.try_sum(exact) if kind in ("integer", "fraction") else F.lit(None)).cast("double").alias("value_sum"),
+        )
+
+    return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+
+
+def misfits(rows: DataFrame, types: Mapping[str, DataType]) -> dict[str, str]:
+    """The text columns that hold a value which their type would change, each with such a value."""
+    examples = [
+        F.min(F.when(_is_misfit(header_column(name), data_type), header_column(name))).alias(name)
+        for name, data_type in types.items()
+        if data_type != StringType()
+    ]
+    return {name: text for name, text in rows.agg(*examples).first().asDict().items() if text} if examples else {}
+
+
 def parse_text_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give an all-text table its inferred types, failing on any value that its type would change.
+    """Give text columns their inferred types, failing on any value that its type would change.
 
     Empty text is null in a typed column.
     """
-    return rows.select(*[_parsed(header_column(field.name), field.dataType).alias(field.name) for field in schema])
+    return rows.withColumns({field.name: _parsed(header_column(field.name), field.dataType) for field in schema})
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -85,14 +131,23 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def _parsed(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
         return text
-    value = (_with_seconds(text) if data_type == TimestampType() else text).try_cast(data_type)
-    misfit = value.isNull()
+    failure = F.raise_error(F.concat(text, F.lit(f" doesn't fit the type {data_type.simpleString()}")))
+    return F.when(_is_misfit(text, data_type), failure).otherwise(_cast(text, data_type))
+
+
+def _cast(text: Column, data_type: DataType) -> Column:
+    return (_with_seconds(text) if data_type == TimestampType() else text).try_cast(data_type)
+
+
+def _is_misfit(text: Column, data_type: DataType) -> Column:
+    value = _cast(text, data_type)
+    shapes = _DATE | _LOCAL_TIME if data_type == TimestampNTZType() else _KINDS[kind_of(data_type)]
+    misfit = value.isNull() | (_shape(text).bitwiseAND(shapes) == 0)
     if isinstance(data_type, DecimalType):
         misfit |= text.rlike(rf"\.\d{{{data_type.scale}}}0*[1-9]")
     elif data_type == DateType():
         misfit |= value.cast("string") != text
-    failure = F.raise_error(F.concat(text, F.lit(f" doesn't fit the type {data_type.simpleString()}")))
-    return F.when(text != "", F.when(misfit, failure).otherwise(value))
+    return (text != "") & misfit
 
 
 def _shape(value: Column) -> Column:
@@ -134,3 +189,15 @@ def _storage_type(profile: Row) -> DataType:
     if profile.whole_digits + profile.scale <= _DECIMAL_DIGITS:
         return DecimalType(_DECIMAL_DIGITS, profile.scale)
     return StringType()
+
+
+def _lasting_type(profile: Row) -> DataType:
+    if profile.inferred_kind == "text" or profile.whole_digits > _DECIMAL_DIGITS:
+        return StringType()
+    if profile.inferred_kind == "temporal":
+        return TimestampType() if profile.shapes & _ZONED_TIME else TimestampNTZType()
+    if profile.inferred_kind == "integer":
+        return LongType() if profile.whole_digits <= _LONG_DIGITS else DecimalType(_DECIMAL_DIGITS, 0)
+    scale = max(profile.scale, _LASTING_SCALE)
+    is_exact = not profile.shapes & _SCIENTIFIC and profile.whole_digits + scale <= _DECIMAL_DIGITS
+    return DecimalType(_DECIMAL_DIGITS, scale) if is_exact else DoubleType()

@@ -1,19 +1,30 @@
 """Finding and reading the CSV files that have landed for a source table."""
 
+import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.model import Source
-from tallyhouse.sources.csv import read_csv, read_csv_as_text
+from tallyhouse.sources.csv import read_csv, read_csv_with_faults, read_headings
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import materialize
+
+_OPEN_FILES = 16
 
 
 class MissingColumns(ValueError):
     """The landed files lack a column of their table."""
 
 
+class WrongHeader(ValueError):
+    """A landed file has other columns than the rest, or has them in another order."""
+
+
 def landed_files(spark: SparkSession, landing: str, source: Source) -> Folder:
     """The file ``<landing>/<table>.csv`` or the folder ``<landing>/<table>``, under any of the table's names."""
     paths = [f"{landing}/{name}{suffix}" for name in (source.name, *source.aliases) for suffix in ("", ".csv")]
@@ -32,17 +43,51 @@ def column_name(heading: str) -> str:
 def landed_schema(headings: list[str], source: Source) -> StructType:
     """The names and declared types of a file's columns. A column that the source doesn't declare is text."""
     names = [column_name(heading) for heading in headings]
-    missing = [name for name in source.columns if name not in names]
+    missing = [name for name in source.columns or [source.key] if name not in names]
     if missing:
         raise MissingColumns(f"The files of {source.name} lack {missing}; their header is {headings}")
     declared = {field.name: field.dataType for field in source.feed_schema}
     return StructType([StructField(name, declared.get(name, StringType())) for name in names])
 
 
-def read_landed(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Landed CSV in its declared types, with the declared columns first, in whatever order the files have them."""
-    headings = read_csv_as_text(spark, path).columns
+@dataclass(frozen=True)
+class Landed:
+    """The ``rows`` of landed files, and the ``fault`` and ``raw_line`` of those ``rejected``, if any could be."""
+
+    rows: DataFrame
+    rejected: DataFrame | None = None
+
+
+def read_landed(spark: SparkSession, path: str, source: Source, reject_bad_lines: bool = False) -> Landed:
+    """Landed CSV in its declared types, with the declared columns first, in whatever order the files have them.
+
+    A line with the wrong number of fields or an unfit value fails the read, unless such lines are to be rejected.
+    """
+    headings = read_headings(spark, path)
     schema = landed_schema(headings, source)
     as_headed = StructType([StructField(heading, field.dataType) for heading, field in zip(headings, schema)])
-    rows = read_csv(spark, path, as_headed).toDF(*schema.names)
-    return rows.select(*source.columns, *[name for name in schema.names if name not in source.columns])
+    columns = dict.fromkeys([*source.columns, *schema.names])
+    if not reject_bad_lines:
+        return Landed(read_csv(spark, path, as_headed).toDF(*schema.names).select(*columns))
+    if check_headings(spark, path, headings):
+        raise WrongHeader(f"Some files of {source.name} have further columns after {headings}")
+    records = materialize(read_csv_with_faults(spark, path, as_headed).toDF(*schema.names, "_fault", "_raw_line"))
+    rejected = records.where("_fault IS NOT NULL").selectExpr("_fault AS fault", "_raw_line AS raw_line")
+    return Landed(records.where("_fault IS NULL").select(*columns), rejected)
+
+
+def check_headings(spark: SparkSession, path: str, headings: list[str]) -> bool:
+    """Raise unless every file's header starts with these headings, and say whether some go on after them.
+
+    Spark checks headers only in a strict read. This is for the others, and opens each file for its first line alone.
+    """
+
+    def is_wider(address: str) -> bool:
+        folder, _, name = unquote(address).rpartition("/")
+        found = next(csv.reader([Folder(spark, folder).first_line(name)]), None) or headings
+        if list(map(column_name, found[: len(headings)])) != list(map(column_name, headings)):
+            raise WrongHeader(f"The header of {address} is {found}, which doesn't start with {headings}")
+        return len(found) > len(headings)
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return any(list(pool.map(is_wider, spark.read.text(path, recursiveFileLookup=True).inputFiles())))

@@ -1,5 +1,7 @@
 """Ways to divide a stored table so that a change rewrites only a part of it."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,16 @@ from tallyhouse.sizing import task_loads
 
 NO_VALUE = "none"
 
-# Together these hold nine trillion consecutive ids before two ranges share a partition.
+# Until a width has been fitted. Together these hold nine trillion consecutive ids before two ranges share a partition.
 KEY_RANGE_BITS = 31
 MAX_KEY_RANGES = 4096
 
+# A table gets a dozen ranges or up to twice that: fewer if they would be tiny, and more if they would be huge.
+_USUAL_RANGES, _MOST_FITTED_RANGES = 12, 256
+_LEAST_RANGE_ROWS, _MOST_RANGE_ROWS = 1_000, 50_000_000
+_STRAY_SHARE = 0.001
+_GROWTH = 4
+
 _WRITERS_PER_KEY_RANGE = 32
 _STRIPE_BITS = 14
 _FEW_TASKS = 8
@@ -44,6 +52,33 @@ class Partitioning:
         return rows.withColumn("_gather", self.gather_by).hint("rebalance", "_gather").drop("_gather")
 
 
+@dataclass(frozen=True)
+class FittedKeyRanges:
+    """``by_key_range``, with a width that the table works out from its keys whenever it is written whole.
+
+    ``rows`` and ``ranges`` say what it held at that time.
+    """
+
+    key: str
+    bits: int = KEY_RANGE_BITS
+    rows: int = 0
+    ranges: int = 0
+
+    def fit_to(self, rows: DataFrame) -> "FittedKeyRanges":
+        """A few stray ids at either end don't widen the ranges of all others."""
+        key = F.col(self.key).try_cast("long")
+        count, ends = rows.agg(F.count("*"), F.percentile_approx(key, [_STRAY_SHARE, 1 - _STRAY_SHARE], 2_000)).first()
+        usual = min(_USUAL_RANGES, count // _LEAST_RANGE_ROWS)
+        wanted = min(max(usual, count // _MOST_RANGE_ROWS), _MOST_FITTED_RANGES)
+        width = (ends[1] - ends[0] + 1) / wanted if wanted and ends else 2**62
+        return FittedKeyRanges(self.key, min(max(math.floor(math.log2(width)), 0), 62), count)
+
+    def is_outgrown(self, ranges: int, written_rows: int) -> bool:
+        """Whether the table has grown so much that rewriting it once with a new width costs little by comparison."""
+        many_more_ranges = ranges > _GROWTH * max(self.ranges, _USUAL_RANGES)
+        return many_more_ranges or written_rows > _GROWTH * max(self.rows, _LEAST_RANGE_ROWS)
+
+
 def by_value(value: Column) -> Partitioning:
     """One partition per value of a calendar expression, such as the month."""
     return Partitioning(value, gather_by=value)
@@ -54,12 +89,19 @@ def by_key_range(key: str, bits: int = KEY_RANGE_BITS) -> Partitioning:
 
     The ranges wrap around, which bounds the number of partitions however scattered the ids are.
     """
-    key_range = F.pmod(F.shiftright(F.col(key).cast("long"), bits), MAX_KEY_RANGES)
+    number = F.col(key).try_cast("long")
+    key_range = F.pmod(F.shiftright(number, bits), MAX_KEY_RANGES)
     # Writers take whole stripes of ids, which keeps an order's lines together for compression and partial sums.
-    writer = F.pmod(F.shiftright(key, _STRIPE_BITS), _WRITERS_PER_KEY_RANGE)
+    writer = F.pmod(F.shiftright(number, _STRIPE_BITS), _WRITERS_PER_KEY_RANGE)
     return Partitioning(key_range, key_range * _WRITERS_PER_KEY_RANGE + writer, key, f"by {bits}-bit ranges of {key}")
 
 
+def by_hash(columns: Sequence[str], buckets: int = 16) -> Partitioning:
+    """For groups without a natural order: a change to a few of them rewrites a few buckets."""
+    bucket = F.pmod(F.xxhash64(*columns), buckets)
+    return Partitioning(bucket, gather_by=bucket, scheme=f"in {buckets} buckets of {', '.join(columns)}")
+
+
 def by_write(label: int | str) -> Partitioning:
     """All rows of one write form the partition ``label``, without a shuffle."""
     return Partitioning(F.lit(label))

@@ -5,10 +5,12 @@ see the old table or the new one, and a job that dies halfway leaves nothing to
 assumed. No file is ever deleted here; ``Table.unused_folders`` lists what may go.
 """
 
+import copy
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -19,13 +21,18 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.partitioning import KEY_RANGE_BITS, Partitioning, by_key_range
+from tallyhouse.sources.partitioning import FittedKeyRanges, Partitioning, by_key_range
 from tallyhouse.sources.scratch import scratch_folder
 
 RAW, ENRICHED, MARTS, OPERATIONS = "bronze", "silver", "gold", "ops"
 
 # A file stream skips files that are much older than the newest one it has seen, unless it is told otherwise.
 EVERY_FILE = {"maxFileAge": "36500d"}
+# A backfill is taken in several batches, so that a failure doesn't start it over.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 << 30)}
+
+# Columns whose names start like this are a writer's bookkeeping. Readers and the catalog don't see them.
+HIDDEN = "__"
 
 MAX_FOLDERS_PER_PARTITION = 32
 
@@ -33,6 +40,10 @@ _WHOLE = "whole"
 _LABEL = "partition_label"
 _VERSIONS = "versions"
 _SCHEMA = "schema.json"
+_GENERATIONS = "generations"
+_PARTS = "parts"
+
+Layout = Partitioning | FittedKeyRanges | None
 
 
 @dataclass(frozen=True)
@@ -40,7 +51,8 @@ class Snapshot:
     """One version of a table.
 
     ``folders`` maps each data folder to its partition. ``stamp`` is the writer's name for the input that made this
-    version, by which a restarted job knows that it has been applied. ``notes`` are the writer's own.
+    version, by which a restarted job knows that it has been applied. ``notes`` are the writer's own. ``fit`` holds the
+    table's ``FittedKeyRanges``, if it has them.
     """
 
     version: int
@@ -50,6 +62,7 @@ class Snapshot:
     written_rows: int
     stamp: str | None
     notes: Mapping
+    fit: Mapping | None = None
 
 
 class _Named:
@@ -60,7 +73,6 @@ class _Named:
         self.qualified_name = f"{self.namespace}.{name}"
         self._layer_path = f"{warehouse.root}/{layer}"
         self.path = f"{self._layer_path}/{name}"
-        self.checkpoint = f"{self.path}/checkpoint"
         self._folder = Folder(self.spark, self.path)
 
     def _refuse_if_present(self, entry: str) -> None:
@@ -71,15 +83,21 @@ class _Named:
 class Table(_Named):
     """A table that is replaced whole or partition by partition. Reading it needs no ``partitioning``."""
 
-    def __init__(self, warehouse: "Warehouse", layer: str, name: str, partitioning: Partitioning | None = None):
+    def __init__(self, warehouse: "Warehouse", layer: str, name: str, partitioning: Layout = None):
         super().__init__(warehouse, layer, name)
-        self.partitioning = partitioning
-        self._scheme = partitioning.scheme if partitioning else _WHOLE
+        self.checkpoint = f"{self.path}/checkpoint"
+        self._layout = partitioning
         self._pointers = Folder(self.spark, f"{self.path}/{_VERSIONS}")
 
-    def snapshot(self) -> Snapshot | None:
-        """The current version, or None if the table has never been written."""
-        name = self._pointers.last_name("*.json")
+    @property
+    def partitioning(self) -> Partitioning | None:
+        if not isinstance(self._layout, FittedKeyRanges):
+            return self._layout
+        return by_key_range(self._layout.key, self._fitted(self.snapshot()).bits)
+
+    def snapshot(self, version: int | None = None) -> Snapshot | None:
+        """The current version or an earlier one, or None if the table has never been written."""
+        name = self._pointers.last_name(f"{version:010d}.json" if version else "*.json")
         if name is None:
             return None
         pointer = json.loads(self._pointers.read_text(name))
@@ -93,57 +111,86 @@ class Table(_Named):
         snapshot = self.snapshot()
         return stamp is not None and snapshot is not None and snapshot.stamp == stamp
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, with_hidden: bool = False) -> DataFrame:
         """The current rows, or those of some partitions. Later writes don't change what the DataFrame returns."""
         snapshot = self.snapshot()
         if snapshot is None:
             raise FileNotFoundError(f"{self.qualified_name} has not been written to {self.path}")
         wanted = [folder for folder, label in snapshot.folders.items() if partitions is None or label in partitions]
-        return self.spark.read.schema(snapshot.schema).parquet(*map(self._data_path, wanted))
+        return self._read_folders(snapshot.schema if with_hidden else _visible(snapshot.schema), wanted)
 
     def read_or_empty(self, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """``read``, giving no rows in the columns of ``like`` until the table exists."""
-        return self.read(partitions) if self.exists() else like.limit(0)
+        """``read`` for a writer: with hidden columns, and with no rows in those of ``like`` until the table exists."""
+        return self.read(partitions, with_hidden=True) if self.exists() else like.limit(0)
+
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the folders that left the table after an earlier version, and of those that entered it.
+
+        Gives None if none did, and raises ``FileNotFoundError`` if that version can't be compared any more.
+        """
+        earlier, current = self.snapshot(version), self.snapshot()
+        left, entered = earlier.folders.keys() - current.folders, current.folders.keys() - earlier.folders
+        same_columns = earlier.schema.simpleString() == current.schema.simpleString()
+        if not (same_columns and all(Folder(self.spark, self._data_path(folder)).exists() for folder in left)):
+            raise FileNotFoundError(f"Version {version} of {self.qualified_name} is gone or has other columns")
+        if not (left or entered):
+            return None
+        return self._read_folders(current.schema, left), self._read_folders(current.schema, entered)
+
+    def is_stored_as_declared(self) -> bool:
+        """Whether the table exists in the partitions that it was opened with, so that they can be replaced singly."""
+        return self.exists() and self.snapshot().scheme == _scheme_of(self.partitioning)
 
     @property
     def partition_label(self) -> Column:
         """The partition of a row. A table without partitioning has just one."""
-        return self.partitioning.label if self.partitioning else F.lit(_WHOLE)
+        return self.partitioning.label if self._layout else F.lit(_WHOLE)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
-        if self.partitioning is None:
+        if self._layout is None:
             return {_WHOLE}
         return {row[0] for row in rows.select(self.partition_label).distinct().collect()}
 
-    def replace(self, rows: DataFrame, stamp: str | None = None) -> Snapshot:
-        """Create the table, or replace all of it."""
-        return self._store(rows, {}, stamp, {})
+    def replace(
+        self,
+        rows: DataFrame,
+        stamp: str | None = None,
+        notes: Mapping | None = None,
+        keys_from: DataFrame | None = None,
+    ) -> Snapshot:
+        """Create the table, or replace all of it. Key ranges are fitted to ``keys_from``, by default to the rows."""
+        fitted = self._layout.fit_to(keys_from or rows) if isinstance(self._layout, FittedKeyRanges) else None
+        return self._store(rows, {}, stamp, notes or {}, fitted)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], stamp: str | None = None, notes: Mapping | None = None
     ) -> Snapshot:
         """Empty the given partitions and add ``rows``, in one step. The files of other partitions stay as they are.
 
-        A partition that gains rows and already consists of many folders is rewritten as one.
+        A partition that gains rows and already consists of many folders is rewritten as one. A table that has outgrown
+        its key ranges is rewritten whole.
         """
         current = self.snapshot()
         if current is None:
-            return self._store(rows, {}, stamp, notes or {})
-        if current.scheme != self._scheme:
-            raise ValueError(f"{self.qualified_name} is stored {current.scheme}, not {self._scheme}")
+            return self.replace(rows, stamp, notes)
+        if current.scheme != (scheme := _scheme_of(self.partitioning)):
+            raise ValueError(f"{self.qualified_name} is stored {current.scheme}, not {scheme}")
         if rows.schema.simpleString() != current.schema.simpleString():
             raise ValueError(f"{self.qualified_name} holds {current.schema.simpleString()}, unlike the new rows")
 
-        most_folders = MAX_FOLDERS_PER_PARTITION if self.partitioning else 1
+        most_folders = MAX_FOLDERS_PER_PARTITION if self._layout else 1
         folder_counts = Counter(label for label in current.folders.values() if label not in partitions)
+        fitted = self._fitted(current)
+        if fitted and fitted.is_outgrown(len(set(current.folders.values())), current.written_rows):
+            return self.replace(rows.union(self.read(folder_counts, with_hidden=True)), stamp, notes)
         crowded = {label for label, count in folder_counts.items() if count >= most_folders}
         if crowded:
             crowded &= self.partitions_of(rows)
-            rows = rows.union(self.read(crowded))
+            rows = rows.union(self.read(crowded, with_hidden=True))
         rewritten = {*partitions, *crowded}
         kept = {folder: label for folder, label in current.folders.items() if label not in rewritten}
-        return self._store(rows, kept, stamp, notes or {})
+        return self._store(rows, kept, stamp, notes or {}, fitted)
 
     def append(self, rows: DataFrame, stamp: str | None = None) -> Snapshot:
         """Add rows. Only a partitioned table can do so without being rewritten."""
@@ -170,22 +217,34 @@ class Table(_Named):
                 unused.append(write)
         return [self._data_path(folder) for folder in unused]
 
-    def _store(self, rows: DataFrame, kept: dict[str, str], stamp: str | None, notes: Mapping) -> Snapshot:
+    def _fitted(self, snapshot: Snapshot | None) -> FittedKeyRanges | None:
+        if not isinstance(self._layout, FittedKeyRanges):
+            return None
+        return FittedKeyRanges(**snapshot.fit) if snapshot and snapshot.fit else self._layout
+
+    def _read_folders(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._data_path, folders))
+
+    def _store(
+        self, rows: DataFrame, kept: dict[str, str], stamp: str | None, notes: Mapping, fitted: FittedKeyRanges | None
+    ) -> Snapshot:
         current = self.snapshot()
         if current is None:
             self._refuse_if_present(_SCHEMA)
         version = current.version + 1 if current else 1
         write = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        written_rows = self._write_files(rows, self._data_path(write))
-        added = self._partition_folders(write) if self.partitioning else {write: _WHOLE}
-        return self._commit(Snapshot(version, rows.schema, self._scheme, kept | added, written_rows, stamp, notes))
+        partitioning = by_key_range(fitted.key, fitted.bits) if fitted else self._layout
+        labelled = partitioning.gather(rows).withColumn(_LABEL, partitioning.label) if partitioning else rows
+        written_rows = self._write_files(labelled, self._data_path(write))
+        folders = kept | (self._partition_folders(write) if partitioning else {write: _WHOLE})
+        fit = fitted and vars(fitted) | {"ranges": fitted.ranges or len(folders)}
+        scheme = _scheme_of(partitioning)
+        return self._commit(Snapshot(version, rows.schema, scheme, folders, written_rows, stamp, notes, fit))
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
-        if self.partitioning:
-            rows = self.partitioning.gather(rows).withColumn(_LABEL, self.partition_label)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.parquet(path, partitionBy=_LABEL if self.partitioning else None)
+        writer.parquet(path, partitionBy=_LABEL if self._layout else None)
         return written.get["rows"]
 
     def _commit(self, snapshot: Snapshot) -> Snapshot:
@@ -197,11 +256,12 @@ class Table(_Named):
     def _register(self, snapshot: Snapshot) -> None:
         folders = [self._data_path(folder) for folder in snapshot.folders]
         catalog.create_namespace(self.spark, self.namespace, self._layer_path)
+        schema = _visible(snapshot.schema)
         if snapshot.scheme == _WHOLE:
-            catalog.point_to_folder(self.spark, self.namespace, self.name, snapshot.schema, folders[0])
+            catalog.point_to_folder(self.spark, self.namespace, self.name, schema, folders[0])
         else:
             catalog.point_to_folders(
-                self.spark, self.namespace, self.name, snapshot.schema, self.path, folders, snapshot.version
+                self.spark, self.namespace, self.name, schema, self.path, folders, snapshot.version
             )
 
     def _partition_folders(self, write: str) -> dict[str, str]:
@@ -213,46 +273,85 @@ class Table(_Named):
 
 
 class AppendOnlyTable(_Named):
-    """A table that one stream appends to. Spark's file sink stores each batch once and hides unfinished ones."""
+    """A table that one stream appends to. Spark's file sink stores each batch once and hides unfinished ones.
+
+    To be rebuilt, it gets a new ``generation`` of files and progress, to which it switches once that has caught up.
+    """
 
     def __init__(self, warehouse: "Warehouse", layer: str, name: str):
         super().__init__(warehouse, layer, name)
-        self._data = f"{self.path}/data"
+        self._generations = Folder(self.spark, f"{self.path}/{_GENERATIONS}")
+        self._draft: str | None = None
+
+    @property
+    def generation(self) -> str:
+        """The suffix of the current files' names, which is empty until the first rebuild."""
+        pointer = self._generations.last_name("[0-9]*")
+        return self._draft or (self._generations.read_text(pointer) if pointer else "")
 
     def exists(self) -> bool:
-        return _SCHEMA in self._folder.names()
+        return _SCHEMA + self.generation in self._folder.names()
 
     def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA)))
+        return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA + self.generation)))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends the stream here, with its progress saved beside the data."""
         if not self.exists():
             self._refuse_if_present(_VERSIONS)
-            self._folder.add_text(_SCHEMA, stream.schema.json())
-        return stream.writeStream.format("parquet").options(path=self._data, checkpointLocation=self.checkpoint)
+            self._folder.add_text(_SCHEMA + self.generation, stream.schema.json())
+        writer = stream.writeStream.format("parquet").partitionBy(*_parts_by_column(stream.schema))
+        return writer.options(path=self._data, checkpointLocation=f"{self.path}/checkpoint{self.generation}")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema()).parquet(self._data)
 
     def read_stream(self) -> DataFrame:
         """The table as a stream, of which each run sees only the rows appended since its last."""
-        return self.spark.readStream.schema(self.schema()).options(**EVERY_FILE).parquet(self._data)
+        return self.spark.readStream.schema(self.schema()).options(**EVERY_FILE, **BOUNDED_BATCHES).parquet(self._data)
+
+    @contextmanager
+    def rebuilding(self) -> Iterator["AppendOnlyTable"]:
+        """An empty draft of the table, which takes its place if the block succeeds. Until then no reader sees it."""
+        draft = copy.copy(self)
+        draft._draft = f"-{uuid.uuid4().hex[:12]}"
+        yield draft
+        self._generations.add_text(f"{len(self._generations.names()) + 1:010d}", draft.generation)
+        self.register()
 
     def register(self) -> None:
-        """Enter the table in the session's catalog, or let the entry see what was appended."""
+        """Enter the table and its parts in the session's catalog, or let the entries see what was appended."""
+        if self._draft:
+            return
+        schema = self.schema()
         catalog.create_namespace(self.spark, self.namespace, self._layer_path)
-        catalog.point_to_folder(self.spark, self.namespace, self.name, self.schema(), self._data)
+        catalog.point_to_folder(self.spark, self.namespace, self.name, schema, self._data)
+        for column, parts in _parts_by_column(schema).items():
+            for part in parts:
+                catalog.point_to_part(self.spark, self.namespace, self.name, column, part)
+
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data{self.generation}"
+
+
+def in_parts(stream: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Let an ``AppendOnlyTable`` keep each row in the first part whose condition it meets, and name it ``table_name``.
+
+    A part has its own folder and catalog entry, like a table. But one commit covers them all, so a row is never in two.
+    """
+    part = F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])
+    return stream.select("*", part.alias("table_name", metadata={_PARTS: list(conditions)}))
 
 
 class Warehouse:
     """The tables under ``root``, in one catalog namespace per layer.
 
     ``prefix`` goes in front of the namespaces' names, so that several warehouses can share a catalog.
-    ``key_range_bits`` sets the size of keyed tables' partitions, and must stay the same once they are written.
+    Keyed tables fit their ranges to their keys, unless ``key_range_bits`` fixes the width for all of them for good.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", key_range_bits: int = KEY_RANGE_BITS):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", key_range_bits: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root).absolute_path()
         self.prefix = prefix
@@ -263,12 +362,13 @@ class Warehouse:
         """An empty warehouse in scratch space, with namespaces of its own."""
         return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"tmp_{uuid.uuid4().hex[:12]}_")
 
-    def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
+    def table(self, layer: str, name: str, partitioning: Layout = None) -> Table:
         return Table(self, layer, name, partitioning)
 
     def keyed_table(self, layer: str, name: str, key: str) -> Table:
         """A table stored by ranges of an integer key."""
-        return self.table(layer, name, by_key_range(key, self.key_range_bits))
+        bits = self.key_range_bits
+        return self.table(layer, name, FittedKeyRanges(key) if bits is None else by_key_range(key, bits))
 
     def append_only(self, layer: str, name: str) -> AppendOnlyTable:
         return AppendOnlyTable(self, layer, name)
@@ -287,3 +387,15 @@ class Warehouse:
         """Enter every table in the catalog, for a session that has no lasting metastore."""
         for table in self.tables():
             table.register()
+
+
+def _scheme_of(partitioning: Partitioning | None) -> str:
+    return partitioning.scheme if partitioning else _WHOLE
+
+
+def _visible(schema: StructType) -> StructType:
+    return StructType([column for column in schema if not column.name.startswith(HIDDEN)])
+
+
+def _parts_by_column(schema: StructType) -> dict[str, list[str]]:
+    return {column.name: column.metadata[_PARTS] for column in schema if _PARTS in column.metadata}

@@ -6,30 +6,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_revenue
-from tallyhouse.model import ARRIVAL_ORDER, RULES
+from tallyhouse.model import ARRIVAL_ORDER, RULES, STREAM_QUARANTINES
 from tallyhouse.operators.changes import latest_per_group
-from tallyhouse.operators.joins import stack, stack_named
+from tallyhouse.operators.joins import Salt, stack, stack_named
 from tallyhouse.operators.merge import WriteResult
-from tallyhouse.operators.quality import Rule, flag_failures
+from tallyhouse.operators.quality import FAILED_RULES, Rule, flag_failures
 from tallyhouse.plans.validation import rule_counts_table
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import ENRICHED, Table, Warehouse
-from tallyhouse.streaming.runner import accumulate, append_and_count, for_each_batch
+from tallyhouse.sources.warehouse import ENRICHED, AppendOnlyTable, Table, Warehouse, in_parts
+from tallyhouse.streaming.runner import (
+    accumulate,
+    append_stream,
+    count_appended,
+    for_each_batch,
+    has_followed,
+    rebuild_from,
+)
 
 
-def append_checked(warehouse: Warehouse, name: str, enriched: DataFrame) -> WriteResult:
+def checked_table(warehouse: Warehouse, name: str, quarantine: bool = False) -> AppendOnlyTable:
+    """All rows of an enriched stream. With a quarantine, the passing ones are the part that has the plain name."""
+    return warehouse.append_only(ENRICHED, f"{name}_checked" if quarantine else name)
+
+
+def append_checked(
+    warehouse: Warehouse, name: str, enriched: DataFrame, quarantine: bool = False, rebuild: bool = False
+) -> WriteResult:
     """Append an enriched stream to its table, every row with the rules it breaks, and update the table's rule counts.
 
-    The counts follow the stored table rather than the input, so they agree with it after any restart.
+    With ``rebuild``, the stream is read from its start and replaces the table. The counts follow the stored table
+    rather than the input, so they agree with it after any restart.
     """
-    table = warehouse.append_only(ENRICHED, name)
-    result = append_and_count(flag_failures(enriched, RULES[name]), table)
-    track_rule_counts({name: table.read_stream()}, rule_counts_table(warehouse, name))
+    if checked_table(warehouse, name, not quarantine).exists():
+        raise ValueError(f"{name} is stored {'without' if quarantine else 'with'} a quarantine, and must stay so")
+    table, rows = checked_table(warehouse, name, quarantine), flag_failures(enriched, RULES[name])
+    if quarantine:
+        rows = in_parts(rows, {name: F.isnull(FAILED_RULES), STREAM_QUARANTINES[name]: F.lit(True)})
+    if rebuild and table.exists():
+        result = rebuild_from(rows, table)
+    else:
+        result = count_appended(table, lambda: append_stream(rows, table))
+    track_rule_counts({name: table.read_stream()}, rule_counts_table(warehouse, name), generation=table.generation)
     return result
 
 
-def track_rule_counts(streams: Mapping[str, DataFrame], counts: Table, by: Sequence[str] = ()) -> None:
-    """Keep pass and fail counts per enriched table, rule and value of ``by``."""
+def track_rule_counts(
+    streams: Mapping[str, DataFrame], counts: Table, by: Sequence[str] = (), generation: str = ""
+) -> None:
+    """Keep pass and fail counts per enriched table, rule and value of ``by``. A new ``generation`` starts from zero."""
 
     def outcomes(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         verdicts = [F.struct(F.lit(rule.name).alias("rule_name"), rule.fails.alias("fails")) for rule in rules]
@@ -39,29 +63,39 @@ def track_rule_counts(streams: Mapping[str, DataFrame], counts: Table, by: Seque
     tallies = {"passed_rows": F.count_if(~F.col("fails")), "failed_rows": F.count_if("fails")}
 
     def add(batch: DataFrame, stamp: str) -> None:
-        accumulate(counts, batch.groupBy(*keys).agg(*[tallies[name].alias(name) for name in tallies]), keys, stamp)
+        counted = batch.groupBy(*keys).agg(*[tallies[name].alias(name) for name in tallies])
+        if has_followed(counts, generation):
+            accumulate(counts, counted, keys, stamp)
+        else:
+            counts.replace(counted, stamp)
 
-    for_each_batch(stack_named({name: outcomes(rows, RULES[name]) for name, rows in streams.items()}), counts, add)
+    verdicts = stack_named({name: outcomes(rows, RULES[name]) for name, rows in streams.items()})
+    for_each_batch(verdicts, counts, add, generation)
 
 
-def price_on_arrival(lines: DataFrame, products: DataFrame, product_feed: DataFrame) -> DataFrame:
+def price_on_arrival(
+    lines: DataFrame, products: DataFrame, product_feed: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Give each delivered line the product row that was current in its delivery.
 
     A product has one version per delivery at most, and the versions' spans don't overlap. So a line finds one match
-    at most, and the same one however many later deliveries have landed since.
+    at most, and the same one however many later deliveries have landed since. A stream can't be looked at
+    beforehand, so the bestsellers are spread over many tasks if stored lines are given as ``keys_from``.
     """
     columns = ("product_id", "product_name", "price")
     delivered = product_feed.where(F.isnotnull("product_id")).select(*columns, *ARRIVAL_ORDER)
     rows = stack([products.select(*columns), latest_per_group(delivered, ["product_id", "delivery_no"], ARRIVAL_ORDER)])
     versions = rows.select(
-        F.col("product_id").alias("version_of"),
+        "product_id",
         F.col("delivery_no").alias("since"),
         F.lead("delivery_no").over(Window.partitionBy("product_id").orderBy("delivery_no")).alias("until"),
         "product_name",
         "price",
     )
-    is_current = F.expr(
-        "product_id = version_of AND (since IS NULL OR since <= delivery_no) AND (until IS NULL OR delivery_no < until)"
-    )
-    priced = lines.join(materialize(versions), is_current, "left").drop("version_of", "since", "until")
-    return priced.withColumn("line_revenue", line_revenue())
+    salt = Salt.for_rows(keys_from or products.limit(0), "product_id")
+    same_product = [F.col(f"line.{key}") == F.col(f"version.{key}") for key in salt.join_keys]
+    is_current = F.expr("(since IS NULL OR since <= delivery_no) AND (until IS NULL OR delivery_no < until)")
+    spread, copied = salt.spread(lines, by="row_seq"), salt.copy_to_lanes(materialize(versions))
+    priced = spread.alias("line").join(copied.alias("version"), [*same_product, is_current], "left")
+    own = [f"line.{name}" for name in lines.columns]
+    return priced.select(*own, "product_name", "price", line_revenue().alias("line_revenue"))

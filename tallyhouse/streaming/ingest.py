@@ -1,8 +1,9 @@
 """Landing folders as streams, and the append-only raw tables that they fill."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,12 +11,12 @@ from pyspark.sql.types import StructType
 from tallyhouse.model import SOURCES, Source
 from tallyhouse.operators.merge import WriteResult
 from tallyhouse.plans.runs import TableRun, write_layer
-from tallyhouse.sources.csv import may_hold_line_breaks, read_csv_as_text, read_options, text_schema
+from tallyhouse.sources.csv import may_hold_line_breaks, read_headings, read_options, text_schema
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inference import infer_schema, parse_text_columns
-from tallyhouse.sources.landing import landed_files, landed_schema
-from tallyhouse.sources.warehouse import EVERY_FILE, RAW, AppendOnlyTable, Warehouse
-from tallyhouse.streaming.runner import append_and_count, append_stream, state_on_disk
+from tallyhouse.sources.landing import check_headings, landed_files, landed_schema
+from tallyhouse.sources.warehouse import BOUNDED_BATCHES, EVERY_FILE, RAW, AppendOnlyTable, Warehouse
+from tallyhouse.streaming.runner import append_stream, count_appended, state_on_disk
 
 ORIGIN = "landed_in"
 _SCHEMA_FILE = "schema.json"
@@ -28,7 +29,7 @@ def pinned_schema(spark: SparkSession, folder: str, infer_types: bool = False) -
     """
     store = Folder(spark, f"{folder}/_schema")
     if _SCHEMA_FILE not in store.names():
-        schema = infer_schema(spark, folder) if infer_types else read_csv_as_text(spark, folder).schema
+        schema = infer_schema(spark, folder) if infer_types else text_schema(read_headings(spark, folder))
         store.add_text(_SCHEMA_FILE, schema.json())
     return StructType.fromJson(json.loads(store.read_text(_SCHEMA_FILE)))
 
@@ -47,16 +48,39 @@ def stream_csv(
     ``ignore_extra_columns``, the schema is bound to each file's leading columns by position instead.
     """
     options = read_options(multi_line, check_header=not ignore_extra_columns) | EVERY_FILE
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
+    options |= {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else BOUNDED_BATCHES
     return spark.readStream.options(**options).csv(folder, schema=schema, recursiveFileLookup=True)
 
 
-def ingest_with_inferred_types(folder: str, table: AppendOnlyTable) -> None:
-    """Append a folder's new files in the types inferred on the first run. Columns added at the end are ignored."""
+def append_new_files(
+    folder: str,
+    headings: list[str],
+    table: AppendOnlyTable,
+    multi_line: bool = True,
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append a folder's new files as text. Their headers must start with ``headings``; further columns are ignored.
+
+    Spark can check a header only as a whole. So if it refuses one, the leading headings are checked here, and the
+    stream resumes with the columns bound by position.
+    """
+    schema = text_schema(headings)
+    try:
+        append_stream(shape(stream_csv(table.spark, folder, schema, multi_line)), table)
+    except StreamingQueryException:
+        if not check_headings(table.spark, folder, headings):
+            raise
+        append_stream(shape(stream_csv(table.spark, folder, schema, ignore_extra_columns=True)), table)
+
+
+def ingest_with_inferred_types(folder: str, table: AppendOnlyTable) -> DataFrame:
+    """Append a folder's new files exactly as received, and return the table in the types inferred on the first run.
+
+    A later value that doesn't fit its type is stored all the same. Only reading it in that type fails.
+    """
     schema = pinned_schema(table.spark, folder, infer_types=True)
-    text = stream_csv(table.spark, folder, text_schema(schema), may_hold_line_breaks(schema), ignore_extra_columns=True)
-    append_stream(parse_text_columns(text, schema), table)
+    append_new_files(folder, schema.names, table)
+    return parse_text_columns(table.read(), schema)
 
 
 def ingest_raw_layer(landing: str, warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> list[TableRun]:
@@ -67,8 +91,8 @@ def ingest_raw_layer(landing: str, warehouse: Warehouse, sources: Sequence[Sourc
     by_name = {source.name: source for source in sources}
 
     def ingest(name: str) -> WriteResult:
-        stream = _stream_source(warehouse.spark, landing, by_name[name])
-        return append_and_count(stream, warehouse.append_only(RAW, name))
+        table = warehouse.append_only(RAW, name)
+        return count_appended(table, lambda: _ingest_source(landing, by_name[name], table))
 
     return write_layer(warehouse, RAW, by_name, ingest)
 
@@ -82,12 +106,15 @@ def append_unseen_rows(stream: DataFrame, table: AppendOnlyTable) -> None:
         append_stream(stream.dropDuplicates(), table)
 
 
-def _stream_source(spark: SparkSession, landing: str, source: Source) -> DataFrame:
-    folder = landed_files(spark, landing, source).path
-    as_headed = pinned_schema(spark, folder)
-    declared = landed_schema(as_headed.names, source)
-    rows = stream_csv(spark, folder, as_headed, may_hold_line_breaks(declared))
-    if source.is_fact:
-        return rows.toDF(*declared.names)
-    origin = F.struct("_metadata.file_modification_time", "_metadata.file_path")
-    return rows.select("*", origin).toDF(*declared.names, ORIGIN)
+def _ingest_source(landing: str, source: Source, table: AppendOnlyTable) -> None:
+    folder = landed_files(table.spark, landing, source).path
+    headings = pinned_schema(table.spark, folder).names
+    declared = landed_schema(headings, source)
+
+    def named(rows: DataFrame) -> DataFrame:
+        if source.is_fact:
+            return rows.toDF(*declared.names)
+        origin = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+        return rows.select("*", origin).toDF(*declared.names, ORIGIN)
+
+    append_new_files(folder, headings, table, may_hold_line_breaks(declared), named)

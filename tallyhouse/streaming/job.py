@@ -1,5 +1,7 @@
 """The streaming job: new CSV files to append-only raw tables, checked enriched tables and recomputed marts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,20 @@ from tallyhouse.plans.enrich import enrich_items, enrich_orders
 from tallyhouse.plans.layers import replace_tables
 from tallyhouse.plans.marts import all_marts
 from tallyhouse.plans.runs import Run, write_layer
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import map_concurrently
+from tallyhouse.sources.scratch import ScratchScope, materialize
 from tallyhouse.sources.warehouse import ENRICHED, MARTS, RAW, Warehouse
-from tallyhouse.streaming.enrich import append_checked
+from tallyhouse.streaming.enrich import append_checked, checked_table
 from tallyhouse.streaming.ingest import ORIGIN, ingest_raw_layer
 
 
 def run_streaming(
-    landing: str, warehouse: Warehouse, latest_master_data: bool = False, valid_only: bool = False
+    landing: str,
+    warehouse: Warehouse,
+    latest_master_data: bool = False,
+    valid_only: bool = False,
+    quarantine: bool = False,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Bring all fifteen tables up to date with the files under ``landing``, and return the run's report.
 
@@ -36,25 +44,34 @@ def run_streaming(
 
     Raw tables have no key, so a customer or product that was sent twice matches twice. With ``latest_master_data``
     only its last row does. The enriched tables keep every row; with ``valid_only`` the marts skip the failing ones.
+    With ``quarantine``, which must be the same in every run, those go to two quarantine tables instead. ``rebuild``
+    enriches all raw facts anew, so that late master data reaches old rows.
     """
     run = Run(warehouse)
     table_runs = ingest_raw_layer(landing, warehouse)
 
-    raw = {source.name: _read_raw(warehouse, source, latest_master_data) for source in SOURCES}
-    streams = {
-        ENRICHED_ITEMS: enrich_items(raw[DETAILS.name], raw),
-        ENRICHED_ORDERS: enrich_orders(raw[ORDERS.name], raw),
-    }
-    table_runs += write_layer(warehouse, ENRICHED, streams, lambda name: append_checked(warehouse, name, streams[name]))
+    with ScratchScope(warehouse.spark):
+        rows = map_concurrently(warehouse.spark, partial(read_raw, warehouse, latest_only=latest_master_data), SOURCES)
+        raw = dict(zip((source.name for source in SOURCES), rows))
+        streams = {
+            ENRICHED_ITEMS: enrich_items(raw[DETAILS.name], raw),
+            ENRICHED_ORDERS: enrich_orders(raw[ORDERS.name], raw),
+        }
+        table_runs += write_layer(
+            warehouse,
+            ENRICHED,
+            streams,
+            lambda name: append_checked(warehouse, name, streams[name], quarantine, rebuild),
+        )
 
-    counted = F.isnull(FAILED_RULES) if valid_only else F.lit(True)
-    items, orders = (warehouse.append_only(ENRICHED, name).read().where(counted) for name in streams)
-    with all_marts(items, orders, products_per_header=False) as marts:
-        table_runs += replace_tables(warehouse, MARTS, marts)
+        counted = F.isnull(FAILED_RULES) if valid_only or quarantine else F.lit(True)
+        items, orders = (checked_table(warehouse, name, quarantine).read().where(counted) for name in streams)
+        with all_marts(items, orders, products_per_header=False) as marts:
+            table_runs += replace_tables(warehouse, MARTS, marts)
     return run.record(table_runs)
 
 
-def _read_raw(warehouse: Warehouse, source: Source, latest_only: bool) -> DataFrame:
+def read_raw(warehouse: Warehouse, source: Source, latest_only: bool = False) -> DataFrame:
     """New facts as a stream, or all master data so far, in the declared types."""
     table = warehouse.append_only(RAW, source.name)
     rows = cast_to_declared(table.read_stream() if source.is_fact else table.read(), source.schema)

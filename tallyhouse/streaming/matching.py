@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import Salt, stack
 from tallyhouse.sources.partitioning import by_value
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import ENRICHED, Table, Warehouse
@@ -61,9 +61,11 @@ class OrderLineMatches:
         headers = rows.where("NOT is_line").withColumn(
             "period", F.explode(F.sequence(self._period - 1, self._period + 1))
         )
+        salt = Salt.for_rows(lines.where(F.isnotnull("order_id")), "order_id")
         return (
-            lines.alias("line")
-            .join(headers.alias("header"), ["order_id", "period"])
+            salt.spread(lines, by="row_seq")
+            .alias("line")
+            .join(salt.copy_to_lanes(headers).alias("header"), [*salt.join_keys, "period"])
             .where("line.is_new OR header.is_new")
             .where(f"abs(line.landed_at - header.landed_at) <= INTERVAL {self.window_days * 24} HOURS")
             .select(

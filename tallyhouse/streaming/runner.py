@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import WriteResult
+from tallyhouse.sources.scratch import ScratchScope
 from tallyhouse.sources.warehouse import AppendOnlyTable, Table
 
 _STATE_ON_DISK = {
@@ -36,31 +37,48 @@ def append_stream(stream: DataFrame, table: AppendOnlyTable, stop_after_batches:
     table.register()
 
 
-def append_and_count(stream: DataFrame, table: AppendOnlyTable) -> WriteResult:
-    """``append_stream``, with the table's growth. The counts read only the files' footers."""
+def count_appended(table: AppendOnlyTable, append: Callable[[], None]) -> WriteResult:
+    """Call ``append``, and report the table's growth. The counts read only the files' footers."""
     rows_before = table.read().count() if table.exists() else 0
-    append_stream(stream, table)
+    append()
     total_rows = table.read().count()
     return WriteResult("appended", total_rows, new_rows=total_rows - rows_before)
 
 
-def for_each_batch(stream: DataFrame, table: Table, apply: Callable[[DataFrame, str], object]) -> None:
+def rebuild_from(stream: DataFrame, table: AppendOnlyTable) -> WriteResult:
+    """Replace the table by all that the stream has ever held, in one step. Later appends go on from there."""
+    rows_before = table.read().count()
+    with table.rebuilding() as draft:
+        append_stream(stream, draft)
+    return WriteResult.of_replacement(rows_before, table.read().count())
+
+
+def for_each_batch(
+    stream: DataFrame, table: Table, apply: Callable[[DataFrame, str], object], generation: str = ""
+) -> None:
     """Call ``apply(batch, stamp)`` for every new batch, saving the progress beside ``table``.
 
     ``apply`` ends by writing ``table`` with the stamp. Spark repeats the last batch if it stopped before noting its
-    success, and the stamp keeps that batch from being applied again.
+    success, and the stamp keeps that batch from being applied again. A source that was rebuilt has a new
+    ``generation``, which is followed from its start.
     """
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        stamp = f"batch {batch_id}"
+    def apply_once(batch: DataFrame, stamp: str) -> None:
         if not table.has_applied(stamp):
-            apply(batch, stamp)
+            with ScratchScope(table.spark):
+                apply(batch, stamp)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", table.checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
-    if not table.exists():
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply_once(batch, f"batch {number}{generation}"))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=table.checkpoint + generation)
+    query.awaitTermination()
+    if not has_followed(table, generation):
         # Nothing has landed yet. An empty batch creates the table, so that its readers need no special case.
-        apply(table.spark.createDataFrame([], stream.schema), "no batch yet")
+        apply_once(table.spark.createDataFrame([], stream.schema), f"no batch yet{generation}")
+
+
+def has_followed(table: Table, generation: str) -> bool:
+    """Whether the table holds anything of this generation of its source."""
+    return table.exists() and (table.snapshot().stamp or "").endswith(generation)
 
 
 def accumulate(table: Table, partial: DataFrame, keys: Sequence[str], stamp: str) -> None:

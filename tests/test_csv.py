@@ -84,3 +84,24 @@ def test_an_inferred_read_gives_exact_values(spark, tmp_path):
     path = write_file(tmp_path / "in.csv", 'id,price,day,note\n3000000001,0.10,2023-04-09,"a\nb"\n2,"",,""\n')
     expected = [(3000000001, Decimal("0.10"), date(2023, 4, 9), "a\nb"), (2, None, None, "")]
     assert bag(read_csv_inferred(spark, path)) == bag(expected)
+
+
+def test_a_large_file_with_text_is_split_unless_it_holds_a_quoted_line_break(spark, tmp_path, as_if_huge):
+    write_file(tmp_path / "plain 1%.csv", "id,note\n" + "".join(f'{n},"a ""{n}"", b"\n' for n in range(2000)))
+    write_file(tmp_path / "broken.csv", "id,note\n" + "".join(f'{n},"a\n{n},b"\n' for n in range(2000, 3000)))
+    expected = [(n, f'a "{n}", b' if n < 2000 else f"a\n{n},b") for n in range(3000)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        declared = read_csv(spark, str(tmp_path), StructType.fromDDL("id long, note string"))
+        for rows in (declared, read_csv_inferred(spark, str(tmp_path))):
+            assert bag(rows) == bag(expected)
+            assert len(bag(rows.where("id < 2000").selectExpr("spark_partition_id()"))) > 5
+
+
+def test_awkward_characters_survive_a_split_read_too(spark, tmp_path, as_if_huge):
+    pieces = ["a", ",", '"', "\\", " ", "\t", "\0", "#", "NULL", "﻿", " "]
+    texts = [None, *("".join(mix) for length in range(4) for mix in itertools.product(pieces, repeat=length))]
+    records = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
+    rows = frame(spark, records, "first string, number long, last string")
+    csv_writer(rows).csv(str(tmp_path / "out"))
+    read = read_csv(spark, str(tmp_path / "out"), rows.schema)
+    assert bag(read) == bag(records) and bag(read.select("number")) == bag(rows.select("number"))

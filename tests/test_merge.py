@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
 from tallyhouse.operators.changes import surviving_rows, upsert
@@ -139,3 +140,26 @@ def test_a_return_to_earlier_values_opens_a_version_and_a_resend_does_not(spark)
     assert bag(versions(frame(spark, [(1, "a")], ROW), feed, "id", ORDER)) == bag(
         [(1, 1, "a", None, 0, False), (1, 2, None, 0, 1, False), (1, 3, "a", 1, None, True)]
     )
+
+
+def test_a_repeated_key_is_accepted_only_with_exactly_its_stored_rows(spark, warehouse):
+    rows = [(1, "a"), (1, "a"), (1, None), (2, "b")]
+    table = warehouse.keyed_table(RAW, "rows", "id")
+    merge_into(table, frame(spark, rows, ROW), "id")
+    result = merge_into(table, frame(spark, [*reversed(rows[:3]), (2, "c")], ROW), "id")
+    assert (result, result.delivery["incoming_rows"]) == (WriteResult("merged", 4, 0, 1, 1), 4)
+    with pytest.raises(RepeatedKeys):
+        merge_into(table, frame(spark, [(1, "a"), (1, None), (1, None)], ROW), "id")
+
+
+@few_examples
+@given(stored=some_rows, deliveries=st.lists(some_rows, min_size=1, max_size=2))
+def test_cancellations_equal_applying_the_rows_one_by_one(spark, stored, deliveries):
+    table = Warehouse.temporary(spark).table(RAW, "rows", by_key_range("id", bits=1))
+    table.replace(frame(spark, stored, ROW))
+    for delivery in deliveries:
+        merge_into(table, as_feed(spark, [delivery]), "id", ORDER, cancels=F.col("text") == "")
+        for key, text in delivery:
+            survivors = [row for row in stored if key is None or row[0] != key]
+            stored = survivors if text == "" else upsert_by_hand(stored, [(key, text)])[0]
+    assert bag(table.read()) == bag(stored)

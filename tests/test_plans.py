@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from tallyhouse.operators import joins
+from tallyhouse.plans.enrich import with_product
 from tallyhouse.queries import analytics, enrichment, marts, quality
 from tallyhouse.queries.index import available_queries
-from tests.support import plan_of, settings
+from tallyhouse.sources.archive import Archive
+from tests.support import bag, frame, plan_of, settings
 
 LAZY_QUERIES = {
     name: query
@@ -16,8 +19,8 @@ LAZY_QUERIES = {
 
 
 @pytest.fixture
-def nothing_broadcast(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+def nothing_broadcast(spark, as_if_huge):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
         yield
 
 
@@ -38,7 +41,7 @@ def test_a_large_catalogue_is_described_before_the_lines_join_it(spark, small_sh
 
 def test_the_monthly_mart_reads_only_the_columns_it_needs(spark, small_shop, nothing_broadcast):
     plan = plan_of(marts.sales_overview(spark, small_shop))
-    assert sorted(re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan))) == [
+    assert sorted(re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?|,_tmp_metadata_row_index", "", plan))) == [
         "order_id,order_date",
         "order_id,product_id,quantity",
         "product_id,price",
@@ -48,9 +51,34 @@ def test_the_monthly_mart_reads_only_the_columns_it_needs(spark, small_shop, not
 
 def test_rules_are_pushed_to_the_scans(spark, small_shop, nothing_broadcast):
     plan = plan_of(quality.drop_invalid_items(spark, small_shop))
-    assert "GreaterThan(quantity,0)" in plan and "GreaterThan(price,0.00)" in plan
+    assert "_lane" in plan and "GreaterThan(quantity,0)" in plan and "GreaterThan(price,0.00)" in plan
 
 
 def test_top_lists_are_cut_before_any_shuffle(spark, small_shop):
     assert "TakeOrderedAndProject" in plan_of(marts.dash_top_customers(spark, small_shop))
     assert re.search("WindowGroupLimit.*Partial", plan_of(analytics.top_products_per_country(spark, small_shop)))
+
+
+@pytest.mark.parametrize("name", [name for name, query in LAZY_QUERIES.items() if "audits" not in query.__module__])
+def test_looking_for_hot_keys_repeats_no_join(spark, small_shop, as_if_huge, monkeypatch, name):
+    def sketch(rows, *arguments, **options):
+        assert "Join" not in plan_of(rows)
+        return rows.limit(0)
+
+    monkeypatch.setattr(joins, "heavy_hitters", sketch)
+    LAZY_QUERIES[name](spark, small_shop)
+
+
+def test_the_size_of_the_catalogue_does_not_change_the_order_of_columns(spark, small_shop, request):
+    tables = [Archive(spark, small_shop)[name] for name in ("order_details", "products", "categories", "suppliers")]
+    when_small = with_product(*tables).columns
+    request.getfixturevalue("as_if_huge")
+    assert with_product(*tables).columns == when_small
+
+
+def test_a_search_for_some_keys_lets_the_scan_skip_all_that_lies_between_them(spark, small_shop, nothing_broadcast):
+    headers = Archive(spark, small_shop)["order_headers"]
+    ends = headers.selectExpr("min(order_id)", "max(order_id)").first()
+    nearby = headers.where(joins.near_keys(frame(spark, list(zip([*ends, None])), "order_id long"), "order_id"))
+    assert bag(nearby) == bag(headers.where(f"order_id IN {tuple(ends)} OR order_id IS NULL"))
+    assert f"GreaterThanOrEqual(order_id,{ends[1]})" in plan_of(nearby)

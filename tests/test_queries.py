@@ -1,12 +1,13 @@
 """Every ready-made query against the SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from operator import itemgetter
 
 import pytest
 
 from tallyhouse.queries.index import available_queries
-from tests.support import assert_matches_sql, sql_of, write_archive
+from tests.support import assert_matches_sql, bag, sql_of, write_archive
 
 QUERIES = available_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -17,6 +18,9 @@ SIZE_DEPENDENT = [
     "sales_cube",
     "mart_layer_build",
     "upsert_order_details",
+    "merge_with_deletes",
+    "merge_enriched_items",
+    "incremental_sales_overview",
     "classify_order_changes",
     "customer_history",
     "product_revenue_concentration",
@@ -78,3 +82,20 @@ def test_months_are_served_in_calendar_order_with_the_null_month_first(spark, od
 def test_other_marts_are_served_by_falling_revenue_with_nulls_last(spark, odd_shop, name):
     revenues = [row.total_revenue for row in QUERIES[name](spark, odd_shop).collect()]
     assert revenues == sorted(revenues, key=lambda revenue: (revenue is None, -(revenue or 0)))
+
+
+def test_a_feed_that_died_began_late_or_never_landed_has_a_gap(spark, tmp_path):
+    def landings(*hours):
+        return [(hour, 1, datetime(2025, 1, 1, hour, 30)) for hour in hours]
+
+    feeds = {"customer_feed": landings(0), "order_feed": landings(*range(24)), "detail_feed": landings(20, 23)}
+    folder = write_archive(tmp_path, **feeds)
+    day = date(2025, 1, 1)
+    assert bag(QUERIES["feed_landing_gaps"](spark, folder)) == bag(
+        [
+            ("customer_feed", day, 1, 23),
+            ("product_feed", day, 0, 24),
+            ("detail_feed", day, 0, 20),
+            ("detail_feed", day, 21, 2),
+        ]
+    )

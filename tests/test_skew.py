@@ -8,6 +8,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import Slices
 from tallyhouse.plans.sales import order_sales, roll_up, sales_lines, total_orders, total_quantity, total_revenue
 from tallyhouse.sources.warehouse import ENRICHED
+from tallyhouse.streaming.enrich import price_on_arrival
+from tallyhouse.streaming.matching import OrderLineMatches
 from tallyhouse.streaming.runner import append_stream
 from tests.support import bag, plan_of, settings
 
@@ -73,6 +75,26 @@ def test_a_lookup_on_a_stream_spreads_a_hot_key(spark, warehouse, tmp_path):
     assert sum(rows_per_task) == ROWS and max(rows_per_task) < ROWS / 4
 
 
+def test_arrival_prices_spread_the_top_product(spark, warehouse, tmp_path):
+    lines = skewed(spark).selectExpr("id AS row_seq", "key AS product_id", "id % 4 AS delivery_no", "1 AS quantity")
+    lines.write.parquet(f"{tmp_path}/in")
+    products = spark.range(500).selectExpr("id AS product_id", "'Tea' AS product_name", "1 AS price")
+    changes = products.withColumns({"price": F.lit(2), "delivery_no": F.lit(2), "row_seq": F.col("product_id")})
+    table = warehouse.append_only(ENRICHED, "priced")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/in")
+    append_stream(price_on_arrival(stream, products, changes, keys_from=lines), table)
+    rows_per_task = [row["count"] for row in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert max(rows_per_task) < ROWS / 4 and bag(table.read().select("price")) == {(1,): ROWS / 2, (2,): ROWS / 2}
+
+
+def test_matching_spreads_an_order_with_a_third_of_the_lines(spark, warehouse):
+    landed = ["id AS row_seq", "timestamp_ntz'2025-01-01' AS landed_at", "1 AS quantity", "1 AS customer_id"]
+    lines = skewed(spark, name="order_id").selectExpr(*landed, "order_id", "true AS is_line", "true AS is_new")
+    headers = spark.range(500).selectExpr(*landed, "id", "false", "true")
+    pairs = OrderLineMatches(warehouse)._new_pairs(lines.union(headers))
+    assert pairs.count() == ROWS and largest_task_share(pairs) < 0.25
+
+
 @pytest.mark.parametrize("key", ["key", None])
 def test_slices_equal_a_window_while_cutting_through_the_hot_key(spark, key):
     rows = skewed(spark).selectExpr("id", "nullif(key, 5) AS key", "nullif(id % 7, 0) AS amount")

@@ -6,16 +6,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from tallyhouse import Warehouse, run_batch, run_streaming
 from tallyhouse.functions.money import money_as_double
-from tallyhouse.model import ARRIVAL_ORDER, DETAILS, ENRICHED_ITEMS, ENRICHED_ORDERS
+from tallyhouse.model import ARRIVAL_ORDER, DETAILS, ENRICHED_ITEMS, ENRICHED_ORDERS, SHIPPERS
 from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.layers import read_marts
 from tallyhouse.plans.validation import rule_counts_table
 from tallyhouse.queries import streams_sql
 from tallyhouse.sources.archive import SCHEMAS, Archive
+from tallyhouse.sources.landing import WrongHeader
 from tallyhouse.sources.partitioning import by_key_range
 from tallyhouse.sources.warehouse import ENRICHED, RAW
 from tallyhouse.streaming.enrich import price_on_arrival, track_rule_counts
@@ -112,17 +113,59 @@ def test_a_pinned_schema_outlives_files_with_wider_ids_and_more_columns(spark, w
     write_file(tmp_path / "first.csv", "id,name\n1,a\n")
     ingest_with_inferred_types(str(tmp_path), table)
     write_file(tmp_path / "second.csv", "id,name,colour\n3000000001,007,red\n")
-    ingest_with_inferred_types(str(tmp_path), table)
-    assert bag(table.read()) == bag([(1, "a"), (3000000001, "007")])
+    assert bag(ingest_with_inferred_types(str(tmp_path), table)) == bag([(1, "a"), (3000000001, "007")])
 
 
-def test_a_later_value_that_its_pinned_type_would_change_fails_the_stream(warehouse, tmp_path):
+def test_text_that_looked_numeric_is_stored_as_received_and_only_a_typed_read_of_it_fails(warehouse, tmp_path):
     table = warehouse.append_only(RAW, "pinned")
-    write_file(tmp_path / "first.csv", "id,weight\n1,0.5\n")
+    write_file(tmp_path / "first.csv", 'id,unit\n1,1.5\n2,12\n3,""\n')
     ingest_with_inferred_types(str(tmp_path), table)
-    write_file(tmp_path / "second.csv", "id,weight\n2,0.125\n")
-    with pytest.raises(StreamingQueryException, match="0.125"):
-        ingest_with_inferred_types(str(tmp_path), table)
+    write_file(tmp_path / "second.csv", "id,unit\n4,0.125\n5,6 tins\n")
+    typed = ingest_with_inferred_types(str(tmp_path), table)
+    assert bag(table.read().select("unit")) == bag(zip(["1.5", "12", "", "0.125", "6 tins"]))
+    with pytest.raises(SparkRuntimeException, match="0.125"):
+        typed.collect()
+
+
+def test_the_raw_layer_takes_a_wider_file_and_those_behind_it_but_no_swapped_columns(warehouse, tmp_path):
+    landing = land_files(tmp_path, "{table}/first.csv")
+    ingest_raw_layer(landing, warehouse, [SHIPPERS])
+    write_file(f"{landing}/shippers/wider one.csv", 'shipper_id,shipper_name,row_seq,note\n2,Slow,1,"a ""b""\nc"\n')
+    land_more(landing, "shippers", "3,Sure\n")
+    ingest_raw_layer(landing, warehouse, [SHIPPERS])
+    write_file(f"{landing}/shippers/swapped.csv", "shipper_name,shipper_id,row_seq\nWrong,4,2\n")
+    with pytest.raises(WrongHeader, match="swapped.csv"):
+        ingest_raw_layer(landing, warehouse, [SHIPPERS])
+    rows = warehouse.append_only(RAW, "shippers").read().select(*SHIPPERS.columns)
+    assert bag(rows) == bag([("1", "Swift"), ("2", "Slow"), ("3", "Sure")])
+
+
+def test_a_quarantine_holds_failing_rows_through_a_crash_and_until_a_rebuild(spark, warehouse, tmp_path, monkeypatch):
+    def ids(name):
+        return sorted(row.order_id for row in spark.table(f"{warehouse.prefix}silver.{name}").collect())
+
+    landing = land_files(tmp_path, "{table}/first.csv")
+    with crashing_before_commit(monkeypatch, f"{ENRICHED_ORDERS}_rule_counts"), pytest.raises(StreamingQueryException):
+        run_streaming(landing, warehouse, quarantine=True)
+    land_more(landing, "customers", "2,Latecomer,,,\n")
+    land_more(landing, "order_details", "5,3,1,-100\n")
+    run_streaming(landing, warehouse, quarantine=True)
+    assert [ids(ENRICHED_ORDERS), ids("orders_quarantine")] == [[1, 3], [2]]
+    assert [ids(ENRICHED_ITEMS), ids("order_items_quarantine")] == [[1, 1, 2, 99], [3]]
+    assert read_marts(warehouse)["product_performance"].first().total_revenue == 70
+
+    run_streaming(landing, warehouse, quarantine=True, rebuild=True)
+    assert [ids(ENRICHED_ORDERS), ids("orders_quarantine")] == [[1, 2, 3], []]
+    assert (ENRICHED_ORDERS, "valid_customer", 3, 0) in bag(rule_counts_table(warehouse, ENRICHED_ORDERS).read())
+
+
+def test_readers_never_see_a_rebuild_that_did_not_finish(spark, warehouse, shuffled, archive):
+    table, stream = warehouse.append_only(RAW, "products"), shuffled("product_feed")
+    append_stream(stream, table)
+    with pytest.raises(Crash), table.rebuilding() as draft:
+        append_stream(stream.where("product_id % 2 = 0"), draft)
+        raise Crash("rebuild")
+    assert bag(table.read()) == bag(spark.table(table.qualified_name)) == bag(archive["product_feed"])
 
 
 def test_a_file_with_swapped_columns_fails_the_stream(spark, warehouse, tmp_path):
