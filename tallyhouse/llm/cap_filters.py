@@ -34,7 +34,7 @@ def near_duplicate_vectors(
     words_per_block: int = 256,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Link rows of ``vec_id``, ``embedding`` and ``label`` that have equal labels and a cosine of ``threshold`` or more.
+    """Link rows of ``vec_id``, ``embedding`` and ``label`` with equal labels and a cosine of ``threshold`` or more.
 
     Returns per id: ``n_links``, the lowest id reachable by links as ``component_id``, and ``kept`` for that one.
     No link is false. A pair right at the threshold is found with probability ``recall``, and a closer one more surely.
@@ -69,7 +69,7 @@ def near_duplicate_vectors(
 
 
 class ProductCode:
-    """``words ** 3`` random unit directions, with caps of such a height that a vector lies in one of them on average."""
+    """``words ** 3`` random unit directions, with caps so high that a vector lies in one of them on average."""
 
     def __init__(self, dimensions: int, words: int, seed: int):
         random = np.random.default_rng([dimensions, seed])

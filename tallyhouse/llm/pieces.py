@@ -33,7 +33,7 @@ _ID_TYPE = np.dtype("<i4")
 
 
 def encode(text: Column | str, model_path: str) -> Column:
-    """The ids of a text by a unigram or BPE model, which the executors must be able to read. Null and empty give none."""
+    """The ids of a text by a unigram or BPE model that the executors can read. A null or empty text has none."""
     return map_values(lambda texts: load_model(model_path).encode(texts), or_empty(text), "array<int>")
 
 
@@ -43,7 +43,7 @@ def decode(ids: Column | str, model_path: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """For each row: ``doc_id``, its ``ids``, their number ``n_ids``, and whether they decode to the text (``lossless``).
+    """For each row: ``doc_id``, its ``ids``, their number ``n_ids``, and whether decoding them is ``lossless``.
 
     A null text is empty. A text isn't lossless if the model normalises it, or if it holds the sign that stands for a
     space. Rows with null or repeated ids are encoded like any other, and further columns are ignored.
@@ -60,7 +60,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 class PieceModel:
-    """A model file's vocabulary, with the search over it. The ``sentencepiece`` library reads it and normalises text."""
+    """A model's vocabulary and the search over it. The ``sentencepiece`` library only reads it and normalises text."""
 
     def __init__(self, path: str):
         self._model = model = SentencePieceProcessor(model_file=path)

@@ -1,4 +1,4 @@
-"""Ready-made queries that apply the operators to a folder of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+"""Ready-made queries over a folder of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -109,7 +109,8 @@ class SpotSigs:
 
         def all_chains(places: Column) -> Column:
             content = F.filter(words, lambda word: ~word.isin(common))
-            return F.concat(let(content, lambda kept: anchored(places, kept)), let(F.filter(places, is_anchor), between))
+            bare = let(F.filter(places, is_anchor), between)
+            return F.concat(let(content, lambda kept: anchored(places, kept)), bare)
 
         common_places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(common), place)))
         return _or_else(let(common_places, all_chains), F.transform(words, lambda _, place: plain_chain(place)))
@@ -138,7 +139,7 @@ def _or_else(values: Column, fallback: Column) -> Column:
 
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
-    """An inverted index by length partition, of just so many of a set's rarest signatures that a match must share one."""
+    """An inverted index by length partition, of so many of a set's rarest signatures that a match must share one."""
     postings = sets.select("id", F.size("spots").alias("length"), F.explode("spots").alias("spot"))
     shared = lookup(postings, materialize(postings.groupBy("spot").count().where("count > 1")), "spot", "inner")
     by_rarity = shared.groupBy("id", "length").agg(F.sort_array(F.collect_list(F.struct("count", "spot"))).alias("all"))

@@ -179,14 +179,16 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     if not (all_toxic and all_clean):
         return []
 
-    stems = [F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit(STEM))) for size in _STEM_LENGTHS]
+    word = F.col("word")
+    stems = [F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit(STEM))) for size in _STEM_LENGTHS]
     terms = words.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
     toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     evidence = sum(
         F.when(count > 0, count * F.log(count / (toxic + clean) / expected)).otherwise(0)
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
-    telling = terms.groupBy("term").agg(*sums).where((toxic > 1) & (toxic / all_toxic >= _LEAST_LIFT * clean / all_clean))
+    is_telling = (toxic > 1) & (toxic / all_toxic >= _LEAST_LIFT * clean / all_clean)
+    telling = terms.groupBy("term").agg(*sums).where(is_telling)
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
 

@@ -94,7 +94,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period: timedelta =
     )
     reason = [f"rule.{name}" for name in ("list_name", "pattern", "valid_from", "valid_to")]
     repeated = decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    return repeated.select(*capture, verdict.alias("verdict"), verdict.isin("allowed", "unlisted").alias("kept"), *reason)
+    kept = verdict.isin("allowed", "unlisted")
+    return repeated.select(*capture, verdict.alias("verdict"), kept.alias("kept"), *reason)
 
 
 def _labels(url: str) -> Column:

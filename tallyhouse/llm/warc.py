@@ -205,7 +205,9 @@ def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> It
     yield pa.record_batch({"records": [count]})
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, first_id: int | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, first_id: int | None
+) -> bytes:
     is_revisit = None not in (page_id, first_id) and page_id > first_id
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
     block = http.encode() + _BLANK_LINE + (b"" if is_revisit else payload)

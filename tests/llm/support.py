@@ -15,7 +15,8 @@ CLASHING = "id key row text_key line_nos version digest words label score ids po
 
 def documents(spark, rows):
     """Rows of id and text, or plain texts, which are numbered from 0."""
-    return frame(spark, [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)], DOCUMENTS)
+    records = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
+    return frame(spark, records, DOCUMENTS)
 
 
 def with_clashing_columns(rows):

@@ -48,7 +48,8 @@ def test_the_sample_corpus_is_joined_as_by_brute_force(spark, small_shop):
 
 def test_odd_rows_very_long_texts_and_a_pair_right_at_the_threshold(spark):
     long, words = prose(3, 120_000), prose(4, 14).split()
-    texts = [None, "", " \n", "two words", "TWO\twords", "two others", long, edited(long, 0, 900), long[: len(long) // 2]]
+    texts = [None, "", " \n", "two words", "TWO\twords", "two others"]
+    texts += [long, edited(long, 0, 900), long[: len(long) // 2]]
     texts += [" ".join(words), " ".join(words[:12]), " ".join(words[3:])]
     rows = documents(spark, [*texts, (3, "two words"), (6, long), (None, "two words")])
     assert bag(JaccardJoin().classes(with_clashing_columns(rows))) == bag(by_hand(enumerate(texts)))

@@ -40,11 +40,11 @@ def detections_by_hand(text, rules=RULES):
     def is_suppressed(order, rule, first, end):
         return any(
             (other.priority > rule.priority and start < end and first < stop)
-            or (other.priority == rule.priority and start <= first and end <= stop and (start, -stop, rank) < (first, -end, order))
+            or (other.priority == rule.priority and end <= stop and (start, -stop, rank) < (first, -end, order))
             for rank, other, start, stop in found
         )
 
-    return [(rule.label, rule.priority, first, end, is_suppressed(order, rule, first, end)) for order, rule, first, end in found]
+    return [(rule.label, rule.priority, *span, is_suppressed(order, rule, *span)) for order, rule, *span in found]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def rule_examples():
     letters = string.ascii_lowercase + string.digits + " àáéêíóöúüż©’"
     for rule, found in examples.items():
 
-        @settings(max_examples=6, derandomize=True, database=None, deadline=None, suppress_health_check=list(HealthCheck))
+        @settings(max_examples=6, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
         @given(st.from_regex(rule.pattern, fullmatch=True, alphabet=letters))
         def collect(text):
             found.append(text)

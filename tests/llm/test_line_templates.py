@@ -54,7 +54,8 @@ def test_recurring_lines_go_everywhere_or_everywhere_but_in_the_first_text(spark
     docs = documents(spark, signed_posts())
     cleaned = [(n, f"{prose(n, 30)}\n\n{n} {n} {n}", 2) for n in range(6)]
     assert bag(TemplateTree().drop_recurring_lines(docs)) == bag(cleaned)
-    assert bag(TemplateTree().drop_recurring_lines(docs, keep_first=True)) == bag([(0, signed_posts()[0], 0), *cleaned[1:]])
+    spared = (0, signed_posts()[0], 0)
+    assert bag(TemplateTree().drop_recurring_lines(docs, keep_first=True)) == bag([spared, *cleaned[1:]])
 
 
 def test_copies_repeats_within_a_text_and_lines_that_only_begin_alike_stay(spark):

@@ -57,7 +57,8 @@ def test_a_unigram_model_gives_a_path_as_likely_as_the_library_finds(unigram, te
 
 def test_the_two_kinds_of_model_segment_differently(bpe, unigram):
     words = pa.array(["internationalization", "understanding"])
-    assert unigram[0].encode(words).to_pylist() == unigram[1].encode(words.to_pylist()) != bpe[1].encode(words.to_pylist())
+    ids = unigram[0].encode(words).to_pylist()
+    assert ids == unigram[1].encode(words.to_pylist()) != bpe[1].encode(words.to_pylist())
 
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
@@ -88,5 +89,6 @@ def test_control_unknown_and_null_ids_decode_without_failing(spark, bpe_path, bp
 def test_the_sample_corpus_is_encoded_as_by_the_library_and_comes_back_whole(spark, small_shop, bpe_path, bpe):
     docs = queries.read_documents(spark, small_shop).select("doc_id", "text")
     expected = {name: bpe[1].encode(text) for name, text in docs.collect()}
-    assert dict(queries.sentencepiece_ids(spark, small_shop).where("lossless").select("doc_id", "ids").collect()) == expected
+    encoded = queries.sentencepiece_ids(spark, small_shop).where("lossless")
+    assert dict(encoded.select("doc_id", "ids").collect()) == expected
     assert bag(docs.select("doc_id", decode(encode("text", bpe_path), bpe_path))) == bag(docs)

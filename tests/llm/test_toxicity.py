@@ -77,6 +77,7 @@ def test_held_out_labels_are_predicted_well(spark, large_shop):
 
 def test_held_out_labels_do_not_reach_the_scores(spark, small_shop, tmp_path):
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    queries.read_table(spark, small_shop, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, small_shop, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     queries.read_documents(spark, small_shop).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(queries.toxicity_scores(spark, small_shop))

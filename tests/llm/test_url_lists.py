@@ -70,7 +70,7 @@ def test_captures_of_a_hot_host_with_a_long_history_are_judged_as_by_hand(spark,
     hosts, paths = ["a.test", "www.a.test", "x.www.a.test", "ba.test", "b.test"], ["", "p", "p/q", "pq", "p/q/r"]
     patterns = ["a.test"] * 4 + ["www.a.test", "a.test/p", "a.test/p/q", "b.test/p"]
     history = [
-        (draw.choice("xy"), draw.choice(patterns), draw.choice(["block", "allow", "remove"]), day, draw.choice([None, day + 9]))
+        (*map(draw.choice, ("xy", patterns, ["block", "allow", "remove"])), day, draw.choice([None, day + 9]))
         for day in draw.sample(range(-50, 200), 120)
     ]
     fetches = [(draw.choice(hosts[:1] * 2 + hosts), draw.choice(paths), draw.randrange(-60, 220)) for _ in range(900)]

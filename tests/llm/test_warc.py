@@ -21,7 +21,8 @@ def member(payload, level=6):
 
 def read_in_ranges(archive, size):
     ranges = [(start, start + size) for start in range(0, len(archive), size)]
-    return [record["payload"] for span in ranges for record in records_in_range(io.BytesIO(archive), len(archive), *span)]
+    file = io.BytesIO(archive)
+    return [record["payload"] for span in ranges for record in records_in_range(file, len(archive), *span)]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 50, 999, 10**6])
@@ -76,7 +77,8 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, as_if_hug
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(member(prose(seed, 99).encode()) for seed in range(500)))
-    read = read_archives(spark, str(tmp_path), range_bytes=10_000).selectExpr("offset", "spark_partition_id()").collect()
+    records = read_archives(spark, str(tmp_path), range_bytes=10_000)
+    read = records.selectExpr("offset", "spark_partition_id()").collect()
     assert len({offset for offset, _ in read}) == len(read) == 500 and len({task for _, task in read}) > 1
 
 
