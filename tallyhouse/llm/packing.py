@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.runtime import in_slices, ship_library
-from tallyhouse.llm.tokens import ID_TYPE, load_encoder
+from tallyhouse.llm.tokens import ID_BYTES, id_bytes, load_encoder
 
-_ID_BYTES = ID_TYPE.itemsize
 _ROW_BYTES = 64
 _POOL_BITS = 32
 _LENGTH = attrgetter("length")
@@ -46,7 +45,7 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class Packer:
-    """Packs into the ascending context sizes ``tiers``, for ``ranks`` devices that each take one longest window per step.
+    """Packs into the ascending context sizes ``tiers``, for ``ranks`` devices that take the longest size per step.
 
     A pool holds about ``pool_bytes`` of text, and only its last sequence can need padding.
     """
@@ -110,12 +109,12 @@ class Packer:
 
     def _cut(self, tokenizer_path: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode the texts, and cut them into chunks that fit the longest tier."""
-        encoder, end, longest = load_encoder(tokenizer_path), end_id.to_bytes(_ID_BYTES, "little"), self.tiers[-1]
+        encoder, end, longest = load_encoder(tokenizer_path), id_bytes([end_id]), self.tiers[-1]
         for part in (part for batch in batches if len(batch) for part in in_slices(batch)):
             chunks = [
-                (row, start, len(ids) // _ID_BYTES, ids[start * _ID_BYTES : (start + longest) * _ID_BYTES])
-                for row, ids in enumerate(ids + end for ids in encoder.encode(part["text"].to_pylist()))
-                for start in range(0, len(ids) // _ID_BYTES, longest)
+                (row, start, len(ids) // ID_BYTES, ids[start * ID_BYTES : (start + longest) * ID_BYTES])
+                for row, ids in enumerate(encoder.encode(text) + end for text in part["text"].to_pylist())
+                for start in range(0, len(ids) // ID_BYTES, longest)
             ]
             rows, *columns = map(pa.array, zip(*chunks))
             yield pa.record_batch([part["doc_id"].take(rows), *columns], ["doc_id", "start", "doc_tokens", "ids"])
@@ -123,13 +122,13 @@ class Packer:
     def _pack_pool(self, chunks: pa.Table) -> pa.Table:
         chunks = chunks.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
         ids, base = chunks["ids"].to_pylist(), chunks["pool"][0].as_py() << _POOL_BITS
-        packed = self.fill_windows([len(chunk) // _ID_BYTES for chunk in ids])
+        packed = self.fill_windows([len(chunk) // ID_BYTES for chunk in ids])
         places, contents = [], []
         for sequence, (window, tier, step, rank) in enumerate(self.balance_steps(packed)):
             offset = 0
             for length, item, skipped in window:
                 places.append((item, skipped, length, base + sequence, offset, tier, base + step, rank))
-                contents.append(ids[item][skipped * _ID_BYTES : (skipped + length) * _ID_BYTES])
+                contents.append(ids[item][skipped * ID_BYTES : (skipped + length) * ID_BYTES])
                 offset += length
         items, skipped, *place = np.array(places, np.int64).T
         source = chunks.select(["doc_id", "start", "doc_tokens"]).take(items)
@@ -142,8 +141,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     sequence = ["step_id", "rank", "sequence_id", "tier"]
     ordered = pieces.groupBy(*sequence).agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(_ID_BYTES, "little").hex()), F.col("tier").cast("int")))
-    padded = F.substring(F.concat(ids, padding), 1, (F.col("tier") * _ID_BYTES).cast("int"))
+    padding = F.unhex(F.repeat(F.lit(id_bytes([pad_id]).hex()), F.col("tier").cast("int")))
+    padded = F.substring(F.concat(ids, padding), 1, (F.col("tier") * ID_BYTES).cast("int"))
     return ordered.select(*sequence, padded.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 

@@ -1,18 +1,20 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Sequence
+import struct
 from functools import lru_cache
-from itertools import chain, filterfalse
 
-import numpy as np
 from tokenizers import Tokenizer
 
-ID_TYPE = np.dtype("<u4")
+from tallyhouse.llm.memo import Memo
 
-_CACHED_WORDS = 400_000
-_WORDS_AT_ONCE = 2_000
-_PROBE = " It's  a probe,\tof 12\r\nwords:\v\fcafé \N{COMBINING ACUTE ACCENT} "
+ID_BYTES = 4
+
+_CACHED_WORDS = 600_000
+_CLOSING_MARKS = b".,!?;:"
+# Latin, Greek and Cyrillic, whose letters are normalised one by one.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_PROBE = " It's  a Probe,\tof 12\r\nwords:\v\fcafé?! \N{COMBINING ACUTE ACCENT} Unbelievably; so... "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,40 +22,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
-    """Encodes texts without special tokens, each to its ids as little-endian unsigned 32-bit integers.
+    """Encodes texts without special tokens, each to its ``id_bytes``.
 
-    Where the tokenizer drops white space, the ids of a text are those of its words, and are remembered per word.
+    Where the tokenizer drops white space and splits off punctuation, the ids of a text are those of its words, and are
+    remembered per word. A word of plain letters then goes straight to the tokenizer's model.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        if not self._by_word:
-            return list(map(self._encode, texts))
-        if len(self._known) > _CACHED_WORDS:
-            # The words that came first are mostly the common ones.
-            while len(self._known) > _CACHED_WORDS * 3 // 4:
-                self._known.popitem()
-        split = [text.encode().split() for text in texts]
-        unknown = list(dict.fromkeys(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            self._learn(unknown[first : first + _WORDS_AT_ONCE])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
+        self._tokenize = self._tokenizer.model.tokenize
+        self._forms = {ord(letter): form for letter in _LETTERS if (form := self._form_inside_words(letter))}
+        self._plain = frozenset(map(chr, self._forms))
+        self._ignores_case = "A".translate(self._forms) == "a"
+        self._known = Memo(self._encode_word)
+        self._by_word = self._encode_words(_PROBE) == self._encode_whole(_PROBE)
+
+    def encode(self, text: str) -> bytes:
+        return self._encode_words(text) if self._by_word else self._encode_whole(text)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_words(self, text: str) -> bytes:
+        self._known.trim(_CACHED_WORDS)
+        return b"".join(map(self._known.__getitem__, text.encode().split()))
+
+    def _encode_word(self, word: bytes) -> bytes:
+        core = word.rstrip(_CLOSING_MARKS)
+        letters = core.decode()
+        if not (core and self._plain.issuperset(letters)):
+            return self._encode_whole(word.decode())
+        if core != word:
+            return self._known[core] + self._known[word[len(core) :]]
+        if self._ignores_case and word != word.lower():
+            return self._known[word.lower()]
+        return id_bytes([token.id for token in self._tokenize(letters.translate(self._forms))])
+
+    def _form_inside_words(self, letter: str) -> str | None:
+        """What the model gets to see of a letter between two others, unless the tokenizer cuts the word there."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+        parts = [part for part, _ in splitter.pre_tokenize_str(word)] if splitter else [word]
+        return parts[0][1:-1] if len(parts) == 1 and parts[0][0] == parts[0][-1] == "a" else None
 
 
 @lru_cache(maxsize=1)

@@ -15,7 +15,7 @@ from tallyhouse.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag
 
-FRAGMENTS = [" ", "\n", "\t", "\x1c", "\xa0", "It's", "ΟΔΟΣ", "e", "́", "12", "...", "😀", "<|endoftext|>", "\0"]
+FRAGMENTS = [*" \n\t\x1c\xa0\0eJÉİßǅ,😀\N{COMBINING CARON}", "It's", "ΟΔΟΣ", "Word ", "12", "... ", "<|endoftext|>"]
 many_examples = settings(max_examples=200, deadline=None, derandomize=True, database=None)
 
 
@@ -49,7 +49,7 @@ def grouped(rows, key, order):
 @given(text=st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=3)), max_size=25).map("".join))
 def test_remembering_words_changes_no_id(encoders, text):
     encoder, tokenizer = encoders
-    assert encoder.encode([text]) == [as_bytes(ids_of(tokenizer, text))]
+    assert encoder.encode(text) == as_bytes(ids_of(tokenizer, text))
 
 
 @many_examples
@@ -94,7 +94,8 @@ def test_odd_rows_are_packed_the_same_however_they_are_partitioned(spark, tokeni
     docs, packer = with_clashing_columns(documents(spark, rows)), Packer((64, 256), pool_bytes=50_000)
     pieces, tokenizer = packer.pack(docs, tokenizer_path, end_id=1).collect(), Tokenizer.from_file(tokenizer_path)
     placed = [(row.doc_id, *token) for row in pieces for token in enumerate(np.frombuffer(row.ids, "<u4"), row.start)]
-    assert bag(placed) == bag((name, *token) for name, text in rows for token in enumerate([*ids_of(tokenizer, text), 1]))
+    expected = [(name, *token) for name, text in rows for token in enumerate([*ids_of(tokenizer, text), 1])]
+    assert bag(placed) == bag(expected)
     assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 5}) > 4
     assert bag(packer.pack(docs.repartition(3), tokenizer_path, end_id=1)) == bag(pieces)
     assert packer.pack(documents(spark, []), tokenizer_path, end_id=1).collect() == []
