@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import let
-from tallyhouse.llm.runtime import intermediate_steps
+from tallyhouse.llm.runtime import intermediate_steps, lookup_for_texts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -68,7 +68,8 @@ class TemplateTree:
             kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
             return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-        rows = lookup(docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key")), drops, "text_key")
+        keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+        rows = lookup_for_texts(keyed, drops, "text_key")
         rows = rows.withColumn("text", F.when(F.col("line_nos").isNotNull(), let(F.split("row.text", "\n"), remaining)))
         row = F.col("row").withField("text", F.coalesce("text", "row.text"))
         if "n_chars" in docs.columns:
@@ -80,8 +81,9 @@ class TemplateTree:
     def _parse(self, docs: DataFrame) -> DataFrame:
         """The ``template`` of each line that could recur, by ``text_key``, ``doc_id`` and ``line_no``."""
         lines = materialize(self._lines_of_crowded_leaves(docs))
-        variants = materialize(lines.groupBy("variant", "tokens").count())
-        cells = variants.select("variant", "count", self._leaf(F.col("tokens")).alias("leaf"), F.posexplode("tokens"))
+        counted = lines.groupBy("variant", "tokens").count()
+        variants = materialize(counted.withColumn("leaf", self._leaf(F.col("tokens"))))
+        cells = variants.select("variant", "count", "leaf", F.posexplode("tokens"))
         cells = cells.select("variant", "count", "pos", F.xxhash64("leaf", "pos", "col").alias("cell"))
         # Fewer votes than this are less than half of what any recurring template has.
         votes = cells.groupBy("cell").agg(F.sum("count").alias("votes")).where(F.col("votes") * 2 > self.min_texts)
@@ -105,8 +107,9 @@ class TemplateTree:
         placed = materialize(firsts.select("first.row_key", F.posexplode("first.leaves").alias("line_no", "leaf")))
         placed = placed.where("leaf IS NOT NULL")
         crowded = materialize(placed.groupBy("leaf").count().where(F.col("count") >= self.min_texts).select("leaf"))
-        wanted = lookup(placed, crowded, "leaf", "left_semi").groupBy("row_key")
-        fetched = lookup(texts, wanted.agg(F.collect_list("line_no").alias("line_nos")), "row_key", "inner")
+        by_row = lookup(placed, crowded, "leaf", "left_semi").groupBy("row_key")
+        wanted = materialize(by_row.agg(F.collect_list("line_no").alias("line_nos")))
+        fetched = lookup_for_texts(texts, wanted, "row_key", "inner")
 
         def chosen(lines: Column) -> Column:
             return F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), lines[no].alias("line")))
@@ -138,7 +141,7 @@ def _masked(tokens: Column) -> Column:
 
 
 def _template() -> Column:
-    """A line's ``tokens``, with wildcards for those whose votes on its ``ballot`` are at most half of its ``support``."""
+    """A line's ``tokens``, with wildcards where the votes on its ``ballot`` are at most half of its ``support``."""
     constant = F.filter("ballot", lambda cell: cell["votes"] * 2 > F.col("support"))["pos"]
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), constant)
     fields = F.concat(

@@ -9,15 +9,18 @@ from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import ScratchScope, scratch_folder
 
 _SLICE_BYTES = 1 << 20
+_BROADCAST_BYTES = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipped_to = WeakSet()
@@ -63,6 +66,13 @@ def map_values(function: Callable[[pa.Array], Sequence], column: Column | str, r
     return F.arrow_udf(apply, result_type)(column)
 
 
+def lookup_for_texts(texts: DataFrame, stored: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup`` of a stored table of findings. Moving texts costs so much that up to 16 MB of those are broadcast."""
+    if fits_broadcast(stored, _BROADCAST_BYTES):
+        return texts.join(F.broadcast(stored), key, how)
+    return lookup(texts, stored, key, how)
+
+
 @contextmanager
 def intermediate_steps(spark: SparkSession) -> Iterator[ScratchScope]:
     """A ``ScratchScope`` in which each stored step also frees its shuffle files, so that they don't add up."""
