@@ -3,6 +3,8 @@
 import re
 import unicodedata
 
+from tallyhouse.llm.memo import Memo
+
 # Cyrillic, Greek and small capital letters, and the digits that are written for a Latin letter.
 _LOOK_ALIKES = {
     "a": "АаΑαᴀ4",
@@ -54,15 +56,11 @@ def _read_in_context(run: re.Match) -> str:
     return "".join(_SIGNS.get(sign, sign) for sign in inside)
 
 
-class _PlainForms(dict):
-    """A table for ``str.translate`` that works out each character when it first occurs."""
-
-    def __missing__(self, code: int) -> str:
-        parts = _LETTER_FOR.get(chr(code)) or unicodedata.normalize("NFKD", chr(code))
-        visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"))
-        lowered = "".join(_LETTER_FOR.get(part, part) for part in visible).casefold()
-        self[code] = plain = "".join(_LETTER_FOR.get(part, part) if part.isalnum() else " " for part in lowered)
-        return plain
+def _plain_form(code: int) -> str:
+    parts = _LETTER_FOR.get(chr(code)) or unicodedata.normalize("NFKD", chr(code))
+    visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"))
+    lowered = "".join(_LETTER_FOR.get(part, part) for part in visible).casefold()
+    return "".join(_LETTER_FOR.get(part, part) if part.isalnum() else " " for part in lowered)
 
 
-_PLAIN_FORMS = _PlainForms()
+_PLAIN_FORMS = Memo(_plain_form)

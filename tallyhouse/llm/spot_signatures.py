@@ -150,10 +150,13 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _compare_homes(members: DataFrame, threshold: float) -> DataFrame:
-    """Compare the sets of each two homes that meet in the index, inside one row, and list both ends of every link."""
+    """Compare the sets of each two homes that meet in the index, inside one row.
+
+    Both ends of a link are credited to the left end's lowest partner, so that a crowd's links sum up to few rows.
+    """
     entries = materialize(members.select("home", F.explode("buckets.key").alias("key")).distinct())
     meetings = entries.toDF("low", "key").join(entries.toDF("high", "key"), "key").where("low <= high")
-    homes = materialize(members.groupBy("home").agg(F.collect_list(F.struct("id", "copies", "spots"))))
+    homes = materialize(members.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("id", "copies", "spots")))))
     tiles = meetings.select("low", "high").distinct()
     tiles = tiles.join(homes.toDF("low", "lefts"), "low").join(homes.toDF("high", "rights"), "high")
 
@@ -162,10 +165,12 @@ def _compare_homes(members: DataFrame, threshold: float) -> DataFrame:
             is_new = (F.col("low") < F.col("high")) | (left["id"] < right["id"])
             return is_new & (pruned_jaccard(left["spots"], right["spots"], threshold) >= threshold)
 
-        def end(own: Column, other: Column) -> Column:
-            return F.struct(own["id"].alias("id"), other["copies"].alias("links"), other["id"].alias("root"))
+        def both_ends(partners: Column) -> Column:
+            def end(own: Column, other: Column) -> Column:
+                return F.struct(own["id"].alias("id"), other["copies"].alias("links"), partners[0]["id"].alias("root"))
+
+            return F.flatten(F.transform(partners, lambda right: F.array(end(left, right), end(right, left))))
 
-        partners = F.filter("rights", matches)
-        return F.flatten(F.transform(partners, lambda right: F.array(end(left, right), end(right, left))))
+        return let(F.filter("rights", matches), both_ends)
 
     return tiles.repartition("low", "high").select(F.inline(F.flatten(F.transform("lefts", links_of))))
