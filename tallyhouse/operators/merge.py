@@ -92,7 +92,7 @@ def merge_into(
             table.replace(_stage(table, delivery, key, order, cancels).rows if order else delivery, stamp)
     snapshot = table.snapshot()
     if snapshot.notes:
-        return WriteResult("merged", total_rows=table.read().count(), **snapshot.notes)
+        return WriteResult("merged", total_rows=table.row_count(), **snapshot.notes)
     described = {"incoming_rows": snapshot.written_rows, "new_ids": table.read().agg(F.count_distinct(key)).first()[0]}
     return WriteResult("created", snapshot.written_rows, snapshot.written_rows, delivery=described)
 

@@ -62,7 +62,7 @@ class EnrichedFacts(ABC):
         return self.table.read()
 
     def rebuild(self, raw: RawTables, notes: Mapping | None = None) -> WriteResult:
-        before = self.read().count() if self.table.exists() else None
+        before = self.table.row_count()
         facts = raw[self.facts.name]
         written = self.table.replace(self._enrich(clean(self.facts.name, facts), raw), None, notes, facts).written_rows
         return WriteResult.of_replacement(before, written)
@@ -79,7 +79,7 @@ class EnrichedFacts(ABC):
         if not self.table.has_applied(stamp):
             with ScratchScope(self.warehouse.spark):
                 updated, enriched = self._merge(delivered, raw, stamp, notes or {})
-        total = self.read().count()
+        total = self.table.row_count()
         return WriteResult("merged", total, enriched - updated, updated, total - enriched)
 
     def catch_up(self, raw_tables: Mapping[str, Table]) -> WriteResult:

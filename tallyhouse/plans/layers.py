@@ -162,11 +162,10 @@ def _stored_items_and_orders(warehouse: Warehouse) -> Iterable[DataFrame]:
 def _replace_each(
     warehouse: Warehouse, layer: str, names: Iterable[str], store: Callable[[str], Snapshot]
 ) -> list[TableRun]:
-    """The row counts come from the old files' footers and from the writes themselves."""
+    """The row counts come from the writes themselves."""
 
     def replace(name: str) -> WriteResult:
-        table = warehouse.table(layer, name)
-        before = table.read().count() if table.exists() else None
+        before = warehouse.table(layer, name).row_count()
         return WriteResult.of_replacement(before, store(name).written_rows)
 
     return write_layer(warehouse, layer, names, replace)

@@ -119,6 +119,13 @@ class Table(_Named):
         wanted = [folder for folder, label in snapshot.folders.items() if partitions is None or label in partitions]
         return self._read_folders(snapshot.schema if with_hidden else _visible(snapshot.schema), wanted)
 
+    def row_count(self) -> int | None:
+        """The number of rows, or None if the table doesn't exist. After a write of the whole table it takes no job."""
+        if (snapshot := self.snapshot()) is None:
+            return None
+        written_whole = all(folder.startswith(f"{snapshot.version:010d}") for folder in snapshot.folders)
+        return snapshot.written_rows if written_whole else self.read().count()
+
     def read_or_empty(self, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """``read`` for a writer: with hidden columns, and with no rows in those of ``like`` until the table exists."""
         return self.read(partitions, with_hidden=True) if self.exists() else like.limit(0)
