@@ -1,7 +1,9 @@
-"""A dictionary that fills itself, for hot loops in which even a cached function call costs too much."""
+"""Dictionaries that fill themselves, for hot loops in which even a cached function call costs too much."""
 
 from collections.abc import Callable
 
+_LONGEST_WORD = 40
+
 
 class Memo(dict):
     __slots__ = ("_compute",)
@@ -13,8 +15,20 @@ class Memo(dict):
         self[key] = value = self._compute(key)
         return value
 
+
+class WordMemo(Memo):
+    """A ``Memo`` of bounded size. Long keys rarely come again, and are computed each time."""
+
+    __slots__ = ()
+
+    def __missing__(self, word):
+        value = self._compute(word)
+        if len(word) <= _LONGEST_WORD:
+            self[word] = value
+        return value
+
     def trim(self, limit: int) -> None:
-        """Beyond the limit, forget the newest entries. The keys that came first are mostly the common ones."""
+        """Beyond the limit, forget the newest entries. The words that came first are mostly the common ones."""
         if len(self) > limit:
             for _ in range(len(self) - limit * 3 // 4):
                 self.popitem()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.columns import or_empty
-from tallyhouse.llm.memo import Memo
+from tallyhouse.llm.memo import Memo, WordMemo
 from tallyhouse.llm.runtime import map_values
 
 SPACE = "▁"
@@ -74,7 +74,7 @@ class PieceModel:
 
         self._by_merges = not _is_unigram(model)
         self._runs = _run_pattern(self._ids)
-        self._run_ids = Memo(lambda run: b"".join(map(self._piece_ids.__getitem__, self.segment(run))))
+        self._run_ids = WordMemo(lambda run: b"".join(map(self._piece_ids.__getitem__, self.segment(run))))
         self._forget_steps()
 
         surfaces = {i: piece.replace(SPACE, " ").encode() for piece, i in self._ids.items()}

@@ -6,7 +6,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.memo import Memo
+from tallyhouse.llm.memo import WordMemo
 
 ID_BYTES = 4
 
@@ -42,7 +42,7 @@ class Encoder:
         self._forms = {ord(letter): form for letter in _LETTERS if (form := self._form_inside_words(letter))}
         self._plain = frozenset(map(chr, self._forms))
         self._ignores_case = "A".translate(self._forms) == "a"
-        self._known = Memo(self._encode_word)
+        self._known = WordMemo(self._encode_word)
         self._by_word = self._encode_words(_PROBE) == self._encode_whole(_PROBE)
 
     def encode(self, text: str) -> bytes:
