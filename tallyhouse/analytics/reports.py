@@ -20,7 +20,7 @@ from tallyhouse.plans.sales import (
 from tallyhouse.sources.scratch import materialize
 
 
-def sales_cube(items: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_cube(items: DataFrame, orders: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Revenue, distinct orders and items for every mix of month, customer country and category.
 
     A plain ``cube`` would shuffle eight copies of every order to count the distinct ones. But order counts do add up
@@ -32,7 +32,7 @@ def sales_cube(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
     category = ["by_category", "category_name"]
     cells = (
-        order_sales(with_and_without, orders, [order_month(), "customer_country"], category)
+        order_sales(with_and_without, orders, [order_month(), "customer_country"], category, headers)
         .groupBy("year_month", "customer_country", *category, disputed_order().alias("disputed"))
         .agg(
             F.sum("line_revenue").alias("line_revenue"),
@@ -52,9 +52,9 @@ def sales_cube(items: DataFrame, orders: DataFrame) -> DataFrame:
     return cube.select(*axes, "total_revenue", "total_orders", "total_items_sold")
 
 
-def trade_flows(items: DataFrame, orders: DataFrame) -> DataFrame:
+def trade_flows(items: DataFrame, orders: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Revenue, orders and items from each supplier country to each customer country."""
-    sales = order_sales(items, orders, ["customer_country"], ["supplier_country"])
+    sales = order_sales(items, orders, ["customer_country"], ["supplier_country"], headers)
     return roll_up(sales, ["supplier_country", "customer_country"])
 
 

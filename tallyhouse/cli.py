@@ -16,7 +16,7 @@ from tallyhouse.plans.layers import (
 from tallyhouse.plans.validation import OnFailure
 from tallyhouse.queries.index import available_queries
 from tallyhouse.session import build_session
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import run_streaming
 
 _SHOWN_ROWS = 50
@@ -57,9 +57,8 @@ def _dashboard(arguments: argparse.Namespace) -> None:
 def _unused(arguments: argparse.Namespace) -> None:
     """List the data folders that no table uses any more."""
     for table in _warehouse(arguments).tables():
-        if isinstance(table, Table):
-            for folder in table.unused_folders():
-                print(folder)
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _query(arguments: argparse.Namespace) -> None:

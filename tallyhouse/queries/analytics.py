@@ -34,7 +34,7 @@ LAST_DAY = date(2024, 12, 31)
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, distinct orders and items for every mix of month, country and category."""
     archive = Archive(spark, data_dir)
-    return reports.sales_cube(_categorised_lines(archive), customer_orders(archive))
+    return reports.sales_cube(_categorised_lines(archive), customer_orders(archive), archive["order_headers"])
 
 
 @query
@@ -63,7 +63,7 @@ def country_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders from each supplier country to each customer country."""
     archive = Archive(spark, data_dir)
     items = with_product(archive["order_details"], archive["products"], suppliers=archive["suppliers"])
-    return reports.trade_flows(items, customer_orders(archive))
+    return reports.trade_flows(items, customer_orders(archive), archive["order_headers"])
 
 
 @query

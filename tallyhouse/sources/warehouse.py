@@ -337,6 +337,12 @@ class AppendOnlyTable(_Named):
             for part in parts:
                 catalog.point_to_part(self.spark, self.namespace, self.name, column, part)
 
+    def unused_folders(self) -> list[str]:
+        """The files and progress of other generations, which can be deleted once no job reads or writes them."""
+        in_use = [f"{kind}{self.generation}" for kind in ("data", "checkpoint")]
+        folders = [name for name in self._folder.names() if name.startswith(("data", "checkpoint"))]
+        return [f"{self.path}/{name}" for name in folders if name not in in_use]
+
     @property
     def _data(self) -> str:
         return f"{self.path}/data{self.generation}"

@@ -16,6 +16,7 @@ LAZY_QUERIES = {
     for name, query in available_queries().items()
     if query.__module__.endswith(("enrichment", "marts", "audits"))
 }
+SALES_QUERIES = [name for name, query in LAZY_QUERIES.items() if not query.__module__.endswith("audits")]
 
 
 @pytest.fixture
@@ -59,14 +60,14 @@ def test_top_lists_are_cut_before_any_shuffle(spark, small_shop):
     assert re.search("WindowGroupLimit.*Partial", plan_of(analytics.top_products_per_country(spark, small_shop)))
 
 
-@pytest.mark.parametrize("name", [name for name, query in LAZY_QUERIES.items() if "audits" not in query.__module__])
+@pytest.mark.parametrize("name", [*SALES_QUERIES, "sales_cube", "country_trade_flows", "drop_invalid_items"])
 def test_looking_for_hot_keys_repeats_no_join(spark, small_shop, as_if_huge, monkeypatch, name):
     def sketch(rows, *arguments, **options):
         assert "Join" not in plan_of(rows)
         return rows.limit(0)
 
     monkeypatch.setattr(joins, "heavy_hitters", sketch)
-    LAZY_QUERIES[name](spark, small_shop)
+    available_queries()[name](spark, small_shop)
 
 
 def test_the_size_of_the_catalogue_does_not_change_the_order_of_columns(spark, small_shop, request):

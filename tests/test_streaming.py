@@ -166,6 +166,7 @@ def test_readers_never_see_a_rebuild_that_did_not_finish(spark, warehouse, shuff
         append_stream(stream.where("product_id % 2 = 0"), draft)
         raise Crash("rebuild")
     assert bag(table.read()) == bag(spark.table(table.qualified_name)) == bag(archive["product_feed"])
+    assert table.unused_folders() == [f"{table.path}/{kind}{draft.generation}" for kind in ("checkpoint", "data")]
 
 
 def test_a_file_with_swapped_columns_fails_the_stream(spark, warehouse, tmp_path):
