@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is stored in
 the cluster's shared folder and read again, so a lost executor costs no more than part of one stage.
+
+All stages read texts of any length to their end, and give no rows for none. The first three pass every column through,
+whatever its name or nulls. A row without an id is filtered and packed like any other, but is never a duplicate.
+Repeated rows stay or go together, and are each packed. Ties go to the lowest id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
