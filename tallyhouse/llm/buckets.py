@@ -70,17 +70,28 @@ def compare_in_tiles(
     return tiles.groupBy("key", "low", "high").applyInArrow(lambda tile: compare(tile, *_own_pairs(tile)), schema)
 
 
-def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    owned = left[:, None] < right if low[0] == high[0] else np.ones((len(left), len(right)), bool)
+def pairs_of_blocks(tile: pa.Table, block: str) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of each pair that has one row in the tile's ``low`` block and the other in its ``high`` one."""
+    left, right, wanted = _sides(tile, block)
+    rows, columns = np.nonzero(wanted)
+    return left[rows], right[columns]
+
 
+def _sides(tile: pa.Table, block: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    own, low, high = (tile[name].to_numpy() for name in (block, "low", "high"))
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    return left, right, (left[:, None] < right) | (low[0] != high[0])
+
+
+def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``pairs_of_blocks``, without those that share an earlier bucket."""
+    left, right, owned = _sides(tile, "block")
     earlier = tile["earlier_keys"].combine_chunks()
     holders = pc.list_parent_indices(earlier).to_numpy()
     keys, numbers = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
     for first in range(0, len(keys), _KEYS_AT_ONCE):
         chosen = (numbers >= first) & (numbers < first + _KEYS_AT_ONCE)
-        holds = np.zeros((len(block), min(len(keys) - first, _KEYS_AT_ONCE)), np.float32)
+        holds = np.zeros((len(tile), min(len(keys) - first, _KEYS_AT_ONCE)), np.float32)
         holds[holders[chosen], numbers[chosen] - first] = 1
         owned &= holds[left] @ holds[right].T == 0
     rows, columns = np.nonzero(owned)

@@ -3,24 +3,25 @@
 Bands of MinHash values propose pairs. A pair's values are then compared a few at a time, and the pair is dropped as
 soon as it is all but sure to lie below the threshold (Satuluri and Parthasarathy, 2012). Only for the pairs that
 remain are the texts fetched and their shingles compared exactly.
+
+No list of pairs leaves a task. The pruning only reports which documents must meet, and is repeated where they do.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tallyhouse.llm.buckets import BLOCK_SIZE, compare_in_tiles, shared_buckets, with_homes
+from tallyhouse.llm.buckets import BLOCK_SIZE, compare_in_tiles, pairs_of_blocks, shared_buckets, with_homes
 from tallyhouse.llm.classes import FOREST, Copies, spanning_forest
 from tallyhouse.llm.columns import or_empty
-from tallyhouse.llm.runtime import intermediate_steps, map_values
+from tallyhouse.llm.runtime import intermediate_steps, lookup_for_texts, map_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ _SHINGLES_AT_ONCE = 1024
 _SHINGLES_PER_HOME = 250_000
 
 _SKETCH = "struct<digest: binary, shingles: long, minhashes: binary>"
-_CANDIDATES = "low_home long, high_home long, left_ids array<long>, right_ids array<long>"
+_VISITS = "home long, other_home long, ids array<long>"
 _PAIRS = "doc_id long, other_id long, similarity double"
 
 
@@ -62,7 +63,7 @@ class JaccardJoin:
         """Per ``doc_id``: ``n_links`` to others, the lowest id reachable as ``class_id``, and ``kept`` for that one."""
         with intermediate_steps(docs.sparkSession) as steps:
             copies = self._sketch(docs)
-            forest = self._links(docs, copies, lambda texts, left, right, _: spanning_forest(texts, left, right), FOREST)
+            forest = self._links(docs, copies, _sum_up_links, FOREST)
             return steps.keep(copies.classes(forest).withColumnRenamed("id", "doc_id"))
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of each class's first document, and those without an id, with all their columns."""
-        return lookup(docs, self.classes(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+        with intermediate_steps(docs.sparkSession) as steps:
+            dropped = steps.keep(self.classes(docs).where("NOT kept").select("doc_id"))
+        return lookup_for_texts(docs, dropped, "doc_id", "left_anti").to(docs.schema)
 
     @cached_property
     def band_size(self) -> int:
@@ -93,6 +96,7 @@ class JaccardJoin:
         trials, chance = compared + 1, self.threshold
         return sum(math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(matches + 1))
 
+    @cached_property
     def least_matches(self) -> dict[int, int]:
         """For each number of values compared so far, how many must match for the pair to stay."""
         return {
@@ -109,58 +113,56 @@ class JaccardJoin:
         return Copies.of(sketched.select("id", "version", "sketch.*"))
 
     def _candidates(self, originals: DataFrame) -> DataFrame:
-        """The pairs that outlast the pruning, as two lists of ids for each pair of homes."""
+        """Each ``id`` with a pair that outlasts the pruning, its ``home``, and the ``other_homes`` of its partners."""
         band_bytes = 2 * self.band_size
         starts = range(1, 2 * HASHES - band_bytes + 2, band_bytes)
         keys = F.array(*[F.xxhash64(F.lit(start), F.substring("minhashes", start, band_bytes)) for start in starts])
-        members = materialize(shared_buckets(originals.select("id", F.explode(keys).alias("key"))).join(originals, "id"))
+        buckets = shared_buckets(originals.select("id", F.explode(keys).alias("key")))
+        members = materialize(buckets.join(originals, "id"))
         load = F.greatest(F.lit(1 / self.block_size), F.col("shingles") / _SHINGLES_PER_HOME)
         housed = with_homes(members, load).select("id", "buckets", "home", "shingles", "minhashes")
-        found = compare_in_tiles(housed, partial(self._prune, self.least_matches()), _CANDIDATES, self.block_size)
-        lists = [F.flatten(F.col(f"lists.{side}")).alias(side) for side in ("left_ids", "right_ids")]
-        by_homes = found.groupBy("low_home", "high_home")
-        gathered = by_homes.agg(F.collect_list(F.struct("left_ids", "right_ids")).alias("lists"))
-        return gathered.select("low_home", "high_home", *lists)
+        visits = compare_in_tiles(housed, self._plan_visits, _VISITS, self.block_size).groupBy("home", "other_home")
+        visitors = visits.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("id"))
+        return visitors.groupBy("id", "home").agg(F.collect_list("other_home").alias("other_homes"))
 
     def _links(self, docs: DataFrame, copies: Copies, report: Callable[..., pa.Table], schema: str) -> DataFrame:
-        def verify(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-            texts = texts.sort_by("id")
-            left, right = (
-                np.searchsorted(texts["id"].to_numpy(), pc.list_flatten(pairs[side]).to_numpy())
-                for side in ("left_ids", "right_ids")
-            )
-            sets = [shingle_set(text.as_py(), self.width) for text in texts["text"]]
+        def verify(tile: pa.Table) -> pa.Table:
+            left, right = self._prune(tile, *pairs_of_blocks(tile, "home"))
+            sets = [shingle_set(text.as_py(), self.width) for text in tile["text"]]
             similarity = _similarities(sets, left, right)
             linked = similarity >= self.threshold
-            return report(texts, left[linked], right[linked], similarity[linked])
-
-        homes = ["low_home", "high_home"]
-        originals = materialize(copies.originals)
-        candidates = materialize(self._candidates(originals))
-        needs = candidates.select(F.struct(*homes).alias("tile"), F.explode(F.array_union("left_ids", "right_ids")))
-        needed = needs.groupBy(F.col("col").alias("id")).agg(F.collect_list("tile").alias("tiles"))
-        wanted = needed.join(originals.select("id", F.col("version").alias("wanted"), "copies"), "id")
-        texts = lookup(_texts(docs), wanted, "id", "inner").where("version = wanted").dropDuplicates(["id"])
-        tiles = texts.select("id", "copies", "text", F.inline("tiles"))
-        return candidates.groupBy(*homes).cogroup(tiles.groupBy(*homes)).applyInArrow(verify, schema)
-
-    def _prune(self, least_matches: dict[int, int], tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-        ids, homes, sizes = (tile[name].to_numpy() for name in ("id", "home", "shingles"))
+            return report(tile, left[linked], right[linked], similarity[linked])
+
+        originals = materialize(copies.originals.withColumnRenamed("version", "wanted"))
+        wanted = materialize(self._candidates(originals).join(originals, "id"))
+        texts = lookup_for_texts(_texts(docs), wanted, "id", "inner").where("version = wanted").dropDuplicates(["id"])
+        visits = texts.withColumn("other", F.explode("other_homes")).drop("other_homes")
+        tiles = visits.withColumns({"low": F.least("home", "other"), "high": F.greatest("home", "other")})
+        return tiles.groupBy("low", "high").applyInArrow(verify, schema)
+
+    def _prune(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = tile["shingles"].to_numpy()
         values = np.frombuffer(b"".join(tile["minhashes"].to_pylist()), "<u2").reshape(-1, HASHES)
         alike = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= self.threshold
         left, right, matches = left[alike], right[alike], 0
-        for compared, least in least_matches.items():
-            look = values[:, compared - _HASHES_PER_LOOK : compared]
-            matches = matches + (look[left] == look[right]).sum(axis=1, dtype=np.uint8)
+        for compared, least in self.least_matches.items():
+            look = np.ascontiguousarray(values[:, compared - _HASHES_PER_LOOK : compared])
+            matches = matches + (look.take(left, axis=0) == look.take(right, axis=0)).sum(axis=1, dtype=np.uint8)
             likely = matches >= least
             left, right, matches = left[likely], right[likely], matches[likely]
+        return left, right
 
-        low, high = np.minimum(homes[left], homes[right]), np.maximum(homes[left], homes[right])
-        order = np.lexsort((high, low))
-        low, high = low[order], high[order]
-        firsts = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: len(low)])
-        lists = [pa.ListArray.from_arrays(np.append(firsts, len(low)), ids[side[order]]) for side in (left, right)]
-        return pa.table([low[firsts], high[firsts], *lists], ["low_home", "high_home", "left_ids", "right_ids"])
+    def _plan_visits(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        left, right = self._prune(tile, left, right)
+        homes, home_of = np.unique(tile["home"].to_numpy(), return_inverse=True)
+        must_visit = np.zeros((len(tile), len(homes)), bool)
+        must_visit[left, home_of[right]] = must_visit[right, home_of[left]] = True
+        rows, others = np.nonzero(must_visit)
+        routes = home_of[rows] * len(homes) + others
+        order = np.argsort(routes)
+        routes, firsts = np.unique(routes[order], return_index=True)
+        ids = pa.ListArray.from_arrays(np.append(firsts, len(rows)), tile["id"].to_numpy()[rows[order]])
+        return pa.table({"home": homes[routes // len(homes)], "other_home": homes[routes % len(homes)], "ids": ids})
 
 
 def shingle_set(text: str, width: int) -> np.ndarray:
@@ -188,7 +190,7 @@ def _minhashes(shingles: np.ndarray) -> bytes:
 
 
 def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact Jaccard similarities. Each left set is marked once in a table, in which its partners' shingles are counted."""
+    """Exact similarities. Each left set is marked once in a table, in which its partners' shingles are counted."""
     sizes = np.array([len(shingles) for shingles in sets])
     known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbered = np.split(numbers, np.cumsum(sizes)[:-1])
@@ -203,6 +205,10 @@ def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
     return common / (sizes[left] + sizes[right] - common)
 
 
+def _sum_up_links(texts: pa.Table, left: np.ndarray, right: np.ndarray, similarity: np.ndarray) -> pa.Table:
+    return spanning_forest(texts, left, right)
+
+
 def _list_pairs(texts: pa.Table, left: np.ndarray, right: np.ndarray, similarity: np.ndarray) -> pa.Table:
     ends = texts["id"].to_numpy()[np.sort([left, right], axis=0)]
     return pa.table({"doc_id": ends[0], "other_id": ends[1], "similarity": similarity})

@@ -70,11 +70,10 @@ def test_the_posterior_is_the_integral_of_the_likelihood():
     grid = np.linspace(0, 1, 200_001)
     likelihood = grid**20 * (1 - grid) ** 12
     assert JaccardJoin().posterior(20, 32) == pytest.approx(likelihood[grid >= 0.8].sum() / likelihood.sum(), rel=1e-3)
-    assert 0.6 < JaccardJoin().least_matches()[HASHES] / HASHES < 0.7
+    assert 0.6 < JaccardJoin().least_matches[HASHES] / HASHES < 0.7
 
 
 def test_unlikely_pairs_are_dropped_before_their_texts_are_fetched(spark):
     join, texts = JaccardJoin(), [f"{prose(1, 120)} {prose(seed, 80)}" for seed in range(2, 32)]
     originals = join._sketch(documents(spark, [*texts, edited(texts[0], 0, 1)])).originals
-    (candidates,) = join._candidates(originals).collect()
-    assert sorted(candidates.left_ids + candidates.right_ids) == [0, 30]
+    assert sorted(row.id for row in join._candidates(originals).collect()) == [0, 30]
