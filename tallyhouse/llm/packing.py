@@ -72,8 +72,12 @@ class Packer:
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
         chunks = texts.mapInArrow(partial(self._cut, tokenizer_path, end_id), _CHUNKS)
-        pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), math.ceil(size / self.pool_bytes))
-        return chunks.withColumn("pool", pool).groupBy("pool").applyInArrow(lambda rows: self._pack_pool(rows), _PIECES)
+        pools = math.ceil(size / self.pool_bytes)
+        pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), pools).cast("int"))
+        # Dealt in turn, the pools load all tasks evenly. Hashed, they would give some tasks several times the share.
+        tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        by_pool = pooled.repartitionById(tasks, "pool").groupBy("pool")
+        return by_pool.applyInArrow(lambda rows: self._pack_pool(rows), _PIECES)
 
     def fill_windows(self, lengths: Sequence[int]) -> dict[int, list[list[Piece]]]:
         """The windows of each tier, for items no longer than the longest. An item is cut only where none fits a gap."""
