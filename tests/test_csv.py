@@ -98,7 +98,7 @@ def test_a_large_file_with_text_is_split_unless_it_holds_a_quoted_line_break(spa
 
 
 def test_awkward_characters_survive_a_split_read_too(spark, tmp_path, as_if_huge):
-    pieces = ["a", ",", '"', "\\", " ", "\t", "\0", "#", "NULL", "﻿", " "]
+    pieces = ["a", ",", '"', "\\", " ", "\t", "\0", "#", "NULL", "\ufeff", "\u2028"]
     texts = [None, *("".join(mix) for length in range(4) for mix in itertools.product(pieces, repeat=length))]
     records = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
     rows = frame(spark, records, "first string, number long, last string")
