@@ -21,7 +21,7 @@ def terms_in(text):
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "ïdíöt", "@idiot"]
+    "disguise", ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "ïdíöt", "@idiot"]
 )
 def test_disguises_are_undone(disguise):
     assert fold(f"You {disguise}, 455 times.") == ["you", "idiot", "times"]
