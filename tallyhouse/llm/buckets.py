@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.runtime import ship_library
+from tallyhouse.llm.runtime import lookup_findings, ship_library
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 512
 
+_TILE = ("key", "low", "high")
 _KEYS_AT_ONCE = 2048
 
 
@@ -31,7 +32,7 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.min("id").alias("anchor"), F.bit_xor(F.xxhash64("id")).alias("members")
     )
     different = buckets.where("size > 1").groupBy("size", "anchor", "members").agg(F.min("key").alias("key"))
-    memberships = lookup(keys, materialize(different.drop("members")), "key", "inner")
+    memberships = lookup_findings(keys, materialize(different.drop("members")), "key", "inner")
     return materialize(
         memberships.groupBy("id").agg(
             F.sort_array(F.collect_list(F.struct("key", "size"))).alias("buckets"), F.min("anchor").alias("anchor")
@@ -67,7 +68,10 @@ def compare_in_tiles(
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     tiles = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiles.groupBy("key", "low", "high").applyInArrow(lambda tile: compare(tile, *_own_pairs(tile)), schema)
+    # A tile is few bytes and much work, so adaptive execution must not merge their partitions by size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_tile = tiles.repartition(tasks, *_TILE).groupBy(*_TILE)
+    return by_tile.applyInArrow(lambda tile: compare(tile, *_own_pairs(tile)), schema)
 
 
 def pairs_of_blocks(tile: pa.Table, block: str) -> tuple[np.ndarray, np.ndarray]:

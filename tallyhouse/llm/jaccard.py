@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tallyhouse.llm.buckets import BLOCK_SIZE, compare_in_tiles, pairs_of_blocks, shared_buckets, with_homes
 from tallyhouse.llm.classes import FOREST, Copies, spanning_forest
 from tallyhouse.llm.columns import or_empty
-from tallyhouse.llm.runtime import intermediate_steps, lookup_for_texts, map_values
+from tallyhouse.llm.runtime import intermediate_steps, lookup_findings, map_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -82,7 +82,7 @@ class JaccardJoin:
         """The rows of each class's first document, and those without an id, with all their columns."""
         with intermediate_steps(docs.sparkSession) as steps:
             dropped = steps.keep(self.classes(docs).where("NOT kept").select("doc_id"))
-        return lookup_for_texts(docs, dropped, "doc_id", "left_anti").to(docs.schema)
+        return lookup_findings(docs, dropped, "doc_id", "left_anti").to(docs.schema)
 
     @cached_property
     def band_size(self) -> int:
@@ -113,17 +113,18 @@ class JaccardJoin:
         return Copies.of(sketched.select("id", "version", "sketch.*"))
 
     def _candidates(self, originals: DataFrame) -> DataFrame:
-        """Each ``id`` with a pair that outlasts the pruning, its ``home``, and the ``other_homes`` of its partners."""
+        """Each item with a pair that outlasts the pruning, its ``home``, and the ``other_homes`` of its partners."""
         band_bytes = 2 * self.band_size
         starts = range(1, 2 * HASHES - band_bytes + 2, band_bytes)
         keys = F.array(*[F.xxhash64(F.lit(start), F.substring("minhashes", start, band_bytes)) for start in starts])
         buckets = shared_buckets(originals.select("id", F.explode(keys).alias("key")))
-        members = materialize(buckets.join(originals, "id"))
+        members = materialize(lookup_findings(originals, buckets, "id", "inner"))
         load = F.greatest(F.lit(1 / self.block_size), F.col("shingles") / _SHINGLES_PER_HOME)
         housed = with_homes(members, load).select("id", "buckets", "home", "shingles", "minhashes")
         visits = compare_in_tiles(housed, self._plan_visits, _VISITS, self.block_size).groupBy("home", "other_home")
         visitors = visits.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("id"))
-        return visitors.groupBy("id", "home").agg(F.collect_list("other_home").alias("other_homes"))
+        routes = visitors.groupBy("id", "home").agg(F.collect_list("other_home").alias("other_homes"))
+        return routes.join(members.select(*originals.columns), "id")
 
     def _links(self, docs: DataFrame, copies: Copies, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         def verify(tile: pa.Table) -> pa.Table:
@@ -134,8 +135,8 @@ class JaccardJoin:
             return report(tile, left[linked], right[linked], similarity[linked])
 
         originals = materialize(copies.originals.withColumnRenamed("version", "wanted"))
-        wanted = materialize(self._candidates(originals).join(originals, "id"))
-        texts = lookup_for_texts(_texts(docs), wanted, "id", "inner").where("version = wanted").dropDuplicates(["id"])
+        wanted = materialize(self._candidates(originals))
+        texts = lookup_findings(_texts(docs), wanted, "id", "inner").where("version = wanted").dropDuplicates(["id"])
         visits = texts.withColumn("other", F.explode("other_homes")).drop("other_homes")
         tiles = visits.withColumns({"low": F.least("home", "other"), "high": F.greatest("home", "other")})
         return tiles.groupBy("low", "high").applyInArrow(verify, schema)

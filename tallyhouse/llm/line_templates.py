@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import let
-from tallyhouse.llm.runtime import intermediate_steps, lookup_for_texts
+from tallyhouse.llm.runtime import intermediate_steps, lookup_findings
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ class TemplateTree:
             return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
         keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
-        rows = lookup_for_texts(keyed, drops, "text_key")
+        rows = lookup_findings(keyed, drops, "text_key")
         rows = rows.withColumn("text", F.when(F.col("line_nos").isNotNull(), let(F.split("row.text", "\n"), remaining)))
         row = F.col("row").withField("text", F.coalesce("text", "row.text"))
         if "n_chars" in docs.columns:
@@ -109,7 +109,7 @@ class TemplateTree:
         crowded = materialize(placed.groupBy("leaf").count().where(F.col("count") >= self.min_texts).select("leaf"))
         by_row = lookup(placed, crowded, "leaf", "left_semi").groupBy("row_key")
         wanted = materialize(by_row.agg(F.collect_list("line_no").alias("line_nos")))
-        fetched = lookup_for_texts(texts, wanted, "row_key", "inner")
+        fetched = lookup_findings(texts, wanted, "row_key", "inner")
 
         def chosen(lines: Column) -> Column:
             return F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), lines[no].alias("line")))

@@ -66,11 +66,11 @@ def map_values(function: Callable[[pa.Array], Sequence], column: Column | str, r
     return F.arrow_udf(apply, result_type)(column)
 
 
-def lookup_for_texts(texts: DataFrame, stored: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """``lookup`` of a stored table of findings. Moving texts costs so much that up to 16 MB of those are broadcast."""
-    if fits_broadcast(stored, _BROADCAST_BYTES):
-        return texts.join(F.broadcast(stored), key, how)
-    return lookup(texts, stored, key, how)
+def lookup_findings(rows: DataFrame, findings: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup`` of a stored table for a whole corpus's rows. Moving those costs so much that 16 MB are broadcast."""
+    if fits_broadcast(findings, _BROADCAST_BYTES):
+        return rows.join(F.broadcast(findings), key, how)
+    return lookup(rows, findings, key, how)
 
 
 @contextmanager
