@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.runtime import lookup_findings, ship_library
+from tallyhouse.llm.runtime import lookup_findings, prepare_workers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def compare_in_tiles(
 
     ``members`` has the ``id`` and ``buckets`` of ``shared_buckets``, and whatever ``compare`` needs.
     """
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     carried = [name for name in members.columns if name != "buckets"]
     blocks = F.ceil(F.col("bucket.size") / block_size)
     placed = members.select("*", F.posexplode("buckets").alias("place", "bucket")).select(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import or_empty
-from tallyhouse.llm.runtime import in_slices, ship_library
+from tallyhouse.llm.runtime import in_slices, prepare_workers
 from tallyhouse.llm.tokens import ID_BYTES, id_bytes, load_encoder
 
 _ROW_BYTES = 64
@@ -68,7 +68,7 @@ class Packer:
         A null or empty text is the end id alone. Rows with null or repeated ids are packed like any other, and further
         columns are ignored.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
         chunks = texts.mapInArrow(partial(self._cut, tokenizer_path, end_id), _CHUNKS)

@@ -20,15 +20,23 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import ScratchScope, scratch_folder
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 2 << 20
 _BROADCAST_BYTES = 16 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipped_to = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, whether or not it is installed on their machines."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, whether or not it is installed on their machines.
+
+    Unless the session has chosen a size for the batches sent to them, it gets a small one. A batch is held several
+    times over outside the JVM's heap, and ten thousand texts make a large one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     with _shipping:
         if spark.sparkContext in _shipped_to:
             return
@@ -55,7 +63,7 @@ def in_slices(values: pa.Array | pa.RecordBatch) -> Iterator:
 
 def map_values(function: Callable[[pa.Array], Sequence], column: Column | str, result_type: str) -> Column:
     """A column computed by a Python function, which gets slices of Arrow values and gives one result for each."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -10,7 +10,7 @@ from tallyhouse.llm.memo import WordMemo
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 340_000
 _CLOSING_MARKS = b".,!?;:"
 # Latin, Greek and Cyrillic, whose letters are normalised one by one.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]

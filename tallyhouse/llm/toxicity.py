@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import constant, or_empty
 from tallyhouse.llm.folding import fold
-from tallyhouse.llm.runtime import in_slices, intermediate_steps, map_values, ship_library
+from tallyhouse.llm.runtime import in_slices, intermediate_steps, map_values, prepare_workers
 from tallyhouse.sources.scratch import materialize
 
 STEM = "*"
@@ -170,7 +170,7 @@ def _per_hundred_words(amount, n_words):
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Words and stems by the log-likelihood ratio of their counts in toxic and clean texts."""
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     texts = examples.select("toxic", or_empty("text").alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, toxic long, clean long")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.columns import or_empty
-from tallyhouse.llm.runtime import in_slices, intermediate_steps, ship_library
+from tallyhouse.llm.runtime import in_slices, intermediate_steps, prepare_workers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
@@ -67,7 +67,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100,
     spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    ship_library(spark)
+    prepare_workers(spark)
     payload = or_empty("html").cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
@@ -87,7 +87,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 << 20) ->
     Returns ``path``, ``offset``, the WARC ``headers`` and any ``http_headers`` by their lower-case names, and the
     ``payload`` that follows them. Damage fails the job with the file and offset; no record is skipped in silence.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).select("path", "length")
     size = files.agg(F.sum("length")).first()[0] or 0
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
