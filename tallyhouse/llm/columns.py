@@ -22,5 +22,5 @@ def constant(value: list | dict, data_type: str) -> Column:
 
 
 def wide_hash(*values: Column | str) -> Column:
-    """A hash of 128 bits as text, wide enough to stand for the values among any number of rows."""
-    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), *values)) for seed in range(2)))
+    """A hash of 16 bytes, wide enough to stand for the values among any number of rows."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in range(2))))

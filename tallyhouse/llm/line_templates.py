@@ -7,6 +7,9 @@ across documents are dropped.
 A log parser finds those positions by merging lines one after another, which depends on their order and needs a whole
 leaf in one place. Here the lines of a leaf vote instead: a token is constant if about as many lines have it at its
 position as have the line's other tokens at theirs. Votes are counts, so a leaf of any size is spread over all tasks.
+
+Texts and lines are known by hashes of 128 bits, because some of a few billion would agree in 64. Leaves and votes make
+do with 64, where agreeing by chance only adds to a count.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import let
+from tallyhouse.llm.columns import let, wide_hash
 from tallyhouse.llm.runtime import intermediate_steps, lookup_findings
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -68,7 +71,7 @@ class TemplateTree:
             kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
             return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-        keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+        keyed = docs.select(F.struct("*").alias("row"), wide_hash("text").alias("text_key"))
         rows = lookup_findings(keyed, drops, "text_key")
         rows = rows.withColumn("text", F.when(F.col("line_nos").isNotNull(), let(F.split("row.text", "\n"), remaining)))
         row = F.col("row").withField("text", F.coalesce("text", "row.text"))
@@ -99,7 +102,7 @@ class TemplateTree:
     def _lines_of_crowded_leaves(self, docs: DataFrame) -> DataFrame:
         """Route all lines by a hash of their leaf, and fetch the tokens of only those with enough company."""
         texts = docs.select(
-            "doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", "text").alias("row_key"), "text"
+            "doc_id", wide_hash("text").alias("text_key"), wide_hash("doc_id", "text").alias("row_key"), "text"
         )
         leaves = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), self._leaf))
         routed = texts.select("text_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key", leaves.alias("leaves")))
@@ -120,7 +123,7 @@ class TemplateTree:
 
         lines = fetched.select("row_key", "text_key", "doc_id", F.inline(let(F.split("text", "\n"), chosen))).distinct()
         lines = lines.select("text_key", "doc_id", "line_no", let(_tokens(F.col("line")), generalised).alias("tokens"))
-        return lines.withColumn("variant", F.xxhash64("tokens"))
+        return lines.withColumn("variant", wide_hash("tokens"))
 
     def _leaf(self, tokens: Column) -> Column:
         return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, self.leading_tokens))))

@@ -79,6 +79,14 @@ def test_odd_rows_pass_through_with_all_their_columns(spark, as_if_huge):
     assert result.dtypes == expected.dtypes and bag(result) == bag(expected)
 
 
+def test_texts_that_agree_in_a_64_bit_hash_are_told_apart(spark):
+    twins = ["Share this\nand read more", "Keep this\nhqszknFcNDmqFy"]
+    assert documents(spark, twins).select(F.xxhash64("text")).distinct().count() == 1
+    docs = documents(spark, [*twins, *(f"Share this\n{name}" for name in NAMES)])
+    result = TemplateTree().drop_recurring_lines(docs, count_as=None)
+    assert bag(result) == bag(enumerate(["and read more", twins[1], *NAMES]))
+
+
 def test_the_sample_corpus_is_cleaned_as_by_hand(spark, medium_shop):
     ids, texts = zip(*queries.read_documents(spark, medium_shop).select("doc_id", "text").collect())
     result = queries.documents_without_boilerplate(spark, medium_shop)
