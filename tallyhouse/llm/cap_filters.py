@@ -85,16 +85,17 @@ class ProductCode:
         Directions are built block by block. A partial one goes on only if the best words of the remaining blocks
         would bring it there, so the work follows the length of the list.
         """
-        scores = [units[:, block] @ part for block, part in zip(self.coordinates, self.parts)]
-        best = [score.max(axis=1) for score in scores]
+        blocks = [units[:, coordinates] for coordinates in self.coordinates]
+        # With a row per word, the maximum is taken over all vectors at once rather than vector by vector.
+        best = [(part.T @ block.T).max(axis=0) for block, part in zip(blocks, self.parts)]
         slack = sum(best) - self.height
         rows = np.flatnonzero(slack >= 0)
         slack, directions = slack[rows], np.zeros(len(rows), np.int64)
-        for score, top in zip(scores, best):
-            loss = top[rows, None] - score[rows]
-            going_on, word = np.nonzero(loss <= slack[:, None])
-            rows, slack = rows[going_on], slack[going_on] - loss[going_on, word]
-            directions = directions[going_on] * score.shape[1] + word
+        for block, part, top in zip(blocks, self.parts, best):
+            scores, least = block[rows] @ part, top[rows] - slack
+            going_on, word = np.divmod(np.flatnonzero(scores >= least[:, None]), part.shape[1])
+            rows, slack = rows[going_on], scores[going_on, word] - least[going_on]
+            directions = directions[going_on] * part.shape[1] + word
         return rows, directions
 
 
