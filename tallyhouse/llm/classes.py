@@ -59,12 +59,17 @@ class Copies:
 def spanning_forest(items: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Sum up the links between rows of ``id`` and ``copies`` in one ``FOREST`` row per linked item."""
     ids, copies = items["id"].to_numpy(), items["copies"].to_numpy()
-    ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-    links = np.bincount(ends, copies[others], len(ids)).astype(np.int64)
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(ids)).astype(np.int64)
+    linked = links > 0
+    return pa.table({"id": ids[linked], "links": links[linked], "root": lowest_reached(ids, left, right)[linked]})
+
+
+def lowest_reached(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the ids, the lowest that it reaches by the links between the places ``left`` and ``right``."""
+    ends, others = np.append(left, right), np.append(right, left)
     by_id = np.argsort(ids)
     lowest = np.argsort(by_id)
     while (lowest[left] != lowest[right]).any():
         np.minimum.at(lowest, ends, lowest[others])
         lowest = lowest[by_id[lowest]]
-    linked = links > 0
-    return pa.table({"id": ids[linked], "links": links[linked], "root": ids[by_id[lowest]][linked]})
+    return ids[by_id[lowest]]

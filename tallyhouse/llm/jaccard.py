@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyhouse.llm.buckets import BLOCK_SIZE, compare_in_tiles, pairs_of_blocks, shared_buckets, with_homes
-from tallyhouse.llm.classes import FOREST, Copies, spanning_forest
+from tallyhouse.llm.classes import FOREST, Copies, lowest_reached, spanning_forest
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.runtime import intermediate_steps, lookup_findings, map_values
 from tallyhouse.operators.joins import lookup
@@ -63,7 +63,7 @@ class JaccardJoin:
         """Per ``doc_id``: ``n_links`` to others, the lowest id reachable as ``class_id``, and ``kept`` for that one."""
         with intermediate_steps(docs.sparkSession) as steps:
             copies = self._sketch(docs)
-            forest = self._links(docs, copies, _sum_up_links, FOREST)
+            forest = self._links(docs, copies, ExactComparison.count_links, FOREST)
             return steps.keep(copies.classes(forest).withColumnRenamed("id", "doc_id"))
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -75,13 +75,18 @@ class JaccardJoin:
             copies = self._sketch(docs)
             firsts = copies.groups.where("copies > 1").select("digest", F.col("id").alias("first_id"))
             copied = lookup(copies.items, firsts, "digest", "inner").where("id > first_id")
-            links = self._links(docs, copies, _list_pairs, _PAIRS)
+            links = self._links(docs, copies, ExactComparison.list_links, _PAIRS)
             return steps.keep(links.union(copied.select("first_id", "id", F.lit(1.0))))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The rows of each class's first document, and those without an id, with all their columns."""
+        """The rows of each class's first document, and those without an id, with all their columns.
+
+        The classes are those of ``classes``. Since no links are counted, a crowd takes far fewer exact comparisons.
+        """
         with intermediate_steps(docs.sparkSession) as steps:
-            dropped = steps.keep(self.classes(docs).where("NOT kept").select("doc_id"))
+            copies = self._sketch(docs)
+            classes = copies.classes(self._links(docs, copies, ExactComparison.connect, FOREST))
+            dropped = steps.keep(classes.where("NOT kept").select(F.col("id").alias("doc_id")))
         return lookup_findings(docs, dropped, "doc_id", "left_anti").to(docs.schema)
 
     @cached_property
@@ -129,10 +134,7 @@ class JaccardJoin:
     def _links(self, docs: DataFrame, copies: Copies, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         def verify(tile: pa.Table) -> pa.Table:
             left, right = self._prune(tile, *pairs_of_blocks(tile, "home"))
-            sets = [shingle_set(text.as_py(), self.width) for text in tile["text"]]
-            similarity = _similarities(sets, left, right)
-            linked = similarity >= self.threshold
-            return report(tile, left[linked], right[linked], similarity[linked])
+            return report(ExactComparison(tile, self.width, self.threshold), left, right)
 
         originals = materialize(copies.originals.withColumnRenamed("version", "wanted"))
         wanted = materialize(self._candidates(originals))
@@ -166,6 +168,56 @@ class JaccardJoin:
         return pa.table({"home": homes[routes // len(homes)], "other_home": homes[routes % len(homes)], "ids": ids})
 
 
+class ExactComparison:
+    """Settles pairs of the rows of ``id``, ``copies`` and ``text`` in one tile, given by their two row numbers."""
+
+    def __init__(self, tile: pa.Table, width: int, threshold: float):
+        sets = [shingle_set(text.as_py(), width) for text in tile["text"]]
+        known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self._tile, self._threshold = tile, threshold
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._sets = np.split(numbers, np.cumsum(self._sizes)[:-1])
+        self._marked = np.zeros(len(known), bool)
+
+    def list_links(self, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        """Each link with its similarity, the lower id first."""
+        similarity = self.similarities(left, right)
+        ends = np.sort(self._tile["id"].to_numpy()[[left, right]], axis=0)
+        pairs = pa.table({"doc_id": ends[0], "other_id": ends[1], "similarity": similarity})
+        return pairs.filter(similarity >= self._threshold)
+
+    def count_links(self, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        """The forest of all links."""
+        linked = self.similarities(left, right) >= self._threshold
+        return spanning_forest(self._tile, left[linked], right[linked])
+
+    def connect(self, left: np.ndarray, right: np.ndarray) -> pa.Table:
+        """A forest with the roots of ``count_links``, found without comparing the pairs that other links have joined.
+
+        Pairs are tried in a shuffled order and in growing lots, so a crowd is connected after a few for each member.
+        """
+        ids, waiting = self._tile["id"].to_numpy(), np.random.default_rng(0).permutation(len(left))
+        linked, lot = waiting[:0], len(ids)
+        while len(waiting):
+            tried, waiting, lot = waiting[:lot], waiting[lot:], 2 * lot
+            linked = np.append(linked, tried[self.similarities(left[tried], right[tried]) >= self._threshold])
+            roots = lowest_reached(ids, left[linked], right[linked])
+            waiting = waiting[roots[left[waiting]] != roots[right[waiting]]]
+        return spanning_forest(self._tile, left[linked], right[linked])
+
+    def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each left set is marked once in a table, in which its partners' shingles are counted."""
+        sizes, common, order = self._sizes, np.zeros(len(left), np.int64), np.argsort(left)
+        owners, firsts = np.unique(left[order], return_index=True)
+        for owner, pairs in zip(owners, np.split(order, firsts[1:])):
+            partners = right[pairs]
+            self._marked[self._sets[owner]] = True
+            found = self._marked[np.concatenate([self._sets[partner] for partner in partners.tolist()])]
+            common[pairs] = np.add.reduceat(found, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
+            self._marked[self._sets[owner]] = False
+        return common / (sizes[left] + sizes[right] - common)
+
+
 def shingle_set(text: str, width: int) -> np.ndarray:
     """The sorted, distinct 64-bit hashes of a text's shingles."""
     words = text.lower().encode().split()
@@ -188,28 +240,3 @@ def _minhashes(shingles: np.ndarray) -> bytes:
     starts = range(0, len(short), _SHINGLES_AT_ONCE)
     lowest = [(_MULTIPLIERS * short[start : start + _SHINGLES_AT_ONCE]).min(axis=1) for start in starts]
     return np.minimum.reduce(lowest).astype("<u2").tobytes()
-
-
-def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact similarities. Each left set is marked once in a table, in which its partners' shingles are counted."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    numbered = np.split(numbers, np.cumsum(sizes)[:-1])
-    marked, common = np.zeros(len(known), bool), np.zeros(len(left), np.int64)
-    order = np.argsort(left)
-    for pairs in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
-        own, partners = numbered[left[pairs[0]]], right[pairs]
-        marked[own] = True
-        found = marked[np.concatenate([numbered[partner] for partner in partners.tolist()])]
-        common[pairs] = np.add.reduceat(found, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
-        marked[own] = False
-    return common / (sizes[left] + sizes[right] - common)
-
-
-def _sum_up_links(texts: pa.Table, left: np.ndarray, right: np.ndarray, similarity: np.ndarray) -> pa.Table:
-    return spanning_forest(texts, left, right)
-
-
-def _list_pairs(texts: pa.Table, left: np.ndarray, right: np.ndarray, similarity: np.ndarray) -> pa.Table:
-    ends = texts["id"].to_numpy()[np.sort([left, right], axis=0)]
-    return pa.table({"doc_id": ends[0], "other_id": ends[1], "similarity": similarity})

@@ -1,12 +1,14 @@
 """The shingle join against a comparison of all with all."""
 
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.jaccard import HASHES, JaccardJoin
+from tallyhouse.llm.jaccard import HASHES, ExactComparison, JaccardJoin
 from tests.llm.support import classes_by_hand, documents, edited, jaccard, prose, with_clashing_columns
 from tests.support import bag
 
@@ -62,6 +64,30 @@ def test_deduplication_keeps_all_columns_and_the_rows_without_an_id(spark):
     assert bag(JaccardJoin().deduplicate(rows)) == bag(rows.where("NOT doc_id <=> 7"))
 
 
+def tile_of(texts):
+    """The ids fall, so that their order is not that of the rows."""
+    return pa.table({"id": range(len(texts), 0, -1), "copies": [1] * len(texts), "text": texts})
+
+
+def test_a_link_names_its_lower_id_first_whatever_the_order_of_the_rows():
+    exact = ExactComparison(tile_of([prose(0, 200), edited(prose(0, 200), 0, 1)]), width=5, threshold=0.8)
+    (link,) = exact.list_links(np.array([0]), np.array([1])).to_pylist()
+    assert (link["doc_id"], link["other_id"]) == (1, 2)
+
+
+def test_connecting_finds_the_same_roots_as_counting_all_links(crowded_texts):
+    exact, pairs = ExactComparison(tile_of(crowded_texts), 5, 0.8), np.triu_indices(len(crowded_texts), 1)
+    assert exact.connect(*pairs).drop("links") == exact.count_links(*pairs).drop("links")
+
+
+def test_a_crowd_is_connected_with_a_few_comparisons_for_each_member():
+    crowd = [edited(prose(0, 300), seed, 1) for seed in range(400)]
+    exact = ExactComparison(tile_of(crowd), width=5, threshold=0.8)
+    exact.similarities = Mock(wraps=exact.similarities)
+    assert exact.connect(*np.triu_indices(len(crowd), 1))["root"].to_pylist() == [1] * len(crowd)
+    assert sum(len(call.args[0]) for call in exact.similarities.call_args_list) < 5 * len(crowd)
+
+
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).collect() == []
 
