@@ -85,7 +85,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 4 << 20) ->
     """The records of all ``.warc.gz`` files at a path, read in independent ranges of ``range_bytes``.
 
     Returns ``path``, ``offset``, the WARC ``headers`` and any ``http_headers`` by their lower-case names, and the
-    ``payload`` that follows them. Damage fails the job with the file and offset; no record is skipped in silence.
+    ``payload`` that follows them. The values of a repeated header are joined by commas. Damage fails the job with the
+    file and offset; no record is skipped in silence.
     """
     prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).select("path", "length")
@@ -168,9 +169,13 @@ def _read_member(file: BinaryIO, offset: int) -> tuple[dict, int]:
 
 
 def _split_headers(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, body = message.partition(_BLANK_LINE)
-    lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
-    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}, body
+    """The headers after the first line, and the body. Some servers end their lines with a line feed alone."""
+    head, *body = re.split(rb"\r?\n\r?\n", message, maxsplit=1)
+    headers = {}
+    for line in re.sub(r"\r?\n[ \t]", " ", head.decode(errors="replace").rstrip()).split("\n")[1:]:
+        name, _, value = line.partition(":")
+        headers.setdefault(name.lower(), []).append(value.strip())
+    return {name: ", ".join(values) for name, values in headers.items()}, b"".join(body)
 
 
 def _read_ranges(range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,8 +14,8 @@ from tests.support import assert_matches_sql, bag, frame
 PAGES = "page_id long, url string, html string"
 
 
-def member(payload, level=6):
-    head = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % len(payload)
+def member(payload, level=6, headers=b""):
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\n%bContent-Length: %d\r\n\r\n" % (headers, len(payload))
     return gzip.compress(head + payload + b"\r\n\r\n", level)
 
 
@@ -47,6 +47,15 @@ def test_damage_is_reported_and_not_skipped(size):
             read_in_ranges(archive, size)
 
 
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+def test_a_response_keeps_its_payload_and_repeated_headers_however_its_lines_end(line_end):
+    payload = b"\n<p>one\r\n\r\ntwo\n\n"
+    lines = [b"HTTP/1.0 200 OK", b"X-Robots-Tag: noindex", b"x-robots-tag: nofollow,", b"\tnoarchive", b"", payload]
+    archive = member(line_end.join(lines), headers=b"Content-Type: application/http\r\n")
+    (record,) = records_in_range(io.BytesIO(archive), len(archive), 0, len(archive))
+    assert record["http_headers"] == {"x-robots-tag": "noindex, nofollow, noarchive"} and record["payload"] == payload
+
+
 def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, as_if_huge, tmp_path):
     page, long = "é" * 50, prose(0, 400_000)
     rows = [
