@@ -2,6 +2,7 @@
 
 A large bucket is cut into blocks, and each two blocks form a tile: a bounded piece of work that any task can take.
 A pair that shares several buckets belongs to the one with the lowest key, and so is looked at exactly once.
+A pair within one core (see ``crowds``) is not looked at, and two blocks of a bucket's main core form no tile.
 """
 
 from collections.abc import Callable
@@ -51,21 +52,32 @@ def with_homes(members: DataFrame, load: Column) -> DataFrame:
 
 
 def compare_in_tiles(
-    members: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str, block_size: int
+    members: DataFrame,
+    compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+    block_size: int,
+    main_cores: DataFrame | None,
 ) -> DataFrame:
     """Call ``compare`` with the rows of each tile, and with the two row numbers of each pair that belongs to it.
 
-    ``members`` has the ``id`` and ``buckets`` of ``shared_buckets``, and whatever ``compare`` needs.
+    ``members`` and ``main_cores`` are those of ``Crowds``, the first with whatever else ``compare`` needs.
     """
     prepare_workers(members.sparkSession)
     carried = [name for name in members.columns if name != "buckets"]
-    blocks = F.ceil(F.col("bucket.size") / block_size)
-    placed = members.select("*", F.posexplode("buckets").alias("place", "bucket")).select(
+    seated = members.select("*", F.posexplode("buckets").alias("place", "bucket"))
+    seated = seated.select(*carried, "bucket.*", F.slice("buckets.key", 1, "place").alias("earlier_keys"))
+    in_core, settled = F.lit(False), F.lit(0)
+    if main_cores is not None:
+        seated = lookup_findings(seated, main_cores, "key")
+        in_core, settled = F.col("core") == F.col("main_core"), F.coalesce("settled", F.lit(0))
+    open_blocks, core_blocks = F.ceil((F.col("size") - settled) / block_size), F.ceil(settled / block_size)
+    draw, others = F.xxhash64("id"), F.when(in_core, open_blocks).otherwise(open_blocks + core_blocks)
+    placed = seated.where(others > 0).select(
         *carried,
-        "bucket.key",
-        F.slice("buckets.key", 1, "place").alias("earlier_keys"),
-        F.pmod(F.xxhash64("id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        "key",
+        "earlier_keys",
+        F.when(in_core, open_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, open_blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), others - 1)).alias("other"),
     )
     tiles = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     # A tile is few bytes and much work, so adaptive execution must not merge their partitions by size.
@@ -75,16 +87,16 @@ def compare_in_tiles(
 
 
 def pairs_of_blocks(tile: pa.Table, block: str) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of each pair that has one row in the tile's ``low`` block and the other in its ``high`` one."""
+    """The row numbers of each pair of different cores, one in the tile's ``low`` block and one in its ``high``."""
     left, right, wanted = _sides(tile, block)
     rows, columns = np.nonzero(wanted)
     return left[rows], right[columns]
 
 
 def _sides(tile: pa.Table, block: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    own, low, high = (tile[name].to_numpy() for name in (block, "low", "high"))
+    own, low, high, core = (tile[name].to_numpy() for name in (block, "low", "high", "core"))
     left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-    return left, right, (left[:, None] < right) | (low[0] != high[0])
+    return left, right, ((left[:, None] < right) | (low[0] != high[0])) & (core[left, None] != core[right])
 
 
 def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 A filter is a direction, and passes the vectors that lie in a small cap around it. The directions are the words of
 random product codes: one short word per block of coordinates, in every combination. That makes millions of directions
 out of a few hundred, and lets a vector be decoded to all that it passes without trying the others. Vectors that pass
-the same filter are then compared exactly.
+the same filter are then compared exactly. In a crowded filter, one comparison with a pivot settles the closest ones.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.buckets import BLOCK_SIZE, compare_in_tiles, shared_buckets
 from tallyhouse.llm.classes import FOREST, Copies, spanning_forest
 from tallyhouse.llm.columns import wide_hash
+from tallyhouse.llm.crowds import Crowds, near_pivots
 from tallyhouse.llm.runtime import intermediate_steps, map_values
 from tallyhouse.sources.scratch import materialize
 
@@ -25,6 +26,7 @@ _BLOCKS = 3
 # Shorter vectors are padded: in few dimensions, so many caps would each be narrower than the angle sought.
 _LEAST_DIMENSIONS = 66
 _TRIAL_PAIRS = 8192
+_ROUNDING = 1e-12
 
 
 def near_duplicate_vectors(
@@ -63,8 +65,11 @@ def near_duplicate_vectors(
         originals = materialize(copies.originals.withColumn("filters", map_values(decode, "embedding", "array<long>")))
         passed = originals.select("id", "space", F.explode("filters").alias("filter"))
         buckets = shared_buckets(passed.select("id", F.xxhash64("space", "filter").alias("key")))
-        members = buckets.drop("anchor").join(originals.drop("filters"), "id")
-        classes = copies.classes(compare_in_tiles(members, partial(_verify, threshold), FOREST, block_size))
+        originals = originals.drop("filters")
+        crowds = Crowds.settle(buckets.drop("anchor"), partial(_within_half_angle, originals, threshold), block_size)
+        members = crowds.members.join(originals, "id")
+        forest = compare_in_tiles(members, partial(_verify, threshold), FOREST, block_size, crowds.main_cores)
+        classes = copies.classes(forest.union(crowds.forest))
         return steps.keep(classes.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"}))
 
 
@@ -146,6 +151,16 @@ def _passed_filters(vectors: pa.Array, codes: int, words: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(filters)[order])
 
 
+def _within_half_angle(originals: DataFrame, threshold: float, pivots: DataFrame) -> DataFrame:
+    least = math.cos(math.acos(threshold) / 2) + _ROUNDING
+
+    def is_close(vectors: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        units, space = _unit_rows(_matrix(vectors["embedding"].combine_chunks())), vectors["space"].to_numpy()
+        return ((units[left] * units[right]).sum(axis=1) >= least) & (space[left] == space[right])
+
+    return near_pivots(originals.join(pivots, "id"), ["embedding", "space"], is_close)
+
+
 def _verify(threshold: float, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     units, space = _unit_rows(_matrix(tile["embedding"].combine_chunks())), tile["space"].to_numpy()
     linked = ((units @ units.T)[left, right] >= threshold) & (space[left] == space[right])

@@ -5,12 +5,13 @@ soon as it is all but sure to lie below the threshold (Satuluri and Parthasarath
 remain are the texts fetched and their shingles compared exactly.
 
 No list of pairs leaves a task. The pruning only reports which documents must meet, and is repeated where they do.
+The members of a large bucket first go through the same steps with one pivot, which settles most pairs of a tight crowd.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tallyhouse.llm.buckets import BLOCK_SIZE, compare_in_tiles, pairs_of_blocks, shared_buckets, with_homes
 from tallyhouse.llm.classes import FOREST, Copies, lowest_reached, spanning_forest
 from tallyhouse.llm.columns import or_empty
+from tallyhouse.llm.crowds import Crowds, near_pivots
 from tallyhouse.llm.runtime import intermediate_steps, lookup_findings, map_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -32,6 +34,7 @@ _MULTIPLIERS = np.array([xxh3_64_intdigest(b"", seed) >> 32 | 1 for seed in rang
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1024
 _SHINGLES_PER_HOME = 250_000
+_ROUNDING = 1e-12
 
 _SKETCH = "struct<digest: binary, shingles: long, minhashes: binary>"
 _VISITS = "home long, other_home long, ids array<long>"
@@ -45,9 +48,9 @@ class JaccardJoin:
     No link is false. ``tolerance`` is the probability of reaching the threshold below which a pair is dropped; a pair
     right at the threshold is lost about ten times that often, and a closer one far less.
 
-    Words are split at white space and compared in lower case. A text of fewer than ``width`` words is one shingle, so
-    null, empty and blank texts are copies of each other. A repeated id counts once, with one of its texts. Rows
-    without an id link with nothing and are not listed. Further columns are ignored.
+    Words are split at ASCII white space and compared in lower case. A text of fewer than ``width`` words is one
+    shingle, so null, empty and blank texts are copies of each other. A repeated id counts once, with one of its texts.
+    Rows without an id link with nothing and are not listed. Further columns are ignored.
     """
 
     threshold: float = 0.8
@@ -63,7 +66,8 @@ class JaccardJoin:
         """Per ``doc_id``: ``n_links`` to others, the lowest id reachable as ``class_id``, and ``kept`` for that one."""
         with intermediate_steps(docs.sparkSession) as steps:
             copies = self._sketch(docs)
-            forest = self._links(docs, copies, ExactComparison.count_links, FOREST)
+            halfway = (1 + self.threshold) / 2 + _ROUNDING
+            forest = self._forest(docs, copies, ExactComparison.count_links, core_similarity=halfway)
             return steps.keep(copies.classes(forest).withColumnRenamed("id", "doc_id"))
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -75,18 +79,21 @@ class JaccardJoin:
             copies = self._sketch(docs)
             firsts = copies.groups.where("copies > 1").select("digest", F.col("id").alias("first_id"))
             copied = lookup(copies.items, firsts, "digest", "inner").where("id > first_id")
-            links = self._links(docs, copies, ExactComparison.list_links, _PAIRS)
+            originals = materialize(copies.originals)
+            candidates = self._candidates(originals, Crowds.unsettled(self._buckets(originals)))
+            links = self._links(docs, candidates, ExactComparison.list_links, _PAIRS)
             return steps.keep(links.union(copied.select("first_id", "id", F.lit(1.0))))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of each class's first document, and those without an id, with all their columns.
 
-        The classes are those of ``classes``. Since no links are counted, a crowd takes far fewer exact comparisons.
+        The classes are those of ``classes``. Since no links are counted, a crowd takes far fewer exact comparisons:
+        all that link with one pivot are in its class, whether or not they link with each other.
         """
         with intermediate_steps(docs.sparkSession) as steps:
             copies = self._sketch(docs)
-            classes = copies.classes(self._links(docs, copies, ExactComparison.connect, FOREST))
-            dropped = steps.keep(classes.where("NOT kept").select(F.col("id").alias("doc_id")))
+            forest = self._forest(docs, copies, ExactComparison.connect, core_similarity=self.threshold)
+            dropped = steps.keep(copies.classes(forest).where("NOT kept").select(F.col("id").alias("doc_id")))
         return lookup_findings(docs, dropped, "doc_id", "left_anti").to(docs.schema)
 
     @cached_property
@@ -117,29 +124,47 @@ class JaccardJoin:
         sketched = _texts(docs).select("id", "version", map_values(sketch, "text", _SKETCH).alias("sketch"))
         return Copies.of(sketched.select("id", "version", "sketch.*"))
 
-    def _candidates(self, originals: DataFrame) -> DataFrame:
-        """Each item with a pair that outlasts the pruning, its ``home``, and the ``other_homes`` of its partners."""
+    def _forest(
+        self, docs: DataFrame, copies: Copies, report: Callable[..., pa.Table], core_similarity: float
+    ) -> DataFrame:
+        originals = materialize(copies.originals)
+        keep_close = partial(self._close_to_pivots, docs, originals, core_similarity)
+        crowds = Crowds.settle(self._buckets(originals), keep_close, self.block_size)
+        return self._links(docs, self._candidates(originals, crowds), report, FOREST).union(crowds.forest)
+
+    def _buckets(self, originals: DataFrame) -> DataFrame:
         band_bytes = 2 * self.band_size
         starts = range(1, 2 * HASHES - band_bytes + 2, band_bytes)
         keys = F.array(*[F.xxhash64(F.lit(start), F.substring("minhashes", start, band_bytes)) for start in starts])
-        buckets = shared_buckets(originals.select("id", F.explode(keys).alias("key")))
-        members = materialize(lookup_findings(originals, buckets, "id", "inner"))
+        return shared_buckets(originals.select("id", F.explode(keys).alias("key")))
+
+    def _close_to_pivots(self, docs: DataFrame, originals: DataFrame, least: float, pivots: DataFrame) -> DataFrame:
+        def is_likely(sketches: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.isin(left, self._prune(sketches, left, right)[0])
+
+        def is_close(texts: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return ExactComparison(texts, self.width, self.threshold).similarities(left, right) >= least
+
+        likely = near_pivots(originals.join(pivots, "id"), ["shingles", "minhashes"], is_likely)
+        return near_pivots(_with_texts(likely, docs), ["text"], is_close)
+
+    def _candidates(self, originals: DataFrame, crowds: Crowds) -> DataFrame:
+        """Each item with a pair that outlasts the pruning, its ``home``, and the ``other_homes`` of its partners."""
+        members = materialize(lookup_findings(originals, crowds.members, "id", "inner"))
         load = F.greatest(F.lit(1 / self.block_size), F.col("shingles") / _SHINGLES_PER_HOME)
-        housed = with_homes(members, load).select("id", "buckets", "home", "shingles", "minhashes")
-        visits = compare_in_tiles(housed, self._plan_visits, _VISITS, self.block_size).groupBy("home", "other_home")
-        visitors = visits.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("id"))
+        housed = with_homes(members, load).select("id", "buckets", "core", "home", "shingles", "minhashes")
+        visits = compare_in_tiles(housed, self._plan_visits, _VISITS, self.block_size, crowds.main_cores)
+        ids = F.array_distinct(F.flatten(F.collect_list("ids")))
+        visitors = visits.groupBy("home", "other_home").agg(F.explode(ids).alias("id"))
         routes = visitors.groupBy("id", "home").agg(F.collect_list("other_home").alias("other_homes"))
-        return routes.join(members.select(*originals.columns), "id")
+        return routes.join(members.select(*originals.columns, "core"), "id")
 
-    def _links(self, docs: DataFrame, copies: Copies, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _links(self, docs: DataFrame, candidates: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         def verify(tile: pa.Table) -> pa.Table:
             left, right = self._prune(tile, *pairs_of_blocks(tile, "home"))
             return report(ExactComparison(tile, self.width, self.threshold), left, right)
 
-        originals = materialize(copies.originals.withColumnRenamed("version", "wanted"))
-        wanted = materialize(self._candidates(originals))
-        texts = lookup_findings(_texts(docs), wanted, "id", "inner").where("version = wanted").dropDuplicates(["id"])
-        visits = texts.withColumn("other", F.explode("other_homes")).drop("other_homes")
+        visits = _with_texts(candidates, docs).withColumn("other", F.explode("other_homes")).drop("other_homes")
         tiles = visits.withColumns({"low": F.least("home", "other"), "high": F.greatest("home", "other")})
         return tiles.groupBy("low", "high").applyInArrow(verify, schema)
 
@@ -234,6 +259,12 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
 
+def _with_texts(items: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each item with the ``text`` that its sketch was made of."""
+    wanted = materialize(items.withColumnRenamed("version", "wanted"))
+    return lookup_findings(_texts(docs), wanted, "id", "inner").where("version = wanted").dropDuplicates(["id"])
+
+
 def _minhashes(shingles: np.ndarray) -> bytes:
     """The low 16 bits of each minimum. Values that agree by chance can only keep a pair for the exact comparison."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.crowds import Crowds
 from tallyhouse.llm.jaccard import HASHES, ExactComparison, JaccardJoin
 from tests.llm.support import classes_by_hand, documents, edited, jaccard, prose, with_clashing_columns
 from tests.support import bag
@@ -102,4 +103,5 @@ def test_the_posterior_is_the_integral_of_the_likelihood():
 def test_unlikely_pairs_are_dropped_before_their_texts_are_fetched(spark):
     join, texts = JaccardJoin(), [f"{prose(1, 120)} {prose(seed, 80)}" for seed in range(2, 32)]
     originals = join._sketch(documents(spark, [*texts, edited(texts[0], 0, 1)])).originals
-    assert sorted(row.id for row in join._candidates(originals).collect()) == [0, 30]
+    candidates = join._candidates(originals, Crowds.unsettled(join._buckets(originals)))
+    assert sorted(row.id for row in candidates.collect()) == [0, 30]
