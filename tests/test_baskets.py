@@ -96,3 +96,12 @@ def test_a_crowd_of_namesakes_is_one_cluster(spark, as_if_huge):
     )
     clusters = account_clusters(customers).where("cluster_size > 1").groupBy("cluster_id", "cluster_size").count()
     assert bag(clusters) == bag([(0, 30_001, 30_001)])
+
+
+def test_counts_are_exact_with_many_overlapping_giants_and_a_bestseller(spark, mixed_orders, as_if_huge, monkeypatch):
+    monkeypatch.setattr(baskets, "GIANT", baskets.TILE)
+    orders = [sorted({*order, 40, 41}) for order in mixed_orders]
+    members, counts = baskets.basket_members(as_details(spark, orders)), count_subsets(orders, [2])
+    frequent = [(*pair, count) for pair, count in counts.items() if count >= 4]
+    assert bag(baskets.frequent_pairs(members, min_baskets=4)) == bag(frequent)
+    assert bag(baskets.count_neighbours(members)) == bag(Counter(itertools.chain(*counts)).items())

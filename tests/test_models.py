@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import recommendations
 from tallyhouse.analytics.forecast import forecast_demand
 from tallyhouse.analytics.recommendations import co_purchases, recommend
 from tallyhouse.analytics.repeat_purchase import repeat_purchase_scores
@@ -105,6 +106,33 @@ def test_co_purchases_are_counted_exactly_for_customers_with_hundreds_of_product
     assert all(abs(float(row.pair_weight) - sum(common[row[:2]])) < 1e-6 for row in pairs)
 
 
+def test_short_lists_give_the_same_top_as_all_votes(spark, monkeypatch):
+    draw = random.Random(4)
+    owned = [draw.sample(range(60), size) for size in [1, 2, 3, 5, 9] * 30 + [40]]
+    purchases = [(customer, product) for customer, products in enumerate(owned) for product in products]
+    share = {product: buyers / len(purchases) for product, buyers in Counter(pair[1] for pair in purchases).items()}
+    # Made-up surpluses. Some lists fall steeply and others hardly, so the bounds settle only some customers.
+    surplus = {
+        (voter, product): draw.uniform(0.09, 0.1) * (0.99 if voter % 4 == 0 else 0.5) ** place
+        for voter in share
+        for place, product in enumerate(draw.sample(sorted(share), 25))
+    }
+    rows = [(*pair, share[pair[1]], value) for pair, value in surplus.items()]
+    learned = frame(spark, rows, "voter long, product_id long, share double, surplus double")
+    monkeypatch.setattr(recommendations, "_surpluses", lambda *tables: learned)
+    for name, value in {"_POPULAR_PRODUCTS": 6, "_OTHER_PRODUCTS": 3, "_WHOLESALER_SIZE": 20}.items():
+        monkeypatch.setattr(recommendations, name, value)
+
+    expected = {}
+    for customer, products in enumerate(owned):
+        unowned = share.keys() - products
+        scores = {other: sum(share[other] + surplus.get((own, other), 0) for own in products) for other in unowned}
+        for position, product in enumerate(sorted(scores, key=lambda other: (-scores[other], other))[:3], start=1):
+            expected[customer, position, product] = scores[product]
+    best = recommend(frame(spark, purchases, "customer_id long, product_id long"), count=3).collect()
+    assert {row[:3]: row.score for row in best} == pytest.approx(expected, rel=1e-12)
+
+
 def test_suggestions_follow_a_customers_taste(spark):
     tastes = [(customer, customer % 4 * 10 + step) for customer in range(200) for step in range(3)]
     purchases = frame(spark, [*tastes, (900, 30), (900, 31), (901, 11), (901, 12)], "customer_id long, product_id long")
