@@ -23,6 +23,7 @@ from tallyhouse.model import (
 )
 from tallyhouse.operators.changes import upsert
 from tallyhouse.operators.joins import HotKeys, lookup, near_keys, stack
+from tallyhouse.operators.key_filter import KeyFilter
 from tallyhouse.operators.merge import WriteResult
 from tallyhouse.plans import marts
 from tallyhouse.plans.cleaning import clean
@@ -112,7 +113,7 @@ class EnrichedFacts(ABC):
         outdated = self._outdated_references(delivered, raw)
         searched = None if outdated else table.partitions_of(facts)
         outdated = {
-            column: materialize(ids.toDF(column).distinct().withColumn(f"new_{column}", F.lit(True)))
+            column: KeyFilter(materialize(ids.toDF(column).distinct()), column)
             for column, ids in {key: facts.select(key), **outdated}.items()
         }
         hot_keys = HotKeys(table.read(searched, with_hidden=True))
@@ -120,7 +121,7 @@ class EnrichedFacts(ABC):
         def marked(partitions: set[str] | None) -> DataFrame:
             rows = table.read(partitions, with_hidden=True)
             for column, ids in outdated.items():
-                rows = lookup(rows, ids, column, keys_from=hot_keys)
+                rows = ids.flag(rows, f"new_{column}", hot_keys)
             return rows.withColumn("_stale", F.coalesce(*[f"new_{column}" for column in outdated], F.lit(False)))
 
         stored = table.snapshot().schema.names

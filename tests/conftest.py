@@ -63,3 +63,10 @@ def as_if_huge(spark):
     }
     with settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def as_if_large(spark, as_if_huge):
+    """``as_if_huge`` in a session that allows broadcasts, though no table is small enough for one."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
