@@ -1,10 +1,11 @@
 """Large tables are shuffled, sorted and written no more than their job needs."""
 
+import re
 import threading
 
 import pytest
 
-from tallyhouse.queries import merging
+from tallyhouse.queries import marts, merging
 from tallyhouse.sources.warehouse import Table
 from tests.support import assert_matches_sql, plan_of
 
@@ -26,3 +27,8 @@ def written_plans(monkeypatch):
 def test_enriched_items_are_merged_without_shuffling_the_stored_rows(spark, small_shop, as_if_large, written_plans):
     assert_matches_sql(spark, merging.merge_enriched_items, small_shop)
     assert not any("hashpartitioning(_gather" in plan or "hashpartitioning(order_d" in plan for plan in written_plans)
+
+
+def test_orders_are_shuffled_once_on_their_way_to_a_mart(spark, small_shop, as_if_large):
+    plan = plan_of(marts.customer_geography(spark, small_shop))
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 2
