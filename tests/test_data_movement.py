@@ -6,7 +6,7 @@ import threading
 import pytest
 
 from tallyhouse.queries import marts, merging
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.warehouse import RAW, Table
 from tests.support import assert_matches_sql, plan_of
 
 
@@ -32,3 +32,9 @@ def test_enriched_items_are_merged_without_shuffling_the_stored_rows(spark, smal
 def test_orders_are_shuffled_once_on_their_way_to_a_mart(spark, small_shop, as_if_large):
     plan = plan_of(marts.customer_geography(spark, small_shop))
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 2
+
+
+def test_tables_are_stored_with_zstandard(spark, warehouse):
+    table = warehouse.table(RAW, "numbers")
+    table.replace(spark.range(100))
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
