@@ -9,6 +9,7 @@ from tallyhouse.operators.ordering import POSITION, Slices, top_rows_per_group
 from tallyhouse.plans.enrich import with_product
 from tallyhouse.plans.sales import (
     disputed_order,
+    gather_orders,
     order_groups,
     order_month,
     order_sales,
@@ -20,19 +21,22 @@ from tallyhouse.plans.sales import (
 from tallyhouse.sources.scratch import materialize
 
 
-def sales_cube(items: DataFrame, orders: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def sales_cube(
+    items: DataFrame, orders: DataFrame, headers: DataFrame | None = None, details: DataFrame | None = None
+) -> DataFrame:
     """Revenue, distinct orders and items for every mix of month, customer country and category.
 
     A plain ``cube`` would shuffle eight copies of every order to count the distinct ones. But order counts do add up
     over months and countries, except for orders whose headers disagree. So the orders are first summed into cells,
     with and without their category, and only the cells and those few orders go through the cube.
     """
+    items, tasks = gather_orders(items, details)
     with_and_without = items.withColumn("by_category", F.explode(F.lit([True, False]))).withColumn(
         "category_name", F.when(F.col("by_category"), F.col("category_name"))
     )
     category = ["by_category", "category_name"]
     cells = (
-        order_sales(with_and_without, orders, [order_month(), "customer_country"], category, headers)
+        order_sales(with_and_without, orders, [order_month(), "customer_country"], category, headers, tasks)
         .groupBy("year_month", "customer_country", *category, disputed_order().alias("disputed"))
         .agg(
             F.sum("line_revenue").alias("line_revenue"),

@@ -34,7 +34,8 @@ LAST_DAY = date(2024, 12, 31)
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, distinct orders and items for every mix of month, country and category."""
     archive = Archive(spark, data_dir)
-    return reports.sales_cube(_categorised_lines(archive), customer_orders(archive), archive["order_headers"])
+    items, orders = _categorised_lines(archive), customer_orders(archive)
+    return reports.sales_cube(items, orders, archive["order_headers"], archive["order_details"])
 
 
 @query

@@ -5,7 +5,8 @@ import threading
 
 import pytest
 
-from tallyhouse.queries import marts, merging
+from tallyhouse import sizing
+from tallyhouse.queries import analytics, marts, merging
 from tallyhouse.sources.warehouse import RAW, Table
 from tests.support import assert_matches_sql, plan_of
 
@@ -24,6 +25,16 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def tiny_tasks(as_if_large, monkeypatch):
+    monkeypatch.setattr(sizing, "_SMALL_TASK_BYTES", 2048)
+
+
+def tasks_by(key, plan):
+    """The numbers of tasks that the plan asks for when it shuffles by the key."""
+    return {int(tasks) for tasks in re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
 def test_enriched_items_are_merged_without_shuffling_the_stored_rows(spark, small_shop, as_if_large, written_plans):
     assert_matches_sql(spark, merging.merge_enriched_items, small_shop)
     assert not any("hashpartitioning(_gather" in plan or "hashpartitioning(order_d" in plan for plan in written_plans)
@@ -38,3 +49,8 @@ def test_tables_are_stored_with_zstandard(spark, warehouse):
     table = warehouse.table(RAW, "numbers")
     table.replace(spark.range(100))
     assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
+
+
+def test_the_cube_sums_orders_in_as_many_tasks_as_the_lines_need(spark, small_shop, tiny_tasks):
+    assert min(tasks_by("order_id", plan_of(analytics.sales_cube(spark, small_shop)))) > 8
+    assert_matches_sql(spark, analytics.sales_cube, small_shop)
