@@ -6,9 +6,13 @@ import threading
 import pytest
 
 from tallyhouse import sizing
+from tallyhouse.operators.changes import classify_changes
 from tallyhouse.queries import analytics, marts, merging
+from tallyhouse.sources.archive import LandingArea
+from tallyhouse.sources.csv import read_csv
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import RAW, Table
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, bag, plan_of
 
 
 @pytest.fixture
@@ -54,3 +58,20 @@ def test_tables_are_stored_with_zstandard(spark, warehouse):
 def test_the_cube_sums_orders_in_as_many_tasks_as_the_lines_need(spark, small_shop, tiny_tasks):
     assert min(tasks_by("order_id", plan_of(analytics.sales_cube(spark, small_shop)))) > 8
     assert_matches_sql(spark, analytics.sales_cube, small_shop)
+
+
+def test_a_delivery_is_shuffled_once_to_be_classified(spark, as_if_large):
+    stored = materialize(spark.range(900).selectExpr("id", "id AS amount"))
+    incoming = materialize(spark.range(1000).selectExpr("nullif(id, 0) AS id", "nullif(id, 5) AS amount"))
+    classified = classify_changes(stored, incoming, "id")
+    kinds = bag([(row.change_kind,) for row in classified.collect()])
+    assert kinds == {("inserted",): 101, ("updated",): 1, ("unchanged",): 898}
+    assert "ReusedExchange" in plan_of(classified)
+
+
+def test_a_large_table_lands_compressed_and_unchanged(spark, as_if_large):
+    rows = spark.range(2000).selectExpr("id", "elt(int(id % 4) + 1, 'a,\"b\"', '', NULL, 'two\\nlines') AS note")
+    landing = LandingArea(spark)
+    landing.land({"notes": rows})
+    landed = read_csv(spark, landing.folder("notes"), rows.schema)
+    assert all(name.endswith(".csv.gz") for name in landed.inputFiles()) and bag(landed) == bag(rows)
