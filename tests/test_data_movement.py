@@ -11,7 +11,8 @@ from tallyhouse.queries import analytics, marts, merging
 from tallyhouse.sources.archive import LandingArea
 from tallyhouse.sources.csv import read_csv
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import RAW, Table
+from tallyhouse.sources.warehouse import RAW, Table, in_parts
+from tallyhouse.streaming.runner import append_stream
 from tests.support import assert_matches_sql, bag, plan_of
 
 
@@ -75,3 +76,11 @@ def test_a_large_table_lands_compressed_and_unchanged(spark, as_if_large):
     landing.land({"notes": rows})
     landed = read_csv(spark, landing.folder("notes"), rows.schema)
     assert all(name.endswith(".csv.gz") for name in landed.inputFiles()) and bag(landed) == bag(rows)
+
+
+def test_a_stream_in_parts_is_stored_with_zstandard(spark, warehouse, tmp_path):
+    spark.range(100).write.parquet(f"{tmp_path}/in")
+    stream, table = spark.readStream.schema("id long").parquet(f"{tmp_path}/in"), warehouse.append_only(RAW, "numbers")
+    append_stream(in_parts(stream, {"low": stream.id < 30, "high": stream.id >= 30}), table)
+    assert bag(table.read().select("table_name")) == {("low",): 30, ("high",): 70}
+    assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
