@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from tallyhouse.analytics.centrality import copurchase_rank
 from tallyhouse.analytics.customers import account_clusters
 from tallyhouse.analytics.itemsets import frequent_product_sets
 from tallyhouse.operators.components import connected_components
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 def as_details(spark, orders):
@@ -105,3 +106,11 @@ def test_counts_are_exact_with_many_overlapping_giants_and_a_bestseller(spark, m
     frequent = [(*pair, count) for pair, count in counts.items() if count >= 4]
     assert bag(baskets.frequent_pairs(members, min_baskets=4)) == bag(frequent)
     assert bag(baskets.count_neighbours(members)) == bag(Counter(itertools.chain(*counts)).items())
+
+
+def test_neighbours_are_counted_in_as_many_tasks_as_the_pairs_need(spark, mixed_orders, as_if_huge, monkeypatch):
+    monkeypatch.setattr(baskets, "_PAIRS_COUNTED_PER_TASK", 2000)
+    plan = plan_of(baskets.count_neighbours(baskets.basket_members(as_details(spark, mixed_orders))))
+    tasks = int(re.search(r"hashpartitioning\(product_a#\w+, lane#\w+, (\d+)\)", plan)[1])
+    assert tasks >= sum(len(order) ** 2 for order in mixed_orders) / 2000
+    assert not re.search(r"hashpartitioning\(.*product_b", plan)
