@@ -84,3 +84,8 @@ def test_a_stream_in_parts_is_stored_with_zstandard(spark, warehouse, tmp_path):
     append_stream(in_parts(stream, {"low": stream.id < 30, "high": stream.id >= 30}), table)
     assert bag(table.read().select("table_name")) == {("low",): 30, ("high",): 70}
     assert {name.split(".")[-2] for name in table.read().inputFiles()} == {"zstd"}
+
+
+def test_cancelled_lines_are_dropped_without_sorting_the_table(spark, small_shop, as_if_large, written_plans):
+    assert_matches_sql(spark, merging.merge_with_deletes, small_shop)
+    assert not any("LeftAnti" in plan for plan in written_plans)
