@@ -122,7 +122,9 @@ def batch_stream_drift(
     versions = stack([products, product_feed]).where(F.isnotnull("product_id"))
 
     def lines(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("product_id", F.lit(1).alias(f"{side}_lines"), F.col("quantity").alias(f"{side}_units"))
+        # Summed apart, a reading task holds two numbers per product instead of all the terms.
+        counts = F.count("*").alias(f"{side}_lines"), F.sum("quantity").alias(f"{side}_units")
+        return rows.groupBy("product_id").agg(*counts)
 
     def prices(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("product_id", F.col("price").alias(f"{side}_price"))

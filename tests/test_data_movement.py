@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse import sizing
 from tallyhouse.operators.changes import classify_changes
-from tallyhouse.queries import analytics, marts, merging
+from tallyhouse.queries import analytics, audits, marts, merging
 from tallyhouse.sources.archive import LandingArea
 from tallyhouse.sources.csv import read_csv
 from tallyhouse.sources.scratch import materialize
@@ -89,3 +89,8 @@ def test_a_stream_in_parts_is_stored_with_zstandard(spark, warehouse, tmp_path):
 def test_cancelled_lines_are_dropped_without_sorting_the_table(spark, small_shop, as_if_large, written_plans):
     assert_matches_sql(spark, merging.merge_with_deletes, small_shop)
     assert not any("LeftAnti" in plan for plan in written_plans)
+
+
+def test_the_drift_audit_sorts_only_the_lines_that_were_delivered(spark, small_shop, as_if_large):
+    assert "getbit" in plan_of(audits.batch_stream_drift(spark, small_shop))
+    assert_matches_sql(spark, audits.batch_stream_drift, small_shop)
