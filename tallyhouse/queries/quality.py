@@ -46,7 +46,7 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store passing and failing line items apart, and list the failing ones with the rules they broke."""
     quarantine = Quarantine(Warehouse.temporary(spark), ENRICHED_ITEMS, ITEM_RULES)
-    quarantine.store(priced_lines(Archive(spark, data_dir)))
+    quarantine.store(priced_lines(Archive(spark, data_dir), in_small_tasks=True))
     return quarantine.held.read().select(*DETAILS.columns, "price", FAILED_RULES)
 
 

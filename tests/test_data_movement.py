@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse import sizing
 from tallyhouse.operators.changes import classify_changes
-from tallyhouse.queries import analytics, audits, marts, merging
+from tallyhouse.queries import analytics, audits, marts, merging, quality
 from tallyhouse.sources.archive import LandingArea
 from tallyhouse.sources.csv import read_csv
 from tallyhouse.sources.scratch import materialize
@@ -94,3 +94,8 @@ def test_cancelled_lines_are_dropped_without_sorting_the_table(spark, small_shop
 def test_the_drift_audit_sorts_only_the_lines_that_were_delivered(spark, small_shop, as_if_large):
     assert "getbit" in plan_of(audits.batch_stream_drift(spark, small_shop))
     assert_matches_sql(spark, audits.batch_stream_drift, small_shop)
+
+
+def test_quarantined_items_are_priced_in_as_many_tasks_as_they_need(spark, small_shop, tiny_tasks, written_plans):
+    assert_matches_sql(spark, quality.quarantine_items, small_shop)
+    assert min(tasks_by("product_id", "".join(written_plans))) > 8
