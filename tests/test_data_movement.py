@@ -99,3 +99,8 @@ def test_the_drift_audit_sorts_only_the_lines_that_were_delivered(spark, small_s
 def test_quarantined_items_are_priced_in_as_many_tasks_as_they_need(spark, small_shop, tiny_tasks, written_plans):
     assert_matches_sql(spark, quality.quarantine_items, small_shop)
     assert min(tasks_by("product_id", "".join(written_plans))) > 8
+
+
+def test_the_supplier_mart_counts_orders_in_as_many_tasks_as_the_lines_need(spark, small_shop, tiny_tasks):
+    assert min(tasks_by("order_id", plan_of(marts.supplier_performance(spark, small_shop)))) > 8
+    assert_matches_sql(spark, marts.supplier_performance, small_shop)
