@@ -56,9 +56,12 @@ def sales_cube(
     return cube.select(*axes, "total_revenue", "total_orders", "total_items_sold")
 
 
-def trade_flows(items: DataFrame, orders: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def trade_flows(
+    items: DataFrame, orders: DataFrame, headers: DataFrame | None = None, details: DataFrame | None = None
+) -> DataFrame:
     """Revenue, orders and items from each supplier country to each customer country."""
-    sales = order_sales(items, orders, ["customer_country"], ["supplier_country"], headers)
+    items, tasks = gather_orders(items, details)
+    sales = order_sales(items, orders, ["customer_country"], ["supplier_country"], headers, tasks)
     return roll_up(sales, ["supplier_country", "customer_country"])
 
 

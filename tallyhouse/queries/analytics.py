@@ -64,7 +64,7 @@ def country_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders from each supplier country to each customer country."""
     archive = Archive(spark, data_dir)
     items = with_product(archive["order_details"], archive["products"], suppliers=archive["suppliers"])
-    return reports.trade_flows(items, customer_orders(archive), archive["order_headers"])
+    return reports.trade_flows(items, customer_orders(archive), archive["order_headers"], archive["order_details"])
 
 
 @query

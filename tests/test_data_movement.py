@@ -104,3 +104,8 @@ def test_quarantined_items_are_priced_in_as_many_tasks_as_they_need(spark, small
 def test_the_supplier_mart_counts_orders_in_as_many_tasks_as_the_lines_need(spark, small_shop, tiny_tasks):
     assert min(tasks_by("order_id", plan_of(marts.supplier_performance(spark, small_shop)))) > 8
     assert_matches_sql(spark, marts.supplier_performance, small_shop)
+
+
+def test_trade_flows_sum_orders_in_as_many_tasks_as_the_lines_need(spark, small_shop, tiny_tasks):
+    assert min(tasks_by("order_id", plan_of(analytics.country_trade_flows(spark, small_shop)))) > 8
+    assert_matches_sql(spark, analytics.country_trade_flows, small_shop)
