@@ -109,3 +109,10 @@ def test_the_supplier_mart_counts_orders_in_as_many_tasks_as_the_lines_need(spar
 def test_trade_flows_sum_orders_in_as_many_tasks_as_the_lines_need(spark, small_shop, tiny_tasks):
     assert min(tasks_by("order_id", plan_of(analytics.country_trade_flows(spark, small_shop)))) > 8
     assert_matches_sql(spark, analytics.country_trade_flows, small_shop)
+
+
+def test_a_session_with_a_warehouse_writes_partitions_without_a_sort(spark, warehouse, tmp_path):
+    name = f"{warehouse.prefix}numbers"
+    spark.sql(f"CREATE TABLE {name} (id long, part long) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}'")
+    plan = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, id % 5 FROM range(100)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
