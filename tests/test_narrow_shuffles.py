@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import codebook
-from tallyhouse.plans import marts
+from tallyhouse.plans import marts, sales
 from tallyhouse.sources.scratch import materialize
 from tests.support import bag, plan_of
 
@@ -66,3 +66,14 @@ def test_names_with_the_same_digest_stay_apart(orders, monkeypatch):
     monkeypatch.setattr(codebook, "digest", lambda columns: F.xxhash64(*columns) % 2)
     book = codebook.Codebook(orders, marts.CUSTOMER_KEYS)
     assert bag(book.decode(orders.groupBy(book.code).count())) == bag(orders.groupBy(*marts.CUSTOMER_KEYS).count())
+
+
+def test_scattered_lines_are_summed_after_their_shuffle(items, orders, plain_marts, as_if_large, monkeypatch):
+    def gathered_sides(lines):
+        with marts.all_marts(lines, orders, products_per_header=False) as built:
+            return len(re.findall(r"hashpartitioning\(order_id.*REPARTITION_BY_NUM", plan_of(built["sales_overview"])))
+
+    monkeypatch.setattr(sales, "_GLIMPSED_LINES", 64)
+    scattered = materialize(items.repartition(1).sortWithinPartitions(F.hash(*items.columns)))
+    assert (gathered_sides(items), gathered_sides(scattered)) == (0, 2)
+    assert contents_of_marts(scattered, orders) == plain_marts
