@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import codebook
+from tallyhouse.operators.key_filter import count_keys
+from tallyhouse.operators.merge import merge_into
 from tallyhouse.plans import marts, sales
 from tallyhouse.sources.scratch import materialize
-from tests.support import bag, plan_of
+from tallyhouse.sources.warehouse import RAW
+from tests.support import bag, frame, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +58,13 @@ def contents_of_marts(items, orders):
         return {name: (mart.dtypes, bag(mart)) for name, mart in built.items()}
 
 
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def test_many_orders_reach_the_marts_without_their_names(items, orders, plain_marts, as_if_large):
     with marts.all_marts(items, orders) as built:
         groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(built["customer_geography"]))
@@ -77,3 +87,24 @@ def test_scattered_lines_are_summed_after_their_shuffle(items, orders, plain_mar
     scattered = materialize(items.repartition(1).sortWithinPartitions(F.hash(*items.columns)))
     assert (gathered_sides(items), gathered_sides(scattered)) == (0, 2)
     assert contents_of_marts(scattered, orders) == plain_marts
+
+
+@pytest.mark.parametrize(
+    "kind, keys",
+    [
+        ("long", [None, 0, 0, 63, 64, -1, -64, -65, 4096, 2**63 - 1, -(2**63), -(2**63), *range(128, 200)]),
+        ("int", [31, 32, 63, 63, -1, 2**31 - 1]),
+        ("string", ["1", "01", "1", "", None]),
+        ("long", [None]),
+        ("long", []),
+    ],
+)
+def test_keys_are_counted_exactly(spark, kind, keys):
+    filled = [key for key in keys if key is not None]
+    assert count_keys(frame(spark, [(key,) for key in keys], f"id {kind}"), "id") == (len(set(filled)), len(filled))
+
+
+def test_a_new_table_counts_its_ids_without_shuffling_each(spark, warehouse):
+    before = shuffled_bytes(spark)
+    result = merge_into(warehouse.table(RAW, "numbers"), spark.range(200_000), "id")
+    assert result.delivery["new_ids"] == 200_000 > shuffled_bytes(spark) - before
