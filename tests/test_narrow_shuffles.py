@@ -11,7 +11,7 @@ from tallyhouse.operators.merge import merge_into
 from tallyhouse.plans import marts, sales
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import RAW
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +108,19 @@ def test_a_new_table_counts_its_ids_without_shuffling_each(spark, warehouse):
     before = shuffled_bytes(spark)
     result = merge_into(warehouse.table(RAW, "numbers"), spark.range(200_000), "id")
     assert result.delivery["new_ids"] == 200_000 > shuffled_bytes(spark) - before
+
+
+def test_the_product_mart_equals_a_plain_grouping(items, as_if_large):
+    expected = items.groupBy(*marts.PRODUCT_KEYS).agg(F.sum("quantity"), F.sum("line_revenue"), sales.total_orders())
+    assert bag(marts.product_performance(items)) == bag(expected)
+
+
+def test_lines_of_unrevised_products_are_shuffled_without_a_digest(spark):
+    described = [f"'Tea' AS {name}" for name in ("product_name", "category_name", "unit")]
+    amounts = [f"1 AS {name}" for name in ("price", "quantity", "line_revenue")]
+    lines = spark.range(0, 400_000, 1, 1).selectExpr("id % 8000 AS product_id", "id div 8000 AS order_id")
+    lines = materialize(lines.selectExpr("*", *described, *amounts))
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        assert bag(marts.product_performance(lines).select("total_orders")) == {(50,): 8000}
+    assert shuffled_bytes(spark) - before < 10 * 400_000
