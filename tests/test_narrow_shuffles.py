@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import sizing
 from tallyhouse.operators import codebook
 from tallyhouse.operators.key_filter import count_keys
 from tallyhouse.operators.merge import merge_into
@@ -53,6 +54,16 @@ def plain_marts(items, orders):
     return contents_of_marts(items, orders)
 
 
+@pytest.fixture
+def tiny_tasks(as_if_large, monkeypatch):
+    monkeypatch.setattr(sizing, "_SMALL_TASK_BYTES", 512)
+
+
+def is_spread_by_size(rows, key, plan):
+    """Whether the plan shuffles by the key to as many tasks as these rows need."""
+    return re.search(rf"hashpartitioning\({key}#.*, {sizing.small_tasks(rows)}\), REPARTITION_BY_NUM", plan)
+
+
 def contents_of_marts(items, orders):
     with marts.all_marts(items, orders) as built:
         return {name: (mart.dtypes, bag(mart)) for name, mart in built.items()}
@@ -124,3 +135,9 @@ def test_lines_of_unrevised_products_are_shuffled_without_a_digest(spark):
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         assert bag(marts.product_performance(lines).select("total_orders")) == {(50,): 8000}
     assert shuffled_bytes(spark) - before < 10 * 400_000
+
+
+def test_orders_per_product_are_counted_from_bare_ids(items, tiny_tasks):
+    totals = sales.product_totals(items)
+    assert is_spread_by_size(items, "product_id", plan_of(totals)) and "count(distinct" not in plan_of(totals)
+    assert bag(totals) == bag(items.groupBy("product_id").agg(F.count("*"), F.sum("quantity"), sales.total_orders()))
