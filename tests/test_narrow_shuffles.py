@@ -141,3 +141,19 @@ def test_orders_per_product_are_counted_from_bare_ids(items, tiny_tasks):
     totals = sales.product_totals(items)
     assert is_spread_by_size(items, "product_id", plan_of(totals)) and "count(distinct" not in plan_of(totals)
     assert bag(totals) == bag(items.groupBy("product_id").agg(F.count("*"), F.sum("quantity"), sales.total_orders()))
+
+
+def test_rising_ids_are_stored_as_differences(spark, warehouse):
+    table = warehouse.table(RAW, "numbers")
+    table.replace(spark.range(3_000_000_000, 3_000_200_000, 1, 1))
+    assert sizing.input_bytes(table.read()) < 20_000
+    assert bag(table.read().where("id = 3000123456")) == {(3_000_123_456,): 1}
+
+
+@pytest.mark.parametrize("kind", ["decimal(18,2)", "decimal(38,12)", "int", "string", "timestamp", "boolean"])
+def test_a_filtered_read_skips_to_the_middle_of_a_page(spark, warehouse, kind):
+    table = warehouse.table(RAW, "numbers")
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("rpad(100000 + id, 200, 'x') AS name", f"CAST(id AS {kind}) AS v")
+    table.replace(rows)
+    wanted = F.col("name").startswith("11234")
+    assert bag(table.read().where(wanted)) == bag(rows.where(wanted))
