@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import sizing
 from tallyhouse.operators import codebook
+from tallyhouse.operators.changes import classify_changes
 from tallyhouse.operators.key_filter import count_keys
 from tallyhouse.operators.merge import merge_into
 from tallyhouse.plans import marts, sales
@@ -157,3 +158,11 @@ def test_a_filtered_read_skips_to_the_middle_of_a_page(spark, warehouse, kind):
     table.replace(rows)
     wanted = F.col("name").startswith("11234")
     assert bag(table.read().where(wanted)) == bag(rows.where(wanted))
+
+
+def test_a_delivery_is_classified_in_as_many_tasks_as_it_needs(spark, tiny_tasks):
+    stored = materialize(spark.range(900).selectExpr("id", "id AS amount"))
+    incoming = materialize(spark.range(1000).selectExpr("nullif(id, 0) AS id", "nullif(id, 5) AS amount"))
+    classified = classify_changes(stored, incoming, "id")
+    assert is_spread_by_size(incoming, "id", plan_of(classified)) and "ENSURE_REQUIREMENTS" not in plan_of(classified)
+    assert bag(classified.select("change_kind")) == {("inserted",): 101, ("updated",): 1, ("unchanged",): 898}
