@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import sizing
 from tallyhouse.operators import codebook
-from tallyhouse.operators.changes import classify_changes
+from tallyhouse.operators.changes import classify_changes, overwrite_matches
 from tallyhouse.operators.key_filter import count_keys
 from tallyhouse.operators.merge import merge_into
 from tallyhouse.plans import marts, sales
@@ -166,3 +166,11 @@ def test_a_delivery_is_classified_in_as_many_tasks_as_it_needs(spark, tiny_tasks
     classified = classify_changes(stored, incoming, "id")
     assert is_spread_by_size(incoming, "id", plan_of(classified)) and "ENSURE_REQUIREMENTS" not in plan_of(classified)
     assert bag(classified.select("change_kind")) == {("inserted",): 101, ("updated",): 1, ("unchanged",): 898}
+
+
+def test_stored_rows_are_overwritten_in_as_many_tasks_as_the_delivery_needs(spark, tiny_tasks):
+    stored = materialize(spark.range(900).selectExpr("nullif(id % 800, 0) AS id", "'old' AS state"))
+    incoming = materialize(spark.range(50, 1000).selectExpr("id", "'new' AS state"))
+    overwritten = overwrite_matches(stored, incoming, "id")
+    assert is_spread_by_size(incoming, "id", plan_of(overwritten))
+    assert bag(overwritten.select("state")) == {("old",): 100, ("new",): 800}
